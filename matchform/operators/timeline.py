@@ -130,7 +130,7 @@ class Timeline:
         )
 
     def _plan_cuts(self, rows: DataFrame, longest: int | None) -> DataFrame | None:
-        """Evenly spaced places in each long history, with the number of cuts after each."""
+        """Evenly spaced places in each long history, numbered up to that history's ``cuts``."""
         spark = rows.sparkSession
         if longest is not None and longest <= slice_rows(spark):
             return None
@@ -154,7 +154,11 @@ class Timeline:
                 f"count(*) {over(['entity'])} AS sampled",
             )
             .filter(f"earlier > 0 AND earlier % {step} = 0")
-            .selectExpr("place", f"int((sampled - 1 - earlier) DIV {step}) AS later_cuts")
+            .selectExpr(
+                "place",
+                f"int(earlier DIV {step}) AS cut_no",
+                f"int((sampled - 1) DIV {step}) AS cuts",
+            )
         )
 
     def _assign_slices(self, rows: DataFrame, cuts: int) -> DataFrame:
@@ -162,8 +166,9 @@ class Timeline:
         strides = array(str(1 << bit) for bit in reversed(range(cuts.bit_length())))
         reached = f"get(_cuts, passed + stride - 1).place <= {self._place}"
         search = f"aggregate({strides}, 0, (passed, stride) -> passed + if({reached}, stride, 0))"
-        continues = f"get(_cuts, _slice).place.entity = {packed_key(self.entity)}"
-        last = f"_slice + if({continues}, 1 + get(_cuts, _slice).later_cuts, 0)"
+        ahead = "get(_cuts, _slice)"
+        continues = f"{ahead}.place.entity = {packed_key(self.entity)}"
+        last = f"_slice + if({continues}, 1 + {ahead}.cuts - {ahead}.cut_no, 0)"
         numbered = rows.selectExpr("*", f"{search} AS _slice")
         return numbered.selectExpr("* EXCEPT (_cuts)", f"{last} AS _last_slice")
 

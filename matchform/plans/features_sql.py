@@ -92,7 +92,8 @@ FORM_SIZE_SWEEP = f"""
 WITH form AS (
     SELECT goals_for - goals_against AS margin, {means("history", FORM_MEASURES, [3, 5, 10, 20])}
     FROM team_games WHERE team_id IS NOT NULL
-    WINDOW history AS (PARTITION BY team_id ORDER BY game_id, row_id))
+    WINDOW history AS (PARTITION BY team_id ORDER BY game_id, row_id)
+    UNION ALL BY NAME SELECT NULL AS margin)
 SELECT split_part(name, '_avg', 1) AS measure, split_part(name, '_avg', 2)::INT AS form_size,
     count(mean + margin) AS pairs, nullif(corr(mean, margin), 'NaN') AS correlation
 FROM form UNPIVOT INCLUDE NULLS (mean FOR name IN (COLUMNS('_avg'))) GROUP BY name"""

@@ -157,8 +157,10 @@ collected AS (
     LEFT JOIN first_totals t USING (game_id, team_id))"""
 
 _DOUBLES = [name for name, data_type in TABLES["team_games"].items() if data_type == "double"]
+# Parquet statistics leave NaN out, from which DuckDB concludes that isnan is never true.
+_NAN_TO_NULL = "if({0}::VARCHAR LIKE '%nan', NULL, {0}) AS {0}"
 LOG = f"""
-log AS (SELECT * REPLACE ({each("if(isnan({0}), NULL, {0}) AS {0}", _DOUBLES)}) FROM team_games),
+log AS (SELECT * REPLACE ({each(_NAN_TO_NULL, _DOUBLES)}) FROM team_games),
 first_rows AS (
     SELECT * FROM log WHERE team_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY row_id) = 1)"""

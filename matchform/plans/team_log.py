@@ -56,10 +56,13 @@ def quarantine_gamelog_lines(
 
 
 def export_sorted_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the log as CSV in game and team order, and return it as read back and numbered."""
+    """Publish the log as CSV in game and team order, and return it as read back and numbered.
+
+    In the table, ``sorted_log``, an empty field stands for null, NaN and empty text alike.
+    """
     log = read_table(spark, data_dir, "team_games")
-    store = Store(spark, output)
-    exported = store.overwrite_csv("sorted_log", sorted_by(without_nan(log), LOG_ORDER))
+    ordered = sorted_by(without_nan(log), LOG_ORDER).replace("", None)
+    exported = Store(spark, output).overwrite_csv("sorted_log", ordered)
     numbered = Timeline(exported, [], LOG_ORDER, like=log).with_columns(log_position=ROW_NUMBER)
     return numbered.selectExpr("log_position", *log.columns)
 

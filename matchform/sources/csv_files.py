@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is null and a quoted empty field is empty text. The reader only keeps the two
+# apart if its spelling of null is something else, so it is given one that no text contains.
+_UNUSED_NULL_SPELLING = "\uffff"
 
 
 def read_csv(
@@ -23,5 +26,6 @@ def read_csv(
 
     Without a schema the types are inferred, which costs one more pass over the files.
     """
-    reader = spark.read.options(**CSV_OPTIONS, inferSchema=schema is None)
-    return reader.csv(paths if isinstance(paths, str) else list(paths), schema=schema)
+    reader = spark.read.options(**CSV_OPTIONS, nullValue=_UNUSED_NULL_SPELLING)
+    files = paths if isinstance(paths, str) else list(paths)
+    return reader.csv(files, schema=schema, inferSchema=schema is None)
