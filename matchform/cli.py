@@ -16,9 +16,11 @@ from matchform.plans import (
     experiments,
     features,
     forecasts,
+    imports,
     rebuild,
     reports,
     scoring,
+    stages,
     team_log,
     training,
 )
@@ -29,11 +31,13 @@ from matchform.streaming import model_updates, responses
 from matchform.streaming import team_log as team_log_streams
 
 _JOB_MODULES = (
+    imports,
     collection,
     documents,
     team_log,
     audits,
     features,
+    stages,
     training,
     rebuild,
     experiments,
@@ -61,7 +65,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif parameter.default is parameter.empty:
         parser.add_argument(flag, type=convert, required=True)
     else:
-        parser.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        shown = None if parameter.default is None else "default: %(default)s"
+        parser.add_argument(flag, type=convert, default=parameter.default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -79,17 +84,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--save-to", metavar="FOLDER", help="publish the result there, under the job's name"
         )
+        command.add_argument("--csv", action="store_true", help="save as CSV instead of Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
-    name, save_to = options.pop("job"), options.pop("save_to")
+    name, save_to, as_csv = options.pop("job"), options.pop("save_to"), options.pop("csv")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("matchform").setLevel(logging.INFO)
     spark = build_session()
     result = jobs()[name](spark, **options)
     if save_to is not None:
-        result = Store(spark, save_to).overwrite(name, result)
+        store = Store(spark, save_to)
+        result = store.overwrite_csv(name, result) if as_csv else store.overwrite(name, result)
     result.show()

@@ -80,6 +80,12 @@ def home_win(home_goals: str, away_goals: str) -> str:
     return f"if({home_goals} > {away_goals}, 1, 0)"
 
 
+def dot_product(left: str, right: str) -> str:
+    """The summed products of two arrays of doubles."""
+    products = f"zip_with({left}, {right}, (a, b) -> a * b)"
+    return f"aggregate({products}, 0D, (so_far, product) -> so_far + product)"
+
+
 def logistic(log_odds: str) -> str:
     """The probability that belongs to the given log odds."""
     return f"1D / (1D + exp(-({log_odds})))"

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.compose import array, struct
+from matchform.functions.values import deviation_if_varying
+from matchform.operators.landmarks import Landmarks
 from matchform.operators.matchups import FEATURES, LABEL, complete_games, with_label
 from matchform.operators.rows import summarize
-from matchform.operators.skew import literal_rows, lookup, row_as_json
 from matchform.operators.timeline import Timeline
 from matchform.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def train_size_sql(games: str) -> str:
 def examples(
     matchups: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The complete games with their label and a ``features`` array, materialised for many passes."""
+    """The complete games with their label and a ``features`` array, materialised for reuse."""
     labelled = matchups if LABEL in matchups.columns else with_label(matchups)
     packed = array(f"double({name})" for name in features)
     complete = complete_games(labelled, features)
@@ -58,6 +59,10 @@ class Split:
     features: tuple[str, ...]
     block_sizes: tuple[int, ...]
 
+    def games_before(self, block: int) -> int:
+        """The number of games that a model tested on a block learns from."""
+        return sum(self.block_sizes[:block])
+
     @property
     def holdout(self) -> int:
         """The number of the holdout block."""
@@ -71,7 +76,7 @@ class Split:
     @property
     def n_train(self) -> int:
         """The number of games before the holdout."""
-        return sum(self.block_sizes[:-1])
+        return self.games_before(self.holdout)
 
     @property
     def n_test(self) -> int:
@@ -116,11 +121,10 @@ def split_in_order(
     sizes = block_sizes(games)
     keys = rows.selectExpr(*order_by)
     starts = [str(sum(sizes[:block])) for block in range(1, len(sizes))]
-    openers = Timeline(keys, [], order_by, longest=games).rows_at(starts).selectExpr(*order_by)
-    found = [row.json for row in openers.select(row_as_json()).collect()]
-    block = f"size(filter(_openers, opener -> opener <= {struct(order_by)})) AS block"
-    marked = rows.withColumn("_openers", literal_rows(found, keys.schema))
-    return Split(marked.selectExpr("* EXCEPT (_openers)", block), tuple(features), sizes)
+    openers = Timeline(keys, [], order_by, longest=games).rows_at(starts)
+    place = struct(order_by)
+    landmarks = Landmarks(openers.selectExpr(f"{place} AS place"))
+    return Split(landmarks.locate(rows, place, block=Landmarks.PASSED), tuple(features), sizes)
 
 
 def split_by_season(games: DataFrame) -> tuple[list[str], Split]:
@@ -132,12 +136,40 @@ def split_by_season(games: DataFrame) -> tuple[list[str], Split]:
     return seasons, Split(rows, FEATURES, tuple(size for _, size in counts))
 
 
-def split_by_group(games: DataFrame, key: str) -> DataFrame:
-    """Add ``is_train``, true for the earlier games of each group and false for its holdout."""
+def group_splits(games: DataFrame, key: str) -> DataFrame:
+    """Each group's own ordered split: ``n_train``, ``n_test`` and its ``first_test_game``."""
     timeline = Timeline(games.selectExpr(key, "game_id"), [key], ["game_id"])
-    openers = timeline.rows_at([train_size_sql("history_rows")])
-    marked = lookup(games, openers.selectExpr(key, "game_id AS _opener"), [key])
-    return marked.selectExpr("* EXCEPT (_opener)", "game_id < _opener AS is_train")
+    return timeline.rows_at([train_size_sql("history_rows")]).selectExpr(
+        key,
+        "row_index AS n_train",
+        "history_rows - row_index AS n_test",
+        "game_id AS first_test_game",
+    )
+
+
+def scaling(split: Split) -> DataFrame:
+    """Each feature's training ``center`` and ``spread``, and its standardised holdout moments."""
+    values = split.rows.selectExpr("block", "posexplode(features) AS (place, value)").selectExpr(
+        "place",
+        f"if(block < {split.holdout}, value, NULL) AS train",
+        f"if(block = {split.holdout}, value, NULL) AS test",
+    )
+    moments = summarize(
+        values,
+        ["place"],
+        center="avg(train)",
+        spread=f"coalesce({deviation_if_varying('train')}, 1D)",
+        later_mean="avg(test)",
+        later_deviation="stddev_pop(test)",
+    )
+    return moments.selectExpr(
+        "place",
+        f"{array(map(repr, split.features))}[place] AS feature",
+        "center",
+        "spread",
+        "(later_mean - center) / spread AS test_mean",
+        "later_deviation / spread AS test_std",
+    )
 
 
 def balanced_weights(train: DataFrame, n_train: int) -> DataFrame:

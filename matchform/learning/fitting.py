@@ -1,5 +1,6 @@
 """Running logistic regression fits on Spark: a few over one table, or one for each group."""
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -12,8 +13,6 @@ from pyspark.sql import DataFrame
 from matchform.learning import newton
 from matchform.learning.newton import Fit
 from matchform.operators.matchups import LABEL
-from matchform.operators.rows import summarize
-from matchform.operators.skew import lookup
 from matchform.session import task_rows
 from matchform.sources.scratch import materialize
 
@@ -21,12 +20,14 @@ from matchform.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(newton)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With more partitions than this, their sums are added up on the cluster before being collected.
-_COLLECTED_PARTITIONS = 32
+# Partial sums are added up in a tree, at most this many at a time.
+_FAN_IN = 32
+_RESULT_ARRAYS = ("center", "spread", "beta")
+_DOUBLES = pa.list_(pa.float64())
 
 
 @dataclass(frozen=True)
-class Task:
+class FitRequest:
     """A fit, the blocks it learns from, and the places of its features in the feature array."""
 
     fit: Fit
@@ -34,73 +35,85 @@ class Task:
     places: Sequence[int]
 
 
-def fit_together(rows: DataFrame, tasks: Sequence[Task]) -> None:
+def fit_together(rows: DataFrame, requests: Sequence[FitRequest]) -> None:
     """Advance all fits to completion. They share their passes over the rows, which never move."""
     rows = rows.selectExpr("features", LABEL, "block")
-    few_partitions = rows.rdd.getNumPartitions() <= _COLLECTED_PARTITIONS
-    while active := [task for task in tasks if not task.fit.done]:
-        sums = rows.mapInArrow(_measure_partition(active), "task int, sums array<double>")
-        totals = (sums if few_partitions else _add_up(sums, "task")).toArrow()
-        numbers = totals["task"].to_numpy()
-        for number, task in enumerate(active):
-            own = totals["sums"].filter(numbers == number)
-            task.fit.advance(_matrix(own).sum(axis=0) if len(own) else None)
+    partitions = rows.rdd.getNumPartitions()
+    while active := [request for request in requests if not request.fit.done]:
+        sums = _measure_partitions(rows, active).selectExpr("*", "spark_partition_id() AS part")
+        totals = _add_up(sums, "request", partitions).toArrow().sort_by("part")
+        numbers = totals["request"].to_numpy()
+        for number, request in enumerate(active):
+            own = totals.filter(numbers == number)
+            request.fit.advance(_total(own) if len(own) else None)
 
 
-def fit_per_group(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
-    """Fit the balanced model once per key. ``sizes`` holds each key's number of ``rows``.
+def fit_per_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Fit the balanced model once per key. Both frames give a group's row count as ``size``.
 
     A group that fits one task's memory is solved there, in a single pass over the table. Larger
     groups are cut into shards and advance together, one pass per step, with their state in a table.
     The result has the key, ``fit_status``, and the arrays ``center``, ``spread`` and ``beta``.
     """
-    key_field = f"{key} {dict(rows.dtypes)[key]}"
-    shards = sizes.filter("rows > 0").selectExpr(
-        key, f"int(ceil(rows / {task_rows(rows.sparkSession)})) AS shards"
-    )
-    large = shards.filter("shards > 1")
-    rows = rows.selectExpr(key, "game_id", "features", LABEL)
-    arrays = ", ".join(f"{name} array<double>" for name in ("center", "spread", "beta"))
-    result = f"{key_field}, fit_status string, {arrays}"
-    if large.isEmpty():
-        return rows.groupBy(key).applyInArrow(_fit_whole_group, result)
-
-    sized = materialize(lookup(rows, shards, [key]))
-    small = sized.filter("shards = 1").groupBy(key).applyInArrow(_fit_whole_group, result)
-    sharded = sized.filter("shards > 1").selectExpr(
-        key, "int(pmod(xxhash64(game_id), shards)) AS shard", "features", LABEL
-    )
-    states = _fit_sharded_groups(sharded, large, key, key_field)
-    return small.unionByName(states.groupBy(key).applyInArrow(_describe_state, result))
-
-
-def _fit_sharded_groups(rows: DataFrame, groups: DataFrame, key: str, key_field: str) -> DataFrame:
+    shards = f"int(ceil({size} / {task_rows(rows.sparkSession)})) AS shards"
+    rows = rows.selectExpr(key, shards, "game_id", "features", LABEL)
+    arrays = ", ".join(f"{name} array<double>" for name in _RESULT_ARRAYS)
+    schema = f"{key} {dict(rows.dtypes)[key]}, fit_status string, {arrays}"
+    fits = rows.filter("shards = 1").groupBy(key).applyInArrow(_fit_whole_group, schema)
+
+    large = groups.selectExpr(key, shards).filter("shards > 1")
+    if most_shards := large.selectExpr("max(shards)").first()[0]:
+        states = _fit_sharded_groups(rows.filter("shards > 1"), large, key, most_shards)
+        fits = fits.unionByName(states.groupBy(key).applyInArrow(_describe_state, schema))
+    return fits
+
+
+def _fit_sharded_groups(rows: DataFrame, groups: DataFrame, key: str, parts: int) -> DataFrame:
     """The final ``state`` of each group. The rows are shuffled into their shards only once."""
-    rows = rows.repartition(key, "shard").sortWithinPartitions(key, "shard").persist()
+    shard = [key, "part"]
+    rows = rows.selectExpr(key, "int(pmod(xxhash64(game_id), shards)) AS part", "features", LABEL)
+    rows = rows.repartition(*shard).sortWithinPartitions(*shard).persist()
+    sums_schema = rows.selectExpr(*shard, "features AS sums").schema
     states = groups.selectExpr("*", "string(NULL) AS state", "false AS done")
     try:
         while not (active := states.filter("NOT done")).isEmpty():
-            copies = active.selectExpr(key, "explode(sequence(0, shards - 1)) AS shard", "state")
-            sums = (
-                rows.groupBy(key, "shard")
-                .cogroup(copies.groupBy(key, "shard"))
-                .applyInArrow(_measure_shard, f"{key_field}, sums array<double>")
-            )
-            states = materialize(
-                states.groupBy(key)
-                .cogroup(_add_up(sums, key).groupBy(key))
-                .applyInArrow(_advance, f"{key_field}, shards int, state string, done boolean")
-            )
+            copies = active.selectExpr(key, "explode(sequence(0, shards - 1)) AS part", "state")
+            # Fresh column identities, since rows and groups may stem from the same frame.
+            measured = rows.groupBy(*shard).cogroup(copies.toDF(*shard, "state").groupBy(*shard))
+            totals = _add_up(measured.applyInArrow(_measure_shard, sums_schema), key, parts)
+            stepped = states.groupBy(key).cogroup(totals.groupBy(key))
+            states = materialize(stepped.applyInArrow(_advance, states.schema))
         return states
     finally:
         rows.unpersist()
 
 
-def _add_up(sums: DataFrame, key: str) -> DataFrame:
-    """Add each key's arrays element by element, spread over the cluster by element."""
-    elements = sums.selectExpr(key, "posexplode(sums) AS (place, part)")
-    totals = summarize(elements, [key, "place"], total="sum(part)")
-    return summarize(totals, [key], sums="sort_array(collect_list(struct(place, total))).total")
+def _add_up(sums: DataFrame, key: str, parts: int) -> DataFrame:
+    """Reduce the ``sums`` of each key, one per numbered ``part``, to at most ``_FAN_IN`` rows."""
+    while parts > _FAN_IN:
+        sums = sums.selectExpr(key, f"int(part DIV {_FAN_IN}) AS part", "sums")
+        sums = sums.groupBy(key, "part").applyInArrow(_add_group, sums.schema)
+        parts = math.ceil(parts / _FAN_IN)
+    return sums
+
+
+def _measure_partitions(rows: DataFrame, requests: Sequence[FitRequest]) -> DataFrame:
+    """One row of ``sums`` per partition and ``request``. A task holds one batch at a time."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            x, y = _examples(batch)
+            blocks = batch["block"].to_numpy()
+            for number, request in enumerate(requests):
+                if (earlier := blocks < request.before_block).any():
+                    sums = request.fit.measure(x[earlier][:, request.places], y[earlier])
+                    totals[number] = totals.get(number, 0.0) + sums
+        if totals:
+            numbers = pa.array(list(totals), pa.int32())
+            yield pa.record_batch({"request": numbers, "sums": list(totals.values())})
+
+    return rows.mapInArrow(measure, "request int, sums array<double>")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -113,27 +126,19 @@ def _examples(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _matrix(rows["features"]), rows[LABEL].to_numpy()
 
 
-def _measure_partition(tasks: Sequence[Task]):
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            x, y = _examples(batch)
-            blocks = batch["block"].to_numpy()
-            for number, task in enumerate(tasks):
-                if (earlier := blocks < task.before_block).any():
-                    sums = task.fit.measure(x[earlier][:, task.places], y[earlier])
-                    totals[number] = totals.get(number, 0.0) + sums
-        if totals:
-            numbers = pa.array(list(totals), pa.int32())
-            yield pa.record_batch({"task": numbers, "sums": list(totals.values())})
+def _total(parts: pa.Table) -> np.ndarray:
+    return _matrix(parts["sums"]).sum(axis=0)
+
 
-    return measure
+def _add_group(parts: pa.Table) -> pa.Table:
+    return parts[:1].drop_columns("sums").append_column("sums", [[_total(parts)]])
 
 
 def _describe(group: pa.Table, fit: Fit) -> pa.Table:
-    result = group.select([0]).slice(0, 1).append_column("fit_status", [[fit.status]])
-    for name in ("center", "spread", "beta"):
-        result = result.append_column(name, pa.array([getattr(fit, name)], pa.list_(pa.float64())))
+    """A result row for a group whose key is its first column."""
+    result = group[:1].select([0]).append_column("fit_status", [[fit.status]])
+    for name in _RESULT_ARRAYS:
+        result = result.append_column(name, pa.array([getattr(fit, name)], _DOUBLES))
     return result
 
 
@@ -144,25 +149,24 @@ def _fit_whole_group(group: pa.Table) -> pa.Table:
     return _describe(group, fit)
 
 
-def _state_of(states: pa.Table) -> Fit:
-    text = states["state"][0].as_py()
+def _fit_in(state: pa.Table) -> Fit:
+    text = state["state"][0].as_py()
     return Fit() if text is None else Fit.from_json(text)
 
 
-def _describe_state(states: pa.Table) -> pa.Table:
-    return _describe(states, _state_of(states))
+def _describe_state(state: pa.Table) -> pa.Table:
+    return _describe(state, _fit_in(state))
 
 
-def _measure_shard(shard: pa.Table, states: pa.Table) -> pa.Table:
-    sums = [_state_of(states).measure(*_examples(shard))] if len(shard) and len(states) else []
-    keys = states.select([0]).slice(0, len(sums))
-    return keys.append_column("sums", pa.array(sums, pa.list_(pa.float64())))
+def _measure_shard(shard: pa.Table, state: pa.Table) -> pa.Table:
+    sums = [_fit_in(state).measure(*_examples(shard))] if len(shard) and len(state) else []
+    return state[: len(sums)].drop_columns("state").append_column("sums", pa.array(sums, _DOUBLES))
 
 
-def _advance(states: pa.Table, totals: pa.Table) -> pa.Table:
-    if not len(totals):
-        return states
-    fit = _state_of(states)
-    fit.advance(_matrix(totals["sums"])[0])
-    advanced = states.drop_columns(["state", "done"]).append_column("state", [[fit.to_json()]])
+def _advance(state: pa.Table, parts: pa.Table) -> pa.Table:
+    if not len(parts):
+        return state
+    fit = _fit_in(state)
+    fit.advance(_total(parts))
+    advanced = state.drop_columns(["state", "done"]).append_column("state", [[fit.to_json()]])
     return advanced.append_column("done", [[fit.done]])

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import double
-from matchform.functions.values import logistic
+from matchform.functions.compose import array, double, struct
+from matchform.functions.values import dot_product, logistic
 from matchform.learning.newton import Fit
 from matchform.operators.matchups import FEATURES
 from matchform.schemas import TABLES, ddl
@@ -105,6 +105,27 @@ def models_table(spark: SparkSession, models: Sequence[OutcomeModel]) -> DataFra
     return small_table(spark, rows, ddl(TABLES["saved_models"])).coalesce(1)
 
 
+def group_models(fits: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per-group fits of all features as a saved-models table, named ``{prefix}_{key}``."""
+    term = struct(
+        {"feature": "name", "center": "center[i]", "spread": "spread[i]", "coefficient": "beta[i]"}
+    )
+    return fits.selectExpr(
+        f"concat('{prefix}_', {key}) AS model_name",
+        "current_timestamp() AS saved_at",
+        "element_at(beta, -1) AS intercept",
+        f"transform({array(map(repr, FEATURES))}, (name, i) -> {term}) AS terms",
+        key,
+    )
+
+
+def with_group_weights(fits: DataFrame) -> DataFrame:
+    """Give per-group fits the ``weights`` and ``intercept`` of ``OutcomeModel.weights``."""
+    weights = "transform(spread, (deviation, i) -> beta[i] / deviation) AS weights"
+    intercept = f"element_at(beta, -1) - {dot_product('weights', 'center')} AS intercept"
+    return fits.selectExpr("*", weights).selectExpr("* EXCEPT (center, spread, beta)", intercept)
+
+
 def load_models(saved_models: DataFrame) -> Iterator[OutcomeModel]:
     """The models of a saved-models table, fetched a partition at a time."""
     return map(OutcomeModel.from_row, saved_models.toLocalIterator())

@@ -1,11 +1,12 @@
 """The arithmetic of fitting a logistic regression in a few passes over distributed rows.
 
-In each pass, tasks call ``Fit.measure`` on their rows, the results are added up, and ``Fit.advance``
-takes one Newton step from the total. With some tens of features that converges in four or five
-passes where a gradient method needs hundreds, and many models can share the same passes.
+In each pass, tasks call ``Fit.measure`` on their rows, the results are added up, and
+``Fit.advance`` takes one Newton step from the total. With some tens of features that converges in
+four or five passes where a gradient method needs a hundred, and many models can share the passes.
 """
 
 import json
+import math
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -23,7 +24,8 @@ class Fit:
 
     It minimises ``c`` times the summed log loss plus half the squared norm of the coefficients.
     The intercept, last in ``beta``, is not penalised. If ``balanced``, both classes get the same
-    total weight. ``status`` goes from ``new`` over ``running`` to ``fitted``, or to ``one_class``.
+    total weight. ``status`` goes from ``new`` over ``running`` to ``fitted``. It ends as
+    ``one_class`` if a class has no rows, and as ``failed`` if the numbers overflow.
     """
 
     c: float = 1.0
@@ -46,7 +48,7 @@ class Fit:
     @property
     def done(self) -> bool:
         """Whether no further pass is needed."""
-        return self.status in ("fitted", "one_class")
+        return self.status not in ("new", "running")
 
     def measure(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Sums over some rows, as a flat array that can be added to those of other rows."""
@@ -66,12 +68,12 @@ class Fit:
     def advance(self, sums: np.ndarray | None) -> None:
         """Move on, given the total of ``measure`` over all rows, or ``None`` if there are none."""
         self.passes += 1
-        if self.passes > _MAX_PASSES:
-            raise ArithmeticError("The logistic regression did not converge")
         if sums is None:
             self.status = "one_class"
+        elif self.passes > _MAX_PASSES or not np.isfinite(sums).all():
+            self.status = "failed"
         elif self.status == "new":
-            width = round((len(sums) / 2) ** 0.5)
+            width = math.isqrt(len(sums) // 2)
             self._start(sums.reshape(2, width, width))
         else:
             width = len(self.beta)

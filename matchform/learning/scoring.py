@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.compose import array, computed_once, struct
-from matchform.functions.values import logistic, predicted_class
+from matchform.functions.values import dot_product, logistic, predicted_class
 from matchform.learning.model import OutcomeModel
 from matchform.operators.matchups import complete_games
 
@@ -46,11 +46,9 @@ def score_with_each(matchups: DataFrame, models: Sequence[OutcomeModel]) -> Data
 
 def score_with_weights(rows: DataFrame) -> DataFrame:
     """Score rows that carry their own model: ``features``, ``weights`` and ``intercept``."""
-    products = "zip_with(features, weights, (value, weight) -> value * weight)"
-    log_odds = f"aggregate({products}, intercept, (so_far, product) -> so_far + product)"
-    return rows.selectExpr(
-        "* EXCEPT (features, weights, intercept)", computed_once({"probability": logistic(log_odds)})
-    ).selectExpr("*", _PREDICTION)
+    probability = logistic(f"intercept + {dot_product('features', 'weights')}")
+    scored = rows.selectExpr("*", computed_once({"probability": probability}))
+    return scored.selectExpr("* EXCEPT (features, weights, intercept)", _PREDICTION)
 
 
 def top_contributions(matchups: DataFrame, model: OutcomeModel | None, count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.learning.examples import Split, TrainingError
-from matchform.learning.fitting import Task, fit_together
+from matchform.learning.fitting import FitRequest, fit_together
 from matchform.learning.model import OutcomeModel
 from matchform.learning.newton import Fit
 from matchform.learning.scoring import score_with_weights
@@ -41,6 +41,8 @@ class Outcome:
     @classmethod
     def from_fit(cls, name: str, block: int, features: Sequence[str], fit: Fit) -> "Outcome":
         """What a finished fit has learned. The majority class is 0 on a tie."""
+        if fit.status == "failed":
+            raise TrainingError(f"The fit of {name} did not converge; look for extreme values")
         model = OutcomeModel.from_fit(name, features, fit) if fit.status == "fitted" else None
         majority = 0 if fit.class_counts is None else int(fit.class_counts.argmax())
         return cls(name, block, model, majority)
@@ -55,14 +57,14 @@ class Outcome:
 def run_trials(split: Split, trials: Sequence[Trial]) -> list[Outcome]:
     """Fit all trials in shared passes. Each learns its own scaling and class weights."""
     chosen = [trial.features or split.features for trial in trials]
-    tasks = [
-        Task(Fit(trial.c, trial.balanced), trial.block, list(map(split.features.index, features)))
-        for trial, features in zip(trials, chosen, strict=True)
+    requests = [
+        FitRequest(Fit(trial.c, trial.balanced), trial.block, [*map(split.features.index, names)])
+        for trial, names in zip(trials, chosen, strict=True)
     ]
-    fit_together(split.rows, tasks)
+    fit_together(split.rows, requests)
     return [
-        Outcome.from_fit(trial.name, trial.block, features, task.fit)
-        for trial, features, task in zip(trials, chosen, tasks, strict=True)
+        Outcome.from_fit(trial.name, trial.block, names, request.fit)
+        for trial, names, request in zip(trials, chosen, requests, strict=True)
     ]
 
 
@@ -87,7 +89,10 @@ def grade(split: Split, outcomes: Sequence[Outcome]) -> DataFrame:
     sizes = split.block_sizes
     facts = small_table(
         split.rows.sparkSession,
-        [(o.name, o.block, sum(sizes[: o.block]), sizes[o.block], o.majority_class) for o in outcomes],
+        [
+            (o.name, o.block, split.games_before(o.block), sizes[o.block], o.majority_class)
+            for o in outcomes
+        ],
         "trial string, block int, n_train bigint, n_test bigint, majority_class int",
     )
     largest = max((sizes[outcome.block] for outcome in outcomes), default=0)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchform.functions.compose import aliased
+from matchform.functions.compose import aliased, struct
 from matchform.functions.values import finite
 from matchform.operators.rows import first_rows, summarize, union_batches, without_nan
 from matchform.operators.skew import lookup
@@ -109,8 +109,9 @@ def _history_around(log: DataFrame, games: DataFrame, order_by: Sequence[str]) -
     """The log rows that bear on, or follow, the given games of the given teams."""
     starts = summarize(games, ["team_id"], _since="min(game_id)")
     involved = lookup(log, starts, ["team_id"])
-    lead_in = first_rows(involved.filter("game_id < _since"), ["team_id"], order_by, LOOKBACK, True)
-    return involved.filter("game_id >= _since").unionByName(lead_in.drop("position")).drop("_since")
+    # A team's earlier rows form one group, whose tail is kept. Each later row is its own group.
+    group = ["team_id", f"if(game_id >= _since, {struct(order_by)}, NULL)"]
+    return first_rows(involved, group, order_by, LOOKBACK, reverse=True).drop("_since", "position")
 
 
 def revise_form(

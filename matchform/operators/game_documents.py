@@ -171,10 +171,9 @@ def revised_totals(boxscores: DataFrame) -> DataFrame:
 
 def player_field_profile(boxscores: DataFrame) -> DataFrame:
     """For each position group and each key seen on any player: how often it has each JSON type."""
+    any_keys = "map<string,variant>"
     groups = array(
-        struct(
-            {"position_group": f"'{group}'", "players": _group_of(side, group, "map<string,variant>")}
-        )
+        struct({"position_group": f"'{group}'", "players": _group_of(side, group, any_keys)})
         for side in SIDES
         for group in POSITION_GROUPS
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from matchform.functions.compose import aliased, over
 from matchform.functions.values import home_win
-from matchform.operators.form import FORM_COLUMNS, FORM_IDENTITY
+from matchform.operators.form import FORM_COLUMNS, FORM_IDENTITY, team_form
 from matchform.operators.rows import first_rows, summarize, union_batches, with_values
 from matchform.operators.schedule import schedule_sides
 from matchform.operators.skew import lookup, packed_key
@@ -76,15 +76,15 @@ def complete_games(matchups: DataFrame, features: Sequence[str] = FEATURES) -> D
     return with_values(matchups, features)
 
 
-def leading_rows(rows: DataFrame) -> DataFrame:
-    """Each game's first two log rows, at ``position`` 0 for home and 1 for away.
+def leading_rows(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Of rows that extend a log, each game's first two, at ``position`` 0 for home and 1 for away.
 
     A row that shares game, date, team and name with another has no single form, so it cannot be
     a side. Such repeats are reduced to one marker each, where ``is_row`` is false, and a marker
     takes a place just ahead of its first copy. A game thus has two usable sides exactly if both
     places hold real rows, and no join is needed to find out.
     """
-    repeated = summarize(rows, FORM_IDENTITY, row_id="min(row_id)", copies="count(*)")
+    repeated = summarize(log, FORM_IDENTITY, row_id="min(row_id)", copies="count(*)")
     markers = repeated.filter("copies > 1").selectExpr("game_id", "row_id", "false AS is_row")
     marked = union_batches([rows.selectExpr("*", "true AS is_row"), markers])
     return first_rows(marked, ["game_id"], _SIDE_ORDER, 2)
@@ -106,12 +106,14 @@ def _pair_sides(
     return with_derived_features(paired.filter("_partner = 1").drop("_partner"))
 
 
-def matchups_by_position(form: DataFrame, from_home: Sequence[str] = ()) -> DataFrame:
+def matchups_by_position(log: DataFrame, from_home: Sequence[str] = ()) -> DataFrame:
     """The matchup table, calling a game's first log row home and its second away.
 
-    ``from_home`` names further columns, such as the season, to take from the first row.
+    Form is computed unless the log already has its columns. ``from_home`` names further columns,
+    such as the season, to take from the first row.
     """
-    sides = leading_rows(form).filter("is_row")
+    form = log if set(FORM_COLUMNS) <= set(log.columns) else team_form(log)
+    sides = leading_rows(form, log).filter("is_row")
     paired = _pair_sides(sides, _SIDE_ORDER, SUMMARY_COLUMNS, from_home)
     return paired.selectExpr(*MATCHUP_COLUMNS, *from_home)
 
@@ -123,9 +125,8 @@ def matchups_by_schedule(form: DataFrame, schedule: DataFrame) -> DataFrame:
     """
     teams = with_values(first_team_rows(form, "goals_for", *FORM_COLUMNS), FORM_COLUMNS)
     sides = schedule_sides(schedule.filter("home_team_id != away_team_id"))
-    paired = _pair_sides(
-        sides.join(teams, list(TEAM_GAME_KEY)), ["position"], ["team_id", "goals_for"], ["game_date"]
-    )
+    logged = sides.join(teams, list(TEAM_GAME_KEY))
+    paired = _pair_sides(logged, ["position"], ["team_id", "goals_for"], ["game_date"])
     return with_label(paired).selectExpr(
         "game_id", "game_date", "home_team_id", "away_team_id", LABEL, *MEAN_FEATURES
     )

@@ -68,6 +68,25 @@ def evaluate(
     )
 
 
+def compare_two(games: DataFrame, first: str, second: str, count: int | None = None) -> DataFrame:
+    """Evaluate two probability columns of the same ``count`` games, one row per ``model_name``.
+
+    Adds the share of games with the same prediction, and the number only this model got right.
+    """
+    views = (
+        {"model_name": f"'{own}'", "probability": own, "rival": predicted_class(other)}
+        for own, other in ((first, second), (second, first))
+    )
+    stacked = games.selectExpr(LABEL, one_row_each(views))
+    rivalry = summarize(
+        stacked,
+        ["model_name"],
+        agreement=f"avg(int({_PREDICTED} = rival))",
+        only_right=f"count_if({_PREDICTED} = {LABEL} AND rival != {LABEL})",
+    )
+    return evaluate(stacked, ["model_name"], count).join(rivalry, "model_name")
+
+
 def estimate_roc_auc(
     predictions: DataFrame, by: Sequence[str], tolerance: float = 0.005, bins: int = 4096
 ) -> DataFrame:
@@ -105,7 +124,9 @@ def roc_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """True and false positives, and their rates, at every distinct probability."""
     counts = materialize(_counts_by_score(predictions, by))
     timeline = Timeline(counts.selectExpr("*", "-probability AS falling"), by, ["falling"])
-    points = timeline.with_columns(true_positives=Running("wins"), false_positives=Running("losses"))
+    points = timeline.with_columns(
+        true_positives=Running("wins"), false_positives=Running("losses")
+    )
     totals = summarize(counts, by, all_wins="sum(wins)", all_losses="sum(losses)")
     return lookup(points, totals, by, like=counts).selectExpr(
         *by,

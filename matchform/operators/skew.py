@@ -3,22 +3,21 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from matchform.functions.compose import struct
+from matchform.operators.landmarks import literal_rows, row_as_json
 from matchform.session import shuffle_partitions, slice_rows
 
-# Enough sampled rows to judge the size of a slice to within about an eighth.
+# Enough sampled rows to estimate the size of a slice to within about an eighth.
 _SAMPLES_PER_SLICE = 64
 # Slices are hashed to tasks; several per task even out the collisions.
 _SLICES_PER_TASK = 4
+# Keeps lists of hot keys and of cuts to about a megabyte. Beyond it slices grow instead.
+_SLICE_LIMIT = 16_384
 SAMPLE_SEED = 1
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_WAYS = "coalesce(_ways, 1)"
 
 
 def packed_key(keys: Sequence[str]) -> str:
@@ -31,14 +30,14 @@ def sample_rate(slice_size: int) -> float:
     return min(1.0, _SAMPLES_PER_SLICE / slice_size)
 
 
-def row_as_json() -> Column:
-    """The whole row as text that ``literal_rows`` turns back into the same values."""
-    return F.to_json(F.struct("*"), _EXACT_TIMES).alias("json")
+def most_slices(spark: SparkSession) -> int:
+    """The number of slices that the hot keys of a table share."""
+    return min(_SLICES_PER_TASK * shuffle_partitions(spark), _SLICE_LIMIT)
 
 
-def literal_rows(rows: Sequence[str], schema: StructType) -> Column:
-    """A bounded number of collected rows as one constant array, the same in every task attempt."""
-    return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(schema), _EXACT_TIMES)
+def rows_per_slice(spark: SparkSession, hot_rows: float) -> int:
+    """The slice size that spreads the rows of all hot keys over the whole cluster."""
+    return max(slice_rows(spark), math.ceil(hot_rows / most_slices(spark)))
 
 
 class HotKeys:
@@ -77,32 +76,25 @@ class HotKeys:
         """The columns on which scattered rows meet their replicated partners."""
         return self.keys if self.ways is None else [*self.keys, "_salt"]
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The join that ``lookup`` describes, for callers that reuse these hot keys."""
+        return self.scatter(rows).join(self.replicate(table), self.join_keys, how).drop("_salt")
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys by their content, which a retried task reproduces."""
-        return self._salted(rows, f"int(pmod(xxhash64({', '.join(rows.columns)}), {{ways}}))")
+        return self._salted(rows, f"int(pmod(xxhash64({', '.join(rows.columns)}), {_WAYS}))")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once for every salt."""
-        return self._salted(table, "explode(sequence(0, {ways} - 1))")
+        return self._salted(table, f"explode(sequence(0, {_WAYS} - 1))")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         if self.ways is None:
             return rows
         marked = rows.join(self.ways, F.expr(f"{packed_key(self.keys)} = _key"), "left")
-        salt = salt.format(ways="coalesce(_ways, 1)")
         return marked.selectExpr("* EXCEPT (_key, _ways)", f"{salt} AS _salt")
 
 
-def most_slices(spark: SparkSession) -> int:
-    """The number of slices that the hot keys of a table share."""
-    return _SLICES_PER_TASK * shuffle_partitions(spark)
-
-
-def rows_per_slice(spark: SparkSession, hot_rows: float) -> int:
-    """The slice size that spreads the rows of all hot keys over the whole cluster."""
-    return max(slice_rows(spark), math.ceil(hot_rows / most_slices(spark)))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -116,5 +108,4 @@ def lookup(
     a column that tells them apart. ``like`` names a cheaper frame with a similar spread of keys,
     such as the raw table that ``rows`` derives from, in which to look for hot keys.
     """
-    hot = HotKeys(rows if like is None else like, keys)
-    return hot.scatter(rows).join(hot.replicate(table), hot.join_keys, how).drop("_salt")
+    return HotKeys(rows if like is None else like, keys).join(rows, table, how)

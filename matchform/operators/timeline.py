@@ -3,8 +3,9 @@
 A plain window gives each entity to one task, so a team with a third of all games, or one global
 order, would serialise the job. Here a long history is cut into consecutive *slices* at points taken
 from a sample, and the window runs per slice. What a slice needs from its past is small: the last
-few rows before it, and the totals so far. Both are reduced on the map side and handed forward, so
-the table is still shuffled once. Without long histories the plan is the plain window.
+few rows before it, and the totals so far. Both are found from the key columns with map-side
+reduction, so the table itself is still read once and shuffled once. Without long histories the plan
+is the plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,17 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import aliased, array, over, struct
+from matchform.functions.compose import aliased, array, computed_once, over, struct
+from matchform.operators.landmarks import Landmarks
 from matchform.operators.rows import first_rows, summarize
-from matchform.operators.skew import (
-    SAMPLE_SEED,
-    HotKeys,
-    literal_rows,
-    packed_key,
-    row_as_json,
-    rows_per_slice,
-    sample_rate,
-)
+from matchform.operators.skew import SAMPLE_SEED, HotKeys, packed_key, rows_per_slice, sample_rate
 from matchform.session import slice_rows
 from matchform.sources.scratch import materialize
 
@@ -72,27 +66,24 @@ class Timeline:
             place |= {f"missing{index}": f"{column} IS NULL", f"value{index}": column}
         self._place = struct(place)
 
-        cuts = self._plan_cuts(rows if like is None else like, longest)
-        found = [] if cuts is None else [row.json for row in cuts.select(row_as_json()).collect()]
-        self._is_cut = bool(found)
-        if found:
-            rows = rows if like is None else materialize(rows)
-            rows = rows.withColumn("_cuts", F.sort_array(literal_rows(found, cuts.schema)))
-            self._sliced = self._assign_slices(rows, len(found))
+        self._cuts = self._find_cuts(rows if like is None else like, longest)
+        if self._cuts:
+            self._sliced = self._assign_slices(rows if like is None else materialize(rows))
         else:
-            self._sliced = rows.selectExpr("*", "0 AS _slice")
+            self._sliced = rows.selectExpr("*", computed_once({"_slice": "0"}))
 
     def with_columns(self, **columns: Previous | Running) -> DataFrame:
         """All rows, with the given window columns added."""
         lookbacks = [spec.rows for spec in columns.values() if isinstance(spec, Previous)]
         sums = {name: spec.value for name, spec in columns.items() if isinstance(spec, Running)}
 
-        rows = self._sliced.selectExpr("*", "true AS _own")
-        if self._is_cut and lookbacks:
-            rows = rows.unionByName(self._rows_before_slices(max(lookbacks)))
+        if self._cuts and lookbacks:
+            rows = self._with_lead_ins(max(lookbacks))
+        else:
+            rows = self._sliced.selectExpr("*", "true AS _own")
         windows = {name: self._window(spec) for name, spec in columns.items()}
         rows = rows.selectExpr("*", *aliased(windows)).filter("_own")
-        if self._is_cut and sums:
+        if self._cuts and sums:
             rows = self._add_sums_before_slices(rows, sums)
         return rows.drop("_slice", "_last_slice", "_own")
 
@@ -103,6 +94,7 @@ class Timeline:
         just those that hold a wanted row are sorted.
         """
         keys = [*self.entity, "_slice"]
+        wishes = array(f"bigint({index})" for index in indexes)
         # The windows below see one row per slice of an entity.
         entity = [packed_key(self.entity)]
         wanted = (
@@ -113,23 +105,23 @@ class Timeline:
                 f"sum(_rows) {over(entity)} AS history_rows",
                 f"sum(_rows) {over(entity, ['_slice'])} - _rows AS _start",
             )
-            .selectExpr("*", f"explode({array(f'bigint({i})' for i in indexes)}) AS row_index")
+            .selectExpr("*", f"posexplode({wishes}) AS (_wish, row_index)")
             .filter("row_index >= _start AND row_index < _start + _rows")
         )
         if self.entity:
             wanted = materialize(wanted)
         if not self.entity or wanted.count() <= _BROADCAST_ROWS:
             wanted = F.broadcast(wanted)
-        number = f"row_number() {over(['_holder', 'row_index'], self._order_by)}"
+        number = f"row_number() {over(['_holder', '_wish'], self._order_by)}"
         return (
             self._sliced.selectExpr("*", f"{packed_key(keys)} AS _holder")
             .join(wanted, "_holder")
             .selectExpr("*", f"_start + {number} - 1 AS _index")
             .filter("_index = row_index")
-            .drop("_holder", "_slice", "_last_slice", "_rows", "_start", "_index")
+            .drop("_holder", "_slice", "_last_slice", "_rows", "_start", "_wish", "_index")
         )
 
-    def _plan_cuts(self, rows: DataFrame, longest: int | None) -> DataFrame | None:
+    def _find_cuts(self, rows: DataFrame, longest: int | None) -> Landmarks | None:
         """Evenly spaced places in each long history, numbered up to that history's ``cuts``."""
         spark = rows.sparkSession
         if longest is not None and longest <= slice_rows(spark):
@@ -145,7 +137,7 @@ class Timeline:
             places = places.join(hot.ways, F.expr("place.entity = _key"), "left_semi")
         rate = sample_rate(slice_size)
         step = round(rate * slice_size)
-        return (
+        return Landmarks(
             places.sample(rate, SAMPLE_SEED)
             .selectExpr("place", "place.entity")
             .selectExpr(
@@ -161,16 +153,12 @@ class Timeline:
             )
         )
 
-    def _assign_slices(self, rows: DataFrame, cuts: int) -> DataFrame:
-        """Number each row by the cuts at or before it, found by binary search."""
-        strides = array(str(1 << bit) for bit in reversed(range(cuts.bit_length())))
-        reached = f"get(_cuts, passed + stride - 1).place <= {self._place}"
-        search = f"aggregate({strides}, 0, (passed, stride) -> passed + if({reached}, stride, 0))"
-        ahead = "get(_cuts, _slice)"
-        continues = f"{ahead}.place.entity = {packed_key(self.entity)}"
-        last = f"_slice + if({continues}, 1 + {ahead}.cuts - {ahead}.cut_no, 0)"
-        numbered = rows.selectExpr("*", f"{search} AS _slice")
-        return numbered.selectExpr("* EXCEPT (_cuts)", f"{last} AS _last_slice")
+    def _assign_slices(self, rows: DataFrame) -> DataFrame:
+        """Give each row its slice, and the last slice of its history."""
+        cut = Landmarks.AHEAD
+        continues = f"{cut}.place.entity = {packed_key(self.entity)}"
+        last = f"{Landmarks.PASSED} + if({continues}, 1 + {cut}.cuts - {cut}.cut_no, 0)"
+        return self._cuts.locate(rows, self._place, _slice=Landmarks.PASSED, _last_slice=last)
 
     def _window(self, spec: Previous | Running) -> str:
         if isinstance(spec, Previous):
@@ -185,13 +173,19 @@ class Timeline:
         """Rows of slices that have a successor. There ``_last_slice`` identifies the entity."""
         return self._sliced.filter("_slice < _last_slice")
 
-    def _rows_before_slices(self, count: int) -> DataFrame:
-        """Copies of the ``count`` rows before each slice, which may span several short slices."""
-        tails = first_rows(
-            self._continued_slices(), ["_slice"], self._order_by, count, True, "_from_end"
+    def _with_lead_ins(self, count: int) -> DataFrame:
+        """All rows, and in each slice a copy of the ``count`` rows before it, not its ``_own``."""
+        places = self._continued_slices().selectExpr("*", f"{self._place} AS _place")
+        tails = first_rows(places, ["_slice"], self._order_by, count, True, "_from_end")
+        lead_ins = _hand_forward(tails, self._order_by, count)
+        starts = summarize(lead_ins, ["_slice"], place="min(_place)").selectExpr("place", "_slice")
+        reach = f"greatest(_slice, {Landmarks.BEHIND}._slice)"
+        return (
+            Landmarks(starts)
+            .locate(self._sliced, self._place, _reach=reach)
+            .selectExpr("*", "explode(sequence(_slice, _reach)) AS _to")
+            .selectExpr("* EXCEPT (_slice, _reach, _to)", "_to = _slice AS _own", "_to AS _slice")
         )
-        copies = _hand_forward(tails.drop("_from_end"), self._order_by, count)
-        return copies.selectExpr("*", "false AS _own")
 
     def _add_sums_before_slices(self, rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
         slices = self._continued_slices().selectExpr("*", f"{packed_key(self.entity)} AS _entity")

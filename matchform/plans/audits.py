@@ -56,12 +56,12 @@ def validate_team_games(spark: SparkSession, data_dir: str, output: str | None =
     keys = summarize(rows, ["game_id", "key"], first_row="min(row_id)", copies="count(*)")
     repeated = keys.filter("copies > 1").selectExpr("key", "first_row")
     unpaired = summarize(keys, ["game_id"], log_rows="sum(copies)").filter("log_rows != 2")
-    judged = lookup(lookup(rows, repeated, ["key"], "left"), unpaired, ["game_id"], "left", log)
+    checked = lookup(lookup(rows, repeated, ["key"], "left"), unpaired, ["game_id"], "left", log)
 
     rules = {name: name for name in row_rules}
     rules |= {"repeated_key": "row_id > first_row", "not_a_pair": "log_rows IS NOT NULL"}
     broken = array(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
-    breaches = judged.selectExpr("row_id", "game_id", f"explode({broken}) AS rule_name")
+    breaches = checked.selectExpr("row_id", "game_id", f"explode({broken}) AS rule_name")
     return Store(spark, output).overwrite("breaches", breaches.filter("rule_name IS NOT NULL"))
 
 
@@ -138,7 +138,7 @@ def dropped_games(spark: SparkSession, data_dir: str) -> DataFrame:
         earlier=Previous("count(*)", LOOKBACK), after_gap=Previous("bool_or(has_gap)", LOOKBACK)
     )
     reasons = summarize(
-        leading_rows(histories),
+        leading_rows(histories, log),
         ["game_id"],
         reason=f"""CASE
             WHEN count(*) = 1 THEN 'single_row'
@@ -155,7 +155,8 @@ def dropped_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each form measure per season, to show gaps and shifts before features are built."""
     by_measure = ({"measure": f"'{name}'", "raw": f"double({name})"} for name in FORM_MEASURES)
-    values = read_table(spark, data_dir, "team_games").selectExpr("season", one_row_each(by_measure))
+    log = read_table(spark, data_dir, "team_games")
+    values = log.selectExpr("season", one_row_each(by_measure))
     return summarize(
         values.selectExpr("*", f"{finite('raw')} AS value"),
         ["season", "measure"],

@@ -8,7 +8,7 @@ _MEASURED = list(TEAM_GAME_COLUMNS)[4:]
 _SHARES = [name for name in _MEASURED if name.endswith("_pct")]
 
 VALIDATE_TEAM_GAMES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT row_id, game_id, team_id IS NULL OR team_id = 0 AS no_team, game_date IS NULL AS no_date,
         {_HAS_GAP} AS missing_measure,
         {each("isfinite({0}::DOUBLE) AND {0} < 0", _MEASURED, " OR ")}
@@ -16,7 +16,7 @@ WITH judged AS (
         row_number() OVER (PARTITION BY game_id, team_id ORDER BY row_id) > 1 AS repeated_key,
         count(*) OVER (PARTITION BY game_id) != 2 AS not_a_pair
     FROM team_games)
-SELECT row_id, game_id, rule_name FROM judged UNPIVOT (broken FOR rule_name
+SELECT row_id, game_id, rule_name FROM checked UNPIVOT (broken FOR rule_name
     IN (no_team, no_date, missing_measure, out_of_range, repeated_key, not_a_pair))
 WHERE broken"""
 

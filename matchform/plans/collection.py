@@ -84,8 +84,8 @@ def collect_season(
 
     Publishes ``schedule``, ``team_summary``, ``roster_totals``, ``team_games`` and the quarantine
     table ``rejected_responses`` together, replacing only this season in each. ``season`` is just
-    the label; ``start`` and ``end`` choose the schedule pages. With ``strict``, an unusable response
-    stops the job instead.
+    the label; ``start`` and ``end`` choose the schedule pages. With ``strict``, an unusable
+    response stops the job instead.
     """
     responses = season_responses(spark, data_dir, start, end)
     if strict:
@@ -202,14 +202,14 @@ def quarantine_responses(
     Publishes ``accepted_responses`` and ``rejected_responses``, both with their raw bodies. With
     ``strict``, any reject fails the job and nothing is published.
     """
-    judged = materialize(
+    parsed = materialize(
         union_batches(
             parse_responses(read_responses(spark, data_dir, kind), kind) for kind in RESPONSE_TABLES
         )
     )
     if strict:
-        refuse_rejects(rejects(judged))
+        refuse_rejects(rejects(parsed))
     store = Store(spark, output)
     with store.transaction():
-        store.overwrite("accepted_responses", usable(judged).drop("reason"))
-        return store.overwrite("rejected_responses", rejects(judged)).drop("body")
+        store.overwrite("accepted_responses", usable(parsed).drop("reason"))
+        return store.overwrite("rejected_responses", rejects(parsed)).drop("body")

@@ -1,24 +1,22 @@
-"""Jobs that question the home-win model: other periods, leagues, penalties, features and learners."""
+"""Jobs that try the model on other periods, leagues, penalties and features, and against rivals."""
 
 from dataclasses import replace
-from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.functions.compose import array, one_row_each, struct
-from matchform.functions.values import home_win, predicted_class
+from matchform.functions.values import home_win
 from matchform.learning.examples import (
     MIN_GAMES,
     examples,
-    split_by_group,
+    group_splits,
     split_by_season,
     train_size_sql,
 )
 from matchform.learning.fitting import fit_per_group
+from matchform.learning.model import group_models, with_group_weights
 from matchform.learning.scoring import score_with_weights
 from matchform.learning.spark_ml import fit_forest_pipeline, pipeline_predictions
 from matchform.learning.trials import Trial, grade, predict, run_trials
-from matchform.operators.form import team_form
 from matchform.operators.matchups import (
     FEATURE_PREFIXES,
     FEATURES,
@@ -27,9 +25,9 @@ from matchform.operators.matchups import (
     matchups_by_position,
     select_features,
 )
-from matchform.operators.metrics import evaluate, fold_summary
+from matchform.operators.metrics import compare_two, evaluate, fold_summary
 from matchform.operators.rows import summarize
-from matchform.operators.skew import lookup
+from matchform.operators.skew import HotKeys, lookup
 from matchform.operators.timeline import Timeline
 from matchform.plans.training import BALANCED, archive_split, fit_balanced
 from matchform.schemas import FORM_MEASURES, FORM_SIZES
@@ -59,8 +57,8 @@ _SCORES = ("accuracy", "roc_auc", "log_loss")
 
 
 def _examples_with(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    form = team_form(read_table(spark, data_dir, "team_games"))
-    return examples(matchups_by_position(form, [column]), keep=[column])
+    log = read_table(spark, data_dir, "team_games")
+    return examples(matchups_by_position(log, [column]), keep=[column])
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +66,11 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A season's scores are null if the earlier games are too few or all have one outcome.
     """
-    games = _examples_with(spark, data_dir, "season")
-    seasons, split = split_by_season(games)
-    sizes = split.block_sizes
-    tested = [(season, block, sum(sizes[:block]), sizes[block]) for block, season in enumerate(seasons)][1:]
+    seasons, split = split_by_season(_examples_with(spark, data_dir, "season"))
+    tested = [
+        (season, block, split.games_before(block), split.block_sizes[block])
+        for block, season in enumerate(seasons[1:], start=1)
+    ]
     trials = [Trial(BALANCED, block) for _, block, n_train, _ in tested if n_train >= MIN_GAMES]
     scores = grade(split, run_trials(split, trials)).selectExpr("block", *_SCORES)
     layout = small_table(spark, tested, "season string, block int, n_train bigint, n_test bigint")
@@ -84,44 +83,23 @@ def league_models(spark: SparkSession, data_dir: str, output: str | None = None)
     ``fit_status`` is ``fitted``, or says why a league has no model: ``too_few`` games or
     ``one_class``. The models are published as ``league_models``, a saved-models table.
     """
-    games = split_by_group(_examples_with(spark, data_dir, "league_id"), "league_id")
-    leagues = materialize(
-        summarize(games, ["league_id"], n_train="count_if(is_train)", n_test="count_if(NOT is_train)")
-    )
-    sizes = leagues.selectExpr("league_id", "n_train AS rows")
-    fits = fit_per_group(games.filter("is_train"), "league_id", sizes)
-    enough = leagues.filter(f"n_train + n_test >= {MIN_GAMES}")
-    fitted = fits.filter("fit_status = 'fitted'").join(enough, "league_id", "left_semi")
-    models = Store(spark, output).overwrite("league_models", _as_saved_models(fitted))
-
-    weights = models.selectExpr(
-        "league_id",
-        "transform(terms, term -> term.coefficient / term.spread) AS weights",
-        "aggregate(terms, intercept, (so_far, term) ->"
-        " so_far - term.coefficient * term.center / term.spread) AS intercept",
-    )
-    held_out = lookup(games.filter("NOT is_train"), weights, ["league_id"])
+    games = _examples_with(spark, data_dir, "league_id")
+    by_league = HotKeys(games, ["league_id"])
+    leagues = materialize(group_splits(games, "league_id"))
+    trainable = leagues.filter(f"n_train + n_test >= {MIN_GAMES}")
+    train = by_league.join(games, trainable).filter("game_id < first_test_game")
+    fits = materialize(fit_per_group(train, trainable, "league_id", "n_train"))
+    fitted = fits.filter("fit_status = 'fitted'")
+    Store(spark, output).overwrite("league_models", group_models(fitted, "league_id", "league"))
+
+    models = with_group_weights(fitted).join(leagues, "league_id")
+    held_out = by_league.join(games, models).filter("game_id >= first_test_game")
     scores = evaluate(score_with_weights(held_out), ["league_id"])
-    status = f"""CASE
-        WHEN n_train + n_test < {MIN_GAMES} THEN 'too_few'
-        WHEN graded IS NULL THEN 'one_class'
-        ELSE 'fitted'
-    END AS fit_status"""
-    return leagues.join(scores, "league_id", "left").selectExpr(
-        "league_id", status, "n_train", "n_test", "roc_auc", "log_loss", "accuracy"
-    )
-
-
-def _as_saved_models(fits: DataFrame) -> DataFrame:
-    term = struct(
-        {"feature": "name", "center": "center[i]", "spread": "spread[i]", "coefficient": "beta[i]"}
-    )
-    return fits.selectExpr(
-        "concat('league_', league_id) AS model_name",
-        "current_timestamp() AS saved_at",
-        "element_at(beta, -1) AS intercept",
-        f"transform({array(map(repr, FEATURES))}, (name, i) -> {term}) AS terms",
-        "league_id",
+    status = "coalesce(fit_status, 'too_few') AS fit_status"
+    return (
+        leagues.join(fits, "league_id", "left")
+        .join(scores, "league_id", "left")
+        .selectExpr("league_id", status, "n_train", "n_test", "roc_auc", "log_loss", "accuracy")
     )
 
 
@@ -132,14 +110,15 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split = archive_split(spark, data_dir)
     trials = [Trial(str(c), block, c=c) for c in C_VALUES for block in split.fold_blocks]
-    summaries = fold_summary(grade(split, run_trials(split, trials)), ["trial"]).collect()
-    ranked = sorted((-s.auc_mean, float(s.trial)) for s in summaries if s.auc_mean is not None)
-    best = ranked[0][1] if ranked else None
-    return small_table(
-        spark,
-        [(float(s.trial), s.valid_folds, s.auc_mean, s.auc_std, float(s.trial) == best) for s in summaries],
-        "c_value double, valid_folds int, cv_auc_mean double, cv_auc_std double, is_best boolean",
+    summaries = fold_summary(grade(split, run_trials(split, trials)), ["trial"]).selectExpr(
+        "double(trial) AS c_value",
+        "valid_folds",
+        "auc_mean AS cv_auc_mean",
+        "auc_std AS cv_auc_std",
     )
+    # This window sees one row per penalty.
+    is_first = "row_number() OVER (ORDER BY cv_auc_mean DESC NULLS LAST, c_value) = 1"
+    return summaries.selectExpr("*", f"{is_first} AND cv_auc_mean IS NOT NULL AS is_best")
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +141,8 @@ def measure_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = fit_balanced(split)
     outcomes = [replace(whole, name="none")]
     for measure in FORM_MEASURES:
-        hidden = select_features(FEATURES, [f"{prefix}{measure}_avg" for prefix in FEATURE_PREFIXES])
+        prefixes = [f"{prefix}{measure}_avg" for prefix in FEATURE_PREFIXES]
+        hidden = select_features(FEATURES, prefixes)
         outcomes.append(replace(whole, name=measure, model=whole.model.without(hidden)))
     return grade(split, outcomes).selectExpr("trial AS hidden_measure", "roc_auc", "log_loss")
 
@@ -178,31 +158,23 @@ def challenger_tree_model(
     split = archive_split(spark, data_dir)
     champion = fit_balanced(split)
     forest = fit_forest_pipeline(split, trees, depth)
-    by_forest = pipeline_predictions(forest, split.test).drop("prediction")
-    by_both = predict(
-        replace(split, rows=by_forest.withColumnRenamed("probability", "random_forest")), [champion]
-    ).selectExpr("game_id", LABEL, "probability AS logistic", "random_forest")
+    by_forest = pipeline_predictions(forest, split.test).selectExpr(
+        *split.rows.columns, "probability AS random_forest"
+    )
+    by_both = predict(replace(split, rows=by_forest), [champion]).selectExpr(
+        "game_id", LABEL, "probability AS logistic", "random_forest"
+    )
     store = Store(spark, output)
     with store.transaction():
         store.publish_folder("forest", forest.save)
         predictions = store.overwrite("predictions", by_both)
-
-    views = (
-        {"model_name": f"'{own}'", "probability": own, "rival": predicted_class(other)}
-        for own, other in permutations(["logistic", "random_forest"])
-    )
-    stacked = predictions.selectExpr(LABEL, one_row_each(views))
-    prediction = predicted_class("probability")
-    rivalry = summarize(
-        stacked,
-        ["model_name"],
-        agreement=f"avg(int({prediction} = rival))",
-        only_right=f"count_if({prediction} = {LABEL} AND rival != {LABEL})",
-    )
-    return (
-        evaluate(stacked, ["model_name"], split.n_test)
-        .join(rivalry, "model_name")
-        .selectExpr("model_name", f"{split.n_train}L AS n_train", "graded AS n_test", *_SCORES, "agreement", "only_right")
+    return compare_two(predictions, "logistic", "random_forest", split.n_test).selectExpr(
+        "model_name",
+        f"{split.n_train}L AS n_train",
+        "graded AS n_test",
+        *_SCORES,
+        "agreement",
+        "only_right",
     )
 
 
@@ -211,12 +183,10 @@ def league_prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     won = f"{home_win('home_score', 'away_score')} AS won"
     games = read_table(spark, data_dir, "game_schedule").selectExpr("league_id", "game_id", won)
     leagues = summarize(
-        split_by_group(games, "league_id"),
-        ["league_id"],
-        n_train="count_if(is_train)",
-        n_test="count_if(NOT is_train)",
-        train_wins="count_if(is_train AND won = 1)",
-        test_wins="count_if(NOT is_train AND won = 1)",
+        lookup(games, group_splits(games, "league_id"), ["league_id"]),
+        ["league_id", "n_train", "n_test"],
+        train_wins="count_if(won = 1 AND game_id < first_test_game)",
+        test_wins="count_if(won = 1 AND game_id >= first_test_game)",
     )
     favours_home = "2 * train_wins > n_train"
     return leagues.selectExpr(

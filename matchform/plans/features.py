@@ -86,7 +86,7 @@ def build_matchups(spark: SparkSession, data_dir: str, output: str | None = None
 
     With an ``output`` the result is published there as ``matchups``, ready for training.
     """
-    matchups = matchups_by_position(team_form(read_table(spark, data_dir, "team_games")))
+    matchups = matchups_by_position(read_table(spark, data_dir, "team_games"))
     return matchups if output is None else Store(spark, output).overwrite("matchups", matchups)
 
 
@@ -149,8 +149,9 @@ def form_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "team_games")
     schedule = read_table(spark, data_dir, "game_schedule")
     dates = schedule.selectExpr("game_id", "game_date AS scheduled_on")
+    games = first_team_rows(log, "season", "game_date", *FORM_MEASURES)
     played = (
-        lookup(first_team_rows(log, "season", "game_date", *FORM_MEASURES), dates, ["game_id"], "left", log)
+        lookup(games, dates, ["game_id"], "left", like=log)
         .selectExpr("*", "coalesce(game_date, scheduled_on) AS played_on")
         .filter("played_on IS NOT NULL")
     )
@@ -158,7 +159,9 @@ def form_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Timeline(played, ["team_id", "season"], ["played_on", "game_id"], like=similar)
     form = prior_means(timeline, game_no=ROW_NUMBER, last_played=Previous("max(played_on)", 1))
     rest_days = "datediff(played_on, last_played) AS rest_days"
-    return form.selectExpr(*TEAM_GAME_KEY, "season", "played_on", "game_no", rest_days, *FORM_COLUMNS)
+    return form.selectExpr(
+        *TEAM_GAME_KEY, "season", "played_on", "game_no", rest_days, *FORM_COLUMNS
+    )
 
 
 def current_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +187,8 @@ def head_to_head_form(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = decided_sides(read_table(spark, data_dir, "game_schedule"))
     timeline = Timeline(sides, ["team_id", "opponent_id"], ["game_id"])
     won = "int(margin > 0)"
-    return prior_means(timeline, ["margin"], [5], meetings=ROW_NUMBER, wins=Running(won)).selectExpr(
+    form = prior_means(timeline, ["margin"], [5], meetings=ROW_NUMBER, wins=Running(won))
+    return form.selectExpr(
         *TEAM_GAME_KEY,
         "opponent_id",
         "side",
@@ -246,7 +250,8 @@ def approx_form_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "team_games").filter("team_id IS NOT NULL")
     by_measure = ({"measure": f"'{name}'", "mean": f"{name}_avg10"} for name in FORM_MEASURES)
-    means = prior_means(team_histories(log), sizes=[10]).selectExpr("season", one_row_each(by_measure))
+    form = prior_means(team_histories(log), sizes=[10])
+    means = form.selectExpr("season", one_row_each(by_measure))
     shares = array(f"{percentile / 100}D" for percentile in PERCENTILES)
     sketches = summarize(
         means.filter("mean IS NOT NULL"),

@@ -77,14 +77,10 @@ class Rebuild:
 
     def row_counts(self) -> DataFrame:
         """The rows and distinct games of every stage."""
-        tables = {"raw_log": self.log}
-        tables |= {name: self.processed.read(name) for name in ("form_full", "form_clean", "matchups")}
-        sizes = [
-            rows.selectExpr(
-                f"'{stage}' AS stage", "count(*) AS row_count", "count(DISTINCT game_id) AS game_count"
-            )
-            for stage, rows in tables.items()
-        ]
+        stored = ("form_full", "form_clean", "matchups")
+        tables = {"raw_log": self.log} | {name: self.processed.read(name) for name in stored}
+        counts = ("count(*) AS row_count", "count(DISTINCT game_id) AS game_count")
+        sizes = [rows.selectExpr(f"'{stage}' AS stage", *counts) for stage, rows in tables.items()]
         train = train_size_sql("games")
         shares = {"complete_games": "games", "train": train, "test": f"games - {train}"}
         split = summarize(complete_games(tables["matchups"]), [], games="count(*)").selectExpr(

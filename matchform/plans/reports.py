@@ -30,7 +30,7 @@ _SKETCH_BITS = 14
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every league's season table, ranked by points and then wins. Tied teams share a place."""
+    """Build every league's season table, ranked by points and then wins. Ties share a place."""
     log = read_table(spark, data_dir, "team_games").filter("team_id != 0")
     games = first_team_rows(log, *_LEAGUE_SEASON, *STANDINGS_MEASURES)
     teams = materialize(
@@ -64,10 +64,12 @@ def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         last_game_id="max(if(won, game_id, NULL))",
     )
     longest = keep_first(runs, team_season, ["-streak_length", "run"], games="sum(games)")
-    return longest.selectExpr(*team_season, "games", "streak_length", "first_game_id", "last_game_id")
+    return longest.selectExpr(*runs.drop("run").columns)
 
 
-def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+def opponent_adjusted_ratings(
+    spark: SparkSession, data_dir: str, penalty: float = 10.0
+) -> DataFrame:
     """Rate every team per season by goal margin, allowing for the strength of its opponents.
 
     Two ratings differ by the expected margin between their teams. ``penalty`` draws the ratings
@@ -107,8 +109,9 @@ def scoring_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     named = placed.filter("player_name IS NOT NULL")
     spellings = summarize(named, [*player, "player_name"], uses="count(*)")
     usual_names = keep_first(spellings, player, ["-uses", "player_name"])
+    rank = "position + 1 AS rank_no"
     return leaders.join(usual_names, player, "left").selectExpr(
-        *_LEAGUE_SEASON, "position + 1 AS rank_no", "player_id", "player_name", "games", "points", "goals"
+        *_LEAGUE_SEASON, rank, "player_id", "player_name", "games", "points", "goals"
     )
 
 

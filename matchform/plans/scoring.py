@@ -85,14 +85,16 @@ def score_upcoming_games(
     """
     listed = listings(parse_pages(read_responses(spark, data_dir, "schedule"), TEAM_IDS))
     latest = keep_last(listed.filter("game_id IS NOT NULL"), ["game_id"], ["seq", "listing_no"])
-    games = materialize(latest.filter(f"game_state = '{NOT_PLAYED}'").selectExpr("game_id", *TEAM_IDS))
+    upcoming = latest.filter(f"game_state = '{NOT_PLAYED}'")
+    games = materialize(upcoming.selectExpr("game_id", *TEAM_IDS))
 
     collected = season_responses(spark, data_dir, start, end).log_rows(SEASON)
     log = extend_log(read_table(spark, data_dir, "team_games"), collected)
     fixtures = games.selectExpr("game_id", f"explode({array(TEAM_IDS)}) AS team_id")
     form = materialize(form_before(log, fixtures))
     for side in SIDES:
-        games = games.join(side_features(form, side, "game_id"), ["game_id", f"{side}_team_id"], "left")
+        means = side_features(form, side, "game_id")
+        games = games.join(means, ["game_id", f"{side}_team_id"], "left")
 
     model = usable_model(newest_model(read_table(spark, data_dir, "saved_models")))
     scored = with_prediction(with_derived_features(games), model)

@@ -108,7 +108,7 @@ def upsert_team_games(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge the correction files into the stored log, all or nothing.
 
     The first run stores the log as ``corrected_log``, one row per game and known team. For each key
-    only the last correction counts; its values replace the stored ones, but its nulls erase nothing.
+    only the last correction counts. Its values replace the stored ones; its nulls erase nothing.
     """
     store = Store(spark, output)
     if "corrected_log" not in store.tables:

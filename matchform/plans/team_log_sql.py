@@ -9,7 +9,8 @@ _CONTENT = [name for name in TABLES["team_games"] if name != "row_id"]
 READ_GAMELOG_FILES = f"WITH {CSV_LINES} SELECT * FROM records"
 
 QUARANTINE_GAMELOG_LINES = f"""
-WITH {CSV_LINES} SELECT file_id, line_no, reason, raw_line FROM csv_lines WHERE reason IS NOT NULL"""
+WITH {CSV_LINES}
+SELECT file_id, line_no, reason, raw_line FROM csv_lines WHERE reason IS NOT NULL"""
 
 EXPORT_SORTED_LOG = f"""
 WITH {LOG}

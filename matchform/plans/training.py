@@ -10,13 +10,12 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import array
-from matchform.functions.values import deviation_if_varying
 from matchform.learning.examples import (
     Split,
     balanced_weights,
     block_sizes,
     require_games,
+    scaling,
     split_in_order,
 )
 from matchform.learning.model import OutcomeModel, models_table, newest_model
@@ -57,6 +56,7 @@ __all__ = [
 BALANCED, PLAIN = "balanced", "plain"
 TOP_COEFFICIENTS = 25
 PREDICTION_COLUMNS = (LABEL, "probability", "prediction")
+_SIZES = ("n_train", "n_test")
 
 
 def archive_split(spark: SparkSession, data_dir: str) -> Split:
@@ -96,7 +96,7 @@ def train_balanced(matchups: DataFrame, store: Store) -> DataFrame:
     blocks = [split.holdout, *split.fold_blocks]
     outcomes = run_trials(split, [Trial(BALANCED, block) for block in blocks])
     model = outcomes[0].require_model()
-    grades = materialize(grade(split, outcomes).coalesce(1))
+    grades = materialize(grade(split, outcomes))
     holdout = grades.filter(f"block = {split.holdout}")
     folds = fold_summary(grades.filter(f"block < {split.holdout}"), ["trial"])
     with store.transaction():
@@ -105,8 +105,7 @@ def train_balanced(matchups: DataFrame, store: Store) -> DataFrame:
         store.overwrite("class_report", class_report(holdout))
     return holdout.join(folds, "trial").selectExpr(
         f"{len(split.features)} AS n_features",
-        "n_train",
-        "n_test",
+        *_SIZES,
         "accuracy",
         "roc_auc",
         "baseline_accuracy",
@@ -136,7 +135,7 @@ def train_and_report(
 
 
 def _fit_plain(matchups: DataFrame) -> tuple[Split, Outcome]:
-    split = split_in_order(matchups, SIDE_FEATURES)
+    split = split_in_order(matchups, SIDE_FEATURES, allow_few=True)
     (outcome,) = run_trials(split, [Trial(PLAIN, split.holdout, balanced=False)])
     return split, outcome
 
@@ -157,7 +156,7 @@ def train_plain_report(
         publish_coefficients(store, model, TOP_COEFFICIENTS)
         store.overwrite("class_report", class_report(grades))
     n_features = f"{len(split.features)} AS n_features"
-    return grades.selectExpr(n_features, "n_train", "n_test", "accuracy", "roc_auc", *CELLS.values())
+    return grades.selectExpr(n_features, *_SIZES, "accuracy", "roc_auc", *CELLS.values())
 
 
 def train_true_sides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -173,7 +172,7 @@ def train_true_sides(spark: SparkSession, data_dir: str, output: str | None = No
     return (
         grade(split, [outcome])
         .join(opening, "block")
-        .selectExpr("n_train", "n_test", "first_test_date", "accuracy", "roc_auc", "baseline_accuracy")
+        .selectExpr(*_SIZES, "first_test_date", "accuracy", "roc_auc", "baseline_accuracy")
     )
 
 
@@ -214,7 +213,7 @@ def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split = archive_split(spark, data_dir)
     outcomes = run_trials(split, [Trial(BALANCED, block) for block in split.fold_blocks])
-    return grade(split, outcomes).selectExpr("block - 1 AS fold", "n_train", "n_test", "roc_auc")
+    return grade(split, outcomes).selectExpr("block - 1 AS fold", *_SIZES, "roc_auc")
 
 
 def export_ml_pipeline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -252,27 +251,7 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each feature's standardisation, and how far the held-out games drift from it."""
-    split = archive_split(spark, data_dir)
-    values = split.rows.selectExpr("block", "posexplode(features) AS (place, value)").selectExpr(
-        "place",
-        f"if(block < {split.holdout}, value, NULL) AS train",
-        f"if(block = {split.holdout}, value, NULL) AS test",
-    )
-    moments = summarize(
-        values,
-        ["place"],
-        center="avg(train)",
-        spread=f"coalesce({deviation_if_varying('train')}, 1D)",
-        later_mean="avg(test)",
-        later_deviation="stddev_pop(test)",
-    )
-    return moments.selectExpr(
-        f"{array(map(repr, split.features))}[place] AS feature",
-        "center",
-        "spread",
-        "(later_mean - center) / spread AS test_mean",
-        "later_deviation / spread AS test_std",
-    )
+    return scaling(archive_split(spark, data_dir)).drop("place")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A fixed line end keeps the parser from rewriting the line breaks inside a field.
+CSV_OPTIONS = CSV_DIALECT | {"lineSep": "\n", "multiLine": "true"}
 # An empty field is null and a quoted empty field is empty text. The reader only keeps the two
 # apart if its spelling of null is something else, so it is given one that no text contains.
 _UNUSED_NULL_SPELLING = "\uffff"

@@ -18,6 +18,11 @@ _READERS = {
 }
 
 
+def typed_cell(column: str, text: str) -> str:
+    """SQL that reads CSV text as a team log column. Empty or unreadable text is null."""
+    return normalized_id(text) if column == "game_id" else _READERS[TEAM_GAME_COLUMNS[column]](text)
+
+
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data line, with typed columns and a ``reason`` if it is rejected.
 
@@ -25,10 +30,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
     missing ones are null. Lines are numbered from 1, counting the header and empty lines.
     """
     places = array(f"int(array_position(header, '{name}')) - 1" for name in TEAM_GAME_COLUMNS)
-    values = {}
-    for index, (name, data_type) in enumerate(TEAM_GAME_COLUMNS.items()):
-        read = normalized_id if name == "game_id" else _READERS[data_type]
-        values[name] = read(f"get(fields, places[{index}])")
+    values = {
+        name: typed_cell(name, f"get(fields, places[{index}])")
+        for index, name in enumerate(TEAM_GAME_COLUMNS)
+    }
     reason = f"""CASE
         WHEN {has_open_quote("raw_line")} OR size(fields) != width THEN 'malformed'
         WHEN game_id IS NULL THEN 'no_game_id'

@@ -46,8 +46,16 @@ class UnusableResponse(ValueError):
 
 
 def read_responses(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Scan the landed responses of one kind with their declared schema."""
-    return read_table(spark, data_dir, RESPONSE_TABLES[kind])
+    """Scan the landed responses of one kind with their declared schema.
+
+    Box scores compress so well that a small file holds a lot of parsing. They are dealt out afresh
+    if their scan would leave most cores idle, which a large table never does.
+    """
+    responses = read_table(spark, data_dir, RESPONSE_TABLES[kind])
+    cores = spark.sparkContext.defaultParallelism
+    if kind == "boxscore" and 4 * responses.rdd.getNumPartitions() <= cores:
+        return responses.repartition(cores, "seq")
+    return responses
 
 
 def document_field(path: str, data_type: str = "variant") -> str:
@@ -64,16 +72,12 @@ def parse_responses(responses: DataFrame, kind: str, **content: str) -> DataFram
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     faults = _BOXSCORE_FAULTS if kind == "boxscore" else _FAULTS
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
-    return (
-        responses.selectExpr(
-            "*", computed_once({"envelope": f"if(status = 200, {_ENVELOPE}, NULL)"})
-        )
-        .selectExpr(
-            "* EXCEPT (envelope)",
-            f"'{kind}' AS kind",
-            f"{_REQUEST_KEYS[kind]} AS request_key",
-            computed_once({"reason": f"CASE {cases} END", **content}),
-        )
+    envelope = computed_once({"envelope": f"if(status = 200, {_ENVELOPE}, NULL)"})
+    return responses.selectExpr("*", envelope).selectExpr(
+        "* EXCEPT (envelope)",
+        f"'{kind}' AS kind",
+        f"{_REQUEST_KEYS[kind]} AS request_key",
+        computed_once({"reason": f"CASE {cases} END", **content}),
     )
 
 

@@ -53,7 +53,7 @@ class Store:
 
     @property
     def notes(self) -> dict:
-        """Small JSON values, such as progress marks, published by the transaction that sets them."""
+        """Small JSON values, such as progress marks, that are published with a transaction."""
         return self._manifest["notes"]
 
     def files(self, table: str) -> list[str]:

@@ -28,12 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_files: int | None = None
 ) -> DataFrame:
     """Follow the files of an input table as a stream, with its declared schema."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     # The file source insists on a folder unless the path is a pattern, which matches either.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

@@ -30,7 +30,7 @@ def _counts_by_period(graded: DataFrame) -> DataFrame:
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep each model's accuracy over sliding seven-day periods, one starting every UTC midnight.
 
@@ -40,10 +40,11 @@ def stream_forecast_accuracy(
     store = Store(spark, output)
 
     def apply(batch: DataFrame) -> None:
-        fresh = materialize(store.unseen("counted_forecasts", valid_forecasts(batch), ["forecast_id"]))
+        arrived = valid_forecasts(batch)
+        fresh = materialize(store.unseen("counted_forecasts", arrived, ["forecast_id"]))
         store.append("counted_forecasts", fresh.select("forecast_id"))
         counts = _counts_by_period(with_results(fresh, schedule))
         fold_into(store, "period_counts", counts, _PERIOD, lambda rows: sum_by(rows, _PERIOD))
 
-    run_stream(stream_table(spark, data_dir, "forecasts", files_per_batch), store, apply)
+    run_stream(stream_table(spark, data_dir, "forecasts", batch_files), store, apply)
     return store.read("period_counts").selectExpr("*", "correct / graded AS accuracy")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.learning.examples import MIN_GAMES, Split, examples, split_by_season
-from matchform.learning.fitting import Task, fit_together
-from matchform.learning.model import OutcomeModel, models_table
+from matchform.learning.fitting import FitRequest, fit_together
+from matchform.learning.model import models_table
 from matchform.learning.newton import Fit
 from matchform.learning.trials import Outcome, grade
 from matchform.operators.matchups import FEATURES, matchups_by_position
@@ -21,7 +21,7 @@ _VERSION_SCHEMA = "block int, version int, season string, new_games bigint, tota
 
 
 def stream_model_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Update the balanced model from each batch of results, and list its versions.
 
@@ -39,7 +39,7 @@ def stream_model_updates(
         seasons, split = split_by_season(_unlearned_examples(store, revised))
         _learn(store, seasons, split)
 
-    run_stream(stream_table(spark, data_dir, "team_games", files_per_batch), store, apply)
+    run_stream(stream_table(spark, data_dir, "team_games", batch_files), store, apply)
     return store.read("versions")
 
 
@@ -64,18 +64,19 @@ def _learn(store: Store, seasons: list[str], split: Split) -> None:
             continue
         update = Fit() if fit is None else fit.continued()
         games = split.rows.filter(f"block BETWEEN {first_unlearned} AND {block}")
-        fit_together(games, [Task(update, block + 1, range(len(FEATURES)))])
-        if update.status != "fitted":
+        fit_together(games, [FitRequest(update, block + 1, range(len(FEATURES)))])
+        model = Outcome.from_fit(f"online_{version + 1:06d}", block, FEATURES, update).model
+        if model is None:
             continue
         if fit is not None:
             forecasts.append(Outcome.from_fit("previous", block, FEATURES, fit))
         fit, version, first_unlearned = update, version + 1, block + 1
-        models.append(OutcomeModel.from_fit(f"online_{version:06d}", FEATURES, fit))
+        models.append(model)
         rows.append((block, version, season, new_games, int(fit.class_counts.sum())))
 
     scores = grade(split, forecasts).selectExpr("block", "accuracy", "roc_auc", "log_loss")
     versions = small_table(store.spark, rows, _VERSION_SCHEMA).join(scores, "block", "left")
-    store.append("versions", versions.drop("block").coalesce(1))
+    store.append("versions", versions.drop("block"))
     if models:
         store.append("models", models_table(store.spark, models))
         store.append("learned_games", split.rows.select("game_id"))

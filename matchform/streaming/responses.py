@@ -43,10 +43,10 @@ RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
 
 
 def stream_game_states(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep ``game_states`` at one row per game, from its latest listing, as pages arrive."""
-    pages = stream_table(spark, data_dir, "schedule_pages", files_per_batch)
+    pages = stream_table(spark, data_dir, "schedule_pages", batch_files)
     listed = listings(parse_pages(pages, ["listed_on", *TEAM_IDS, *SCORES]))
     states = listed.filter("game_id IS NOT NULL").selectExpr(
         "game_id",
@@ -78,7 +78,7 @@ def _quarantine(store: Store, parsed: DataFrame) -> DataFrame:
 
 
 def stream_roster_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep ``roster_totals`` from each game's earliest usable box score, whenever that arrives."""
     store = Store(spark, output)
@@ -93,13 +93,13 @@ def stream_roster_totals(
             derive=team_totals,
         )
 
-    boxscores = stream_table(spark, data_dir, "boxscore_docs", files_per_batch)
+    boxscores = stream_table(spark, data_dir, "boxscore_docs", batch_files)
     run_stream(parse_boxscores(boxscores), store, apply)
     return store.read("roster_totals")
 
 
 def stream_team_games(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep ``team_games`` from each game's latest summary and box score, whichever comes first.
 
@@ -117,14 +117,14 @@ def stream_team_games(
             derive=lambda latest: with_roster_totals(team_summaries(latest), team_totals(latest)),
         )
 
-    summaries = parse_summaries(stream_table(spark, data_dir, "summary_docs", files_per_batch))
-    boxscores = parse_boxscores(stream_table(spark, data_dir, "boxscore_docs", files_per_batch))
+    summaries = parse_summaries(stream_table(spark, data_dir, "summary_docs", batch_files))
+    boxscores = parse_boxscores(stream_table(spark, data_dir, "boxscore_docs", batch_files))
     run_stream(union_batches([summaries, boxscores]), store, apply)
     return store.read("team_games")
 
 
 def stream_score_listings(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Add each pairing to ``predictions`` once, when it first appears on a schedule page.
 
@@ -142,20 +142,20 @@ def stream_score_listings(
         scored = with_prediction(with_derived_features(games), model)
         store.append("predictions", scored.selectExpr(*pairing, "probability", "prediction"))
 
-    pages = stream_table(spark, data_dir, "schedule_pages", files_per_batch)
+    pages = stream_table(spark, data_dir, "schedule_pages", batch_files)
     run_stream(listings(parse_pages(pages, TEAM_IDS)).selectExpr(*pairing).dropna(), store, apply)
     return store.read("predictions")
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep ``fetch_health``: successes, throttling and failures per kind of request and UTC hour.
 
     The counts are a streaming aggregation, whose state grows by only three rows an hour.
     """
     responses = union_batches(
-        stream_table(spark, data_dir, RESPONSE_TABLES[kind], files_per_batch).selectExpr(
+        stream_table(spark, data_dir, RESPONSE_TABLES[kind], batch_files).selectExpr(
             f"'{kind}' AS kind", "fetched_at", "status"
         )
         for kind in ("schedule", "summary", "boxscore")

@@ -31,10 +31,10 @@ def update_form(store: Store, arrived: DataFrame) -> DataFrame:
 
 
 def stream_team_form(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep ``form`` current as log rows arrive. A late row revises the games that follow it."""
-    log = stream_table(spark, data_dir, "team_games", files_per_batch)
+    log = stream_table(spark, data_dir, "team_games", batch_files)
     store = Store(spark, output)
     measured = log.selectExpr("row_id", *FORM_IDENTITY, *FORM_MEASURES)
     run_stream(measured, store, lambda batch: update_form(store, batch))
@@ -60,7 +60,7 @@ def _results(teams: DataFrame) -> DataFrame:
 
 
 def stream_game_results(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Pair each game's first two teams as they arrive, and keep the labelled ``game_results``.
 
@@ -71,13 +71,13 @@ def stream_game_results(
     def apply(batch: DataFrame) -> None:
         refresh_games(store, batch, "game_teams", _first_two_teams, "game_results", _results)
 
-    log = stream_table(spark, data_dir, "team_games", files_per_batch)
+    log = stream_table(spark, data_dir, "team_games", batch_files)
     run_stream(log.selectExpr("row_id", *TEAM_GAME_KEY, "goals_for"), store, apply)
     return store.read("game_results")
 
 
 def stream_correction_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep ``corrections`` at the latest whole record per game and team, as CSV files land.
 
@@ -94,6 +94,6 @@ def stream_correction_files(
         arrived = records(lines).selectExpr(*TEAM_GAME_COLUMNS, *ARRIVAL_ORDER, "1L AS versions")
         fold_into(store, "corrections", arrived, TEAM_GAME_KEY, latest)
 
-    files = stream_table(spark, data_dir, "gamelog_files", files_per_batch)
+    files = stream_table(spark, data_dir, "gamelog_files", batch_files)
     run_stream(parse_lines(files), store, apply)
     return store.read("corrections")

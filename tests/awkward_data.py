@@ -79,7 +79,7 @@ def build(seed: int = 5) -> dict[str, list[dict]]:
     """All tables, each in random row order."""
     rng = random.Random(seed)
     log, schedule = _archive(rng)
-    pages, games = _schedule_pages(rng, reused_id=int(schedule[-1]["game_id"]))
+    pages, games = _schedule_pages(rng, reused_id=int(schedule[-2]["game_id"]))
     tables = {
         "team_games": log,
         "game_schedule": schedule,
@@ -205,7 +205,8 @@ def _gamelog_files(rng, log):
             writer.writerow([cell(row[name]) for name in header])
         contents.append(text.getvalue())
     file = {"league_id": 1, "season": "20232024", "landed_at": _START}
-    return [file | {"file_id": n, "content": text} for n, text in enumerate(contents + contents[-1:])]
+    contents.append(contents[-1])
+    return [file | {"file_id": n, "content": text} for n, text in enumerate(contents)]
 
 
 def _damaged(rng, value, rate):
@@ -225,7 +226,8 @@ def _damaged(rng, value, rate):
 def _landed(rng, documents):
     """Responses to the given requests, with every kind of failure among them."""
     attempts = [
-        (request, 200, json.dumps(body, indent=rng.choice([None, 1]))) for request, body in documents
+        (request, 200, json.dumps(body, indent=rng.choice([None, 1])))
+        for request, body in documents
     ]
     attempts += [(rng.choice(documents)[0], *failure) for failure in _FAILURES]
     hopeless = documents[3][0]
@@ -239,6 +241,19 @@ def _landed(rng, documents):
     ]
 
 
+def _listing(rng, game, teams, day):
+    home, away = ({"id": team, "abbrev": f"É{team}", "score": rng.randint(0, 5)} for team in teams)
+    return {
+        "id": game,
+        "gameState": "FUT" if game % 4 == 0 else rng.choice(6 * ["OFF"] + ["off", "LIVE"]),
+        "gameType": rng.choice([2, 2, 2, 2.0, 3]),
+        "gameDate": rng.choice(5 * [str(day)] + ["TBD", "2025-10-1", "2025-02-30"]),
+        "venue": {"default": "The\nRink"},
+        "homeTeam": home,
+        "awayTeam": away,
+    }
+
+
 def _schedule_pages(rng, reused_id):
     """Pages by days since the season start. The chains end, loop, break off, overshoot and turn."""
     chains = {
@@ -253,26 +268,22 @@ def _schedule_pages(rng, reused_id):
         for offset, next_offset in chain:
             day = _START.date() + timedelta(offset)
             listings = []
-            for game in (reused_id, rng.randrange(2025000, 2025060), rng.randrange(2025000, 2025090)):
+            for game in (reused_id, *(2025000 + rng.randrange(ids) for ids in (60, 90))):
                 teams = games.setdefault(game, _opponents(rng, rng.choice([1, 2])))
-                home, away = ({"id": t, "abbrev": f"É{t}", "score": rng.randint(0, 5)} for t in teams)
-                state = "FUT" if game % 4 == 0 else rng.choice(6 * ["OFF"] + ["off", "LIVE"])
-                listings.append(
-                    {"id": game, "gameType": rng.choice([2, 2, 2, 2.0, 3]), "gameState": state}
-                    | {"gameDate": rng.choice(5 * [str(day)] + ["TBD", "2025-10-1", "2025-02-30"])}
-                    | {"venue": {"default": "The\nRink"}, "homeTeam": home, "awayTeam": away}
-                )
+                listings.append(_listing(rng, game, teams, day))
             cursor = None if next_offset is None else str(_START.date() + timedelta(next_offset))
             week = _damaged(rng, {"gameWeek": [{"date": str(day), "games": listings}]}, 0.025)
-            pages.append(({"league_id": league, "page_date": day}, week | {"nextStartDate": cursor}))
+            request = {"league_id": league, "page_date": day}
+            pages.append((request, week | {"nextStartDate": cursor}))
     return pages[::-1], games
 
 
 def _game_documents(rng, games, make):
     """Most games have one document; the first, which is also in the archive, has many."""
     (hot, hot_teams), *others = [*games.items(), (404, [7, 11])]
+    damage = 9 * [0] + [0.06, 0.1, 1]
     documents = [
-        ({"game_id": str(game)}, _damaged(rng, make(rng, teams), rng.choice(9 * [0] + [0.06, 0.1, 1])))
+        ({"game_id": str(game)}, _damaged(rng, make(rng, teams), rng.choice(damage)))
         for game, teams in others
         for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 2, 2, 3]))
     ]
@@ -282,10 +293,11 @@ def _game_documents(rng, games, make):
 def _summary(rng, teams):
     counts = ["goalsFor", "goalsAgainst", "wins", "losses", "points", "teamShutouts"]
     reals = ["shotsForPerGame", "shotsAgainstPerGame", "faceoffWinPct", "powerPlayPct"]
+    reals += ["penaltyKillPct", "pointPct"]
     entries = [
         {"teamId": team, "teamFullName": rng.choice(NAMES[11] + NAMES[12] + NAMES[13])}
         | {key: rng.randint(0, 4) for key in counts}
-        | {key: rng.choice([1, 1e-7, rng.random()]) for key in [*reals, "penaltyKillPct", "pointPct"]}
+        | {key: rng.choice([1, 1e-7, rng.random()]) for key in reals}
         for team in teams + rng.choice(6 * [[]] + [teams[:1], [None, None]])
     ]
     return {"data": entries}
@@ -365,10 +377,11 @@ def _saved_models(rng):
 
 
 def _events(rng):
+    start = datetime(2024, 1, 1)
     rows = [
         {
             "event_id": rng.randrange(150),
-            "ts": rng.choice([None, datetime(2024, 1, 1) + timedelta(microseconds=rng.randrange(99))]),
+            "ts": rng.choice([None, start + timedelta(microseconds=rng.randrange(99))]),
             "user_id": rng.choice([1, 1, 2, 3, None]),
             "value": rng.choice([None, nan, inf]) if rng.random() < 0.04 else rng.random(),
         }

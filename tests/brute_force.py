@@ -82,7 +82,7 @@ def roc_auc(won: np.ndarray, chance: np.ndarray) -> float | None:
     return float(np.mean((np.sign(chance[won][:, None] - chance[~won]) + 1) / 2))
 
 
-def ratings(schedule: list[dict], penalty: float = 10.0) -> dict[tuple[str, int], tuple[int, float]]:
+def ratings(schedule: list[dict], penalty: float = 10.0) -> dict[tuple, tuple[int, float]]:
     """Games and rating per season and team, from the dense normal equations."""
     needed = ("home_team_id", "away_team_id", "home_score", "away_score")
     known = [game for game in schedule if None not in [game[name] for name in needed]]
@@ -93,7 +93,8 @@ def ratings(schedule: list[dict], penalty: float = 10.0) -> dict[tuple[str, int]
         home, away = (played[[name]].to_numpy() == teams for name in needed[:2])
         design = home.astype(float) - away
         margin = (played.home_score - played.away_score).to_numpy()
-        solved = np.linalg.solve(design.T @ design + penalty * np.eye(len(teams)), design.T @ margin)
+        system = design.T @ design + penalty * np.eye(len(teams))
+        solved = np.linalg.solve(system, design.T @ margin)
         for team, count, rating in zip(teams, (home | away).sum(axis=0), solved):
             result[season, team] = (count, rating)
     return result

@@ -10,7 +10,7 @@ from matchform.sources.filesystem import FileSystem
 
 @contextmanager
 def stopped_at_publish(earlier: int = 0, just_after: bool = False):
-    """Let some transactions through, then fail just before, or just after, the next is published."""
+    """Let some transactions through, then fail just before or after the next is published."""
     publish, calls = FileSystem.create_text, []
 
     def failing(storage, path, text):

@@ -39,11 +39,12 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark, tmp_path):
         for n in range(120_000)
     ]
     lines.append({"season": "odd", "game_id": "", "team_id": 0})
-    once = reports.approx_distinct_players(spark, awkward_data.write(tmp_path, {"player_lines": lines}))
-    once = sorted(once.collect())
+    data_dir = awkward_data.write(tmp_path, {"player_lines": lines})
+    once = sorted(reports.approx_distinct_players(spark, data_dir).collect())
+    counted = ("player_id", "team_id", "game_id")
     for season, line_count, *estimates in once:
         own = [line for line in lines if season in (line["season"], "ALL")]
-        exact = [len({line.get(key) for line in own} - {None}) for key in ("player_id", "team_id", "game_id")]
+        exact = [len({line.get(key) for line in own} - {None}) for key in counted]
         assert line_count == len(own) and estimates == pytest.approx(exact, rel=0.05)
 
     data_dir = awkward_data.write(tmp_path, {"player_lines": lines[::-7]}, part=1)

@@ -273,7 +273,8 @@ def test_refresh_season_model(rows_of, spark, outputs, tables, awkward, tmp_path
 
     rows = rows_of(rebuild.refresh_season_model)
     assert_predicts(rows, brute_force.fit(train), held_out)
-    assert {r["game_id"] for r in rows if r["collected"]} == new_games & set(held_out.game_id) != set()
+    flagged = {row["game_id"] for row in rows if row["collected"]}
+    assert flagged and flagged == new_games & set(held_out.game_id)
     assert Store(spark, outputs / "refresh_season_model").read("team_log").count() == len(log)
 
 
@@ -338,7 +339,8 @@ def test_one_league_failing_does_not_stop_the_others(spark, tmp_path):
     outcomes, leagues = [1] * 30 + [0, 1] * 15 + [0], [1] * 30 + [2] * 30 + [3]
     data_dir = two_team_log(tmp_path, outcomes, leagues)
     rows = sorted(experiments.league_models(spark, data_dir).collect())
-    assert [row[1:4] for row in rows] == [("one_class", 24, 6), ("fitted", 24, 6), ("too_few", 0, 1)]
+    expected = [("one_class", 24, 6), ("fitted", 24, 6), ("too_few", 0, 1)]
+    assert [row[1:4] for row in rows] == expected
     train, held_out = brute_force.holdout(brute_force.complete_games(data_dir)[30:60])
     assert rows[1].log_loss == close(brute_force.fit(train).scores(held_out)["log_loss"])
 

@@ -32,7 +32,8 @@ def log_of(spark, *games):
 @pytest.mark.parametrize("gap", [None, nan, inf])
 def test_a_gap_blanks_the_next_means_and_nothing_else(spark, gap):
     games = [(1, game, gap if game == 7 else float(game)) for game in range(1, 15)]
-    timeline = Timeline(small_table(spark, games, "team int, game int, x double"), ["team"], ["game"])
+    log = small_table(spark, games, "team int, game int, x double")
+    timeline = Timeline(log, ["team"], ["game"])
     means = [row.x_avg5 for row in form.prior_means(timeline, ["x"], [5]).orderBy("game").collect()]
     assert means == [None] * 5 + [3.0, 4.0] + [None] * 5 + [10.0, 11.0]
 
@@ -64,13 +65,15 @@ def test_pairing_by_position(spark):
     )
     paired = matchups.matchups_by_position(form.team_form(log))
     assert dict(paired.dtypes) == matchups.MATCHUP_COLUMNS and len(paired.columns) == 103
-    found = matchups.with_label(paired).select("game_id", "home_team_id", "away_team_id", "home_team_win")
-    assert sorted(found.collect()) == [("no goals", None, 2, 0), ("third row", 1, 2, 0), ("win", 20, 3, 1)]
+    shown = ("game_id", "home_team_id", "away_team_id", "home_team_win")
+    found = sorted(matchups.with_label(paired).select(*shown).collect())
+    assert found == [("no goals", None, 2, 0), ("third row", 1, 2, 0), ("win", 20, 3, 1)]
 
 
 def test_true_sides_negate_the_differences_of_a_swapped_game(spark):
     log = log_of(spark, *[(f"{n:02d}", team, team) for n in range(11) for team in (3, 20)])
-    schedule = table(spark, "game_schedule", [{"game_id": "10", "home_team_id": 20, "away_team_id": 3}])
+    game = {"game_id": "10", "home_team_id": 20, "away_team_id": 3}
+    schedule = table(spark, "game_schedule", [game])
     shown = ("home_team_id", "home_team_win", "matchup_hits_avg10")
     by_position = matchups.complete_games(matchups.matchups_by_position(form.team_form(log)))
     by_schedule = matchups.matchups_by_schedule(form.team_form(log), schedule)
@@ -110,24 +113,27 @@ def test_balanced_weights(spark):
 def test_tied_scores_count_half_and_one_class_has_no_auc(spark):
     scored = [("a", 0, 0.1), ("a", 0, 0.5), ("a", 1, 0.5), ("a", 1, 0.9), ("b", 1, 1.0)]
     predictions = small_table(spark, scored, "model string, home_team_win int, probability double")
-    found = metrics.evaluate(predictions, ["model"]).select("model", "roc_auc", "accuracy", *metrics.CELLS.values())
+    shown = ("model", "roc_auc", "accuracy", *metrics.CELLS.values())
+    found = metrics.evaluate(predictions, ["model"]).select(*shown)
     assert sorted(found.collect()) == [("a", 0.875, 0.75, 2, 0, 1, 1), ("b", None, 1.0, 0, 0, 0, 1)]
     assert metrics.evaluate(predictions).first().roc_auc == 5.5 / 6
 
 
 def test_fold_summary_uses_the_population_deviation(spark):
-    (summary,) = metrics.fold_summary(small_table(spark, [(0.5,), (0.7,)], "roc_auc double")).collect()
+    scores = small_table(spark, [(0.5,), (0.7,)], "roc_auc double")
+    (summary,) = metrics.fold_summary(scores).collect()
     assert tuple(summary) == pytest.approx((2, 2, 0.6, 0.1))
 
 
 def test_sum_by_takes_every_numeric_column(spark):
-    lines = small_table(spark, [(1, 2, None, "x"), (1, 3, None, "y")], "k int, a int, b double, c string")
+    schema = "k int, a int, b double, c string"
+    lines = small_table(spark, [(1, 2, None, "x"), (1, 3, None, "y")], schema)
     assert rows.sum_by(lines, ["k"]).collect() == [(1, 5, 0.0)]
 
 
 def test_an_absent_measure_is_zero_and_a_null_one_is_null(spark):
     body = '{"playerByGameStats": {"homeTeam": {"forwards": [{"hits": 2}, {"hits": null}, 5, {}]}}}'
-    boxscores = table(spark, "boxscore_docs", [{"seq": 1, "game_id": "1", "status": 200, "body": body}])
+    boxscores = table(spark, "boxscore_docs", [{"seq": 1, "status": 200, "body": body}])
     assert [row.hits for row in player_rows(boxscores).collect()] == [2, None, 0]
 
 
@@ -140,9 +146,10 @@ def test_a_body_must_be_exactly_one_json_object(spark):
 
 
 def test_a_game_can_take_its_date_from_the_day(spark, awkward):
-    own, filled = (
-        dict(documents.completed_schedule(spark, awkward, date_from_day=flag).select("game_id", "game_date").collect())
-        for flag in (False, True)
-    )
+    def dates(**options):
+        games = documents.completed_schedule(spark, awkward, **options)
+        return dict(games.select("game_id", "game_date").collect())
+
+    own, filled = dates(), dates(date_from_day=True)
     assert all(filled[game] == day for game, day in own.items() if day)
     assert list(filled.values()).count(None) < list(own.values()).count(None)

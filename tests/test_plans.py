@@ -48,9 +48,10 @@ def test_pairing_needs_no_join_and_limits_a_game_before_the_shuffle(spark, sampl
     assert re.search(r"WindowGroupLimit \[game_id.*2, Partial", plan)
 
 
-def test_a_sliced_history_sends_only_its_tails_ahead(strained, awkward):
+def test_a_sliced_history_is_still_read_and_shuffled_once(strained, awkward):
     plan = plan_of(features.form_export(strained, awkward))
-    assert re.search(r"WindowGroupLimit \[_slice.*10, Partial", plan)
+    assert "_passed" in plan, "the history must have been cut"
+    assert [count(operator, plan) for operator in ("FileScan", "Exchange", "Window")] == [1, 1, 1]
     assert "from_json" not in plan, "the cuts must be a constant, not parsed for every row"
 
 

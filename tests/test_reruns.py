@@ -5,8 +5,15 @@ from datetime import date
 
 import pytest
 
-from matchform.plans import audits, collection, features, features_sql, rebuild, team_log
-from matchform.plans import team_log_sql
+from matchform.plans import (
+    audits,
+    collection,
+    features,
+    features_sql,
+    rebuild,
+    team_log,
+    team_log_sql,
+)
 from matchform.sources.responses import RESPONSE_TABLES, UnusableResponse
 from matchform.sources.store import Store
 from matchform.sources.tables import SchemaMismatch, read_table
@@ -44,13 +51,13 @@ def test_strict_mode_publishes_nothing(spark, awkward, tmp_path, job):
 def test_quarantine_loses_no_response_and_no_body(spark, tables, awkward, tmp_path):
     collection.quarantine_responses(spark, awkward, tmp_path)
     store = Store(spark, tmp_path)
-    found = [row for t in store.tables for row in store.read(t).select("kind", "seq", "body").collect()]
+    found = [(r.kind, r.seq, r.body) for t in store.tables for r in store.read(t).collect()]
     landed = [(kind, r["seq"], r["body"]) for kind, t in RESPONSE_TABLES.items() for r in tables[t]]
     assert sorted(found) == sorted(landed)
 
 
 def test_skipped_games_are_those_still_to_fetch(spark, awkward, tmp_path):
-    wanted = {(row.game_id, row.kind) for row in collection.resume_collection(spark, awkward).collect()}
+    wanted = {row[:2] for row in collection.resume_collection(spark, awkward).collect()}
     collection.collect_team_log(spark, awkward, tmp_path / "summary")
     collection.collect_player_totals(spark, awkward, tmp_path / "boxscore")
     summaries, boxscores = (
@@ -114,7 +121,8 @@ def test_refreshed_form_equals_a_full_rebuild(spark, awkward, tmp_path):
     corrected = run_sql(team_log_sql.UPSERT_TEAM_GAMES, awkward).to_pylist()
     data_dir = awkward_data.write(tmp_path / "corrected", {"team_games": corrected})
     stored = Store(spark, output).read("form").toArrow()
-    assert_same_rows(stored, run_sql(features_sql.FORM_EXPORT, data_dir).select(stored.column_names))
+    rebuilt = run_sql(features_sql.FORM_EXPORT, data_dir)
+    assert_same_rows(stored, rebuilt.select(stored.column_names))
 
 
 def test_a_rebuild_resumes_after_its_last_finished_stage(spark, tables, tmp_path):
@@ -129,7 +137,8 @@ def test_a_rebuild_resumes_after_its_last_finished_stage(spark, tables, tmp_path
     assert Store(spark, output / "models").tables == []
     before = files_by_table(spark, output / "processed")
 
-    counts = {row.stage: row[1:] for row in rebuild.rebuild_datasets(spark, data_dir, output).collect()}
+    resumed = rebuild.rebuild_datasets(spark, data_dir, output)
+    counts = {row.stage: row[1:] for row in resumed.collect()}
     assert files_by_table(spark, output / "processed") == before
     games = brute_force.complete_games(data_dir)
     train, held_out = brute_force.holdout(games)
@@ -159,5 +168,6 @@ def test_validation_refuses_a_log_of_another_shape(spark, awkward, tmp_path):
     log = read_table(spark, awkward, "team_games")
     changed = log.selectExpr("* EXCEPT (hits, game_id)", "bigint(game_id) AS game_id")
     changed.write.parquet(str(tmp_path / "team_games.parquet"))
-    with pytest.raises(SchemaMismatch, match="game_id should be string but is bigint; hits .* missing"):
+    message = "game_id should be string but is bigint; hits .* missing"
+    with pytest.raises(SchemaMismatch, match=message):
         audits.validate_team_games(spark, tmp_path)

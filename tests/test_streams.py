@@ -36,11 +36,11 @@ def test_shuffled_batches_and_stops_change_nothing(strained, tables, tmp_path, n
     deliver(0)
     deliver(1)
     with stopped_at_publish(just_after=True):
-        job(strained, data_dir, output, files_per_batch=1)
+        job(strained, data_dir, output, batch_files=1)
     with stopped_at_publish():
-        job(strained, data_dir, output, files_per_batch=1)
+        job(strained, data_dir, output, batch_files=1)
     deliver(2)
-    result = job(strained, data_dir, output, files_per_batch=1)
+    result = job(strained, data_dir, output, batch_files=1)
 
     assert Store(strained, output).notes["batch_no"] == 2
     assert_same_rows(result.toArrow(), run_sql(statement_of(job), data_dir))
