@@ -57,11 +57,15 @@ def top_contributions(matchups: DataFrame, model: OutcomeModel | None, count: in
     used = sorted({term.feature for term in terms})
     scorable = complete_games(matchups, used) if terms else matchups.limit(0)
     shares = f"CAST({array(term.contribution() for term in terms)} AS array<double>)"
+    # Sorting plain doubles is cheap; only the terms that reach the bar are sorted as structs.
+    bar = f"array_min(slice(sort_array(transform(shares, s -> abs(s)), false), 1, {count}))"
     entry = struct({"weakness": "-abs(share)", "term_no": "term_no", "contribution": "share"})
-    strongest = f"slice(sort_array(transform(shares, (share, term_no) -> {entry})), 1, {count})"
+    reaching = f"transform(shares, (share, term_no) -> if(abs(share) >= bar, {entry}, NULL))"
+    strongest = f"slice(sort_array(array_compact({reaching})), 1, {count})"
     names = F.lit([term.feature for term in terms]).cast("array<string>")
     return (
-        scorable.selectExpr("game_id", computed_once({"shares": shares}))
+        scorable.selectExpr("game_id", f"{shares} AS shares")
+        .selectExpr("*", computed_once({"bar": bar}))
         .selectExpr("game_id", f"posexplode({strongest}) AS (stronger, term)")
         .withColumn("feature", F.get(names, "term.term_no"))
         .selectExpr("game_id", "stronger + 1 AS rank_no", "feature", "term.contribution")

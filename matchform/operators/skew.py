@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import struct
+from matchform.functions.compose import double, struct
 from matchform.operators.landmarks import literal_rows, row_as_json
+from matchform.operators.rows import summarize
 from matchform.session import shuffle_partitions, slice_rows
 
 # Enough sampled rows to estimate the size of a slice to within about an eighth.
@@ -43,28 +44,30 @@ def rows_per_slice(spark: SparkSession, hot_rows: float) -> int:
 class HotKeys:
     """The keys of a table that are large enough to be spread over several tasks.
 
-    One pass over a sample of the key columns finds them. At most four per shuffle partition are
-    kept, and slices are sized so that those keys fill that many. Any key left out is then smaller
-    than a slice, and ``ways``, the number of slices per key, is bounded by the session's settings
-    rather than by the data.
+    A sample of the key columns finds them. Slices are sized so that the large keys together fill
+    at most ``most_slices``, and a key is hot if it exceeds one slice. So ``ways``, the table of hot
+    keys and their number of slices, is bounded by the session's settings rather than by the data.
+    It is ``None`` if no key is hot.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
-        least_rows = slice_rows(spark)
-        rate = sample_rate(least_rows)
-        sizes = (
-            rows.selectExpr(f"{packed_key(keys)} AS _key")
-            .sample(rate, SAMPLE_SEED)
-            .groupBy("_key")
-            .agg(F.expr(f"count(*) / {rate}D AS _rows"))
-            .filter(f"_rows > {least_rows}")
-        )
-        largest = sizes.orderBy(F.desc("_rows")).limit(most_slices(spark))
-        found = largest.select("_rows", row_as_json()).collect()
+        rate = sample_rate(slice_rows(spark))
+        sample = rows.selectExpr(f"{packed_key(keys)} AS _key").sample(rate, SAMPLE_SEED)
+        sizes = summarize(sample, ["_key"], _rows=f"count(*) / {double(rate)}")
+
+        def larger_than(limit: int) -> DataFrame:
+            return sizes.filter(f"_rows > {limit}").select("_rows", row_as_json())
+
+        large = larger_than(slice_rows(spark))
+        found = large.take(most_slices(spark) + 1)
+        if len(found) <= most_slices(spark):
+            self.rows_per_slice = rows_per_slice(spark, sum(size for size, _ in found))
+        else:
+            self.rows_per_slice = rows_per_slice(spark, large.selectExpr("sum(_rows)").first()[0])
+            found = larger_than(self.rows_per_slice).collect()
 
         self.keys = list(keys)
-        self.rows_per_slice = rows_per_slice(spark, sum(size for size, _ in found))
         self.ways: DataFrame | None = None
         if hot := [text for size, text in found if size > self.rows_per_slice]:
             table = spark.range(0, 1, 1, 1).select(F.inline(literal_rows(hot, sizes.schema)))
@@ -104,8 +107,8 @@ def lookup(
 ) -> DataFrame:
     """Join many rows per key to a table with one row per key, salting the hot keys.
 
-    ``how`` is an inner or left join type. Rows are spread by their content, so they should carry
-    a column that tells them apart. ``like`` names a cheaper frame with a similar spread of keys,
-    such as the raw table that ``rows`` derives from, in which to look for hot keys.
+    ``how`` is an inner or left join type. Rows are spread by their content, so they should carry a
+    column that tells them apart and none that can differ when recomputed. ``like`` is a cheaper
+    frame with a similar spread of keys, such as the raw table, in which to look for hot keys.
     """
     return HotKeys(rows if like is None else like, keys).join(rows, table, how)

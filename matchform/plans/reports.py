@@ -9,6 +9,7 @@ from matchform.operators.skew import lookup
 from matchform.operators.team_log import first_team_rows, line_totals
 from matchform.operators.timeline import Running, Timeline
 from matchform.schemas import LINE_TOTALS
+from matchform.session import shuffle_partitions
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import read_table
 
@@ -118,7 +119,7 @@ def scoring_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many players, teams and games the player lines cover, per season and ``ALL``.
 
-    The lines are sketched once per season, and the seasons' sketches merge into the overall one.
+    The lines are sketched once, and the same sketches merge into each season's and the overall one.
     A theta sketch keeps the smallest hashes, so neither repeats nor row order can change it.
     """
     counted = {"players": "player_id", "teams": "team_id", "games": "game_id"}
@@ -127,7 +128,11 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, key in counted.items()
     }
     lines = read_table(spark, data_dir, "player_lines")
-    seasons = summarize(lines, ["season"], line_count="count(*)", **sketches)
+    # Merging in two steps keeps one task from receiving a sketch from every scan task.
+    merger = f"spark_partition_id() % {shuffle_partitions(spark)} AS merger"
+    seasons = summarize(
+        lines.selectExpr("*", merger), ["season", "merger"], line_count="count(*)", **sketches
+    )
     estimates = {
         name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in counted
     }

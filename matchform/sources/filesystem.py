@@ -27,6 +27,11 @@ class FileSystem:
         location = self._path(path)
         return sorted(self._walk(location, "")) if self._storage.exists(location) else []
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those matching a glob pattern."""
+        matches = self._storage.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._storage.open(self._path(path))

@@ -42,8 +42,7 @@ class Store:
         self._storage = FileSystem(spark, self.root)
         self._in_transaction = False
         self._manifest = {"version": 0, "tables": {}, "folders": {}, "notes": {}}
-        if versions := self._storage.files(f"{self.root}/_versions"):
-            newest = f"{self.root}/_versions/{versions[-1].name}"
+        if newest := self._storage.last_match(f"{self.root}/_versions/[0-9]*.json"):
             self._manifest = json.loads(self._storage.read_text(newest))
 
     @property

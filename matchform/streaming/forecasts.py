@@ -46,5 +46,6 @@ def stream_forecast_accuracy(
         counts = _counts_by_period(with_results(fresh, schedule))
         fold_into(store, "period_counts", counts, _PERIOD, lambda rows: sum_by(rows, _PERIOD))
 
-    run_stream(stream_table(spark, data_dir, "forecasts", batch_files), store, apply)
-    return store.read("period_counts").selectExpr("*", "correct / graded AS accuracy")
+    forecasts = stream_table(spark, data_dir, "forecasts", batch_files)
+    stored = run_stream(forecasts, store, "period_counts", apply)
+    return stored.selectExpr("*", "correct / graded AS accuracy")

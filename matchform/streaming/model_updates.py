@@ -39,8 +39,8 @@ def stream_model_updates(
         seasons, split = split_by_season(_unlearned_examples(store, revised))
         _learn(store, seasons, split)
 
-    run_stream(stream_table(spark, data_dir, "team_games", batch_files), store, apply)
-    return store.read("versions")
+    log = stream_table(spark, data_dir, "team_games", batch_files)
+    return run_stream(log, store, "versions", apply)
 
 
 def _unlearned_examples(store: Store, revised_games: DataFrame) -> DataFrame:

@@ -15,16 +15,11 @@ from matchform.operators.game_documents import (
     with_roster_totals,
 )
 from matchform.operators.matchups import side_features, with_derived_features
-from matchform.operators.rows import keep_first, keep_last, summarize, union_batches
+from matchform.operators.rows import keep_first, keep_last, summarize, union_batches, with_values
 from matchform.operators.schedule import SCORES, TEAM_IDS, listings, parse_pages
 from matchform.operators.skew import lookup
 from matchform.schemas import SIDES
-from matchform.sources.responses import (
-    RESPONSE_TABLES,
-    rejects,
-    usable,
-    without_usable_bodies,
-)
+from matchform.sources.responses import RESPONSE_TABLES, rejects, usable, without_usable_bodies
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table, stream_table
@@ -66,8 +61,8 @@ def stream_game_states(
     def apply(batch: DataFrame) -> None:
         fold_into(store, "game_states", batch, ["game_id"], latest)
 
-    run_stream(states, store, apply)
-    return store.read("game_states").drop("seq", "listing_no")
+    stored = run_stream(states, store, "game_states", apply)
+    return stored.drop("seq", "listing_no")
 
 
 def _quarantine(store: Store, parsed: DataFrame) -> DataFrame:
@@ -94,8 +89,7 @@ def stream_roster_totals(
         )
 
     boxscores = stream_table(spark, data_dir, "boxscore_docs", batch_files)
-    run_stream(parse_boxscores(boxscores), store, apply)
-    return store.read("roster_totals")
+    return run_stream(parse_boxscores(boxscores), store, "roster_totals", apply)
 
 
 def stream_team_games(
@@ -119,8 +113,7 @@ def stream_team_games(
 
     summaries = parse_summaries(stream_table(spark, data_dir, "summary_docs", batch_files))
     boxscores = parse_boxscores(stream_table(spark, data_dir, "boxscore_docs", batch_files))
-    run_stream(union_batches([summaries, boxscores]), store, apply)
-    return store.read("team_games")
+    return run_stream(union_batches([summaries, boxscores]), store, "team_games", apply)
 
 
 def stream_score_listings(
@@ -143,8 +136,8 @@ def stream_score_listings(
         store.append("predictions", scored.selectExpr(*pairing, "probability", "prediction"))
 
     pages = stream_table(spark, data_dir, "schedule_pages", batch_files)
-    run_stream(listings(parse_pages(pages, TEAM_IDS)).selectExpr(*pairing).dropna(), store, apply)
-    return store.read("predictions")
+    pairings = with_values(listings(parse_pages(pages, TEAM_IDS)), pairing).selectExpr(*pairing)
+    return run_stream(pairings, store, "predictions", apply)
 
 
 def stream_fetch_health(
@@ -171,6 +164,8 @@ def stream_fetch_health(
     )
     hourly = counts.selectExpr("kind", "window.start AS hour_start", "* EXCEPT (kind, window)")
     store = Store(spark, output)
-    hour = ["kind", "hour_start"]
-    run_stream(hourly, store, lambda batch: store.upsert("fetch_health", batch, hour), "update")
-    return store.read("fetch_health")
+
+    def apply(batch: DataFrame) -> None:
+        store.upsert("fetch_health", batch, ["kind", "hour_start"])
+
+    return run_stream(hourly, store, "fetch_health", apply, mode="update")

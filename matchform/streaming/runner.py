@@ -9,14 +9,20 @@ from matchform.sources.store import Store
 
 
 def run_stream(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame], object], mode: str = "append"
-) -> None:
-    """Apply every available micro-batch to the store, each in one transaction.
+    stream: DataFrame,
+    store: Store,
+    table: str,
+    apply: Callable[[DataFrame], object],
+    mode: str = "append",
+) -> DataFrame:
+    """Apply every available micro-batch to the store, each in one transaction, and read ``table``.
 
     The batch number is published with the batch's tables. After a stop Spark offers the last batch
     again, and the number tells whether it has taken effect. Spark's own progress is kept beside the
     tables, so that the two cannot be restarted apart.
     """
+    if store.notes.get("stream", table) != table:
+        raise ValueError(f"{store.root} belongs to the stream that keeps {store.notes['stream']}")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get("batch_no", -1):
@@ -25,9 +31,9 @@ def run_stream(
             return
         with store.transaction():
             apply(batch)
-            for table in store.tables:
-                store.compact(table)
-            store.notes["batch_no"] = batch_no
+            for name in store.tables:
+                store.compact(name)
+            store.notes.update(stream=table, batch_no=batch_no)
 
     query = (
         stream.writeStream.foreachBatch(apply_once)
@@ -40,6 +46,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    return store.read(table)
 
 
 def fold_into(

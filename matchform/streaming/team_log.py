@@ -37,8 +37,8 @@ def stream_team_form(
     log = stream_table(spark, data_dir, "team_games", batch_files)
     store = Store(spark, output)
     measured = log.selectExpr("row_id", *FORM_IDENTITY, *FORM_MEASURES)
-    run_stream(measured, store, lambda batch: update_form(store, batch))
-    return store.read("form").selectExpr("row_id", *FORM_IDENTITY, *FORM_COLUMNS)
+    stored = run_stream(measured, store, "form", lambda batch: update_form(store, batch))
+    return stored.selectExpr("row_id", *FORM_IDENTITY, *FORM_COLUMNS)
 
 
 def _first_two_teams(rows: DataFrame) -> DataFrame:
@@ -72,8 +72,8 @@ def stream_game_results(
         refresh_games(store, batch, "game_teams", _first_two_teams, "game_results", _results)
 
     log = stream_table(spark, data_dir, "team_games", batch_files)
-    run_stream(log.selectExpr("row_id", *TEAM_GAME_KEY, "goals_for"), store, apply)
-    return store.read("game_results")
+    goals = log.selectExpr("row_id", *TEAM_GAME_KEY, "goals_for")
+    return run_stream(goals, store, "game_results", apply)
 
 
 def stream_correction_files(
@@ -95,5 +95,4 @@ def stream_correction_files(
         fold_into(store, "corrections", arrived, TEAM_GAME_KEY, latest)
 
     files = stream_table(spark, data_dir, "gamelog_files", batch_files)
-    run_stream(parse_lines(files), store, apply)
-    return store.read("corrections")
+    return run_stream(parse_lines(files), store, "corrections", apply)

@@ -64,6 +64,12 @@ def test_rejects_are_quarantined_once(spark, awkward, tmp_path, name, table, bat
     assert_same_rows(stored.toArrow(), run_sql(statement, awkward))
 
 
+def test_two_streams_cannot_share_an_output(spark, awkward, tmp_path):
+    jobs()["stream_game_results"](spark, awkward, tmp_path)
+    with pytest.raises(ValueError, match="keeps game_results"):
+        jobs()["stream_team_form"](spark, awkward, tmp_path)
+
+
 def test_online_model_learns_each_game_once_and_tracks_a_full_fit(spark, sample, tmp_path):
     log = run_sql("FROM team_games ORDER BY game_id, row_id", sample).to_pylist()
     output = tmp_path / "output"

@@ -72,7 +72,8 @@ def test_a_misleading_sample_costs_no_correctness(spark):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """300,000 rows, of which key 7 holds a third."""
-    return spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 7, 10 + id % 1000) AS key", "id")
+    key = "if(id % 3 = 0, 7, 10 + id % 1000) AS key"
+    return spark.range(0, 300_000, 1, 8).selectExpr(key, "id")
 
 
 @pytest.fixture
@@ -108,7 +109,7 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, skewed, fixed_tasks):
 
 def test_the_broadcast_list_of_hot_keys_is_bounded(spark):
     session = with_slices_of(spark, 1)
-    rows = session.range(100_000).selectExpr("int(sqrt(id)) AS key")
+    rows = session.range(100_000).selectExpr("if(id % 3 = 0, 7, int(sqrt(id))) AS key")
     ways = [row._ways for row in HotKeys(rows, ["key"]).ways.collect()]
     assert 0 < len(ways) <= most_slices(session) and sum(ways) <= 2 * most_slices(session)
 
@@ -116,7 +117,8 @@ def test_the_broadcast_list_of_hot_keys_is_bounded(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(strained, how):
     rows = small_table(strained, random_rows(random.Random(2), 200), SCHEMA)
-    table = small_table(strained, [(7, "a"), (1, "b"), (None, "c"), (5, "d")], "entity int, name string")
+    names = [(7, "a"), (1, "b"), (None, "c"), (5, "d")]
+    table = small_table(strained, names, "entity int, name string")
     salted, plain = lookup(rows, table, ["entity"], how), rows.join(table, ["entity"], how)
     assert salted.columns == plain.columns
     assert Counter(salted.collect()) == Counter(plain.collect())

@@ -34,7 +34,8 @@ CASES = {
     ),
     "clock_seconds": (
         values.clock_seconds,
-        {"0:00": 0, "12:05": 725, "100:59": 6059} | dict.fromkeys(["12:75", "1000:00", "--:--", "0"]),
+        {"0:00": 0, "12:05": 725, "100:59": 6059}
+        | dict.fromkeys(["12:75", "1000:00", "--:--", "0"]),
     ),
     "season_label": (values.season_label, {"20242025": "2024_25"}),
     "json_whole": (
