@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from matchform.functions.compose import aliased, struct
 from matchform.functions.values import finite
 from matchform.operators.rows import first_rows, summarize, union_batches, without_nan
-from matchform.operators.skew import lookup
+from matchform.operators.skew import lookup, lookup_small
 from matchform.operators.timeline import Previous, Running, Timeline
 from matchform.schemas import FORM_MEASURES, FORM_SIZES
 from matchform.sources.scratch import materialize
@@ -108,7 +108,7 @@ def closing_form(log: DataFrame) -> DataFrame:
 def _history_around(log: DataFrame, games: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """The log rows that bear on, or follow, the given games of the given teams."""
     starts = summarize(games, ["team_id"], _since="min(game_id)")
-    involved = lookup(log, starts, ["team_id"])
+    involved = lookup_small(log, starts, ["team_id"])
     # A team's earlier rows form one group, whose tail is kept. Each later row is its own group.
     group = ["team_id", f"if(game_id >= _since, {struct(order_by)}, NULL)"]
     return first_rows(involved, group, order_by, LOOKBACK, reverse=True).drop("_since", "position")

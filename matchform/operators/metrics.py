@@ -12,7 +12,7 @@ from matchform.functions.compose import aliased, one_row_each, over
 from matchform.functions.values import predicted_class
 from matchform.operators.matchups import LABEL
 from matchform.operators.rows import summarize
-from matchform.operators.skew import lookup
+from matchform.operators.skew import lookup_small
 from matchform.operators.timeline import Running, Timeline
 from matchform.session import slice_rows
 from matchform.sources.scratch import materialize
@@ -116,7 +116,7 @@ def estimate_roc_auc(
     coarse = estimates.filter("too_coarse").selectExpr(*by)
     if coarse.isEmpty():
         return good
-    exact = evaluate(lookup(predictions, coarse, by, "left_semi"), by)
+    exact = evaluate(lookup_small(predictions, coarse, by, "left_semi"), by)
     return good.unionByName(exact.selectExpr(*good.columns))
 
 
@@ -128,7 +128,7 @@ def roc_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         true_positives=Running("wins"), false_positives=Running("losses")
     )
     totals = summarize(counts, by, all_wins="sum(wins)", all_losses="sum(losses)")
-    return lookup(points, totals, by, like=counts).selectExpr(
+    return lookup_small(points, totals, by).selectExpr(
         *by,
         "probability AS threshold",
         "true_positives",

@@ -16,7 +16,7 @@ from matchform.operators.game_documents import (
 )
 from matchform.operators.rows import union_batches
 from matchform.operators.schedule import SCHEDULE_COLUMNS, completed_games, parse_pages
-from matchform.operators.skew import lookup
+from matchform.operators.skew import lookup_small
 from matchform.schemas import SUMMARY_COLUMNS, TEAM_GAME_COLUMNS
 from matchform.sources.responses import rejects, without_usable_bodies
 from matchform.sources.scratch import materialize
@@ -88,7 +88,8 @@ def team_games(team_summary: DataFrame, roster_totals: DataFrame) -> DataFrame:
 
 def extend_log(archive: DataFrame, collected: DataFrame) -> DataFrame:
     """Collected rows plus the archived rows of all other games, told apart by ``collected``."""
-    others = lookup(archive, collected.select("game_id").distinct(), ["game_id"], "left_anti")
+    games = collected.select("game_id").distinct()
+    others = lookup_small(archive, games, ["game_id"], "left_anti")
     return others.selectExpr(*archive.columns, "false AS collected").unionByName(
         collected.selectExpr("*", "true AS collected")
     )

@@ -10,6 +10,7 @@ from matchform.functions.compose import double, struct
 from matchform.operators.landmarks import literal_rows, row_as_json
 from matchform.operators.rows import summarize
 from matchform.session import shuffle_partitions, slice_rows
+from matchform.sources.scratch import fits_a_task
 
 # Enough sampled rows to estimate the size of a slice to within about an eighth.
 _SAMPLES_PER_SLICE = 64
@@ -79,10 +80,6 @@ class HotKeys:
         """The columns on which scattered rows meet their replicated partners."""
         return self.keys if self.ways is None else [*self.keys, "_salt"]
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """The join that ``lookup`` describes, for callers that reuse these hot keys."""
-        return self.scatter(rows).join(self.replicate(table), self.join_keys, how).drop("_salt")
-
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys by their content, which a retried task reproduces."""
         return self._salted(rows, f"int(pmod(xxhash64({', '.join(rows.columns)}), {_WAYS}))")
@@ -111,4 +108,14 @@ def lookup(
     column that tells them apart and none that can differ when recomputed. ``like`` is a cheaper
     frame with a similar spread of keys, such as the raw table, in which to look for hot keys.
     """
-    return HotKeys(rows if like is None else like, keys).join(rows, table, how)
+    hot = HotKeys(rows if like is None else like, keys)
+    return hot.scatter(rows).join(hot.replicate(table), hot.join_keys, how).drop("_salt")
+
+
+def lookup_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a table that is usually small: it is counted, and broadcast if it is."""
+    if fits_a_task(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)

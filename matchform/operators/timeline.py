@@ -19,9 +19,7 @@ from matchform.operators.landmarks import Landmarks
 from matchform.operators.rows import first_rows, summarize
 from matchform.operators.skew import SAMPLE_SEED, HotKeys, packed_key, rows_per_slice, sample_rate
 from matchform.session import slice_rows
-from matchform.sources.scratch import materialize
-
-_BROADCAST_ROWS = 100_000
+from matchform.sources.scratch import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -108,10 +106,8 @@ class Timeline:
             .selectExpr("*", f"posexplode({wishes}) AS (_wish, row_index)")
             .filter("row_index >= _start AND row_index < _start + _rows")
         )
-        if self.entity:
-            wanted = materialize(wanted)
-        if not self.entity or wanted.count() <= _BROADCAST_ROWS:
-            wanted = F.broadcast(wanted)
+        # One row per entity and index.
+        wanted = broadcast_if_small(materialize(wanted)) if self.entity else F.broadcast(wanted)
         number = f"row_number() {over(['_holder', '_wish'], self._order_by)}"
         return (
             self._sliced.selectExpr("*", f"{packed_key(keys)} AS _holder")

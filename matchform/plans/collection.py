@@ -31,7 +31,6 @@ from matchform.sources.responses import (
     read_responses,
     refuse_rejects,
     rejects,
-    usable,
 )
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
@@ -202,14 +201,13 @@ def quarantine_responses(
     Publishes ``accepted_responses`` and ``rejected_responses``, both with their raw bodies. With
     ``strict``, any reject fails the job and nothing is published.
     """
-    parsed = materialize(
-        union_batches(
-            parse_responses(read_responses(spark, data_dir, kind), kind) for kind in RESPONSE_TABLES
-        )
+    parsed = union_batches(
+        parse_responses(read_responses(spark, data_dir, kind), kind) for kind in RESPONSE_TABLES
     )
     if strict:
         refuse_rejects(rejects(parsed))
+    accepted, rejected = "accepted_responses", "rejected_responses"
+    route = f"if(reason IS NULL, '{accepted}', '{rejected}')"
     store = Store(spark, output)
-    with store.transaction():
-        store.overwrite("accepted_responses", usable(parsed).drop("reason"))
-        return store.overwrite("rejected_responses", rejects(parsed)).drop("body")
+    store.overwrite_each([accepted, rejected], parsed, route)
+    return rejects(store.read(rejected)).drop("body")

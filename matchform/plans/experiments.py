@@ -27,7 +27,7 @@ from matchform.operators.matchups import (
 )
 from matchform.operators.metrics import compare_two, evaluate, fold_summary
 from matchform.operators.rows import summarize
-from matchform.operators.skew import HotKeys, lookup
+from matchform.operators.skew import lookup_small
 from matchform.operators.timeline import Timeline
 from matchform.plans.training import BALANCED, archive_split, fit_balanced
 from matchform.schemas import FORM_MEASURES, FORM_SIZES
@@ -84,16 +84,15 @@ def league_models(spark: SparkSession, data_dir: str, output: str | None = None)
     ``one_class``. The models are published as ``league_models``, a saved-models table.
     """
     games = _examples_with(spark, data_dir, "league_id")
-    by_league = HotKeys(games, ["league_id"])
     leagues = materialize(group_splits(games, "league_id"))
     trainable = leagues.filter(f"n_train + n_test >= {MIN_GAMES}")
-    train = by_league.join(games, trainable).filter("game_id < first_test_game")
+    train = lookup_small(games, trainable, ["league_id"]).filter("game_id < first_test_game")
     fits = materialize(fit_per_group(train, trainable, "league_id", "n_train"))
     fitted = fits.filter("fit_status = 'fitted'")
     Store(spark, output).overwrite("league_models", group_models(fitted, "league_id", "league"))
 
     models = with_group_weights(fitted).join(leagues, "league_id")
-    held_out = by_league.join(games, models).filter("game_id >= first_test_game")
+    held_out = lookup_small(games, models, ["league_id"]).filter("game_id >= first_test_game")
     scores = evaluate(score_with_weights(held_out), ["league_id"])
     status = "coalesce(fit_status, 'too_few') AS fit_status"
     return (
@@ -183,7 +182,7 @@ def league_prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     won = f"{home_win('home_score', 'away_score')} AS won"
     games = read_table(spark, data_dir, "game_schedule").selectExpr("league_id", "game_id", won)
     leagues = summarize(
-        lookup(games, group_splits(games, "league_id"), ["league_id"]),
+        lookup_small(games, materialize(group_splits(games, "league_id")), ["league_id"]),
         ["league_id", "n_train", "n_test"],
         train_wins="count_if(won = 1 AND game_id < first_test_game)",
         test_wins="count_if(won = 1 AND game_id >= first_test_game)",

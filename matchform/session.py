@@ -33,7 +33,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The number of rows that one Python task may hold in memory at once."""
+    """The number of rows that a task may hold in memory, as one group or as a broadcast table."""
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 

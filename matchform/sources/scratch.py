@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.session import task_rows
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``.
@@ -26,6 +28,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_a_task(rows: DataFrame) -> bool:
+    """Count rows, which should be cheap to read again, to tell if they may be broadcast."""
+    return rows.count() <= task_rows(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they fit a task, which spares the other side its shuffle."""
+    return rows.hint("broadcast") if fits_a_task(rows) else rows
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder a job was given, or a new one in the checkpoint folder for a trial run."""
     if output is not None:

@@ -14,7 +14,7 @@ transaction appear together. Nothing is ever deleted. One job writes to a store
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from matchform.sources.csv_files import CSV_OPTIONS, read_csv
 from matchform.sources.filesystem import FileSystem
-from matchform.sources.scratch import materialize, output_folder
+from matchform.sources.scratch import broadcast_if_small, materialize, output_folder
 
 _SMALL_FILE_BYTES = 8 << 20
 
@@ -77,10 +77,13 @@ class Store:
         return self._scan(table, sorted(self._sizes(table)))
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys a table does not hold yet."""
+        """Of rows with distinct keys, those that a table does not hold yet, materialised."""
+        rows = materialize(rows)
         if table not in self.tables:
             return rows
-        return rows.join(self.read(table), list(keys), "left_anti")
+        asked = broadcast_if_small(rows.select(*keys))
+        seen = self.read(table).join(asked, list(keys), "left_semi")
+        return materialize(rows.join(seen, list(keys), "left_anti"))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -113,10 +116,16 @@ class Store:
         self, table: str, rows: DataFrame, column: str, value: str
     ) -> DataFrame:
         """Replace one partition with rows, which take its value. Other files stay untouched."""
-        folder = f"{column}_part={value}"
-        old = [f for f in self._sizes(table) if unquote(PurePosixPath(f).parent.name) == folder]
+        old = list(_in_partition(self._sizes(table), column, value))
         return self._write(table, rows.withColumn(column, F.lit(value)), old, partition_by=column)
 
+    def overwrite_each(self, tables: Sequence[str], rows: DataFrame, route: str) -> None:
+        """Replace several tables in one pass. The SQL ``route`` names the table of each row."""
+        written = self._save("+".join(tables), rows, "parquet", "table", route)
+        with self.transaction():
+            for table in tables:
+                self._publish(table, rows, "parquet", _in_partition(written, "table", table))
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be."""
         return self._write(table, rows, [])
@@ -135,7 +144,7 @@ class Store:
         if table not in self.tables:
             return self.append(table, changes)
         changes = materialize(changes)
-        touched = self._files_holding(table, changes.select(*keys))
+        touched = self._files_holding(table, broadcast_if_small(changes.select(*keys)))
         return self._write(table, combine(self._scan(table, touched), changes), touched)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -151,6 +160,7 @@ class Store:
         """Drop the stored rows that match a row of ``keys``, and add rows."""
         if table not in self.tables:
             return self.append(table, rows)
+        keys = broadcast_if_small(keys)
         touched = self._files_holding(table, keys)
         kept = self._scan(table, touched).join(keys, keys.columns, "left_anti")
         return self._write(table, rows.unionByName(kept), touched)
@@ -201,23 +211,33 @@ class Store:
         file_format: str = "parquet",
         partition_by: str | None = None,
     ) -> DataFrame:
-        folder = self._new_folder(table)
+        written = self._save(table, rows, file_format, partition_by, partition_by)
+        gone = set(replaced)
+        kept = {file: size for file, size in self._sizes(table).items() if file not in gone}
+        self._publish(table, rows, file_format, kept | written)
+        return self._scan(table, list(written))
+
+    def _save(
+        self, name: str, rows: DataFrame, file_format: str, column: str | None, value: str | None
+    ) -> dict[str, int]:
+        """Write rows to a new folder, divided by a SQL value if given, and size up its files."""
+        folder = self._new_folder(name)
         writer = rows.write
-        if partition_by:
-            # Folders are named after a copy of the column, so that every file keeps the original.
-            part = f"{partition_by}_part"
-            writer = rows.withColumn(part, F.col(partition_by)).write.partitionBy(part)
+        if column:
+            # Folders are named after a copy of the value, so that every file keeps all its columns.
+            part = f"{column}_part"
+            writer = rows.selectExpr("*", f"{value} AS {part}").write.partitionBy(part)
         options = CSV_OPTIONS if file_format == "csv" else {}
         writer.save(f"{self.root}/{folder}", file_format, **options)
-
         found = self._storage.files(f"{self.root}/{folder}")
-        written = {f"{folder}/{file.name}": file.size for file in found}
-        gone = set(replaced)
-        kept = {file: size for file, size in self._sizes(table).items() if file not in gone}
+        return {f"{folder}/{file.name}": file.size for file in found}
+
+    def _publish(self, table: str, rows: DataFrame, file_format: str, files: dict) -> None:
         with self.transaction():
-            self._manifest["tables"][table] = {
-                "format": file_format,
-                "schema": rows.schema.jsonValue(),
-                "files": kept | written,
-            }
-        return self._scan(table, list(written))
+            entry = {"format": file_format, "schema": rows.schema.jsonValue(), "files": files}
+            self._manifest["tables"][table] = entry
+
+
+def _in_partition(files: Mapping[str, int], column: str, value: str) -> dict[str, int]:
+    folder = f"{column}_part={value}"
+    return {f: size for f, size in files.items() if unquote(PurePosixPath(f).parent.name) == folder}

@@ -6,7 +6,6 @@ from matchform.functions.values import predicted_class, utc_date
 from matchform.operators.forecasts import valid_forecasts, with_results
 from matchform.operators.matchups import LABEL
 from matchform.operators.rows import sum_by, summarize
-from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table, stream_table
 from matchform.streaming.runner import fold_into, run_stream
@@ -40,8 +39,7 @@ def stream_forecast_accuracy(
     store = Store(spark, output)
 
     def apply(batch: DataFrame) -> None:
-        arrived = valid_forecasts(batch)
-        fresh = materialize(store.unseen("counted_forecasts", arrived, ["forecast_id"]))
+        fresh = store.unseen("counted_forecasts", valid_forecasts(batch), ["forecast_id"])
         store.append("counted_forecasts", fresh.select("forecast_id"))
         counts = _counts_by_period(with_results(fresh, schedule))
         fold_into(store, "period_counts", counts, _PERIOD, lambda rows: sum_by(rows, _PERIOD))

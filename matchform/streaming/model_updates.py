@@ -8,7 +8,7 @@ from matchform.learning.model import models_table
 from matchform.learning.newton import Fit
 from matchform.learning.trials import Outcome, grade
 from matchform.operators.matchups import FEATURES, matchups_by_position
-from matchform.operators.skew import lookup
+from matchform.operators.skew import lookup_small
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
 from matchform.sources.tables import small_table, stream_table
@@ -48,7 +48,7 @@ def _unlearned_examples(store: Store, revised_games: DataFrame) -> DataFrame:
     form = store.read("form")
     if "fit" in store.notes:
         games = store.unseen("learned_games", revised_games.distinct(), ["game_id"])
-        form = materialize(lookup(form, games, ["game_id"], "left_semi"))
+        form = materialize(lookup_small(form, games, ["game_id"], "left_semi"))
     return examples(matchups_by_position(form, ["season"]), keep=["season"])
 
 

@@ -129,7 +129,7 @@ def stream_score_listings(
     store = Store(spark, output)
 
     def apply(batch: DataFrame) -> None:
-        games = fresh = materialize(store.unseen("predictions", batch.distinct(), pairing))
+        games = fresh = store.unseen("predictions", batch.distinct(), pairing)
         for side in SIDES:
             games = lookup(games, side_features(form, side), [f"{side}_team_id"], "left", fresh)
         scored = with_prediction(with_derived_features(games), model)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchform.operators.skew import HotKeys, lookup, most_slices
+from matchform.operators.skew import HotKeys, lookup, lookup_small, most_slices
 from matchform.operators.timeline import ROW_NUMBER, Previous, Running, Timeline
 from matchform.session import SLICE_ROWS
 from matchform.sources.tables import small_table
@@ -115,10 +115,13 @@ def test_the_broadcast_list_of_hot_keys_is_bounded(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(strained, how):
+def test_lookups_equal_a_plain_join(strained, how):
     rows = small_table(strained, random_rows(random.Random(2), 200), SCHEMA)
     names = [(7, "a"), (1, "b"), (None, "c"), (5, "d")]
     table = small_table(strained, names, "entity int, name string")
-    salted, plain = lookup(rows, table, ["entity"], how), rows.join(table, ["entity"], how)
-    assert salted.columns == plain.columns
-    assert Counter(salted.collect()) == Counter(plain.collect())
+    padded = table.union(strained.range(100, 200).selectExpr("int(id)", "'unmatched'"))
+    plain = rows.join(table, ["entity"], how)
+    for join, right in ((lookup, table), (lookup_small, table), (lookup_small, padded)):
+        joined = join(rows, right, ["entity"], how)
+        assert joined.columns == plain.columns
+        assert Counter(joined.collect()) == Counter(plain.collect())
