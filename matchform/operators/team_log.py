@@ -70,11 +70,16 @@ def line_totals(player_lines: DataFrame) -> DataFrame:
 
 
 def backfill(log: DataFrame, player_lines: DataFrame) -> DataFrame:
-    """Fill missing roster totals from player lines, counting identical lines once."""
+    """Fill missing roster totals from player lines, counting identical lines once.
+
+    Only rows with a gap take part in the join; the others pass through without a shuffle.
+    """
     totals = line_totals(player_lines.distinct())
     from_lines = totals.selectExpr(*TEAM_GAME_KEY, f"{struct(LINE_TOTALS)} AS lines")
-    columns = {name: name for name in log.columns}
-    columns |= {name: f"coalesce({name}, lines.{name})" for name in LINE_TOTALS}
     has_gap = " OR ".join(f"{name} IS NULL" for name in LINE_TOTALS)
-    columns["backfilled"] = f"lines IS NOT NULL AND ({has_gap})"
-    return lookup(log, from_lines, TEAM_GAME_KEY, "left").selectExpr(*aliased(columns))
+    values = {name: name for name in log.columns}
+    values |= {name: f"coalesce({name}, lines.{name})" for name in LINE_TOTALS}
+    filled = lookup(log.filter(has_gap), from_lines, TEAM_GAME_KEY, "left").selectExpr(
+        *aliased(values), "lines IS NOT NULL AS backfilled"
+    )
+    return filled.unionByName(log.filter(f"NOT ({has_gap})").selectExpr("*", "false AS backfilled"))

@@ -43,10 +43,11 @@ ROW_NUMBER = Running("1")
 class Timeline:
     """The rows of each entity in ascending order, nulls last. No entity means one global order.
 
-    The order must tell an entity's rows apart, and ``rows`` must be cheap to read more than once:
-    a scan or a materialised frame. For anything costlier pass ``like``, a cheap frame with similar
-    keys to take the sample from; ``rows`` is then materialised only if it has to be cut.
-    ``longest`` is an upper bound on the length of a history, if the caller knows one.
+    The order should tell an entity's rows apart, since equal rows cannot be cut. ``rows`` must be
+    cheap to read more than once: a scan or a materialised frame. For anything costlier pass
+    ``like``, the table it was reduced from. Long histories are then looked for there, and ``rows``
+    is materialised only if there are some. ``longest`` is an upper bound on the length of a
+    history, if the caller knows one.
     """
 
     def __init__(
@@ -64,9 +65,12 @@ class Timeline:
             place |= {f"missing{index}": f"{column} IS NULL", f"value{index}": column}
         self._place = struct(place)
 
-        self._cuts = self._find_cuts(rows if like is None else like, longest)
+        self._cuts = None
+        if slicing := self._plan_slicing(rows if like is None else like, longest):
+            rows = rows if like is None else materialize(rows)
+            self._cuts = self._find_cuts(rows, *slicing)
         if self._cuts:
-            self._sliced = self._assign_slices(rows if like is None else materialize(rows))
+            self._sliced = self._assign_slices(rows)
         else:
             self._sliced = rows.selectExpr("*", computed_once({"_slice": "0"}))
 
@@ -117,20 +121,26 @@ class Timeline:
             .drop("_holder", "_slice", "_last_slice", "_rows", "_start", "_wish", "_index")
         )
 
-    def _find_cuts(self, rows: DataFrame, longest: int | None) -> Landmarks | None:
-        """Evenly spaced places in each long history, numbered up to that history's ``cuts``."""
+    def _plan_slicing(
+        self, rows: DataFrame, longest: int | None
+    ) -> tuple[int, DataFrame | None] | None:
+        """The slice size and the entities to cut, or ``None`` if no history is long."""
         spark = rows.sparkSession
         if longest is not None and longest <= slice_rows(spark):
             return None
-        places = rows.selectExpr(f"{self._place} AS place")
         if longest is not None and not self.entity:
-            slice_size = rows_per_slice(spark, longest)
-        else:
-            hot = HotKeys(rows, self.entity)
-            if hot.ways is None:
-                return None
-            slice_size = hot.rows_per_slice
-            places = places.join(hot.ways, F.expr("place.entity = _key"), "left_semi")
+            return rows_per_slice(spark, longest), None
+        hot = HotKeys(rows, self.entity)
+        return None if hot.ways is None else (hot.rows_per_slice, hot.ways)
+
+    def _find_cuts(self, rows: DataFrame, slice_size: int, hot: DataFrame | None) -> Landmarks:
+        """Evenly spaced places in each long history, numbered up to that history's ``cuts``.
+
+        The sample that is sorted here holds a fixed number of rows per slice.
+        """
+        places = rows.selectExpr(f"{self._place} AS place")
+        if hot is not None:
+            places = places.join(hot, F.expr("place.entity = _key"), "left_semi")
         rate = sample_rate(slice_size)
         step = round(rate * slice_size)
         return Landmarks(

@@ -155,8 +155,7 @@ def form_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "coalesce(game_date, scheduled_on) AS played_on")
         .filter("played_on IS NOT NULL")
     )
-    similar = log.withColumnRenamed("game_date", "played_on")
-    timeline = Timeline(played, ["team_id", "season"], ["played_on", "game_id"], like=similar)
+    timeline = Timeline(played, ["team_id", "season"], ["played_on", "game_id"], like=log)
     form = prior_means(timeline, game_no=ROW_NUMBER, last_played=Previous("max(played_on)", 1))
     rest_days = "datediff(played_on, last_played) AS rest_days"
     return form.selectExpr(

@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The matchup table has 103 columns; the default of 100 would turn code generation off for it.
     "spark.sql.codegen.maxFields": "200",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Plans are wide and can hold long constants, and Spark describes them anew at every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.maxPlanStringLength": "1000000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans slow to build.

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named is not None:
+        # Spark works in a subfolder of the named one, and spells it as a full URI.
+        if current is None or f"{urlparse(named).path.strip('./')}/" not in current:
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="matchform-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchform-"))
     return context.getCheckpointDir()
 
 

@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before the new ones exist, so a job
 leaves nothing to read. Here each write goes to a new folder, and a small manifest then names the
 files that make up each table::
 
-    <root>/<table>/<write id>/part-*
+    <root>/<table>/<version>-<write id>/part-*
     <root>/_versions/00000001.json
 
 Readers follow the newest manifest, so they never see a half-written table, and the tables of one
@@ -13,6 +13,7 @@ transaction appear together. Nothing is ever deleted. One job writes to a store
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ from matchform.sources.filesystem import FileSystem
 from matchform.sources.scratch import broadcast_if_small, materialize, output_folder
 
 _SMALL_FILE_BYTES = 8 << 20
+_WRITE_FOLDER = re.compile(r"[^/]+/(?P<version>\d{8})-[0-9a-f]{12}(?=/)")
 
 
 class Store:
@@ -60,11 +62,19 @@ class Store:
         return [f"{self.root}/{file}" for file in sorted(self._sizes(table))]
 
     def unused_files(self) -> list[str]:
-        """Files of older versions and of stopped runs, for a retention job to remove."""
-        current = {file for table in self.tables for file in self._sizes(table)}
-        folders = tuple(f"{folder}/" for folder in self._manifest["folders"].values())
-        found = (file.name for file in self._storage.files(self.root))
-        return [f"{self.root}/{f}" for f in found if f not in current and not f.startswith(folders)]
+        """Files of older versions and of stopped runs, for a retention job to remove.
+
+        Foreign files are never listed, nor are those of a transaction that may still be running.
+        """
+        in_use = {file for table in self.tables for file in self._sizes(table)}
+        in_use |= set(self._manifest["folders"].values())
+        return [
+            f"{self.root}/{file.name}"
+            for file in self._storage.files(self.root)
+            if (write := _WRITE_FOLDER.match(file.name))
+            and int(write["version"]) <= self._manifest["version"]
+            and in_use.isdisjoint([file.name, write[0]])
+        ]
 
     def folder(self, name: str) -> str:
         """The current version of something published with ``publish_folder``."""

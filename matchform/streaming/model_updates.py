@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.learning.examples import MIN_GAMES, Split, examples, split_by_season
-from matchform.learning.fitting import FitRequest, fit_together
-from matchform.learning.model import models_table
+from matchform.learning.examples import Split, examples, split_by_season
+from matchform.learning.model import OutcomeModel, models_table
 from matchform.learning.newton import Fit
+from matchform.learning.online import Update, learn_in_order
 from matchform.learning.trials import Outcome, grade
-from matchform.operators.matchups import FEATURES, matchups_by_position
+from matchform.operators.matchups import matchups_by_position
 from matchform.operators.skew import lookup_small
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
@@ -37,7 +37,11 @@ def stream_model_updates(
     def apply(batch: DataFrame) -> None:
         revised = update_form(store, batch).select("game_id")
         seasons, split = split_by_season(_unlearned_examples(store, revised))
-        _learn(store, seasons, split)
+        fit = Fit.from_json(store.notes["fit"]) if "fit" in store.notes else None
+        updates = dict(enumerate(learn_in_order(split, fit), store.notes.get("version", 0) + 1))
+        store.append("versions", _describe(updates, seasons, split))
+        if updates:
+            _publish(store, updates, split)
 
     log = stream_table(spark, data_dir, "team_games", batch_files)
     return run_stream(log, store, "versions", apply)
@@ -52,32 +56,28 @@ def _unlearned_examples(store: Store, revised_games: DataFrame) -> DataFrame:
     return examples(matchups_by_position(form, ["season"]), keep=["season"])
 
 
-def _learn(store: Store, seasons: list[str], split: Split) -> None:
-    """Publish one version per season. Games wait until there are enough for a first model."""
-    fit = Fit.from_json(store.notes["fit"]) if "fit" in store.notes else None
-    version = store.notes.get("version", 0)
-    models, rows, forecasts = [], [], []
-    first_unlearned = 0
-    for block, season in enumerate(seasons):
-        new_games = sum(split.block_sizes[first_unlearned : block + 1])
-        if fit is None and new_games < MIN_GAMES:
-            continue
-        update = Fit() if fit is None else fit.continued()
-        games = split.rows.filter(f"block BETWEEN {first_unlearned} AND {block}")
-        fit_together(games, [FitRequest(update, block + 1, range(len(FEATURES)))])
-        model = Outcome.from_fit(f"online_{version + 1:06d}", block, FEATURES, update).model
-        if model is None:
-            continue
-        if fit is not None:
-            forecasts.append(Outcome.from_fit("previous", block, FEATURES, fit))
-        fit, version, first_unlearned = update, version + 1, block + 1
-        models.append(model)
-        rows.append((block, version, season, new_games, int(fit.class_counts.sum())))
-
-    scores = grade(split, forecasts).selectExpr("block", "accuracy", "roc_auc", "log_loss")
-    versions = small_table(store.spark, rows, _VERSION_SCHEMA).join(scores, "block", "left")
-    store.append("versions", versions.drop("block"))
-    if models:
-        store.append("models", models_table(store.spark, models))
-        store.append("learned_games", split.rows.select("game_id"))
-        store.notes.update(fit=fit.to_json(), version=version)
+def _describe(updates: dict[int, Update], seasons: list[str], split: Split) -> DataFrame:
+    """One row per version, with the scores of the version before on the games it learned."""
+    rows = [
+        (update.block, version, seasons[update.block], update.new_games, update.total_games)
+        for version, update in updates.items()
+    ]
+    previous = [
+        Outcome.from_fit("previous", update.block, split.features, update.before)
+        for update in updates.values()
+        if update.before
+    ]
+    scores = grade(split, previous).selectExpr("block", "accuracy", "roc_auc", "log_loss")
+    versions = small_table(split.rows.sparkSession, rows, _VERSION_SCHEMA)
+    return versions.join(scores, "block", "left").drop("block")
+
+
+def _publish(store: Store, updates: dict[int, Update], split: Split) -> None:
+    """Save every version, and what the next batch needs in order to continue from the last."""
+    models = [
+        OutcomeModel.from_fit(f"online_{version:06d}", split.features, update.after)
+        for version, update in updates.items()
+    ]
+    store.append("models", models_table(store.spark, models))
+    store.append("learned_games", split.rows.select("game_id"))
+    store.notes.update(version=max(updates), fit=updates[max(updates)].after.to_json())

@@ -1,5 +1,6 @@
-"""Stopping a job at a chosen moment, as a lost machine or a killed process would."""
+"""Faults to inject into a running job: a killed process and lost executors."""
 
+import threading
 from contextlib import contextmanager
 from unittest import mock
 
@@ -23,3 +24,25 @@ def stopped_at_publish(earlier: int = 0, just_after: bool = False):
     with mock.patch.object(FileSystem, "create_text", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, times: int, every: float):
+    """Make Spark forget all shuffle output again and again, as if its machines were lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if finished.wait(every):
+                return
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -1,6 +1,6 @@
 """Tables are published whole or not at all, and changes rewrite as little as they can."""
 
-from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
@@ -32,9 +32,20 @@ def test_a_failed_transaction_publishes_nothing(spark, tmp_path):
     for reader in (store, Store(spark, tmp_path)):
         assert (reader.tables, reader.notes) == (["t"], {})
         assert reader.read("t").collect() == [(1, "old")]
+    store.append("t", pairs(spark, (2, "later")))
     assert len(store.unused_files()) == 2
 
 
+def test_only_finished_writes_of_the_store_count_as_unused(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    Store(spark, tmp_path / "nested").overwrite("t", pairs(spark, (1, "a")))
+    store.publish_folder("model", pairs(spark, (1, "a")).write.json)
+    with store.transaction():
+        store.overwrite("t", pairs(spark, (1, "a")))
+        assert Store(spark, tmp_path).unused_files() == []
+
+
 def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.overwrite("t", pairs(spark, (1, "first")))
@@ -88,7 +99,21 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert read_csv(spark, str(tmp_path)).collect() == [(1, 0.5, None), (2, None, "x")]
 
 
+def cluster_session(named, current):
+    context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": current})
+    return mock.Mock(sparkContext=context, conf={"spark.checkpoint.dir": named})
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+        checkpoint_folder(cluster_session(None, None))
+
+
+@pytest.mark.parametrize(
+    ("current", "switches"),
+    [(None, True), ("file:/local/1f", True), ("hdfs://host/shared/1f", False)],
+)
+def test_the_folder_that_the_session_names_is_used(current, switches):
+    session = cluster_session("hdfs:///shared/", current)
+    checkpoint_folder(session)
+    assert session.sparkContext.setCheckpointDir.called == switches

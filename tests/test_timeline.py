@@ -69,6 +69,16 @@ def test_a_misleading_sample_costs_no_correctness(spark):
     assert_exact(with_slices_of(spark, 2), random_rows(random.Random(1), 150), repeated + unknown)
 
 
+def test_equal_rows_make_equal_cuts_and_empty_slices(spark):
+    steps = [step for step in range(8) for _ in range(1 if step % 3 else 25)]
+    rows = small_table(with_slices_of(spark, 2), [(step,) for step in steps], "step int")
+    found = Timeline(rows, [], ["step"]).with_columns(n=ROW_NUMBER, recent=Previous("sum(step)", 4))
+    assert sorted(found.select("n", "step", "recent").collect()) == [
+        (place + 1, step, sum(steps[max(place - 4, 0) : place]) if place else None)
+        for place, step in enumerate(steps)
+    ]
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """300,000 rows, of which key 7 holds a third."""
