@@ -12,10 +12,18 @@ from dataclasses import dataclass
 
 from matchform.functions.values import iso_date
 
+_JSON_TYPE_NAMES = {
+    "VOID": "null",
+    "STRING": "text",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+}
+
 
 def json_text(value: str) -> str:
     """The string that a variant holds; null for any other JSON type."""
-    return f"""if(startswith(to_json({value}), '"'), try_cast({value} AS string), NULL)"""
+    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
 def json_date(value: str) -> str:
@@ -38,10 +46,9 @@ def json_whole(value: str) -> str:
 
 def json_type(value: str) -> str:
     """Name a variant's JSON type: ``null``, ``text``, ``number`` or ``other``."""
-    by_first_character = (
-        """map('n', 'null', '"', 'text', '{', 'other', '[', 'other', 't', 'other', 'f', 'other')"""
-    )
-    return f"coalesce(try_element_at({by_first_character}, left(to_json({value}), 1)), 'number')"
+    names = ", ".join(f"'{spark_type}', '{name}'" for spark_type, name in _JSON_TYPE_NAMES.items())
+    spark_type = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"coalesce(try_element_at(map({names}), {spark_type}), 'other')"
 
 
 def is_object(value: str, path: str = "$") -> str:

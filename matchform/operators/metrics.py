@@ -205,11 +205,13 @@ def calibration(predictions: DataFrame, by: Sequence[str], bands: int = 10) -> D
 def fold_summary(fold_scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean and population deviation of ``roc_auc`` over folds; null if any fold has none."""
     all_valid = "count(roc_auc) = count(*)"
+    # Decimals add up exactly, so equal scores give equal means in whatever order they arrive.
+    mean = "double(avg(CAST(roc_auc AS decimal(20, 18))))"
     return summarize(
         fold_scores,
         by,
         folds="int(count(*))",
         valid_folds="int(count(roc_auc))",
-        auc_mean=f"if({all_valid}, avg(roc_auc), NULL)",
+        auc_mean=f"if({all_valid}, {mean}, NULL)",
         auc_std=f"if({all_valid}, stddev_pop(roc_auc), NULL)",
     )

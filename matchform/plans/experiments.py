@@ -80,8 +80,9 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and test one balanced model per league, for all leagues in one run.
 
-    ``fit_status`` is ``fitted``, or says why a league has no model: ``too_few`` games or
-    ``one_class``. The models are published as ``league_models``, a saved-models table.
+    ``fit_status`` is ``fitted``, or says why a league has no model: ``too_few`` games,
+    ``one_class``, or ``failed`` if its numbers overflow. The models are published as
+    ``league_models``, a saved-models table.
     """
     games = _examples_with(spark, data_dir, "league_id")
     leagues = materialize(group_splits(games, "league_id"))

@@ -50,7 +50,7 @@ __all__ = [
     "holdout_predictions",
     "holdout_class_report",
     "time_series_cv",
-    "export_ml_pipeline",
+    "export_ml_model",
 ]
 
 BALANCED, PLAIN = "balanced", "plain"
@@ -216,14 +216,14 @@ def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade(split, outcomes).selectExpr("block - 1 AS fold", *_SIZES, "roc_auc")
 
 
-def export_ml_pipeline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_ml_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the balanced model as a Spark ML ``PipelineModel``, and score the holdout with it.
 
-    The pipeline is published as ``ml_pipeline``; ``Store.folder`` tells where to load it from.
+    The pipeline is published as ``ml_model``; ``Store.folder`` tells where to load it from.
     """
     split = archive_split(spark, data_dir)
     store = Store(spark, output)
-    folder = store.publish_folder("ml_pipeline", fit_logistic_pipeline(split).save)
+    folder = store.publish_folder("ml_model", fit_logistic_pipeline(split).save)
     scored = pipeline_predictions(PipelineModel.load(folder), split.test)
     return scored.selectExpr("game_id", *PREDICTION_COLUMNS)
 

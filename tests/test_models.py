@@ -29,7 +29,7 @@ PUBLISHING = (
     training.train_true_sides,
     training.model_coefficients,
     training.holdout_predictions,
-    training.export_ml_pipeline,
+    training.export_ml_model,
     experiments.league_models,
     rebuild.refresh_season_model,
 )
@@ -177,7 +177,7 @@ def test_reloaded_model_scores_the_holdout(rows_of, balanced, held_out):
 
 
 def test_spark_ml_pipeline_is_the_same_model(rows_of, balanced, held_out):
-    assert_predicts(rows_of(training.export_ml_pipeline), balanced, held_out, tolerance=1e-4)
+    assert_predicts(rows_of(training.export_ml_model), balanced, held_out, tolerance=1e-4)
 
 
 def test_holdout_class_report(rows_of, balanced, held_out):

@@ -49,7 +49,8 @@ CASES = {
     ),
     "json_text": (
         from_json(json_fields.json_text),
-        {'" a\\u00e9\\n"': " aé\n", '""': ""} | dict.fromkeys(["7", "true", "null", '["a"]']),
+        {'" a\\u00e9\\n"': " aé\n", '""': "", "7": None}
+        | dict.fromkeys(["1e400", "true", "null", '["a"]']),
     ),
     "json_type": (
         from_json(json_fields.json_type),
