@@ -15,9 +15,9 @@ def is_finite(value: str) -> str:
     return f"coalesce(abs(double({value})) < double('inf'), false)"
 
 
-def finite(value: str, otherwise: str = "NULL") -> str:
-    """The value as a double if it is finite."""
-    return f"if({is_finite(value)}, double({value}), {otherwise})"
+def finite(value: str) -> str:
+    """The value as a double if it is finite, else null."""
+    return f"if({is_finite(value)}, double({value}), NULL)"
 
 
 def null_to_zero(value: str) -> str:

@@ -115,11 +115,12 @@ def split_in_order(
     follows from comparing its key with those few.
     """
     rows = examples(matchups, features, [name for name in (*order_by, *keep) if name != "game_id"])
-    games = rows.count()
+    # A checkpoint cannot be read by column, so the keys get their own.
+    keys = materialize(rows.selectExpr(*order_by))
+    games = keys.count()
     if not allow_few:
         require_games(games)
     sizes = block_sizes(games)
-    keys = rows.selectExpr(*order_by)
     starts = [str(sum(sizes[:block])) for block in range(1, len(sizes))]
     openers = Timeline(keys, [], order_by, longest=games).rows_at(starts)
     place = struct(order_by)

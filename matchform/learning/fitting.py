@@ -37,7 +37,8 @@ class FitRequest:
 
 def fit_together(rows: DataFrame, requests: Sequence[FitRequest]) -> None:
     """Advance all fits to completion. They share their passes over the rows, which never move."""
-    rows = rows.selectExpr("features", LABEL, "block")
+    needed = max((request.before_block for request in requests), default=0)
+    rows = rows.filter(f"block < {needed}").selectExpr("features", LABEL, "block")
     partitions = rows.rdd.getNumPartitions()
     while active := [request for request in requests if not request.fit.done]:
         sums = _measure_partitions(rows, active).selectExpr("*", "spark_partition_id() AS part")

@@ -35,7 +35,7 @@ _FULL_TABLE_NAMES = {name: "{}_rolling_{}".format(*of) for name, of in mean_colu
 
 def _sum_or_nan(measure: str, counted: str = "true") -> str:
     # A gap enters the sum as NaN and spoils it, which saves a count for every measure.
-    return f"sum(if({counted}, {finite(measure, otherwise="double('nan')")}, 0D))"
+    return f"sum(if({counted}, coalesce({finite(measure)}, double('nan')), 0D))"
 
 
 def _mean(total: str, size: int, is_full: str) -> str:

@@ -97,15 +97,15 @@ class Timeline:
         """
         keys = [*self.entity, "_slice"]
         wishes = array(f"bigint({index})" for index in indexes)
-        # The windows below see one row per slice of an entity.
-        entity = [packed_key(self.entity)]
+        # The windows below see one row per slice of an entity, so even a global order is small.
         wanted = (
             summarize(self._sliced, keys, _rows="count(*)")
+            .selectExpr("*", computed_once({"_entity": packed_key(self.entity)}))
             .selectExpr(
                 f"{packed_key(keys)} AS _holder",
                 "_rows",
-                f"sum(_rows) {over(entity)} AS history_rows",
-                f"sum(_rows) {over(entity, ['_slice'])} - _rows AS _start",
+                f"sum(_rows) {over(['_entity'])} AS history_rows",
+                f"sum(_rows) {over(['_entity'], ['_slice'])} - _rows AS _start",
             )
             .selectExpr("*", f"posexplode({wishes}) AS (_wish, row_index)")
             .filter("row_index >= _start AND row_index < _start + _rows")
@@ -126,9 +126,11 @@ class Timeline:
     ) -> tuple[int, DataFrame | None] | None:
         """The slice size and the entities to cut, or ``None`` if no history is long."""
         spark = rows.sparkSession
+        if longest is None and not self.entity:
+            longest = rows.count()
         if longest is not None and longest <= slice_rows(spark):
             return None
-        if longest is not None and not self.entity:
+        if not self.entity:
             return rows_per_slice(spark, longest), None
         hot = HotKeys(rows, self.entity)
         return None if hot.ways is None else (hot.rows_per_slice, hot.ways)

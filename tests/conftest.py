@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from matchform.session import SLICE_ROWS, TASK_ROWS, build_session
-from tests import awkward_data
+from tests import awkward_data, faults
 
 # Tests run many short jobs, for which the optimising compiler costs more than it gains.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC"
@@ -61,9 +61,27 @@ def sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable():
+    """Let any test stop a job at the moment it publishes."""
+    with faults.stoppable_publishing():
+        yield
+
+
 @pytest.fixture(scope="module")
 def pool():
     """Threads for running a module's jobs side by side; a small job mostly waits."""
     executor = ThreadPoolExecutor(4)
     yield executor
     executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def start_cases(request, pool):
+    """Start ``work`` with the parameters of every selected case of a test; get futures by name."""
+
+    def start(test, work):
+        cases = [item for item in request.session.items if item.function is test]
+        return {case.name: pool.submit(work, **case.callspec.params) for case in cases}
+
+    return start

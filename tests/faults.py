@@ -1,29 +1,50 @@
 """Faults to inject into a running job: a killed process and lost executors."""
 
+import itertools
 import threading
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from unittest import mock
 
 import pytest
 
 from matchform.sources.filesystem import FileSystem
 
+_stops = {}
+
 
 @contextmanager
-def stopped_at_publish(earlier: int = 0, just_after: bool = False):
-    """Let some transactions through, then fail just before or after the next is published."""
-    publish, calls = FileSystem.create_text, []
+def stoppable_publishing():
+    """Route every publish through the stop that a test has set up for its folder, if any."""
+    publish = FileSystem.create_text
 
-    def failing(storage, path, text):
-        calls.append(path)
-        if len(calls) <= earlier or just_after:
+    def routed(storage, path, text):
+        stop = next((s for root, s in list(_stops.items()) if path.startswith(root)), nullcontext)
+        with stop():
             publish(storage, path, text)
-        if len(calls) > earlier:
+
+    with mock.patch.object(FileSystem, "create_text", routed):
+        yield
+
+
+@contextmanager
+def stopped_at_publish(output, earlier: int = 0, just_after: bool = False):
+    """Let some transactions through, then fail just before or after the next is published."""
+    calls = itertools.count()
+
+    @contextmanager
+    def stop():
+        spared = next(calls) < earlier
+        if spared or just_after:
+            yield
+        if not spared:
             raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(FileSystem, "create_text", failing):
+    _stops[f"{output}/"] = stop
+    try:
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+    finally:
+        del _stops[f"{output}/"]
 
 
 @contextmanager

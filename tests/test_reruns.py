@@ -32,7 +32,7 @@ def test_collecting_again_replaces_that_season_alone(spark, awkward, tmp_path):
     whole = collection.collect_season(spark, awkward, tmp_path).count()
     before = files_by_table(spark, tmp_path)
     assert len(before) == 5
-    with stopped_at_publish():
+    with stopped_at_publish(tmp_path):
         collection.collect_season(spark, awkward, tmp_path, end=date(2025, 10, 5))
     assert files_by_table(spark, tmp_path) == before
 
@@ -89,7 +89,7 @@ def test_reloading_a_season_leaves_the_others_untouched(spark, tables, awkward,
     def reload():
         return sorted(team_log.replace_season(spark, awkward, tmp_path, "20222023").collect())
 
-    with stopped_at_publish(earlier=1):
+    with stopped_at_publish(tmp_path, earlier=1):
         reload()
     assert Store(spark, tmp_path).read("team_log").count() == len(tables["team_games"])
     before = set(Store(spark, tmp_path).files("team_log"))
@@ -102,7 +102,7 @@ def test_reloading_a_season_leaves_the_others_untouched(spark, tables, awkward,
 
 
 def test_merging_corrections_again_changes_nothing(spark, awkward, tmp_path):
-    with stopped_at_publish(earlier=1):
+    with stopped_at_publish(tmp_path, earlier=1):
         team_log.upsert_team_games(spark, awkward, tmp_path)
     stored = Store(spark, tmp_path).read("corrected_log")
     assert stored.select("merge_action").distinct().collect() == [("unchanged",)]
@@ -113,7 +113,7 @@ def test_merging_corrections_again_changes_nothing(spark, awkward, tmp_path):
 
 def test_refreshed_form_equals_a_full_rebuild(spark, awkward, tmp_path):
     output = tmp_path / "output"
-    with stopped_at_publish(earlier=1):
+    with stopped_at_publish(output, earlier=1):
         features.refresh_changed_form(spark, awkward, output)
     assert features.refresh_changed_form(spark, awkward, output).count() > 0
     assert features.refresh_changed_form(spark, awkward, output).count() == 0
@@ -131,7 +131,7 @@ def test_a_rebuild_resumes_after_its_last_finished_stage(spark, tables, tmp_path
     with pytest.raises(FileNotFoundError):
         rebuild.rebuild_stage(spark, data_dir, output, "matchups")
     for finished in (["form_clean", "form_full"], ["form_clean", "form_full", "matchups"]):
-        with stopped_at_publish(earlier=1):
+        with stopped_at_publish(output, earlier=1):
             rebuild.rebuild_datasets(spark, data_dir, output)
         assert Store(spark, output / "processed").tables == finished
     assert Store(spark, output / "models").tables == []

@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, pool, spark, strained, tables, awkward, sample, tmp_path_factory):
+def outcomes(start_cases, spark, strained, tables, awkward, sample, tmp_path_factory):
     """The pending result and expected result of every selected case."""
     empty = awkward_data.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(tables, []))
     inputs = {"awkward": (strained, awkward), "sample": (spark, sample), "empty": (spark, empty)}
@@ -33,8 +33,7 @@ def outcomes(request, pool, spark, strained, tables, awkward, sample, tmp_path_f
         result = STATED[name](session, data_dir)
         return result.toArrow(), run_sql(statement_of(STATED[name]), data_dir)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    return {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    return start_cases(test_job_matches_its_statement, run)
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)

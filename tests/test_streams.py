@@ -24,26 +24,36 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_and_stops_change_nothing(strained, tables, tmp_path, name):
-    job, streamed, output = jobs()[name], STREAMED_TABLES[name], tmp_path / "output"
-    still = {table: rows for table, rows in tables.items() if table not in streamed}
-    data_dir = awkward_data.write(tmp_path / "data", still)
+@pytest.fixture(scope="module")
+def interrupted_runs(start_cases, strained, tables, tmp_path_factory):
+    """Each stream over three shuffled batches, stopped just after and just before a publish."""
+    folders = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        job, streamed = jobs()[name], STREAMED_TABLES[name]
+        data, output = folders / name / "data", folders / name / "output"
+        data_dir = awkward_data.write(data, {t: tables[t] for t in tables if t not in streamed})
+
+        def deliver(part):
+            awkward_data.write(data, {table: tables[table][part::3] for table in streamed}, part)
 
-    def deliver(part):
-        awkward_data.write(tmp_path / "data", {t: tables[t][part::3] for t in streamed}, part)
+        deliver(0)
+        deliver(1)
+        with stopped_at_publish(output, just_after=True):
+            job(strained, data_dir, output, batch_files=1)
+        with stopped_at_publish(output):
+            job(strained, data_dir, output, batch_files=1)
+        deliver(2)
+        return job(strained, data_dir, output, batch_files=1), data_dir, Store(strained, output)
 
-    deliver(0)
-    deliver(1)
-    with stopped_at_publish(just_after=True):
-        job(strained, data_dir, output, batch_files=1)
-    with stopped_at_publish():
-        job(strained, data_dir, output, batch_files=1)
-    deliver(2)
-    result = job(strained, data_dir, output, batch_files=1)
+    return start_cases(test_shuffled_batches_and_stops_change_nothing, run)
 
-    assert Store(strained, output).notes["batch_no"] == 2
-    assert_same_rows(result.toArrow(), run_sql(statement_of(job), data_dir))
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_shuffled_batches_and_stops_change_nothing(request, interrupted_runs, name):
+    result, data_dir, store = interrupted_runs[request.node.name].result()
+    assert store.notes["batch_no"] == 2
+    assert_same_rows(result.toArrow(), run_sql(statement_of(jobs()[name]), data_dir))
 
 
 @pytest.mark.parametrize(
@@ -54,7 +64,7 @@ def test_shuffled_batches_and_stops_change_nothing(strained, tables, tmp_path, n
     ],
 )
 def test_rejects_are_quarantined_once(spark, awkward, tmp_path, name, table, batch_job):
-    with stopped_at_publish(just_after=True):
+    with stopped_at_publish(tmp_path, just_after=True):
         jobs()[name](spark, awkward, tmp_path)
     jobs()[name](spark, awkward, tmp_path)
     statement = statement_of(jobs()[batch_job])
@@ -78,7 +88,7 @@ def test_online_model_learns_each_game_once_and_tracks_a_full_fit(spark, sample,
         return awkward_data.write(tmp_path / "data", {"team_games": rows}, part)
 
     assert stream_model_updates(spark, deliver(0, log[:41]), output).count() == 0
-    with stopped_at_publish(just_after=True):
+    with stopped_at_publish(output, just_after=True):
         stream_model_updates(spark, deliver(1, log[41:7001]), output)
     versions = sorted(stream_model_updates(spark, deliver(2, log[7001:]), output).collect())
 
