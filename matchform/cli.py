@@ -76,7 +76,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         manual = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name, help=manual.splitlines()[0].replace("%", "%%"), description=manual
+            name,
+            help=manual.splitlines()[0].replace("%", "%%"),
+            description=manual,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:

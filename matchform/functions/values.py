@@ -1,8 +1,9 @@
 """Scalar rules shared by all jobs. Unreadable input gives null and never raises."""
 
 _NUMBER = r"^\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,3})?\s*$"
+_PLAIN_COUNT = r"^[0-9]++(\.0)?\z"
 _DIGITS = r"^\s*+\+?0*([1-9][0-9]*+|0)(\.0*+)?\s*$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK = r"^[0-9]{1,3}:[0-5][0-9]\z"
 
 # Means of equal values can differ in their last bits. A deviation this small, relative to the
@@ -44,7 +45,10 @@ def real_number(text: str) -> str:
 def whole_number(text: str) -> str:
     """Read a count: ``3`` and ``3.0`` give 3, and ``2.5`` is unreadable."""
     exact = f"try_cast({text} AS decimal(38, 18))"
-    return f"if({text} RLIKE r'{_NUMBER}' AND {exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_COUNT}' THEN try_cast(substring_index({text}, '.', 1) AS bigint)
+        WHEN {text} RLIKE r'{_NUMBER}' AND {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
+    END"""
 
 
 def normalized_id(text: str) -> str:

@@ -14,7 +14,7 @@ from matchform.learning import newton
 from matchform.learning.newton import Fit
 from matchform.operators.matchups import LABEL
 from matchform.session import task_rows
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize_state
 
 # Task code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(newton)
@@ -83,7 +83,7 @@ def _fit_sharded_groups(rows: DataFrame, groups: DataFrame, key: str, parts: int
             measured = rows.groupBy(*shard).cogroup(copies.toDF(*shard, "state").groupBy(*shard))
             totals = _add_up(measured.applyInArrow(_measure_shard, sums_schema), key, parts)
             stepped = states.groupBy(key).cogroup(totals.groupBy(key))
-            states = materialize(stepped.applyInArrow(_advance, states.schema))
+            states = materialize_state(stepped.applyInArrow(_advance, states.schema))
         return states
     finally:
         rows.unpersist()

@@ -50,6 +50,7 @@ def rate_teams(schedule: DataFrame, penalty: float = 10.0, tolerance: float = 1e
     hot = HotKeys(pairings, ["season", "opponent_id"])
     links = hot.scatter(pairings.selectExpr(*_TEAM, "opponent_id", "games"))
 
+    # In textbook terms: rating is x, residual r, solution z, direction p and response A p.
     previous_size = math.inf
     for _ in range(_MAX_ITERATIONS):
         teams = materialize(_with_block_solution(teams, pairings))
@@ -110,6 +111,7 @@ def _with_block_solution(teams: DataFrame, pairings: DataFrame) -> DataFrame:
 
 
 def _solve_block(teams: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    """Solve one block's equations to machine precision, by conjugate gradients in memory."""
     members = pd.Index(teams["team_id"])
     team, opponent = (members.get_indexer(links[end]) for end in ("team_id", "opponent_id"))
     inside = (team >= 0) & (opponent >= 0)

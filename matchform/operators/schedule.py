@@ -9,14 +9,13 @@ from matchform.functions.compose import one_row_each, struct
 from matchform.functions.json_fields import (
     Field,
     is_object,
-    json_date,
     json_text,
     objects,
     paths_of,
     read_fields,
     shape,
 )
-from matchform.operators.rows import keep_first, keep_last, summarize
+from matchform.operators.rows import keep_first, keep_last
 from matchform.schemas import SIDES
 from matchform.sources.responses import document_field, parse_responses, usable
 
@@ -119,73 +118,6 @@ def decided_sides(schedule: DataFrame) -> DataFrame:
     return schedule_sides(schedule.filter(known))
 
 
-def _cursors(pages: DataFrame) -> DataFrame:
-    parsed = parse_responses(pages, "schedule", cursor=json_date(document_field("nextStartDate")))
-    return usable(parsed).selectExpr("league_id", "page_date", "seq", "cursor")
-
-
-def cursor_faults(pages: DataFrame) -> DataFrame:
-    """Pages fetched more than once, or whose next cursor points to an earlier date."""
-    fetched = summarize(
-        _cursors(pages),
-        ["league_id", "page_date"],
-        fetches="count(*)",
-        back_to="min(if(cursor < page_date, cursor, NULL))",
-    )
-    return fetched.filter("fetches > 1 OR back_to IS NOT NULL")
-
-
-def walk_cursors(pages: DataFrame, start: date, end: date) -> DataFrame:
-    """Follow each league's next-page cursors from ``start`` until the chain ends, breaks or loops.
-
-    Pages are first reduced to one per league and date, so what a league contributes is bounded by
-    the calendar however often it was fetched. A walk never visits a date twice, which bounds its
-    length in turn; all leagues then walk side by side within one stage.
-    """
-    last_day = f"DATE'{end.isoformat()}'"
-    reachable = _cursors(pages.filter(f"page_date <= {last_day}"))
-    by_date = summarize(
-        keep_first(reachable, ["league_id", "page_date"], ["seq"]),
-        ["league_id"],
-        pages="map_from_entries(collect_list(struct(page_date, struct(seq, cursor))))",
-    )
-
-    def outcome(visited: str) -> str:
-        here = f"element_at({visited}, -1)"
-        return f"""CASE
-            WHEN pages[{here}] IS NULL THEN 'missing'
-            WHEN coalesce(pages[{here}].cursor = {here}, true) THEN 'end'
-            WHEN pages[{here}].cursor > {last_day} THEN 'past_end'
-            WHEN array_contains({visited}, pages[{here}].cursor) THEN 'loop'
-            ELSE 'next'
-        END"""
-
-    onward = "array_append(visited, pages[element_at(visited, -1)].cursor)"
-    route = f"""aggregate(
-        coalesce(map_keys(pages), array()),
-        array(DATE'{start.isoformat()}'),
-        (visited, unused) -> if({outcome("visited")} = 'next', {onward}, visited))"""
-    return (
-        pages.select("league_id")
-        .distinct()
-        .join(by_date, "league_id", "left")
-        .selectExpr("*", f"{route} AS route")
-        .selectExpr(
-            "league_id",
-            "size(route) AS steps",
-            f"{outcome('route')} AS ending",
-            "transform(route, day -> struct(day AS page_date, pages[day].seq AS seq)) AS visits",
-        )
-        .selectExpr("league_id", "steps", "ending", "posexplode(visits) AS (earlier, visit)")
-        .selectExpr(
-            "league_id",
-            "earlier + 1 AS step",
-            "visit.*",
-            "if(earlier + 1 = steps, ending, 'next') AS outcome",
-        )
-    )
-
-
 def current_teams(standings: DataFrame) -> DataFrame:
     """The entries of each league's latest usable standings, numbered by their place in the list."""
     abbrev = Field("teamAbbrev.default", "string")

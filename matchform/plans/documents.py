@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.operators.cursors import cursor_faults, walk_cursors
 from matchform.operators.game_documents import (
     first_documents,
     parse_boxscores,
@@ -25,11 +26,9 @@ from matchform.operators.schedule import (
     completed,
     completed_games,
     current_teams,
-    cursor_faults,
     listings,
     pages_between,
     parse_pages,
-    walk_cursors,
 )
 from matchform.sources.responses import read_responses
 

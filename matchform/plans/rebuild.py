@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform import __version__
 from matchform.functions.compose import one_row_each
 from matchform.learning.examples import split_in_order, train_size_sql
 from matchform.learning.trials import predict
@@ -40,8 +41,8 @@ class Rebuild:
 
     Tables go under ``<root>/processed`` and the model under ``<root>/models``. A stage publishes
     a fingerprint of its input files together with its output, and is skipped while that still
-    holds. A stopped run therefore resumes after its last finished stage, and a changed log is
-    rebuilt in full.
+    holds. A stopped run therefore resumes after its last finished stage, and a changed log or a
+    new version of this package rebuilds everything.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None):
@@ -96,7 +97,7 @@ class Rebuild:
 
 
 def _run_once(stage: str, store: Store, inputs: object, publish: Callable[[], object]) -> None:
-    fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    fingerprint = hashlib.sha256(repr((__version__, inputs)).encode()).hexdigest()
     if store.notes.get(stage) == fingerprint:
         logger.info("The %s stage is up to date", stage)
         return
@@ -136,19 +137,22 @@ def refresh_season_model(
     season: str = SEASON,
     start: date = SEASON_START,
     end: date = SEASON_END,
+    no_archive: bool = False,
 ) -> DataFrame:
     """Add the landed season to the archive, rebuild the features, retrain and score the holdout.
 
-    Form carries over from the archived seasons. ``rejected_responses``, the combined ``team_log``,
-    both form tables, ``matchups``, ``model`` and ``coefficients`` are published together, so a
-    stopped run changes nothing and a repeated one adds nothing.
+    Form carries over from the archived seasons; with ``no_archive`` the season stands alone.
+    ``rejected_responses``, the combined ``team_log``, both form tables, ``matchups``, ``model`` and
+    ``coefficients`` are published together, so a stopped run changes nothing and a repeated one
+    adds nothing.
     """
     responses = season_responses(spark, data_dir, start, end)
-    archive = read_table(spark, data_dir, "team_games")
+    collected = responses.log_rows(season)
+    archive = collected.limit(0) if no_archive else read_table(spark, data_dir, "team_games")
     store = Store(spark, output)
     with store.transaction():
         store.overwrite("rejected_responses", responses.rejects())
-        log = extend_log(archive, responses.log_rows(season))
+        log = extend_log(archive, collected)
         publish_form(store.overwrite("team_log", log, partition_by="season"), store)
         split = split_in_order(_publish_matchups(store, "collected"), keep=["collected"])
         outcome = fit_balanced(split)

@@ -25,6 +25,7 @@ __all__ = [
     "form_join_null_safe",
     "complete_cases",
     "standardize",
+    "stored_table",
 ]
 
 
@@ -80,3 +81,8 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     split_name = f"if(block < {split.holdout}, 'train', 'test') AS split_name"
     return split.rows.selectExpr("game_id", split_name, LABEL, *aliased(scaled))
+
+
+def stored_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a table that an earlier job published in a folder, to view or export it."""
+    return Store(spark, folder).read(table)

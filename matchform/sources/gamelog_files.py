@@ -1,6 +1,7 @@
 """Landed CSV team logs, each with a header of its own, read into one typed table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchform.functions.compose import aliased, array, computed_once
 from matchform.functions.text import csv_fields, has_open_quote
@@ -10,6 +11,8 @@ from matchform.schemas import TEAM_GAME_COLUMNS
 # Later records correct earlier ones.
 ARRIVAL_ORDER = ("file_id", "line_no")
 
+# Typing a line costs far more than moving it, so a long file is dealt out to tasks in runs.
+_LINES_PER_RUN = 1000
 _READERS = {
     "bigint": whole_number,
     "double": real_number,
@@ -46,6 +49,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{places} AS places", "size(header) AS width")
         .selectExpr(*origin, "places", "width", "posexplode(lines) AS (line_index, raw_line)")
         .filter("line_index > 0 AND raw_line != ''")
+        .repartition("file_id", F.expr(f"line_index DIV {_LINES_PER_RUN}"))
         .selectExpr("*", computed_once({"fields": csv_fields("raw_line")}))
         .selectExpr("*", "line_index + 1 AS line_no", *aliased(values))
         .selectExpr("* EXCEPT (places, width, fields, line_index)", f"{reason} AS reason")

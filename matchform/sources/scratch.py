@@ -33,6 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_state(rows: DataFrame) -> DataFrame:
+    """Materialise the state of a loop, as a Parquet table in the checkpoint folder.
+
+    A checkpoint inherits its plan's size estimate. A loop that joins its state with itself squares
+    that number at every step, until planning stalls on it; a written table has its real size.
+    """
+    path = f"{checkpoint_folder(rows.sparkSession)}/state-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fits_a_task(rows: DataFrame) -> bool:
     """Count rows, which should be cheap to read again, to tell if they may be broadcast."""
     return rows.count() <= task_rows(rows.sparkSession)

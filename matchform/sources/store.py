@@ -83,7 +83,7 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """Scan a table with the schema it was published with."""
         if table not in self.tables:
-            raise FileNotFoundError(f"No table {table} has been published in {self.root}")
+            raise FileNotFoundError(f"{self.root} has no table {table}; it has {self.tables}")
         return self._scan(table, sorted(self._sizes(table)))
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

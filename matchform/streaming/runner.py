@@ -1,5 +1,6 @@
 """Exactly-once delivery of micro-batches into a store."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
 
+# PySpark sets up its callbacks on first use, which is not safe from several threads at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -35,9 +39,10 @@ def run_stream(
                 store.compact(name)
             store.notes.update(stream=table, batch_no=batch_no)
 
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(apply_once)
     query = (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode(mode)
+        writer.outputMode(mode)
         .option("checkpointLocation", f"{store.root}/_progress")
         .trigger(availableNow=True)
         .start()

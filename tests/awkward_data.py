@@ -96,6 +96,28 @@ def build(seed: int = 5) -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def clean_season(games: int) -> dict[str, list[dict]]:
+    """Faultless responses for a season between two teams, with game ids from 100."""
+    rng, teams, ids = random.Random(0), [7, 11], range(100, 100 + games)
+    final = {"gameState": "OFF", "gameType": 2}
+    page = {"gameWeek": [{"games": [_listing(rng, game, teams, None) | final for game in ids]}]}
+    bodies = {
+        "schedule_pages": [page],
+        "summary_docs": [_summary(rng, teams) for _ in ids],
+        "boxscore_docs": [
+            _boxscore(rng, teams) | {"homeTeam": {"id": 7}, "awayTeam": {"id": 11}} for _ in ids
+        ],
+    }
+    response = {"league_id": 1, "page_date": _START.date(), "fetched_at": _START, "status": 200}
+    return {
+        name: [
+            response | {"seq": game, "game_id": str(game), "body": json.dumps(body)}
+            for game, body in zip(ids, documents)
+        ]
+        for name, documents in bodies.items()
+    }
+
+
 def _team_row(rng, team, goals_for, goals_against):
     won = int(goals_for > goals_against)
     return {

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pandas as pd
+
 from matchform.cli import build_parser, jobs, main
 from matchform.sources.store import Store
 
@@ -22,3 +24,8 @@ def test_a_result_is_shown_and_saved(spark, awkward, tmp_path, capsys):
     main(["preview_log", "--data-dir", awkward, "--rows", "3", "--save-to", str(tmp_path)])
     assert "log_position" in capsys.readouterr().out
     assert Store(spark, tmp_path).read("preview_log").count() == 3
+
+    exports = tmp_path / "exports"
+    main(f"stored_table --folder {tmp_path} --table preview_log --save-to {exports} --csv".split())
+    (file,) = Store(spark, exports).files("stored_table")
+    assert len(pd.read_csv(file)) == 3

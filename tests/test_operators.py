@@ -1,11 +1,14 @@
 """Operators on hand-made rows, with results worked out by hand."""
 
+import json
+from datetime import date, timedelta
 from math import inf, nan
 
 import pytest
 
 from matchform.learning.examples import balanced_weights, block_sizes
 from matchform.operators import form, matchups, metrics, rows
+from matchform.operators.cursors import walk_cursors
 from matchform.operators.game_documents import player_rows
 from matchform.operators.timeline import Timeline
 from matchform.plans import audits, documents, training
@@ -145,6 +148,20 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     assert dict(parse_responses(responses, "summary").select("body", "reason").collect()) == reasons
 
 
+def test_a_walk_has_no_step_limit(spark):
+    days = [date(2025, 10, 1) - timedelta(back) for back in range(20_000)]
+    pages = [
+        {"seq": seq, "league_id": 1, "page_date": day, "status": 200}
+        | {"body": json.dumps({"nextStartDate": str(cursor)})}
+        for seq, (day, cursor) in enumerate(zip(days, days[1:] + days[5:6]))
+    ]
+    pages.append({"seq": -1, "league_id": 2, "page_date": days[0], "status": 500})
+    visits = sorted(walk_cursors(table(spark, "schedule_pages", pages), days[0], days[0]).collect())
+    assert visits.pop() == (2, 1, days[0], None, "missing")
+    assert [visit.page_date for visit in visits] == days
+    assert [visit.outcome for visit in visits] == ["next"] * 19_999 + ["loop"]
+
+
 def test_a_game_can_take_its_date_from_the_day(spark, awkward):
     def dates(**options):
         games = documents.completed_schedule(spark, awkward, **options)

@@ -9,7 +9,7 @@ from matchform.plans import documents, features, forecasts, reports, scoring, te
 LAZY_JOBS = (
     documents.completed_schedule,
     documents.player_game_lines,
-    documents.follow_page_cursors,
+    documents.page_cursor_audit,
     documents.boxscore_revisions,
     team_log.dedupe_team_games,
     features.build_matchups,
@@ -36,6 +36,12 @@ def test_no_python_no_cross_join_and_no_single_task(strained, awkward, job):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_only_one_cursor_per_page_reaches_the_walk(spark, sample):
+    plan = plan_of(documents.follow_page_cursors(spark, sample))
+    assert re.search("FlatMapGroupsInArrow.*partial_min_by.*parseJson", plan, re.DOTALL)
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
 def test_all_means_share_one_shuffle_sort_and_window(spark, sample):
     plan = plan_of(features.form_export(spark, sample))
     assert [count(operator, plan) for operator in ("Exchange", "Sort", "Window")] == [1, 1, 1]

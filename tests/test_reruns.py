@@ -164,6 +164,13 @@ def test_refreshing_the_season_twice_adds_no_rows(spark, awkward, tmp_path):
     assert sizes[0] == sizes[1] and len(sizes[0]) == 7
 
 
+def test_a_first_season_needs_no_archive(spark, tmp_path):
+    data_dir = awkward_data.write(tmp_path, awkward_data.clean_season(games=60))
+    predictions = rebuild.refresh_season_model(spark, data_dir, no_archive=True).collect()
+    assert sorted(row.game_id for row in predictions) == [str(game) for game in range(150, 160)]
+    assert all(row.collected and 0 < row.probability < 1 for row in predictions)
+
+
 def test_validation_refuses_a_log_of_another_shape(spark, awkward, tmp_path):
     log = read_table(spark, awkward, "team_games")
     changed = log.selectExpr("* EXCEPT (hits, game_id)", "bigint(game_id) AS game_id")

@@ -29,7 +29,7 @@ CASES = {
     ),
     "iso_date": (
         values.iso_date,
-        {"2024-02-29": date(2024, 2, 29)}
+        {"2024-02-29": date(2024, 2, 29), "0000-01-01": None}
         | dict.fromkeys(["2025-02-29", "2025-1-1", "2025", "2025-01-01T10:00", "2025-01-01\n"]),
     ),
     "clock_seconds": (
