@@ -1,7 +1,7 @@
 """Jobs that follow an input table as a stream and keep stored tables current.
 
 Each call works through the files that have arrived since the last call with the same ``output``,
-then returns the stored result. ``batch_files`` limits the size of a micro-batch. Results never
-depend on batch boundaries or arrival order, and no row is too late. That rules out watermarks, so
-state that grows with the data lives in the stored tables rather than in executor memory.
+then returns the stored result. ``batch_files`` limits the size of a micro-batch. No row is too
+late, and only the online model's versions depend on batch boundaries or arrival order. That rules
+out watermarks, so state that grows with the data lives in the stored tables, not in memory.
 """

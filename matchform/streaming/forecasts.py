@@ -33,7 +33,8 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Keep each model's accuracy over sliding seven-day periods, one starting every UTC midnight.
 
-    The ids in ``counted_forecasts`` keep a forecast that is delivered again from counting twice.
+    The counts are kept in ``period_counts``. The ids in ``counted_forecasts`` keep a forecast that
+    is delivered again from counting twice.
     """
     schedule = read_table(spark, data_dir, "game_schedule")
     store = Store(spark, output)
