@@ -1,5 +1,6 @@
 """What the jobs in ``training`` that fit no model return, in DuckDB SQL."""
 
+from matchform.operators.matchups import MEAN_FEATURES
 from matchform.plans.shared_sql import GAMES
 
 _CELLS = """
@@ -46,7 +47,9 @@ FROM members GROUP BY fold"""
 
 FEATURE_CORRELATIONS = f"""
 WITH {GAMES}, {_CELLS},
-trained AS (SELECT * FROM cells WHERE is_train AND contains(feature, '_avg'))
+trained AS (
+    SELECT game_id, feature, value FROM cells WHERE is_train AND contains(feature, '_avg')
+    UNION ALL SELECT 'no game', unnest({list(MEAN_FEATURES)}), NULL)
 SELECT a.feature AS feature_a, b.feature AS feature_b,
     nullif(corr(a.value, b.value), 'NaN') AS correlation
 FROM trained a JOIN trained b ON a.game_id = b.game_id AND a.feature < b.feature GROUP BY ALL"""

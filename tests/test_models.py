@@ -312,6 +312,15 @@ def two_team_log(folder, outcomes, leagues=None):
     return awkward_data.write(folder, {"team_games": rows})
 
 
+def test_held_out_games_never_reach_the_model(spark, tmp_path):
+    coefficients = []
+    for result in (0, 1):
+        data_dir = two_team_log(tmp_path / str(result), [0, 1, 1, 0] * 8 + [result] * 8)
+        rows = training.model_coefficients(spark, data_dir).collect()
+        coefficients.append({row.feature: row.coefficient for row in rows})
+    assert coefficients[0] == pytest.approx(coefficients[1], abs=1e-12)
+
+
 def test_thirty_games_are_the_least_to_train_on(spark, tmp_path):
     with pytest.raises(TrainingError, match="found 29"):
         training.train_and_report(spark, two_team_log(tmp_path / "few", [0, 1] * 14 + [0]))

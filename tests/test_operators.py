@@ -41,6 +41,17 @@ def test_a_gap_blanks_the_next_means_and_nothing_else(spark, gap):
     assert means == [None] * 5 + [3.0, 4.0] + [None] * 5 + [10.0, 11.0]
 
 
+def test_changing_a_game_moves_only_its_teams_next_ten_rows(strained):
+    games = [(f"{n:02d}", team, n % 4) for n in range(40) for team in (1, 2)]
+    changed = [(game, team, 99 if (game, team) == ("15", 1) else x) for game, team, x in games]
+    before, after = (
+        set(form.to_clean_table(form.team_form(log_of(strained, *log))).collect())
+        for log in (games, changed)
+    )
+    moved = sorted((row.game_id, row.team_id) for row in after - before)
+    assert moved == [(str(game), 1) for game in range(16, 26)]
+
+
 def test_game_ids_are_ordered_as_text(spark):
     log = log_of(spark, *[(str(game), 1, game) for game in range(9, 15)])
     means = dict(form.team_form(log).select("game_id", "hits_avg5").collect())

@@ -7,13 +7,7 @@ from tests import awkward_data
 from tests.comparison import assert_same_rows, run_sql, statement_of
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}
-NEED_GAMES = (
-    "training_split",
-    "feature_scaling",
-    "expanding_folds",
-    "feature_correlations",
-    "standardize",
-)
+NEED_GAMES = ("training_split", "feature_scaling", "expanding_folds", "standardize")
 CASES = [
     (data, name)
     for data in ("awkward", "sample", "empty")
