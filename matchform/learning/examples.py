@@ -130,6 +130,7 @@ def split_in_order(
 
 def split_by_season(games: DataFrame) -> tuple[list[str], Split]:
     """Make each season of some examples a block. Also returns the seasons, in block order."""
+    # One row per season.
     counts = sorted(games.groupBy("season").count().collect())
     seasons = [season for season, _ in counts]
     block = F.array_position(F.lit(seasons).cast("array<string>"), F.col("season")) - 1

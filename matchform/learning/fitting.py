@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Partial sums are added up in a tree, at most this many at a time.
 _FAN_IN = 32
+# Bounds the sums that one pass collects. Further fits wait for their turn.
+_FITS_PER_PASS = 32
 _RESULT_ARRAYS = ("center", "spread", "beta")
 _DOUBLES = pa.list_(pa.float64())
 
@@ -40,7 +42,7 @@ def fit_together(rows: DataFrame, requests: Sequence[FitRequest]) -> None:
     needed = max((request.before_block for request in requests), default=0)
     rows = rows.filter(f"block < {needed}").selectExpr("features", LABEL, "block")
     partitions = rows.rdd.getNumPartitions()
-    while active := [request for request in requests if not request.fit.done]:
+    while active := [request for request in requests if not request.fit.done][:_FITS_PER_PASS]:
         sums = _measure_partitions(rows, active).selectExpr("*", "spark_partition_id() AS part")
         totals = _add_up(sums, "request", partitions).toArrow().sort_by("part")
         numbers = totals["request"].to_numpy()

@@ -202,8 +202,10 @@ def player_field_profile(boxscores: DataFrame) -> DataFrame:
         ),
     )
     by_type = {f"n_{name}": f"sum(if(json_type = '{name}', seen, 0))" for name in _JSON_TYPES}
+    # One row per position group.
+    sizes = sum_by(tally, ["position_group"], ["players"]).hint("broadcast")
     return (
         summarize(in_each_group, ["position_group", "field"], present="sum(seen)", **by_type)
-        .join(sum_by(tally, ["position_group"], ["players"]).hint("broadcast"), "position_group")
+        .join(sizes, "position_group")
         .selectExpr("position_group", "field", "players", "players - present AS n_absent", *by_type)
     )

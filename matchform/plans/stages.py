@@ -75,6 +75,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the design matrix as the model sees it, scaled by the training games alone."""
     split = archive_split(spark, data_dir)
+    # One row per feature.
     scaled = {
         row.feature: f"(features[{row.place}] - {double(row.center)}) / {double(row.spread)}"
         for row in sorted(scaling(split).collect())

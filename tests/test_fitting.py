@@ -70,6 +70,15 @@ def test_many_partitions_and_shards_are_added_up_in_a_tree(strained):
     assert fit.beta == optimum(x, y) and sharded.beta == optimum(x, y)
 
 
+def test_more_fits_than_one_pass_takes_all_finish(spark):
+    x, y = random_games(100)
+    schema = f"block int, features array<double>, {LABEL} int"
+    rows = small_table(spark, [(0, *game) for game in zip(x, y)], schema)
+    fits = [Fit(c=1 / n) for n in range(1, 41)]
+    fit_together(rows, [FitRequest(fit, 1, range(5)) for fit in fits])
+    assert all(fit.beta == optimum(x, y, c=fit.c) for fit in fits)
+
+
 @pytest.mark.parametrize(("games", "blocks"), [(1, [3]), (3, [0, 0, 3]), (5, [0, 0, 1, 2, 3])])
 def test_very_few_games_leave_folds_empty(spark, games, blocks):
     matchups = spark.range(games).selectExpr("string(id) AS game_id", f"1 AS {LABEL}", "id AS x")
