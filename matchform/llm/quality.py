@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from matchform.functions.compose import aliased, array, computed_once
 from matchform.llm.corpus import WORD_PATTERN, annotated, enclosed
 
-REPEAT_WINDOW = 8
-
 # The most frequent function words of each language.
 STOP_WORDS = {
     "en": "the of and to a in is that it for was on with as be by are this at from have not",
@@ -52,7 +50,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", "n_words", low=2.5, high=12),
-    Rule("symbols", "n_symbols", "n_words", high=0.2),
+    Rule("symbols", "n_symbols", "n_words", high=0.3),
     Rule("few_stop_words", "n_stop_words", "n_words", low=0.03, min_per=50),
     Rule("few_lower_case_words", "n_lower_words", "n_words", low=0.5),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5, min_per=4),
@@ -72,7 +70,7 @@ def assess_quality(
     n_words             words, which are separated by ASCII white space
     word_chars          code points in words
     n_symbols           characters among ``# * $ % & | < >``
-    n_stop_words        stop words of the row's ``lang``; null if there is no list for it
+    n_stop_words        stop words of any listed language; null if the row's ``lang`` has no list
     n_lower_words       words that are not just capitals, digits and punctuation
     n_repeat_words      words inside a window of 8 words that the text has more than once
     n_lines             lines that hold a word
@@ -104,29 +102,34 @@ def _quoted(text: str) -> str:
 
 
 def _stop_word_count(stop_words: Mapping[str, str]) -> str:
-    count = "NULL"
-    for language, words in stop_words.items():
-        spellings = dict.fromkeys(form for w in words.split() for form in (w, w.capitalize()))
-        found = f"size(filter(words, word -> word IN ({', '.join(map(_quoted, spellings))})))"
-        count = f"if(lang = {_quoted(language)}, {found}, {count})"
-    return count
+    """All lists count, so that a quotation in another language does not look like junk."""
+    words = " ".join(stop_words.values()).split()
+    spellings = ", ".join(map(_quoted, sorted({*words, *map(str.capitalize, words)})))
+    found = f"size(filter(words, word -> word IN ({spellings})))"
+    return f"if(lang IN ({', '.join(map(_quoted, stop_words))}), {found}, NULL)" if words else "NULL"
+
+
+def _doubled(size: int) -> dict[str, str]:
+    """The hashes of windows of twice the size, from those of their two halves."""
+    halves = f"hashes{size}"
+    later = f"slice({halves}, {size + 1}, size({halves}))"
+    return {f"hashes{2 * size}": f"transform({later}, (h, i) -> shiftleft({halves}[i], {size}) ^ h)"}
 
 
-# Each step may use the ones before. Windows are sorted only in the few texts that repeat one.
+# Each step may use the ones before. Windows are spelled out and sorted only in the few texts in
+# which two of them have the same hash.
 _PARTS = (
     {
         "words": f"regexp_extract_all(text, {WORD_PATTERN}, 0)",
         "lines": rf"filter(split(text, '\n'), line -> line RLIKE {WORD_PATTERN})",
     },
-    {
-        "windows": f"""transform(
-            slice(words, {REPEAT_WINDOW}, size(words)),
-            (word, i) -> concat_ws(' ', slice(words, i + 1, {REPEAT_WINDOW})))"""
-    },
+    {"hashes1": "transform(words, word -> xxhash64(word))"},
+    *map(_doubled, (1, 2, 4)),
     {
         "ordered": """if(
-            size(array_distinct(windows)) < size(windows),
-            sort_array(transform(windows, (passage, start) -> struct(passage, start))),
+            size(array_distinct(hashes8)) < size(hashes8),
+            sort_array(transform(hashes8, (h, start) ->
+                struct(h, array_join(slice(words, start + 1, 8), ' ') AS passage, start))),
             array())"""
     },
     {
@@ -140,8 +143,8 @@ _COUNTS = {
     "word_chars": "length(concat_ws('', words))",
     "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-    "n_repeat_words": f"""aggregate(
-        transform(repeats, (start, i) -> least({REPEAT_WINDOW}, start - get(repeats, i - 1))),
+    "n_repeat_words": """aggregate(
+        transform(repeats, (start, i) -> least(8, start - get(repeats, i - 1))),
         0, (total, added) -> total + added)""",
     "n_lines": "size(lines)",
     "n_bullet_lines": r"size(filter(lines, line -> line RLIKE r'^\s*[-*•‣◦]'))",
