@@ -1,24 +1,36 @@
 """Token ids of many texts at once, from a byte-level BPE file of the ``tokenizers`` library."""
 
 import json
+import re
 from itertools import chain, pairwise
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from matchform.llm.arrays import binary_column, flat_bytes, in_words, offsets_of, ranges
+from matchform.llm.arrays import binary_column, flat_bytes, in_words, offsets_of, ranges, run_heads
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"', ".)", "…")
 _WORDS_PER_CALL = 256
+# Merging by rank takes quadratic time in the length of a word.
+_LONGEST_USUAL_WORD = 200
+# How the byte-level pre-tokenizer splits text, and the bytes that its vocabulary spells as they are.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# No larger byte occurs in the UTF-8 of the Latin blocks.
+_LAST_LATIN_BYTE = 0xC8
 
 
 class ByteBPE:
-    """Gives the ids that the library gives, but asks it about each distinct word only once.
+    """Gives the ids that the library gives, but encodes each distinct word only once.
 
     The byte-level pre-tokenizer always cuts before the last white space ahead of a word, and
     merges never cross a cut. So a text's ids are those of its words, one after another.
+
+    Latin words go through ``tiktoken``, which applies the same merges four times as fast. Others
+    stay with the library, since the two may follow different versions of Unicode.
     """
 
     def __init__(self, content: bytes):
@@ -28,15 +40,20 @@ class ByteBPE:
             described["normalizer"]
             or (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
             or not splitter.get("use_regex", True)
-            or any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
+            or any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in added)
         ):
             raise ValueError("expected a byte-level BPE that leaves white space as it is")
         self._library = Tokenizer.from_buffer(content)
         self._library.no_truncation()
         self._library.no_padding()
 
+        added_leads = [token["content"].encode()[0] for token in added]
         self._starts_word = np.arange(256) > 32
-        self._starts_word[_WIDE_SPACE_LEADS + [t["content"].encode()[0] for t in added]] = False
+        self._starts_word[_WIDE_SPACE_LEADS + added_leads] = False
+        self._by_rank = _rank_encoding(described["model"])
+        self._needs_library = np.arange(256) > (_LAST_LATIN_BYTE if self._by_rank else -1)
+        self._needs_library[added_leads] = True
+
         ids = range(self._library.get_vocab_size())
         self._lengths = np.array([len(self._library.id_to_token(i)) for i in ids])
         for token in added:
@@ -69,9 +86,29 @@ class ByteBPE:
         """Encode words many to a call. One that does not open with a cut starts a call."""
         starts, raw = offsets[:-1], data.tobytes()
         seconds = data[np.minimum(starts + 1, offsets[1:] - 1)]
-        opens_call = in_words(data[starts]) | ~self._starts_word[seconds]
+        unusual = np.logical_or.reduceat(self._needs_library.take(data), starts)
+        unusual |= np.diff(offsets) > _LONGEST_USUAL_WORD
+        opens_call = in_words(data[starts]) | ~self._starts_word[seconds] | run_heads(unusual)
         opens_call[::_WORDS_PER_CALL] = True
         texts = (raw[a:b].decode() for a, b in pairwise([*starts[opens_call].tolist(), len(raw)]))
-        encoded = (self._library.encode(text, add_special_tokens=False).ids for text in texts)
+        encoded = map(self._encode_text, texts, unusual[opens_call])
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         return ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets)
+
+    def _encode_text(self, text: str, unusual: bool) -> list[int]:
+        if unusual:
+            return self._library.encode(text, add_special_tokens=False).ids
+        return self._by_rank.encode_ordinary(text)
+
+
+def _rank_encoding(model: dict) -> Encoding | None:
+    """The model as ranks of byte strings, which it equals if its ids follow its merges."""
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merged = ["".join(pair) for pair in merges]
+    if [model["vocab"][token] for token in merged] != list(range(256, 256 + len(merged))):
+        return None
+    hidden = (byte for byte in range(256) if byte not in _PRINTABLE)
+    byte_of = {chr(byte): byte for byte in _PRINTABLE}
+    byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    ranks = {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
+    return Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
