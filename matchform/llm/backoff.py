@@ -68,6 +68,7 @@ def backoff_scores(
     """
     if order < 1 or not 0 < alpha <= 1:
         raise ValueError("order must be at least 1, and alpha above 0 and at most 1")
+    leave_out = training is None
 
     with Staging(documents.sparkSession) as staging:
 
@@ -77,21 +78,21 @@ def backoff_scores(
             return blocks, blocks.selectExpr("coalesce(sum(n_words), 0)").first()[0]
 
         scored, scored_words = in_blocks(documents)
-        counted, counted_words = (scored, scored_words) if training is None else in_blocks(training)
+        counted, counted_words = (scored, scored_words) if leave_out else in_blocks(training)
         parts = 1 + max(scored_words, counted_words) // part_keys
 
         joined = []
         for size in range(1, order + 1):
             explode = partial(_explode, size=size, parts=parts)
             rows = scored.mapInArrow(explode, _EXPLODED)
-            if training is not None:
+            if not leave_out:
                 evidence = counted.mapInArrow(explode, _EXPLODED).drop("block")
                 rows = union_batches([rows.drop("counts"), evidence])
             answers = rows.groupBy("part").applyInArrow(_count_and_join, _JOINED)
             joined.append(staging.table(answers.selectExpr("*", f"{size} AS size")))
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return _score(block, answers, order, alpha, counted_words, training is None)
+            return _score(block, answers, order, alpha, counted_words, leave_out)
 
         blocks = scored.groupBy("block").cogroup(union_batches(joined).groupBy("block"))
         scores = staged(blocks.applyInArrow(score, _SCORES))
