@@ -46,9 +46,9 @@ def mix_sources(
 
     ``weights`` are relative, and a source without one gets none. By default a source weighs its own
     size but no more than the average source, which levels the large ones and uses all of the small.
-    Weights are rounded to whole slots in about ``resolution``, one at least; it must be no less
-    than the number of weighted sources. A source's documents are shuffled by ``seed``, and each
-    belongs to the block in which it starts.
+    Weights are rounded up to whole slots in ``resolution``, which must be no less than the number
+    of weighted sources. A source's documents are shuffled by ``seed``, and each belongs to the
+    block in which it starts.
 
     Returns per document its ``source``, ``n_bytes``, the rounded ``weight``, its ``source_offset``
     in bytes, its ``block`` with that block's ``release``, ``deadline`` and ``slot``, and
@@ -131,7 +131,7 @@ def _timetable(targets: DataFrame, resolution: int, block_bytes: int) -> DataFra
     ).first()
     if count > resolution:
         raise ValueError(f"{count} sources need a resolution of at least {count}")
-    quota = F.greatest(F.round(F.col("target") * (resolution / whole)), F.lit(1)).cast("bigint")
+    quota = F.ceil(F.col("target") * resolution / whole)
     own_slots = "filter(sequence(0, period - 1), slot -> winners[int(slot)] = i) AS slots"
     return (
         targets.select("origin", quota.alias("quota"))
