@@ -55,7 +55,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it fails on length or repetition, and the full verdict."""
     base_rules = array(f"'{rule.name}'" for rule in BASE_RULES)
-    return assess_quality(read_documents(spark, data_dir)).selectExpr(
+    documents = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return assess_quality(documents).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
