@@ -19,8 +19,8 @@ from matchform.llm.transducer import START, CountingTransducer
 from matchform.llm.vocabularies import per_worker
 
 _PORTION_BYTES = 4 << 20
-# About 200 MB of transitions. Beyond it a worker starts compiling afresh.
-_STATES_KEPT = 200_000
+# About 300 MB with their transitions. Beyond it a worker starts compiling afresh.
+_STATES_KEPT = 300_000
 _COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 
 
@@ -83,7 +83,11 @@ def scan_counts(
 
 
 def _state_maps(
-    transducer: CountingTransducer, data: np.ndarray, starts: np.ndarray, left: np.ndarray, size: int
+    transducer: CountingTransducer,
+    data: np.ndarray,
+    starts: np.ndarray,
+    left: np.ndarray,
+    size: int,
 ) -> _StateMaps:
     """Tabulate each chunk for the start state, and for all in which the chunk before can be left.
 
@@ -92,9 +96,9 @@ def _state_maps(
     keys = wanted = np.arange(len(starts)) << 32 | START
     exits, emitted = np.zeros((2, 0), np.int64)
     while len(wanted):
-        chunk = wanted >> 32
-        states = (wanted & 0xFFFFFFFF).astype(np.uint32)
-        states, counts = _run(transducer, data, starts[chunk], np.minimum(left[chunk], size), states)
+        chunk, states = wanted >> 32, wanted & 0xFFFFFFFF
+        lengths = np.minimum(left[chunk], size)
+        states, counts = _run(transducer, data, starts[chunk], lengths, states)
         exits, emitted = np.append(exits, states), np.append(emitted, counts)
         wanted = np.setdiff1d(((chunk + 1) << 32 | states)[left[chunk] > size], keys)
         keys = np.append(keys, wanted)
@@ -115,7 +119,7 @@ def _run(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Advance chunks side by side, longest first so that those still running are a prefix."""
     order = np.argsort(-lengths, kind="stable")
-    starts, states, emitted = starts[order], states[order], np.zeros(len(order), np.uint32)
+    starts, states, emitted = starts[order], states[order], np.zeros(len(order), np.int64)
     for column, live in enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max()))):
         states[:live], counts = transducer.step(states[:live], data[column:].take(starts[:live]))
         emitted[:live] += counts

@@ -14,12 +14,48 @@ from sentencepiece import SentencePieceProcessor
 
 START = 0
 _SPACE = "▁"
-_COUNT_BITS = 12
-_STATE_LIMIT = 1 << (32 - _COUNT_BITS)
+_LOW_HALF = 0xFFFFFFFF
+_FIBONACCI = 0x9E3779B97F4A7C15
 # Texts on which models of other kinds, or with a normaliser, count differently.
 _PROBES = ("unbelievably  Tokenized ", "ﬁＡ\t½\n", "\U000e0041\x00", "12345 é")
 
 
+class _Transitions:
+    """A hash table from non-negative numbers to numbers, in which whole arrays are looked up."""
+
+    def __init__(self, bits: int = 16):
+        self._bits, self._size = bits, 0
+        self._keys, self._values = np.full((2, 1 << bits), -1)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or -1."""
+        return self._values.take(self._slots(keys))
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Enter distinct new keys."""
+        if 4 * (self._size + len(keys)) > len(self._keys):
+            held = self._keys >= 0
+            keys, values = np.append(keys, self._keys[held]), np.append(values, self._values[held])
+            self.__init__((4 * len(keys)).bit_length())
+        self._size += len(keys)
+        while len(keys):
+            slots = self._slots(keys)
+            self._keys[slots] = keys
+            placed = self._keys[slots] == keys
+            self._values[slots[placed]] = values[placed]
+            keys, values = keys[~placed], values[~placed]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is, or would go, by linear probing."""
+        slots = (keys.view(np.uint64) * _FIBONACCI >> 64 - self._bits).view(np.int64)
+        probing = np.flatnonzero(self._keys.take(slots) != keys)
+        while len(probing):
+            found = self._keys[slots[probing]]
+            probing = probing[(found != keys[probing]) & (found >= 0)]
+            slots[probing] = (slots[probing] + 1) % len(self._keys)
+        return slots
+
+
 class CountingTransducer:
     """Transitions are compiled when first taken, since a corpus reaches few of all states."""
 
@@ -42,25 +78,25 @@ class CountingTransducer:
     def forget(self) -> None:
         """Drop all compiled states, which makes their numbers invalid."""
         self._pending, self._numbers, self._final = [b""], {b"": START}, [0]
-        self._table = np.zeros(256 << 10, np.uint32)
+        self._table = _Transitions()
         self._known_cuts = {}
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The states after one byte each, and the numbers of tokens emitted on the way."""
         cells = states << 8 | symbols
-        entries = self._table.take(cells)
-        if not entries.all():
-            for cell in np.unique(cells[entries == 0]).tolist():
-                self._compile(cell)
-            entries = self._table.take(cells)
-        entries -= 1
-        return entries >> _COUNT_BITS, entries & ((1 << _COUNT_BITS) - 1)
+        entries = self._table.get(cells)
+        if entries.min() < 0:
+            new = np.unique(cells[entries < 0])
+            self._table.add(new, np.array([self._compile(cell) for cell in new.tolist()]))
+            entries = self._table.get(cells)
+        return entries >> 32, entries & _LOW_HALF
 
     def final_counts(self, states: np.ndarray) -> np.ndarray:
         """The tokens that are still to come if the text ends in these states."""
         return np.array([self._final[state] for state in states.tolist()], np.int64)
 
-    def _compile(self, cell: int) -> None:
+    def _compile(self, cell: int) -> int:
+        """The target of a state and byte in the upper 32 bits, and its tokens in the lower."""
         pending = self._pending[cell >> 8] + bytes([cell & 255])
         text, used = codecs.utf_8_decode(pending, "ignore", False)
         text = text.replace(" ", _SPACE)
@@ -72,18 +108,14 @@ class CountingTransducer:
                 settled.intersection_update(self._cuts(text[:start]))
         boundary = max(settled)
         target = self._number(text[boundary:], pending[used:])
-        self._table[cell] = 1 + (target << _COUNT_BITS | self._tokens(text[:boundary]))
+        return target << 32 | self._tokens(text[:boundary])
 
     def _number(self, text: str, unfinished: bytes) -> int:
         pending = text.encode() + unfinished
         if pending not in self._numbers:
-            if len(self) == _STATE_LIMIT:
-                raise OverflowError("too many states; forget them between steps")
             self._numbers[pending] = len(self)
             self._pending.append(pending)
             self._final.append(self._tokens(text))
-            if 256 * len(self) > len(self._table):
-                self._table.resize(len(self._table) * 5 // 4, refcheck=False)
         return self._numbers[pending]
 
     def _cuts(self, text: str) -> tuple[int, ...]:
@@ -105,7 +137,7 @@ class CountingTransducer:
         return sum(1 if part in self._scores else len(part.encode()) for part in parts)
 
     def _count_alone(self, text: str) -> int:
-        state, total = np.full(1, START, np.uint32), 0
+        state, total = np.full(1, START), 0
         for symbol in np.frombuffer(f" {text}".encode(), np.uint8):
             state, emitted = self.step(state, symbol)
             total += int(emitted[0])
