@@ -38,7 +38,7 @@ _SCORES = "doc_id bigint, n_words bigint, n_full bigint, n_unknown bigint, log10
 
 
 class _NGrams(NamedTuple):
-    """A block's n-grams in hash order: the word each ends at, and where each distinct one starts."""
+    """A block's n-grams in hash order: the word each ends at, and the bounds of equal ones."""
 
     keys: np.ndarray
     ends: np.ndarray

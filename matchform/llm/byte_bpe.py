@@ -16,7 +16,7 @@ _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"', ".)", "…")
 _WORDS_PER_CALL = 256
 # Merging by rank takes quadratic time in the length of a word.
 _LONGEST_USUAL_WORD = 200
-# How the byte-level pre-tokenizer splits text, and the bytes that its vocabulary spells as they are.
+# How the byte-level pre-tokenizer splits text, and the bytes that it spells as they are.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # No larger byte occurs in the UTF-8 of the Latin blocks.

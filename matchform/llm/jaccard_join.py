@@ -115,7 +115,8 @@ def near_duplicate_classes(
             n_links="sum(n_links)",
         )
         classes = staging.table(classes.drop("doc_id"))
-        return staged(lookup(sketches.select("doc_id", "digest"), classes, ["digest"]).drop("digest"))
+        members = sketches.select("doc_id", "digest")
+        return staged(lookup(members, classes, ["digest"]).drop("digest"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -268,7 +269,8 @@ def _tiles(
     return (
         texts.join(residents, "doc_id")
         .join(broadcast_if_small(staging.table(sides)), "part")
-        .selectExpr("* EXCEPT (part)", "part = tile.one AS on_left", "part = tile.other AS on_right")
+        .selectExpr("*", "part = tile.one AS on_left", "part = tile.other AS on_right")
+        .drop("part")
     )
 
 

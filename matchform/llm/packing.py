@@ -134,7 +134,8 @@ def _segments(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[in
         passed = Counter()
         for batch in batches:
             for range_no, rows in _runs(batch, batch["range_no"].to_numpy()):
-                before = passed[range_no] + flat_bytes(rows["content"])[1] + np.arange(len(rows) + 1)
+                _, offsets = flat_bytes(rows["content"])
+                before = passed[range_no] + offsets + np.arange(len(offsets))
                 passed[range_no] = before[-1]
                 for number, part in _runs(rows, before[:-1] // size):
                     yield (range_no, number), part

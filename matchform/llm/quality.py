@@ -106,14 +106,16 @@ def _stop_word_count(stop_words: Mapping[str, str]) -> str:
     words = " ".join(stop_words.values()).split()
     spellings = ", ".join(map(_quoted, sorted({*words, *map(str.capitalize, words)})))
     found = f"size(filter(words, word -> word IN ({spellings})))"
-    return f"if(lang IN ({', '.join(map(_quoted, stop_words))}), {found}, NULL)" if words else "NULL"
+    languages = ", ".join(map(_quoted, stop_words))
+    return f"if(lang IN ({languages}), {found}, NULL)" if words else "NULL"
 
 
 def _doubled(size: int) -> dict[str, str]:
     """The hashes of windows of twice the size, from those of their two halves."""
     halves = f"hashes{size}"
     later = f"slice({halves}, {size + 1}, size({halves}))"
-    return {f"hashes{2 * size}": f"transform({later}, (h, i) -> shiftleft({halves}[i], {size}) ^ h)"}
+    joined = f"transform({later}, (h, i) -> shiftleft({halves}[i], {size}) ^ h)"
+    return {f"hashes{2 * size}": joined}
 
 
 # Each step may use the ones before. Windows are spelled out and sorted only in the few texts in

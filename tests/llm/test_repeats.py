@@ -99,11 +99,10 @@ def test_a_repeat_must_fill_the_window_inside_one_document(spark):
 
 
 def test_repeated_passages_match_brute_force(spark, data_dir):
-    texts = read_texts(data_dir)
-    expected = {
-        i: (len(words_of(texts[i])), len(words_of(texts[i])) - len(kept), digest(" ".join(kept).encode()))
-        for i, kept in brute_force.without_repeated_passages(texts, 13).items()
-    }
+    texts, expected = read_texts(data_dir), {}
+    for i, kept in brute_force.without_repeated_passages(texts, 13).items():
+        words = len(words_of(texts[i]))
+        expected[i] = words, words - len(kept), digest(" ".join(kept).encode())
     result = jobs.repeated_passages(spark, data_dir)
     assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected
 

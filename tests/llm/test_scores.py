@@ -66,13 +66,16 @@ def test_scores_match_brute_force_without_each_document_s_own_counts(spark, data
         i: brute_force.backoff_score(text, counts, brute_force.ngram_counts([text], 3))
         for i, text in texts.items()
     }
-    assert by_id(jobs.language_model_scores(spark, data_dir), "log10_score") == pytest.approx(expected)
+    scores = jobs.language_model_scores(spark, data_dir)
+    assert by_id(scores, "log10_score") == pytest.approx(expected)
 
 
 def test_held_out_scores_do_not_depend_on_blocks_and_partitions(spark, texts):
     training = {i: text for i, text in texts.items() if i % 2}
     counts = brute_force.ngram_counts(training.values(), 4)
-    expected = {i: brute_force.backoff_score(t, counts, Counter(), 4, 0.3) for i, t in texts.items()}
+    expected = {
+        i: brute_force.backoff_score(text, counts, Counter(), 4, 0.3) for i, text in texts.items()
+    }
     scores = backoff_scores(frame(spark, texts), frame(spark, training), 4, 0.3, 9000, 2000)
     assert by_id(scores, "log10_score") == pytest.approx(expected)
 

@@ -73,9 +73,12 @@ def test_the_scan_counts_any_run_of_pieces_even_after_forgetting(transducer, pie
 
 
 def test_token_lengths_match_the_library(spark, data_dir, pieces_library):
-    counts = {i: (t or "", len(pieces_library.encode(t or ""))) for i, t in read_texts(data_dir).items()}
-    expected = {i: (len(text.encode()), n, n > 4096) for i, (text, n) in counts.items()}
-    assert by_id(jobs.token_lengths(spark, data_dir), "n_bytes", "n_tokens", "over_limit") == expected
+    expected = {}
+    for i, text in read_texts(data_dir).items():
+        tokens = len(pieces_library.encode(text or ""))
+        expected[i] = len((text or "").encode()), tokens, tokens > 4096
+    lengths = jobs.token_lengths(spark, data_dir)
+    assert by_id(lengths, "n_bytes", "n_tokens", "over_limit") == expected
 
 
 @settings(deadline=None, max_examples=500)
