@@ -1,9 +1,11 @@
 """Landed web responses: parse each body once, and tell usable responses from rejects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.functions.compose import computed_once
 from matchform.functions.json_fields import is_object
+from matchform.functions.json_rescue import rescued_json
 from matchform.sources.tables import read_table
 
 RESPONSE_TABLES = {
@@ -32,7 +34,7 @@ _FAULTS = {
     "no_response": "status IS NULL",
     "bad_status": "status != 200",
     "empty_body": "coalesce(body, '') = ''",
-    "bad_json": f"NOT ({_IS_WHOLE})",
+    "bad_json": "envelope IS NULL",
     "not_object": f"NOT {is_object('envelope', _DOCUMENT)}",
 }
 _BOXSCORE_FAULTS = _FAULTS | {
@@ -67,13 +69,19 @@ def parse_responses(responses: DataFrame, kind: str, **content: str) -> DataFram
     """Add ``kind``, ``request_key``, ``reason`` (null if usable) and the named content columns.
 
     Content is extracted in the scan stage, so that later shuffles move typed values, not bodies.
-    The session is set to accept a key twice in one object, as JSON allows; the last value wins.
+    Only the bodies that Spark's parser refuses leave the JVM, to be read a second time.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     faults = _BOXSCORE_FAULTS if kind == "boxscore" else _FAULTS
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
+    refused = F.expr(f"if(status = 200 AND NOT ({_IS_WHOLE}), body, NULL)")
+    settled = f"if({_IS_WHOLE}, envelope, parse_json(concat('[', rescued, ']')))"
     envelope = computed_once({"envelope": f"if(status = 200, {_ENVELOPE}, NULL)"})
-    return responses.selectExpr("*", envelope).selectExpr(
+    parsed = (
+        responses.selectExpr("*", envelope)
+        .withColumn("rescued", rescued_json(refused))
+        .selectExpr("* EXCEPT (envelope, rescued)", computed_once({"envelope": settled}))
+    )
+    return parsed.selectExpr(
         "* EXCEPT (envelope)",
         f"'{kind}' AS kind",
         f"{_REQUEST_KEYS[kind]} AS request_key",
