@@ -8,7 +8,7 @@ _CLOCK = r"^[0-9]{1,3}:[0-5][0-9]\z"
 
 # Means of equal values can differ in their last bits. A deviation this small, relative to the
 # mean, is such noise.
-_NOISE = 1e-12
+ROUNDING_NOISE = 1e-12
 
 
 def is_finite(value: str) -> str:
@@ -33,7 +33,7 @@ def total(value: str) -> str:
 
 def deviation_if_varying(value: str) -> str:
     """Aggregate: the population deviation, or null if the value is constant."""
-    noise = f"{_NOISE} * greatest(abs(avg({value})), 1)"
+    noise = f"{ROUNDING_NOISE} * greatest(abs(avg({value})), 1)"
     return f"if(stddev_pop({value}) > {noise}, stddev_pop({value}), NULL)"
 
 

@@ -12,7 +12,8 @@ from matchform.operators.landmarks import Landmarks
 from matchform.operators.matchups import FEATURES, LABEL, complete_games, with_label
 from matchform.operators.rows import summarize
 from matchform.operators.timeline import Timeline
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize_table
+from matchform.sources.tables import small_table
 
 MIN_GAMES = 30
 TRAIN_PERCENT = 80
@@ -43,7 +44,7 @@ def examples(
     labelled = matchups if LABEL in matchups.columns else with_label(matchups)
     packed = array(f"double({name})" for name in features)
     complete = complete_games(labelled, features)
-    return materialize(complete.selectExpr("game_id", *keep, LABEL, f"{packed} AS features"))
+    return materialize_table(complete.selectExpr("game_id", *keep, LABEL, f"{packed} AS features"))
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,22 @@ class Split:
 
     Block 0 is only ever trained on, blocks 1 to ``folds`` are the equal test blocks of expanding
     cross-validation, and the last block is the holdout. A model that is tested on a block learns
-    from the blocks before it, so it never sees a later game.
+    from the blocks before it, so it never sees a later game. ``openers`` has the value of the
+    column ``ordered_by`` at which each block after the first begins, where that is known.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     block_sizes: tuple[int, ...]
+    ordered_by: str = "game_id"
+    openers: tuple = ()
+
+    def blocks(self, first: int, last: int) -> DataFrame:
+        """The games of a range of blocks, with bounds that let the scan skip the others."""
+        rows, key = self.rows.filter(f"block BETWEEN {first} AND {last}"), F.col(self.ordered_by)
+        if 0 < first <= len(self.openers):
+            rows = rows.filter(key >= self.openers[first - 1])
+        return rows.filter(key <= self.openers[last]) if 0 <= last < len(self.openers) else rows
 
     def games_before(self, block: int) -> int:
         """The number of games that a model tested on a block learns from."""
@@ -86,12 +97,12 @@ class Split:
     @property
     def train(self) -> DataFrame:
         """The games before the holdout."""
-        return self.rows.filter(f"block < {self.holdout}")
+        return self.blocks(0, self.holdout - 1)
 
     @property
     def test(self) -> DataFrame:
         """The games in the holdout."""
-        return self.rows.filter(f"block = {self.holdout}")
+        return self.blocks(self.holdout, self.holdout)
 
 
 def block_sizes(games: int) -> tuple[int, ...]:
@@ -115,17 +126,21 @@ def split_in_order(
     follows from comparing its key with those few.
     """
     rows = examples(matchups, features, [name for name in (*order_by, *keep) if name != "game_id"])
-    # A checkpoint cannot be read by column, so the keys get their own.
-    keys = materialize(rows.selectExpr(*order_by))
+    keys = rows.selectExpr(*order_by)
     games = keys.count()
     if not allow_few:
         require_games(games)
     sizes = block_sizes(games)
     starts = [str(sum(sizes[:block])) for block in range(1, len(sizes))]
-    openers = Timeline(keys, [], order_by, longest=games).rows_at(starts)
+    openers = sorted(Timeline(keys, [], order_by, longest=games).rows_at(starts).collect())
     place = struct(order_by)
-    landmarks = Landmarks(openers.selectExpr(f"{place} AS place"))
-    return Split(landmarks.locate(rows, place, block=Landmarks.PASSED), tuple(features), sizes)
+    marks = small_table(
+        rows.sparkSession, [opener[: len(order_by)] for opener in openers], keys.schema.toDDL()
+    )
+    blocks = Landmarks(marks.selectExpr(f"{place} AS place")).locate(
+        rows, place, block=Landmarks.PASSED
+    )
+    return Split(blocks, tuple(features), sizes, order_by[0], tuple(row[0] for row in openers))
 
 
 def split_by_season(games: DataFrame) -> tuple[list[str], Split]:
@@ -135,7 +150,8 @@ def split_by_season(games: DataFrame) -> tuple[list[str], Split]:
     seasons = [season for season, _ in counts]
     block = F.array_position(F.lit(seasons).cast("array<string>"), F.col("season")) - 1
     rows = games.withColumn("block", block.cast("int"))
-    return seasons, Split(rows, FEATURES, tuple(size for _, size in counts))
+    sizes = tuple(size for _, size in counts)
+    return seasons, Split(rows, FEATURES, sizes, "season", tuple(seasons[1:]))
 
 
 def group_splits(games: DataFrame, key: str) -> DataFrame:

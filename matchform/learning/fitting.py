@@ -14,7 +14,7 @@ from matchform.learning import newton
 from matchform.learning.newton import Fit
 from matchform.operators.matchups import LABEL
 from matchform.session import task_rows
-from matchform.sources.scratch import materialize_state
+from matchform.sources.scratch import materialize_table
 
 # Task code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(newton)
@@ -41,6 +41,11 @@ def fit_together(rows: DataFrame, requests: Sequence[FitRequest]) -> None:
     """Advance all fits to completion. They share their passes over the rows, which never move."""
     needed = max((request.before_block for request in requests), default=0)
     rows = rows.filter(f"block < {needed}").selectExpr("features", LABEL, "block")
+    if uncentred := [request for request in requests if request.fit.center is None]:
+        common = min(request.before_block for request in uncentred)
+        if example := rows.filter(f"block < {common}").first():
+            for request in uncentred:
+                request.fit.center = np.array(example.features)[request.places]
     partitions = rows.rdd.getNumPartitions()
     while active := [request for request in requests if not request.fit.done][:_FITS_PER_PASS]:
         sums = _measure_partitions(rows, active).selectExpr("*", "spark_partition_id() AS part")
@@ -85,7 +90,7 @@ def _fit_sharded_groups(rows: DataFrame, groups: DataFrame, key: str, parts: int
             measured = rows.groupBy(*shard).cogroup(copies.toDF(*shard, "state").groupBy(*shard))
             totals = _add_up(measured.applyInArrow(_measure_shard, sums_schema), key, parts)
             stepped = states.groupBy(key).cogroup(totals.groupBy(key))
-            states = materialize_state(stepped.applyInArrow(_advance, states.schema))
+            states = materialize_table(stepped.applyInArrow(_advance, states.schema))
         return states
     finally:
         rows.unpersist()
@@ -108,9 +113,9 @@ def _measure_partitions(rows: DataFrame, requests: Sequence[FitRequest]) -> Data
         for batch in batches:
             x, y = _examples(batch)
             blocks = batch["block"].to_numpy()
-            for number, request in enumerate(requests):
-                if (earlier := blocks < request.before_block).any():
-                    sums = request.fit.measure(x[earlier][:, request.places], y[earlier])
+            for block in np.unique(blocks):
+                inside = blocks == block
+                for number, sums in _measure_block(block, x[inside], y[inside], requests):
                     totals[number] = totals.get(number, 0.0) + sums
         if totals:
             numbers = pa.array(list(totals), pa.int32())
@@ -119,6 +124,21 @@ def _measure_partitions(rows: DataFrame, requests: Sequence[FitRequest]) -> Data
     return rows.mapInArrow(measure, "request int, sums array<double>")
 
 
+def _measure_block(
+    block: int, x: np.ndarray, y: np.ndarray, requests: Sequence[FitRequest]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """One block's sums for each request that learns from it. New fits that agree share theirs."""
+    measured, everything = {}, tuple(range(x.shape[1]))
+    for number, request in enumerate(requests):
+        if block < request.before_block:
+            fit, places = request.fit, tuple(request.places)
+            shareable = fit.status == "new" and fit.center is not None
+            key = (places, fit.center.tobytes()) if shareable else number
+            if key not in measured:
+                measured[key] = fit.measure(x if places == everything else x[:, places], y)
+            yield number, measured[key]
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()

@@ -65,10 +65,13 @@ class OutcomeModel:
             return "null or non-finite number"
         return None
 
+    def log_odds(self) -> str:
+        """SQL for the log odds of a home win; null where a feature that the model uses is null."""
+        return " + ".join([double(self.intercept), *(term.contribution() for term in self.terms)])
+
     def probability(self) -> str:
-        """SQL for the chance of a home win; null where a feature that the model uses is null."""
-        contributions = (term.contribution() for term in self.terms)
-        return logistic(" + ".join([double(self.intercept), *contributions]))
+        """SQL for the chance of a home win."""
+        return logistic(self.log_odds())
 
     def weights(self, features: Sequence[str]) -> tuple[float, list[float]]:
         """The intercept and weights that give the same log odds from unstandardised features."""

@@ -11,11 +11,10 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
+from matchform.functions.values import ROUNDING_NOISE
+
 # Convergence is quadratic: after a step this small the remaining error is about its square.
 _LAST_STEP = 1e-4
-_MAX_PASSES = 200
-# A variance this small, relative to the mean square, is rounding noise around a constant.
-_NOISE = 1e-12
 
 
 @dataclass
@@ -26,6 +25,9 @@ class Fit:
     The intercept, last in ``beta``, is not penalised. If ``balanced``, both classes get the same
     total weight. ``status`` goes from ``new`` over ``running`` to ``fitted``. It ends as
     ``one_class`` if a class has no rows, and as ``failed`` if the numbers overflow.
+
+    Squares are summed around ``center``, so that a large mean cannot drown a small deviation. Any
+    row of the data will do to begin with; without one, a first pass finds the mean.
     """
 
     c: float = 1.0
@@ -52,8 +54,10 @@ class Fit:
 
     def measure(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Sums over some rows, as a flat array that can be added to those of other rows."""
+        if self.center is None:
+            return _with_ones(x).sum(axis=0)
         if self.status == "new":
-            rows = _with_ones(x)
+            rows = _with_ones(x - self.center)
             return np.concatenate([_gram(rows[y == label]).ravel() for label in (0, 1)])
         rows = _with_ones((x - self.center) * (self.varies / self.spread))
         weight = self._class_weights()[y]
@@ -70,8 +74,10 @@ class Fit:
         self.passes += 1
         if sums is None:
             self.status = "one_class"
-        elif self.passes > _MAX_PASSES or not np.isfinite(sums).all():
+        elif not np.isfinite(sums).all():
             self.status = "failed"
+        elif self.center is None:
+            self.center = sums[:-1] / sums[-1]
         elif self.status == "new":
             width = math.isqrt(len(sums) // 2)
             self._start(sums.reshape(2, width, width))
@@ -83,7 +89,8 @@ class Fit:
         """A fit for further games that remembers the earlier ones without reading them again.
 
         Their objective is replaced by its quadratic approximation at the optimum (the Laplace
-        approximation), which becomes the penalty. The standardisation stays as it is.
+        approximation), which becomes the penalty. The standardisation stays as it is, except that
+        a feature that was constant so far joins the model once it varies.
         """
         kept = ("c", "balanced", "class_counts", "center", "spread", "varies", "beta")
         return Fit(
@@ -112,35 +119,46 @@ class Fit:
         earlier = 0.0 if self.class_counts is None else self.class_counts
         self.class_counts = earlier + grams[:, -1, -1]
         self.status = "running" if self.class_counts.all() else "one_class"
-        if self.done or self.beta is not None:
+        if self.done:
             return
 
+        # Earlier games add nothing to the sums of a feature that was constant in them.
         moments = grams.sum(axis=0) / self.class_counts.sum()
-        self.center, mean_square = moments[-1, :-1], moments.diagonal()[:-1]
-        variance = mean_square - self.center**2
-        self.varies = variance > _NOISE * np.maximum(mean_square, _NOISE)
-        self.spread = np.sqrt(np.where(self.varies, variance, 1.0))
+        shift = moments[-1, :-1]
+        deviation = np.sqrt(np.maximum(moments.diagonal()[:-1] - shift**2, 0.0))
+        varies = deviation > ROUNDING_NOISE * np.maximum(np.abs(self.center + shift), 1.0)
+        if self.beta is not None:
+            self.spread = np.where(varies & ~self.varies, deviation, self.spread)
+            self.varies = self.varies | varies
+            return
+
+        self.center, self.varies = self.center + shift, varies
+        self.spread = np.where(varies, deviation, 1.0)
         self.beta = self.anchor = np.zeros(len(moments))
         self.stiffness = np.diag(np.append(np.ones_like(self.center), 0.0))
 
         # With all coefficients 0 every chance is one half, so the Gram matrices say it all.
         scale = self.varies / self.spread
         standardise = np.diag(np.append(scale, 1.0))
-        standardise[:-1, -1] = -self.center * scale
+        standardise[:-1, -1] = -shift * scale
         lost, won = self._class_weights()[:, None, None] * (standardise @ grams @ standardise.T)
         both = lost + won
         self._step(np.log(2.0) * both[-1, -1], (lost[-1] - won[-1]) / 2.0, both / 4.0)
 
     def _step(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take a Newton step, or halve one that overshot, until the objective stops falling."""
         pull = self.stiffness @ (self.beta - self.anchor)
         objective = loss + pull @ (self.beta - self.anchor) / 2.0
-        if objective > self.objective * (1.0 + _NOISE):
+        if objective >= self.objective:
             self.beta = (self.beta + self.best) / 2.0
+            if np.allclose(self.beta, self.best, ROUNDING_NOISE, ROUNDING_NOISE):
+                self.status = "fitted"
             return
         self.best, self.objective, self.curvature = self.beta, objective, hessian + self.stiffness
         step = np.linalg.solve(self.curvature, gradient + pull)
         self.beta = self.beta - step
-        if np.abs(step).max() < _LAST_STEP:
+        gain = step @ (gradient + pull) / 2.0
+        if np.abs(step).max() < _LAST_STEP or gain <= ROUNDING_NOISE * objective:
             self.status = "fitted"
 
 

@@ -38,9 +38,9 @@ def learn_in_order(split: Split, fit: Fit | None) -> Iterator[Update]:
             continue
         candidate = Fit() if fit is None else fit.continued()
         request = FitRequest(candidate, block + 1, range(len(split.features)))
-        fit_together(split.rows.filter(f"block BETWEEN {first_unlearned} AND {block}"), [request])
+        fit_together(split.blocks(first_unlearned, block), [request])
         if candidate.status == "failed":
-            raise TrainingError("The update did not converge; look for extreme values")
+            raise TrainingError("The update overflowed; look for extreme values")
         if candidate.status == "fitted":
             yield Update(block, fit, candidate)
             fit, first_unlearned = candidate, block + 1

@@ -42,7 +42,7 @@ class Outcome:
     def from_fit(cls, name: str, block: int, features: Sequence[str], fit: Fit) -> "Outcome":
         """What a finished fit has learned. The majority class is 0 on a tie."""
         if fit.status == "failed":
-            raise TrainingError(f"The fit of {name} did not converge; look for extreme values")
+            raise TrainingError(f"The fit of {name} overflowed; look for extreme values")
         model = OutcomeModel.from_fit(name, features, fit) if fit.status == "fitted" else None
         majority = 0 if fit.class_counts is None else int(fit.class_counts.argmax())
         return cls(name, block, model, majority)
@@ -61,7 +61,7 @@ def run_trials(split: Split, trials: Sequence[Trial]) -> list[Outcome]:
         FitRequest(Fit(trial.c, trial.balanced), trial.block, [*map(split.features.index, names)])
         for trial, names in zip(trials, chosen, strict=True)
     ]
-    fit_together(split.rows, requests)
+    fit_together(split.blocks(0, max((trial.block for trial in trials), default=0) - 1), requests)
     return [
         Outcome.from_fit(trial.name, trial.block, names, request.fit)
         for trial, names, request in zip(trials, chosen, requests, strict=True)
@@ -78,7 +78,8 @@ def predict(split: Split, outcomes: Sequence[Outcome]) -> DataFrame:
     schema = "trial string, block int, intercept double, weights array<double>"
     # One row per trial.
     table = F.broadcast(small_table(split.rows.sparkSession, models, schema))
-    return score_with_weights(split.rows.join(table, "block"))
+    tested = [outcome.block for outcome in outcomes] or [0]
+    return score_with_weights(split.blocks(min(tested), max(tested)).join(table, "block"))
 
 
 def grade(split: Split, outcomes: Sequence[Outcome]) -> DataFrame:

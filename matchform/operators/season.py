@@ -19,14 +19,15 @@ from matchform.operators.schedule import SCHEDULE_COLUMNS, completed_games, pars
 from matchform.operators.skew import lookup_small
 from matchform.schemas import SUMMARY_COLUMNS, TEAM_GAME_COLUMNS
 from matchform.sources.responses import rejects, without_usable_bodies
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, materialize_table
 
 
 @dataclass(frozen=True)
 class SeasonResponses:
-    """The parsed schedule pages, summaries and box scores of a season, in one materialised frame.
+    """The parsed schedule pages, summaries and box scores of a season, in one materialised table.
 
-    Parsing JSON is the costly step, so it runs once for all the tables derived here.
+    Parsing JSON is the costly step, so it runs once for all the tables derived here. Each of them
+    reads only its own partition and columns.
     """
 
     parsed: DataFrame
@@ -43,25 +44,30 @@ class SeasonResponses:
                 parse_boxscores(boxscores),
             ]
         )
-        return cls(materialize(without_usable_bodies(parsed)))
+        marked = without_usable_bodies(parsed).selectExpr("*", "reason IS NULL AS usable")
+        return cls(materialize_table(marked, partition_by=["usable", "kind"]))
+
+    def of_kind(self, kind: str) -> DataFrame:
+        """The usable responses of one kind."""
+        return self.parsed.filter(f"usable AND kind = '{kind}'")
 
     def rejects(self) -> DataFrame:
         """The responses that cannot be used."""
-        return rejects(self.parsed)
+        return rejects(self.parsed.filter("NOT usable"))
 
     def schedule(self) -> DataFrame:
         """One row per completed regular-season game."""
-        return completed_games(self.parsed)
+        return completed_games(self.of_kind("schedule"))
 
     def team_summary(self, schedule: DataFrame) -> DataFrame:
         """One row per scheduled game and team, dated by the schedule."""
-        teams = team_summaries(first_documents(self.parsed, "entries"))
+        teams = team_summaries(first_documents(self.of_kind("summary"), "entries"))
         dated = teams.join(schedule.selectExpr("game_id", "game_date"), "game_id")
         return dated.selectExpr("game_id", "game_date", *SUMMARY_COLUMNS)
 
     def roster_totals(self, schedule: DataFrame) -> DataFrame:
         """The summed player measures per scheduled game and team."""
-        boxscores = first_documents(self.parsed, "sides")
+        boxscores = first_documents(self.of_kind("boxscore"), "sides")
         return team_totals(boxscores.join(schedule, "game_id", "left_semi"))
 
     def log_rows(self, season: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_state(rows: DataFrame) -> DataFrame:
-    """Materialise the state of a loop, as a Parquet table in the checkpoint folder.
+def materialize_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Materialise rows as a Parquet table in the checkpoint folder.
 
-    A checkpoint inherits its plan's size estimate. A loop that joins its state with itself squares
-    that number at every step, until planning stalls on it; a written table has its real size.
+    Unlike a checkpoint, it lets each reader skip columns, partitions and ranges of rows. It also
+    has its real size, where a checkpoint inherits an estimate that a loop would square at every
+    step.
     """
-    path = f"{checkpoint_folder(rows.sparkSession)}/state-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    path = f"{checkpoint_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -57,6 +57,16 @@ def test_a_continued_fit_is_close_to_a_fit_of_all_rows():
     assert continued.beta[0] / continued.spread[0] == pytest.approx(whole.beta[0], abs=0.02)
 
 
+def test_a_feature_that_starts_out_constant_is_learned_once_it_varies():
+    x, y = random_games(4000)
+    x = x[:, :2].copy()
+    x[:40, 0] = 1000.0
+    first = solve(Fit(), x[:40], y[:40])
+    continued, whole = solve(first.continued(), x[40:], y[40:]), solve(Fit(), x, y)
+    assert first.beta[0] == 0.0 and continued.spread[0] == pytest.approx(whole.spread[0])
+    assert continued.beta[0] == pytest.approx(whole.beta[0], abs=0.02)
+
+
 def test_many_partitions_and_shards_are_added_up_in_a_tree(strained):
     x, y = random_games(2500)
     rows = small_table(

@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from matchform.plans import documents, features, forecasts, reports, scoring, team_log
+from matchform.operators.schedule import SEASON_END, SEASON_START
+from matchform.plans import (
+    collection,
+    documents,
+    features,
+    forecasts,
+    reports,
+    scoring,
+    team_log,
+    training,
+)
 
 LAZY_JOBS = (
     documents.completed_schedule,
@@ -31,8 +41,9 @@ def count(operator: str, plan: str) -> int:
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS)
-def test_no_python_no_cross_join_and_no_single_task(strained, awkward, job):
-    plan = plan_of(job(strained, awkward))
+def test_no_cross_join_no_single_task_and_python_only_for_refused_bodies(strained, awkward, job):
+    second_reading = r"ArrowEvalPython \[rescue\(if \(.*NOT .*\) body#\d+ else null\).*|pythonUDF"
+    plan = re.sub(second_reading, "", plan_of(job(strained, awkward)))
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
@@ -63,5 +74,23 @@ def test_a_sliced_history_is_still_read_and_shuffled_once(strained, awkward):
 
 def test_a_body_is_parsed_once_and_dates_reach_the_scan(spark, sample):
     plan = plan_of(documents.completed_schedule(spark, sample))
-    assert plan.count("parseJson") == 1 and count("Exchange", plan) == 1
+    parsed = re.findall(r"parseJson\(concat\(\[, ([a-zA-Z]+)", plan)
+    assert sorted(parsed) == ["body", "rescued"] and count("Exchange", plan) == 1
     assert "GreaterThanOrEqual(page_date,2025-10-01)" in plan
+
+
+def scans_of(result) -> str:
+    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def test_each_raw_table_reads_its_own_partition_and_columns(spark, sample):
+    plan = scans_of(collection.season_responses(spark, sample, SEASON_START, SEASON_END).schedule())
+    assert re.search(r"PartitionFilters: .*usable.*kind#\d+ = schedule", plan)
+    assert not re.search("body|entries|sides", plan)
+
+
+def test_training_and_holdout_games_are_bounded_in_the_scan(spark, sample):
+    split = training.archive_split(spark, sample)
+    assert f"LessThanOrEqual(game_id,{split.openers[-1]})" in scans_of(split.train)
+    assert f"GreaterThanOrEqual(game_id,{split.openers[-1]})" in scans_of(split.test)
+    assert "features" not in scans_of(split.test.select("game_id"))
