@@ -97,12 +97,16 @@ def _means_of_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(rows, keys, **means)
 
 
+def latest_means(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The form of each key after its last row. Only the tail of a history is shuffled."""
+    return _means_of_latest(first_rows(log, keys, HISTORY_ORDER, LOOKBACK, True, "games_ago"), keys)
+
+
 def closing_form(log: DataFrame) -> DataFrame:
-    """Each team's form after its last row. Only the tail of a history is shuffled."""
+    """Each team's number of rows, last game, and form after it."""
     teams = log.filter("team_id IS NOT NULL")
-    latest = first_rows(teams, ["team_id"], HISTORY_ORDER, LOOKBACK, True, "games_ago")
     extent = summarize(teams, ["team_id"], log_rows="count(*)", last_game_id="max(game_id)")
-    return extent.join(_means_of_latest(latest, ["team_id"]), "team_id")
+    return extent.join(latest_means(teams, ["team_id"]), "team_id")
 
 
 def _history_around(log: DataFrame, games: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -114,6 +118,12 @@ def _history_around(log: DataFrame, games: DataFrame, order_by: Sequence[str]) -
     return first_rows(involved, group, order_by, LOOKBACK, reverse=True).drop("_since", "position")
 
 
+def earliest_needed(log: DataFrame, changed: DataFrame) -> str | None:
+    """The first game of the log that ``revise_form`` would use, found from the keys alone."""
+    around = _history_around(log.select("team_id", *HISTORY_ORDER), changed, HISTORY_ORDER)
+    return around.selectExpr("min(game_id)").first()[0]
+
+
 def revise_form(
     unchanged: DataFrame, changed: DataFrame, order_by: Sequence[str] = HISTORY_ORDER
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from matchform.functions.compose import aliased, over
 from matchform.functions.values import home_win
 from matchform.operators.form import FORM_COLUMNS, FORM_IDENTITY, team_form
-from matchform.operators.rows import first_rows, summarize, union_batches, with_values
+from matchform.operators.rows import first_rows, summarize, union_batches, with_values, without_nan
 from matchform.operators.schedule import schedule_sides
 from matchform.operators.skew import lookup, packed_key
 from matchform.operators.team_log import first_team_rows
@@ -132,14 +132,28 @@ def matchups_by_schedule(form: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def attach_form(log: DataFrame, clean_form: DataFrame) -> DataFrame:
+def attach_form(log: DataFrame, clean_form: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give log rows their means from a separately kept clean form table.
 
     Rows match on game, date, team and name, with nulls equal to each other. A row that matches
     several form rows has no single form: it gets null means, and ``form_rows`` tells why.
+    ``like`` is as for ``lookup``.
     """
     means = {name: f"if(count(*) = 1, max({name}), NULL)" for name in FORM_COLUMNS}
     identity = f"{packed_key(FORM_IDENTITY)} AS _identity"
     form = summarize(clean_form.selectExpr("*", identity), ["_identity"], _n="count(*)", **means)
-    attached = lookup(log.selectExpr("*", identity), form, ["_identity"], "left")
+    keys = (log if like is None else like).selectExpr(identity)
+    attached = lookup(log.selectExpr("*", identity), form, ["_identity"], "left", keys)
     return attached.selectExpr("* EXCEPT (_identity, _n)", "coalesce(_n, 0) AS form_rows")
+
+
+def matchups_with_form(log: DataFrame, clean_form: DataFrame) -> DataFrame:
+    """``matchups_by_position`` with the means of a separately kept clean form table.
+
+    ``{side}_form_found`` tells whether a side has a form row; without one its means are null. A
+    game is dropped if a side has several.
+    """
+    sides = attach_form(first_rows(without_nan(log), ["game_id"], ["row_id"], 2), clean_form, log)
+    sides = sides.filter("form_rows <= 1").selectExpr("*", "form_rows = 1 AS form_found")
+    paired = _pair_sides(sides, ["position"], [*SUMMARY_COLUMNS, "form_found"], [])
+    return paired.selectExpr(*MATCHUP_COLUMNS, *(f"{side}_form_found" for side in SIDES))

@@ -126,7 +126,8 @@ def collect_team_log(
     store = Store(spark, output)
     with store.transaction():
         _report_skipped(store, matched.filter("entries IS NULL"), "summary")
-        return store.overwrite_csv("team_log", ordered.selectExpr("game_id", *SUMMARY_COLUMNS))
+        store.overwrite_csv("team_log", ordered.selectExpr("game_id", *SUMMARY_COLUMNS))
+    return store.read("team_log")
 
 
 def collect_player_totals(

@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.functions.compose import array, one_row_each
+from matchform.functions.compose import aliased, array, one_row_each
 from matchform.functions.values import deviation_if_varying, finite
 from matchform.operators.form import (
     FORM_COLUMNS,
+    FORM_IDENTITY,
     closing_form,
     from_full_table,
     mean_columns,
@@ -18,10 +19,15 @@ from matchform.operators.form import (
     to_clean_table,
     to_full_table,
 )
-from matchform.operators.matchups import matchups_by_position, matchups_by_schedule
+from matchform.operators.matchups import (
+    MATCHUP_COLUMNS,
+    matchups_by_position,
+    matchups_by_schedule,
+    matchups_with_form,
+)
 from matchform.operators.rows import summarize
 from matchform.operators.schedule import decided_sides
-from matchform.operators.skew import lookup
+from matchform.operators.skew import lookup, lookup_small
 from matchform.operators.team_log import (
     apply_corrections,
     correctable_log,
@@ -31,7 +37,8 @@ from matchform.operators.team_log import (
 from matchform.operators.timeline import ROW_NUMBER, Previous, Running, Timeline
 from matchform.plans.team_log import load_gamelog_records
 from matchform.schemas import FORM_MEASURES, TEAM_GAME_KEY
-from matchform.sources.scratch import materialize
+from matchform.sources.plain_files import read_plain_table, with_types
+from matchform.sources.scratch import materialize, materialize_table
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table, small_table, table_path
 
@@ -39,6 +46,7 @@ __all__ = [
     "build_form",
     "form_export",
     "build_matchups",
+    "matchups_from_form",
     "matchups_true_sides",
     "refresh_changed_form",
     "form_by_date",
@@ -81,15 +89,41 @@ def form_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_clean_table(team_form(read_table(spark, data_dir, "team_games")))
 
 
-def build_matchups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_matchups(
+    spark: SparkSession, data_dir: str, output: str | None = None, form: str | None = None
+) -> DataFrame:
     """Pair each game's first two log rows into one row with both sides' form and its differences.
 
-    With an ``output`` the result is published there as ``matchups``, ready for training.
+    With an ``output`` the result is published there as ``matchups``, ready for training. Form is
+    computed unless ``form`` names a table that holds it, as for ``matchups_from_form``.
     """
+    if form is not None:
+        return matchups_from_form(spark, data_dir, form, output).select(*MATCHUP_COLUMNS)
     matchups = matchups_by_position(read_table(spark, data_dir, "team_games"))
     return matchups if output is None else Store(spark, output).overwrite("matchups", matchups)
 
 
+def matchups_from_form(
+    spark: SparkSession,
+    data_dir: str,
+    form: str,
+    output: str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Publish ``matchups`` from the log and a clean form table in CSV or Parquet at ``form``.
+
+    No mean is computed again. The result also tells whether each side found its form row, which
+    shows where the form table is out of date. ``multiline`` allows line breaks in CSV fields.
+    """
+    log = read_table(spark, data_dir, "team_games")
+    declared = dict(log.select(*FORM_IDENTITY).dtypes) | dict.fromkeys(FORM_COLUMNS, "double")
+    clean = with_types(read_plain_table(spark, form, multiline), declared)
+    matchups = materialize_table(matchups_with_form(log, clean))
+    written = Store(spark, output).overwrite("matchups", matchups.select(*MATCHUP_COLUMNS))
+    logger.info("Wrote %d matchups with %d columns", written.count(), len(written.columns))
+    return matchups
+
+
 def matchups_true_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the real home and away teams' form before each game, and tell who won.
 
@@ -104,40 +138,53 @@ def refresh_changed_form(
 ) -> DataFrame:
     """Bring stored form up to date with the correction files, and return the rows that changed.
 
-    The first run stores the form of the uncorrected log as ``form``. A correction can only move
-    its team's next ten rows, so no other row is compared or rewritten.
+    The first run stores the form of the uncorrected log as ``form``. Changes are always reckoned
+    from that, and are published with it as ``changed_form``, so a rerun returns them again. Only
+    the corrected teams are recomputed, and only the ten rows after a correction are compared.
     """
-    log = correctable_log(read_table(spark, data_dir, "team_games"))
-    log = materialize(log.selectExpr(*TEAM_GAME_KEY, *FORM_MEASURES, "merge_action"))
-    store = Store(spark, output)
+    log, store = read_table(spark, data_dir, "team_games"), Store(spark, output)
+    measured = (*TEAM_GAME_KEY, *FORM_MEASURES)
     if "form" not in store.tables:
-        before = prior_means(Timeline(log, ["team_id"], ["game_id"]))
-        store.overwrite("form", before.selectExpr(*TEAM_GAME_KEY, *FORM_COLUMNS))
+        rows = correctable_log(log.select("row_id", *measured))
+        form = prior_means(Timeline(rows, ["team_id"], ["game_id"], like=log))
+        store.overwrite("form", form.select(*TEAM_GAME_KEY, *FORM_COLUMNS), keys=TEAM_GAME_KEY)
 
     with store.transaction():
-        corrections = latest_corrections(load_gamelog_records(spark, data_dir, store))
-        corrections = corrections.selectExpr(*TEAM_GAME_KEY, *FORM_MEASURES)
-        merged = materialize(apply_corrections(log, corrections))
+        records = load_gamelog_records(spark, data_dir, store)
+        corrections = materialize(latest_corrections(records).select(*measured))
+        teams = corrections.select("team_id").distinct()
+        concerned = lookup_small(log.select("row_id", *measured), teams, ["team_id"], "left_semi")
+        merged = materialize(apply_corrections(correctable_log(concerned), corrections))
         revised = revise_form(
             merged.filter("merge_action = 'unchanged'"),
             merged.filter("merge_action != 'unchanged'"),
             order_by=["game_id"],
-        )
-        changed = materialize(_differing_form(revised, store.read("form")))
-        store.upsert("form", changed.drop("is_new"), TEAM_GAME_KEY)
-    return changed
+        ).select(*TEAM_GAME_KEY, *FORM_COLUMNS)
+        changed = _publish_changes(store, materialize(revised))
+    return changed.selectExpr(*TEAM_GAME_KEY, "before IS NULL AS is_new", *FORM_COLUMNS)
 
 
-def _differing_form(revised: DataFrame, stored: DataFrame) -> DataFrame:
-    means = array(FORM_COLUMNS)
+def _publish_changes(store: Store, revised: DataFrame) -> DataFrame:
+    """Store the revised rows that differ from the uncorrected form, and undo outdated changes.
+
+    ``changed_form`` keeps the means that each changed row had ``before``, or null if it is new.
+    """
+    keys, means = list(TEAM_GAME_KEY), array(FORM_COLUMNS)
+    stored = store.matching("form", revised.select(keys)).selectExpr(*keys, f"{means} AS before")
+    earlier = store.read("changed_form") if "changed_form" in store.tables else stored.limit(0)
+    earlier = earlier.select(stored.columns)
+    uncorrected = earlier.unionByName(stored.join(earlier, keys, "left_anti"))
+
     differs = f"coalesce(abs(old - new) > {FORM_TOLERANCE}, old IS DISTINCT FROM new)"
-    moved = f"array_contains(zip_with(stored, {means}, (old, new) -> {differs}), true)"
-    before = stored.selectExpr(*TEAM_GAME_KEY, f"{means} AS stored")
-    return (
-        revised.join(before, list(TEAM_GAME_KEY), "left")
-        .filter(f"stored IS NULL OR {moved}")
-        .selectExpr(*TEAM_GAME_KEY, "stored IS NULL AS is_new", *FORM_COLUMNS)
-    )
+    moved = f"array_contains(zip_with(before, {means}, (old, new) -> {differs}), true)"
+    differing = revised.join(uncorrected, keys, "left").filter(f"before IS NULL OR {moved}")
+    changed = store.overwrite("changed_form", differing)
+
+    restored = {name: f"before[{place}]" for place, name in enumerate(FORM_COLUMNS)}
+    undone = earlier.join(changed, keys, "left_anti").selectExpr("*", *aliased(restored))
+    rows = changed.unionByName(undone.filter("before IS NOT NULL")).drop("before")
+    store.replace_keys("form", changed.select(keys).union(earlier.select(keys)), rows)
+    return changed
 
 
 def form_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from matchform.plans.training import (
     read_matchups,
     train_balanced,
 )
-from matchform.sources.filesystem import FileSystem
+from matchform.sources.filesystem import list_files
 from matchform.sources.scratch import output_folder
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table, table_path
@@ -55,25 +55,25 @@ class Rebuild:
 
     def form(self) -> DataFrame:
         """Publish both form tables."""
-        log_files = FileSystem(self.log.sparkSession, self._log_path).files(self._log_path)
-        inputs = (self._log_path, log_files)
+        log_files = list_files(self.log.sparkSession, self._log_path)
+        inputs = tuple(log_files.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
         _run_once("form", self.processed, inputs, lambda: publish_form(self.log, self.processed))
         return self.processed.read("form_full")
 
     def matchups(self) -> DataFrame:
         """Publish the matchup table."""
         store = self.processed
-        _run_once("matchups", store, store.files("form_full"), lambda: _publish_matchups(store))
+        _run_once("matchups", store, store.version("form_full"), lambda: _publish_matchups(store))
         return store.read("matchups")
 
     def model(self) -> DataFrame:
         """Publish the model, its coefficients and its reports."""
 
         def train() -> None:
-            report = train_balanced(read_matchups(self.processed), self.models)
+            report = train_balanced(split_in_order(read_matchups(self.processed)), self.models)
             self.models.overwrite("report", report)
 
-        _run_once("model", self.models, self.processed.files("matchups"), train)
+        _run_once("model", self.models, self.processed.version("matchups"), train)
         return self.models.read("coefficients")
 
     def row_counts(self) -> DataFrame:

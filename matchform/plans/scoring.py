@@ -32,7 +32,7 @@ from matchform.plans.collection import season_responses
 from matchform.plans.features import build_matchups
 from matchform.schemas import SIDES
 from matchform.sources.responses import read_responses
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, materialize_table
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table, small_table
 
@@ -41,32 +41,43 @@ __all__ = ["score_saved_models", "score_upcoming_games", "explain_scores"]
 logger = logging.getLogger(__name__)
 
 # Models are compiled into the plan, so a long list of them is scored a batch at a time.
-_MODELS_PER_PASS = 16
+MODELS_PER_PASS = 16
 
 
-def score_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stored_models(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
+    """The models that ``promote_model`` published in a folder, or else the data folder's own."""
+    if models is None:
+        return read_table(spark, data_dir, "saved_models")
+    return Store(spark, models).read("saved_models")
+
+
+def score_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Score every matchup with every stored model whose features it has.
 
-    Publishes ``scores``, and lists the models that cannot be applied in ``invalid_models``.
+    ``models`` is a folder where ``promote_model`` has published, as for all scoring jobs. Publishes
+    ``scores``, and lists the models that cannot be applied in ``invalid_models``.
     """
-    matchups = build_matchups(spark, data_dir)
-    saved = load_models(read_table(spark, data_dir, "saved_models"))
+    matchups, saved = build_matchups(spark, data_dir), stored_models(spark, data_dir, models)
+    if saved.count() > MODELS_PER_PASS:
+        matchups = materialize_table(matchups)
     store = Store(spark, output)
     with store.transaction():
         write = store.overwrite
-        for models in _batches_or_one_empty(saved):
-            faults = {model.name: fault for model in models if (fault := model.fault())}
+        for batch in _batches_or_one_empty(load_models(saved)):
+            faults = {model.name: fault for model in batch if (fault := model.fault())}
             for name, fault in faults.items():
                 logger.warning("Model %s is invalid: %s", name, fault)
             invalid = small_table(spark, list(faults.items()), "model_name string, fault string")
             write("invalid_models", invalid)
-            write("scores", score_with_each(matchups, [m for m in models if m.name not in faults]))
+            write("scores", score_with_each(matchups, [m for m in batch if m.name not in faults]))
             write = store.append
     return store.read("scores")
 
 
 def _batches_or_one_empty(models: Iterable[OutcomeModel]) -> Iterator[tuple[OutcomeModel, ...]]:
-    batches = batched(models, _MODELS_PER_PASS)
+    batches = batched(models, MODELS_PER_PASS)
     yield next(batches, ())
     yield from batches
 
@@ -77,6 +88,7 @@ def score_upcoming_games(
     output: str | None = None,
     start: date = SEASON_START,
     end: date = SEASON_END,
+    models: str | None = None,
 ) -> DataFrame:
     """Predict the games not yet played, from each team's form at that point and the newest model.
 
@@ -96,16 +108,18 @@ def score_upcoming_games(
         means = side_features(form, side, "game_id")
         games = games.join(means, ["game_id", f"{side}_team_id"], "left")
 
-    model = usable_model(newest_model(read_table(spark, data_dir, "saved_models")))
+    model = usable_model(newest_model(stored_models(spark, data_dir, models)))
     scored = with_prediction(with_derived_features(games), model)
     predictions = scored.selectExpr("game_id", *TEAM_IDS, "probability", "prediction")
     return Store(spark, output).overwrite("upcoming_predictions", predictions)
 
 
-def explain_scores(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def explain_scores(
+    spark: SparkSession, data_dir: str, top: int = 3, models: str | None = None
+) -> DataFrame:
     """Name, for each game, the features that move the newest stored model's prediction most.
 
     A positive contribution favours the home side.
     """
-    model = usable_model(newest_model(read_table(spark, data_dir, "saved_models")))
+    model = usable_model(newest_model(stored_models(spark, data_dir, models)))
     return top_contributions(build_matchups(spark, data_dir), model, top)

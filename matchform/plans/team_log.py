@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.values import season_label, total
 from matchform.operators.rows import keep_first, sorted_by, summarize, without_nan
+from matchform.operators.skew import lookup_small
 from matchform.operators.team_log import (
     LOG_ORDER,
     apply_corrections,
@@ -13,11 +14,11 @@ from matchform.operators.team_log import (
     deduplicate,
     latest_corrections,
 )
-from matchform.operators.timeline import ROW_NUMBER, Timeline
 from matchform.schemas import LINE_TOTALS, TEAM_GAME_KEY
 from matchform.sources.gamelog_files import parse_lines, records, rejected_lines
+from matchform.sources.plain_files import numbered_as_stored
 from matchform.sources.scratch import materialize
-from matchform.sources.store import Store
+from matchform.sources.store import Store, among
 from matchform.sources.tables import read_table
 
 __all__ = [
@@ -58,13 +59,12 @@ def quarantine_gamelog_lines(
 def export_sorted_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the log as CSV in game and team order, and return it as read back and numbered.
 
-    In the table, ``sorted_log``, an empty field stands for null, NaN and empty text alike.
+    The files lie in ``<output>/sorted_log``. An empty field stands for null, NaN and empty text.
     """
     log = read_table(spark, data_dir, "team_games")
-    ordered = sorted_by(without_nan(log), LOG_ORDER).replace("", None)
-    exported = Store(spark, output).overwrite_csv("sorted_log", ordered)
-    numbered = Timeline(exported, [], LOG_ORDER, like=log).with_columns(log_position=ROW_NUMBER)
-    return numbered.selectExpr("log_position", *log.columns)
+    store = Store(spark, output)
+    store.overwrite_csv("sorted_log", sorted_by(without_nan(log), LOG_ORDER).replace("", None))
+    return numbered_as_stored(store.read("sorted_log"), "log_position")
 
 
 def preview_log(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -108,14 +108,18 @@ def upsert_team_games(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge the correction files into the stored log, all or nothing.
 
     The first run stores the log as ``corrected_log``, one row per game and known team. For each key
-    only the last correction counts. Its values replace the stored ones; its nulls erase nothing.
+    only the last correction counts. Its values replace those of the original row and its nulls
+    erase nothing, so the result does not depend on when earlier runs took place.
     """
-    store = Store(spark, output)
+    log, store = read_table(spark, data_dir, "team_games"), Store(spark, output)
     if "corrected_log" not in store.tables:
-        store.overwrite("corrected_log", correctable_log(read_table(spark, data_dir, "team_games")))
+        store.overwrite("corrected_log", correctable_log(log), keys=TEAM_GAME_KEY)
     with store.transaction():
-        corrections = latest_corrections(load_gamelog_records(spark, data_dir, store))
-        store.merge("corrected_log", corrections, TEAM_GAME_KEY, apply_corrections)
+        corrections = materialize(latest_corrections(load_gamelog_records(spark, data_dir, store)))
+        keys = corrections.select(*TEAM_GAME_KEY)
+        concerned = lookup_small(log.filter(among(keys)), keys, TEAM_GAME_KEY, "left_semi")
+        originals = correctable_log(concerned.select(log.columns))
+        store.upsert("corrected_log", apply_corrections(originals, corrections), TEAM_GAME_KEY)
     return store.read("corrected_log")
 
 

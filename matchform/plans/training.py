@@ -10,8 +10,11 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.compose import computed_once
+from matchform.functions.values import finite
 from matchform.learning.examples import (
     Split,
+    TrainingError,
     balanced_weights,
     block_sizes,
     require_games,
@@ -19,20 +22,25 @@ from matchform.learning.examples import (
     split_in_order,
 )
 from matchform.learning.model import OutcomeModel, models_table, newest_model
+from matchform.learning.scoring import score_with_weights
 from matchform.learning.spark_ml import fit_logistic_pipeline, pipeline_predictions
 from matchform.learning.trials import Outcome, Trial, grade, predict, run_trials
 from matchform.operators.matchups import (
+    FEATURE_PREFIXES,
     LABEL,
     MATCHUP_COLUMNS,
     MEAN_FEATURES,
     SIDE_FEATURES,
     complete_games,
+    select_features,
     with_label,
 )
 from matchform.operators.metrics import CELLS, class_report, count_cells, fold_summary
 from matchform.operators.rows import summarize, without_nan
 from matchform.operators.timeline import ROW_NUMBER, Timeline
 from matchform.plans.features import build_matchups, matchups_true_sides
+from matchform.schemas import SIDES
+from matchform.sources.plain_files import read_plain_table, with_types
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
 from matchform.sources.tables import check_columns, small_table
@@ -43,6 +51,7 @@ __all__ = [
     "expanding_folds",
     "feature_correlations",
     "train_and_report",
+    "train_from_file",
     "train_plain_report",
     "train_true_sides",
     "model_coefficients",
@@ -90,9 +99,8 @@ def publish_model(store: Store, model: OutcomeModel) -> None:
     store.overwrite("model", models_table(store.spark, [model]))
 
 
-def train_balanced(matchups: DataFrame, store: Store) -> DataFrame:
+def train_balanced(split: Split, store: Store) -> DataFrame:
     """Fit, cross-validate and test the balanced model; publish it with its reports."""
-    split = split_in_order(matchups)
     blocks = [split.holdout, *split.fold_blocks]
     outcomes = run_trials(split, [Trial(BALANCED, block) for block in blocks])
     model = outcomes[0].require_model()
@@ -116,10 +124,11 @@ def train_balanced(matchups: DataFrame, store: Store) -> DataFrame:
 
 
 def _matchup_table(spark: SparkSession, data_dir: str, matchups: str | None) -> DataFrame:
-    store = Store(spark, matchups)
     if matchups is None:
-        store.overwrite("matchups", build_matchups(spark, data_dir))
-    return read_matchups(store)
+        return build_matchups(spark, data_dir)
+    if (store := Store(spark, matchups)).tables:
+        return read_matchups(store)
+    return with_types(read_plain_table(spark, matchups), MATCHUP_COLUMNS)
 
 
 def train_and_report(
@@ -127,11 +136,60 @@ def train_and_report(
 ) -> DataFrame:
     """Train the class-balanced model and report holdout, baseline and cross-validation scores.
 
-    ``matchups`` is a folder where ``build_matchups`` has published its table; without one the
-    table is first built from the log. Publishes ``model``, fitted on the training games only, with
-    its ``coefficients`` and its ``class_report``.
+    ``matchups`` is a folder where ``build_matchups`` has published, or a CSV or Parquet table with
+    the same columns; without one the table is built from the log. Publishes ``model``, fitted on
+    the training games only, with its ``coefficients`` and its ``class_report``.
     """
-    return train_balanced(_matchup_table(spark, data_dir, matchups), Store(spark, output))
+    split = split_in_order(_matchup_table(spark, data_dir, matchups))
+    return train_balanced(split, Store(spark, output))
+
+
+def train_from_file(
+    spark: SparkSession,
+    source: str,
+    order_by: str = "game_id",
+    output: str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Train the balanced model on any CSV or Parquet matchup table, and score all its games.
+
+    The table needs ``game_id``, ``home_goals_for`` and ``away_goals_for``. Its features are the
+    columns that start with ``home_rolling_``, ``away_rolling_`` or ``matchup_``, and games with an
+    empty or non-finite one are dropped. Game ids order as text, and any other ``order_by`` column
+    as numbers first, then text, then gaps. Publishes what ``train_and_report`` does, and its
+    result as ``report``.
+    """
+    table = read_plain_table(spark, source, multiline)
+    features = tuple(sorted(select_features(table.columns, FEATURE_PREFIXES)))
+    if not features:
+        raise TrainingError(f"{source} has no feature column")
+    # A user's column names may hold any character, so they are kept out of SQL text.
+    inputs = [f"input{place}" for place in range(len(features))]
+    goals = [f"{side}_goals_for" for side in SIDES]
+    wanted = ("game_id", order_by, *goals, *features)
+    table = table.select(*(f"`{name.replace('`', '``')}`" for name in wanted))
+    number = "NULL" if order_by == "game_id" else "try_cast(string(place) AS double)"
+    order = {
+        "place_number": f"coalesce({finite(number)}, double('inf'))",
+        "place_missing": "place IS NULL",
+        "place_text": "coalesce(string(place), '')",
+        "place_game": "coalesce(string(game_id), '')",
+    }
+    values = {name: finite(f"try_cast({name} AS double)") for name in (*goals, *inputs)}
+    games = table.toDF("game_id", "place", *goals, *inputs).selectExpr(
+        "string(game_id) AS game_id", computed_once(order | values)
+    )
+    split = replace(split_in_order(games, inputs, list(order)), features=features)
+
+    store = Store(spark, output)
+    with store.transaction():
+        store.overwrite("report", train_balanced(split, store))
+    intercept, weights = newest_model(store.read("model")).weights(features)
+    scored = score_with_weights(
+        split.rows.withColumns({"intercept": F.lit(intercept), "weights": F.lit(weights)})
+    )
+    split_name = f"if(block < {split.holdout}, 'train', 'test') AS split_name"
+    return scored.selectExpr("game_id", split_name, *PREDICTION_COLUMNS)
 
 
 def _fit_plain(matchups: DataFrame) -> tuple[Split, Outcome]:
@@ -236,7 +294,7 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     require_games(count)
     n_train = sum(block_sizes(count)[:-1])
     timeline = Timeline(games, [], ["game_id"], longest=count)
-    numbered = timeline.with_columns(game_no=ROW_NUMBER)
+    numbered = materialize(timeline.with_columns(game_no=ROW_NUMBER))
     is_train = f"game_no <= {n_train}"
     # One row per label.
     weights = F.broadcast(balanced_weights(numbered.filter(is_train), n_train))

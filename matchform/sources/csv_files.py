@@ -1,10 +1,14 @@
 """CSV that survives a round trip: quotes are doubled, and text is neither trimmed nor cut."""
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchform.sources.filesystem import FileSystem
+
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -16,7 +20,8 @@ CSV_DIALECT = {
 CSV_OPTIONS = CSV_DIALECT | {"lineSep": "\n", "multiLine": "true"}
 # An empty field is null and a quoted empty field is empty text. The reader only keeps the two
 # apart if its spelling of null is something else, so it is given one that no text contains.
-_UNUSED_NULL_SPELLING = "\uffff"
+UNUSED_NULL_SPELLING = "\uffff"
+_EXPORT_DIGITS = 7
 
 
 def read_csv(
@@ -26,6 +31,21 @@ def read_csv(
 
     Without a schema the types are inferred, which costs one more pass over the files.
     """
-    reader = spark.read.options(**CSV_OPTIONS, nullValue=_UNUSED_NULL_SPELLING)
+    reader = spark.read.options(**CSV_OPTIONS, nullValue=UNUSED_NULL_SPELLING)
     files = paths if isinstance(paths, str) else list(paths)
     return reader.csv(files, schema=schema, inferSchema=schema is None)
+
+
+def put_export(storage: FileSystem, draft: str, folder: str, columns: Sequence[str]) -> None:
+    """Make a folder hold the rows of a finished CSV write, in its order, under fixed file names.
+
+    An export only ever writes files named like its own and removes none. If an earlier export had
+    more files, those are left with just the header, so a plain read gives exactly the new rows.
+    """
+    drafts = sorted(storage.names(draft, "part-*"), key=lambda name: (len(name), name))
+    names = [f"part-{number:0{_EXPORT_DIGITS}d}.csv" for number in range(len(drafts))]
+    for source, name in zip(drafts, names, strict=True):
+        storage.put(f"{draft}/{source}", f"{folder}/{name}")
+    csv.writer(header := io.StringIO(), lineterminator="\n").writerow(columns)
+    for name in set(storage.names(folder, f"part-{'[0-9]' * _EXPORT_DIGITS}.csv")) - set(names):
+        storage.write_text(f"{folder}/{name}", header.getvalue())

@@ -2,35 +2,45 @@
 
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file, named relative to the path that was listed."""
-
-    name: str
-    size: int
-    modified: int
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The data files at or below some paths, listed by Spark without being opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime")
 
 
 class FileSystem:
     """The storage that holds ``root``, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def files(self, path: str) -> list[FileInfo]:
-        """The data files at or below a path, in name order. Hidden files are left out."""
-        location = self._path(path)
-        return sorted(self._walk(location, "")) if self._storage.exists(location) else []
+    def qualified(self, path: str) -> str:
+        """A path as ``list_files`` spells it."""
+        return self._storage.makeQualified(self._path(path)).toString()
+
+    def count(self, folder: str) -> int:
+        """The number of part files in a folder."""
+        return len(self._children(folder, "part-*"))
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a glob pattern, fetched in a single call."""
+        if not self._storage.exists(self._path(folder)):
+            return []
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        found = files.stat2Paths(self._children(folder, pattern))
+        paths = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in paths.split("\n") if path)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob pattern."""
-        matches = self._storage.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
+    def size(self, folder: str) -> int:
+        """The bytes in a folder."""
+        return self._storage.getContentSummary(self._path(folder)).getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -40,24 +50,42 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a file appear complete or not at all. An existing file is never replaced."""
-        target = self._path(path)
-        draft = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
-        stream = self._storage.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Give a file this content."""
+        stream = self._storage.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._storage.exists(target) or not self._storage.rename(draft, target):
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a file appear complete or not at all. An existing file is never replaced."""
+        target, draft = self._path(path), f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if self._storage.exists(target) or not self._storage.rename(self._path(draft), target):
             raise FileExistsError(f"{path} was written by another job")
 
-    def _walk(self, location, parents: str) -> Iterator[FileInfo]:
-        for status in self._storage.listStatus(location):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self._walk(status.getPath(), f"{parents}{name}/")
-            else:
-                yield FileInfo(parents + name, status.getLen(), status.getModificationTime())
+    def put(self, draft: str, path: str) -> None:
+        """Give a file the content of a finished draft, in one step."""
+        jvm = self._spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        source, target = (self._storage.makeQualified(self._path(name)) for name in (draft, path))
+        self._storage.mkdirs(target.getParent())
+        files = context.getFileContext(self._storage.getUri(), self._storage.getConf())
+        files.rename(source, target, options)
+
+    @contextmanager
+    def draft_folder(self, parent: str) -> Iterator[str]:
+        """A new, hidden folder, which is removed again when the block ends."""
+        folder = f"{parent}/_draft-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._storage.delete(self._path(folder), True)
+
+    def _children(self, folder: str, pattern: str):
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._storage.listStatus(self._path(folder), matching)

@@ -1,13 +1,21 @@
 """Ordinary CSV and JSON files, such as a collector leaves on disk, read as input tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.compose import aliased
-from matchform.functions.values import iso_date
+from matchform.functions.values import iso_date, whole_number
+from matchform.operators.rows import summarize, without_nan
+from matchform.operators.skew import lookup_small
+from matchform.operators.timeline import Running, Timeline
 from matchform.schemas import TEAM_GAME_COLUMNS
-from matchform.sources.csv_files import CSV_DIALECT
+from matchform.sources.csv_files import CSV_DIALECT, UNUSED_NULL_SPELLING
+from matchform.sources.filesystem import list_files
 from matchform.sources.gamelog_files import typed_cell
+from matchform.sources.scratch import materialize, materialize_table
+from matchform.sources.tables import SchemaMismatch
 
 # The order of rows within a folder of CSV files, and of documents within a folder of JSON files.
 LINE_ORDER = ("file_path", "file_block_start", "row_in_scan")
@@ -17,6 +25,41 @@ DOCUMENT_ORDER = ("fetched_at", "file_path")
 _HEADER_SYNONYMS = {"powerPlayGoals": "power_play_goals"}
 
 
+def read_plain_table(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A Parquet or CSV table that any tool has written: one file, or a folder of them.
+
+    Files named ``*.parquet`` or ``*.pq`` are Parquet. Anything else is CSV with a header, and all
+    its columns are text. Large CSV files are split between tasks unless they are ``multiline``.
+    """
+    if list_files(spark, path).filter(r"path RLIKE r'\.(parquet|pq)$'").isEmpty():
+        reader = spark.read.options(**CSV_DIALECT, nullValue=UNUSED_NULL_SPELLING)
+        return reader.csv(path, multiLine=multiline, enforceSchema=False)
+    return spark.read.parquet(path)
+
+
+def with_types(table: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """The declared columns of a plain table. NaN and unreadable text are null, and ``3.0`` is 3."""
+    found = dict(table.dtypes)
+    if missing := [name for name in declared if name not in found]:
+        raise SchemaMismatch(f"The table lacks {', '.join(missing)}")
+
+    def typed(name: str, data_type: str) -> str:
+        is_count = found[name] == "string" and data_type in ("int", "bigint")
+        return f"try_cast({whole_number(name) if is_count else name} AS {data_type}) AS {name}"
+
+    return without_nan(table.selectExpr(*(typed(*column) for column in declared.items())))
+
+
+def numbered_as_stored(scan: DataFrame, position: str) -> DataFrame:
+    """Number the rows of unsplit files from 1, by file name and line, without a sort."""
+    origin = ("_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
+    rows = materialize_table(scan.selectExpr("*", *origin))
+    files = materialize(summarize(rows, ["_file"], _first="min(_row)", _rows="count(*)"))
+    ends = Timeline(files, [], ["_file"]).with_columns(_end=Running("_rows"))
+    number = f"_end - _rows + 1 + _row - _first AS {position}"
+    return lookup_small(rows, ends, ["_file"]).selectExpr(number, *scan.columns)
+
+
 def read_csv_log(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Team log rows, with their ``LINE_ORDER``, from CSV files that share one header.
 

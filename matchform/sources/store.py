@@ -1,8 +1,8 @@
-"""All-or-nothing publishing of Parquet and CSV tables.
+"""All-or-nothing publishing of Parquet tables, and CSV exports beside them.
 
 Spark's own overwrite deletes the old files before the new ones exist, so a job that stops midway
 leaves nothing to read. Here each write goes to a new folder, and a small manifest then names the
-files that make up each table::
+folders that make up each table, less any files that a merge has rewritten::
 
     <root>/<table>/<version>-<write id>/part-*
     <root>/_versions/00000001.json
@@ -16,35 +16,41 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from pathlib import PurePosixPath
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.sources.csv_files import CSV_OPTIONS, read_csv
-from matchform.sources.filesystem import FileSystem
+from matchform.sources.csv_files import CSV_OPTIONS, put_export, read_csv
+from matchform.sources.filesystem import FileSystem, list_files
 from matchform.sources.scratch import broadcast_if_small, materialize, output_folder
 
 _SMALL_FILE_BYTES = 8 << 20
-_WRITE_FOLDER = re.compile(r"[^/]+/(?P<version>\d{8})-[0-9a-f]{12}(?=/)")
+# Up to so many values of a key are handed to the scan one by one; more become one range.
+_LISTED_KEYS = 200
+_WRITTEN_FILE = re.compile(r"(?P<write>[^/]+/(?P<version>\d{8})-[0-9a-f]{12})/.+")
 
 
 class Store:
     """The tables under one folder, as of opening it, plus the changes made through this object.
 
-    Without a folder the store gets a new one in the session's checkpoint folder.
+    Without a folder the store gets a new one in the session's checkpoint folder. A table that is
+    written with ``keys`` is laid out in ranges of them, so that a merge of nearby keys reads and
+    rewrites few files.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
         self._storage = FileSystem(spark, self.root)
-        self._in_transaction = False
+        self._drafts: ExitStack | None = None
+        self._exports: list[Callable[[], None]] = []
         self._manifest = {"version": 0, "tables": {}, "folders": {}, "notes": {}}
-        if newest := self._storage.last_match(f"{self.root}/_versions/[0-9]*.json"):
+        if versions := self._storage.names(f"{self.root}/_versions", "[0-9]*.json"):
+            newest = f"{self.root}/_versions/{versions[-1]}"
             self._manifest = json.loads(self._storage.read_text(newest))
 
     @property
@@ -57,24 +63,36 @@ class Store:
         """Small JSON values, such as progress marks, that are published with a transaction."""
         return self._manifest["notes"]
 
+    def version(self, table: str) -> str:
+        """Text that changes whenever a Parquet table does."""
+        return json.dumps(self._parts(table))
+
     def files(self, table: str) -> list[str]:
         """The files that make up a table, in name order."""
-        return [f"{self.root}/{file}" for file in sorted(self._sizes(table))]
+        return [
+            f"{self.root}/{folder}/{name}"
+            for folder, part in sorted(self._parts(table).items())
+            for name in self._storage.names(f"{self.root}/{folder}", "part-*")
+            if name not in part["rewritten"]
+        ]
 
     def unused_files(self) -> list[str]:
         """Files of older versions and of stopped runs, for a retention job to remove.
 
         Foreign files are never listed, nor are those of a transaction that may still be running.
         """
-        in_use = {file for table in self.tables for file in self._sizes(table)}
-        in_use |= set(self._manifest["folders"].values())
-        return [
-            f"{self.root}/{file.name}"
-            for file in self._storage.files(self.root)
-            if (write := _WRITE_FOLDER.match(file.name))
-            and int(write["version"]) <= self._manifest["version"]
-            and in_use.isdisjoint([file.name, write[0]])
-        ]
+        in_use = {file for table in self.tables for file in self.files(table)}
+        prefix = f"{self._storage.qualified(self.root)}/"
+        listed = list_files(self.spark, self.root).toLocalIterator()
+        names = (row.path.removeprefix(prefix) for row in listed)
+        return sorted(
+            f"{self.root}/{name}"
+            for name in names
+            if (file := _WRITTEN_FILE.match(name))
+            and int(file["version"]) <= self._manifest["version"]
+            and file["write"] not in self._manifest["folders"].values()
+            and f"{self.root}/{name}" not in in_use
+        )
 
     def folder(self, name: str) -> str:
         """The current version of something published with ``publish_folder``."""
@@ -84,27 +102,36 @@ class Store:
         """Scan a table with the schema it was published with."""
         if table not in self.tables:
             raise FileNotFoundError(f"{self.root} has no table {table}; it has {self.tables}")
-        return self._scan(table, sorted(self._sizes(table)))
+        return self._scan(table, self._parts(table))
+
+    def matching(self, table: str, keys: DataFrame, *also: str) -> DataFrame:
+        """The stored rows that match a row of ``keys``, which must be cheap to read again.
+
+        The values of the first key column are pushed into the scan.
+        """
+        stored = self.read(table).filter(among(keys)).select("*", *also)
+        return stored.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of rows with distinct keys, those that a table does not hold yet, materialised."""
         rows = materialize(rows)
-        if table not in self.tables:
+        if not self._parts(table):
             return rows
-        asked = broadcast_if_small(rows.select(*keys))
-        seen = self.read(table).join(asked, list(keys), "left_semi")
+        seen = self.matching(table, rows.select(*keys))
         return materialize(rows.join(seen, list(keys), "left_anti"))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made inside the block together, or none if it raises."""
-        if self._in_transaction:
+        if self._drafts is not None:
             yield
             return
         published = copy.deepcopy(self._manifest)
-        self._in_transaction = True
         try:
-            yield
+            with ExitStack() as self._drafts:
+                yield
+                for export in self._exports:
+                    export()
             self._manifest["version"] += 1
             path = f"{self.root}/_versions/{self._manifest['version']:08d}.json"
             self._storage.create_text(path, json.dumps(self._manifest))
@@ -112,33 +139,45 @@ class Store:
             self._manifest = published
             raise
         finally:
-            self._in_transaction = False
+            self._drafts, self._exports = None, []
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a Parquet table. Like every write, this returns the new files as read back."""
-        return self._write(table, rows, list(self._sizes(table)), partition_by=partition_by)
+    def overwrite(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace a Parquet table. Every such write returns the new files as read back."""
+        return self._write(table, rows, {}, keys, partition_by)
 
-    def overwrite_csv(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a CSV table. Every file has a header, and name order keeps the rows' order."""
-        return self._write(table, rows, list(self._sizes(table)), file_format="csv")
+    def overwrite_csv(self, table: str, rows: DataFrame) -> None:
+        """Replace the CSV files in ``<root>/<table>``, which any tool can read as they are.
+
+        Every file has a header, and name order keeps the rows' order. The folder changes when the
+        transaction ends, a file at a time; after a stop at that moment, run the job again.
+        """
+        with self.transaction():
+            draft = self._drafts.enter_context(self._storage.draft_folder(self.root))
+            rows.write.save(draft, "csv", **CSV_OPTIONS)
+            target = f"{self.root}/{table}"
+            self._exports.append(partial(put_export, self._storage, draft, target, rows.columns))
+            self._publish(table, rows, {table: {"rewritten": []}}, file_format="csv")
 
     def overwrite_partition(
         self, table: str, rows: DataFrame, column: str, value: str
     ) -> DataFrame:
         """Replace one partition with rows, which take its value. Other files stay untouched."""
-        old = list(_in_partition(self._sizes(table), column, value))
-        return self._write(table, rows.withColumn(column, F.lit(value)), old, partition_by=column)
+        old = _in_partition(self._parts(table), column, value)
+        kept = {folder: part for folder, part in self._parts(table).items() if folder not in old}
+        return self._write(table, rows.withColumn(column, F.lit(value)), kept, partition_by=column)
 
     def overwrite_each(self, tables: Sequence[str], rows: DataFrame, route: str) -> None:
         """Replace several tables in one pass. The SQL ``route`` names the table of each row."""
-        written = self._save("+".join(tables), rows, "parquet", "table", route)
+        written = self._save("+".join(tables), rows, "table", route)
         with self.transaction():
             for table in tables:
-                self._publish(table, rows, "parquet", _in_partition(written, "table", table))
+                self._publish(table, rows, _in_partition(written, "table", table))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be."""
-        return self._write(table, rows, [])
+        return self._write(table, rows, self._parts(table), keys)
 
     def merge(
         self,
@@ -151,11 +190,11 @@ class Store:
 
         The files are found from the key columns alone. A new table starts out as the changes.
         """
-        if table not in self.tables:
-            return self.append(table, changes)
+        if not self._parts(table):
+            return self.append(table, changes, keys)
         changes = materialize(changes)
-        touched = self._files_holding(table, broadcast_if_small(changes.select(*keys)))
-        return self._write(table, combine(self._scan(table, touched), changes), touched)
+        touched, kept = self._take_files(table, changes.select(*keys))
+        return self._write(table, combine(touched, changes), kept, keys)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put rows in the place of the stored rows with the same keys."""
@@ -168,18 +207,20 @@ class Store:
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Drop the stored rows that match a row of ``keys``, and add rows."""
-        if table not in self.tables:
-            return self.append(table, rows)
-        keys = broadcast_if_small(keys)
-        touched = self._files_holding(table, keys)
-        kept = self._scan(table, touched).join(keys, keys.columns, "left_anti")
-        return self._write(table, rows.unionByName(kept), touched)
+        if not self._parts(table):
+            return self.append(table, rows, keys.columns)
+        touched, kept = self._take_files(table, keys)
+        others = touched.join(keys, keys.columns, "left_anti")
+        return self._write(table, rows.unionByName(others), kept, keys.columns)
 
     def compact(self, table: str, tolerated: int = 64) -> None:
-        """Rewrite an unpartitioned table's small files once there are too many of them."""
-        small = [file for file, size in self._sizes(table).items() if size < _SMALL_FILE_BYTES]
+        """Rewrite an unpartitioned table's writes of small files once there are too many."""
+        parts = self._parts(table)
+        large = {f: p for f, p in parts.items() if p["bytes"] >= p["files"] * _SMALL_FILE_BYTES}
+        small = {folder: part for folder, part in parts.items() if folder not in large}
         if len(small) > tolerated:
-            self._write(table, self._scan(table, small).hint("rebalance"), small)
+            keys, rows = self._manifest["tables"][table]["keys"], self._scan(table, small)
+            self._write(table, rows if keys else rows.hint("rebalance"), large, keys)
 
     def publish_folder(self, name: str, save: Callable[[str], None]) -> str:
         """Publish something that is no table, such as a Spark ML model, by saving it to a path."""
@@ -192,62 +233,98 @@ class Store:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self._manifest['version'] + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _sizes(self, table: str) -> dict[str, int]:
-        return self._manifest["tables"].get(table, {}).get("files", {})
+    def _parts(self, table: str) -> dict[str, dict]:
+        return self._manifest["tables"].get(table, {}).get("parts", {})
 
-    def _scan(self, table: str, files: Sequence[str]) -> DataFrame:
+    def _load(self, table: str, paths: Sequence[str]) -> DataFrame:
         entry = self._manifest["tables"][table]
         schema = StructType.fromJson(entry["schema"])
-        paths = [f"{self.root}/{file}" for file in files]
+        paths = [f"{self.root}/{path}" for path in paths]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         if entry["format"] == "csv":
             return read_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _files_holding(self, table: str, keys: DataFrame) -> list[str]:
-        if not self._sizes(table):
-            return []
-        stored = self.read(table).select(*keys.columns, "_metadata.file_name")
-        found = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in found.collect()}
-        return [file for file in self._sizes(table) if PurePosixPath(file).name in names]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _scan(self, table: str, parts: Mapping[str, dict]) -> DataFrame:
+        """Spark lists the folders, and skips the rewritten files by name without opening them."""
+        rows = self._load(table, sorted(parts))
+        gone = ", ".join(f"'{name}'" for part in parts.values() for name in part["rewritten"])
+        return rows.filter(f"_metadata.file_name NOT IN ({gone})") if gone else rows
+
+    def _take_files(self, table: str, keys: DataFrame) -> tuple[DataFrame, dict[str, dict]]:
+        """The rows of the files that hold one of the keys, and the table's parts without them."""
+        found = self.matching(table, keys, "_metadata.file_path").select("file_path").distinct()
+        parts, files = copy.deepcopy(self._parts(table)), []
+        for row in found.collect():
+            *_, write, name = row.file_path.split("/")
+            parts[f"{table}/{write}"]["rewritten"].append(name)
+            files.append(f"{table}/{write}/{name}")
+        kept = {f: part for f, part in parts.items() if len(part["rewritten"]) < part["files"]}
+        return self._load(table, files), kept
 
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        replaced: Sequence[str],
-        file_format: str = "parquet",
+        kept: dict[str, dict],
+        keys: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> DataFrame:
-        written = self._save(table, rows, file_format, partition_by, partition_by)
-        gone = set(replaced)
-        kept = {file: size for file, size in self._sizes(table).items() if file not in gone}
-        self._publish(table, rows, file_format, kept | written)
-        return self._scan(table, list(written))
+        laid_out = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+        written = self._save(table, laid_out, partition_by, partition_by)
+        self._publish(table, rows, kept | written, keys)
+        return self._scan(table, written)
 
     def _save(
-        self, name: str, rows: DataFrame, file_format: str, column: str | None, value: str | None
-    ) -> dict[str, int]:
-        """Write rows to a new folder, divided by a SQL value if given, and size up its files."""
-        folder = self._new_folder(name)
-        writer = rows.write
+        self, name: str, rows: DataFrame, column: str | None, value: str | None
+    ) -> dict[str, dict]:
+        """Write rows to a new folder, divided by a SQL value if given, and size up the result."""
+        folders = [write := self._new_folder(name)]
         if column:
             # Folders are named after a copy of the value, so that every file keeps all its columns.
             part = f"{column}_part"
-            writer = rows.selectExpr("*", f"{value} AS {part}").write.partitionBy(part)
-        options = CSV_OPTIONS if file_format == "csv" else {}
-        writer.save(f"{self.root}/{folder}", file_format, **options)
-        found = self._storage.files(f"{self.root}/{folder}")
-        return {f"{folder}/{file.name}": file.size for file in found}
-
-    def _publish(self, table: str, rows: DataFrame, file_format: str, files: dict) -> None:
+            divided = rows.selectExpr("*", f"{value} AS {part}")
+            divided.write.parquet(f"{self.root}/{write}", partitionBy=part)
+            found = self._storage.names(f"{self.root}/{write}", f"{part}=*")
+            folders = [f"{write}/{partition}" for partition in found]
+        else:
+            rows.write.parquet(f"{self.root}/{write}")
+        return {
+            folder: {
+                "files": self._storage.count(f"{self.root}/{folder}"),
+                "bytes": self._storage.size(f"{self.root}/{folder}"),
+                "rewritten": [],
+            }
+            for folder in folders
+        }
+
+    def _publish(
+        self,
+        table: str,
+        rows: DataFrame,
+        parts: dict[str, dict],
+        keys: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> None:
         with self.transaction():
-            entry = {"format": file_format, "schema": rows.schema.jsonValue(), "files": files}
-            self._manifest["tables"][table] = entry
-
-
-def _in_partition(files: Mapping[str, int], column: str, value: str) -> dict[str, int]:
-    folder = f"{column}_part={value}"
-    return {f: size for f, size in files.items() if unquote(PurePosixPath(f).parent.name) == folder}
+            self._manifest["tables"][table] = {
+                "format": file_format,
+                "schema": rows.schema.jsonValue(),
+                "keys": list(keys),
+                "parts": parts,
+            }
+
+
+def among(keys: DataFrame) -> Column:
+    """A condition on the first key column that holds for all keys, and that a scan can use."""
+    values = keys.select(name := keys.columns[0])
+    listed = [value for (value,) in values.distinct().take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return F.col(name).isin(listed)
+    return F.col(name).between(*values.select(F.min(name), F.max(name)).first())
+
+
+def _in_partition(parts: Mapping[str, dict], column: str, value: str) -> dict[str, dict]:
+    name = f"{column}_part={value}"
+    return {f: part for f, part in parts.items() if unquote(f.rpartition("/")[2]) == name}

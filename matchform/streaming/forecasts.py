@@ -41,7 +41,7 @@ def stream_forecast_accuracy(
 
     def apply(batch: DataFrame) -> None:
         fresh = store.unseen("counted_forecasts", valid_forecasts(batch), ["forecast_id"])
-        store.append("counted_forecasts", fresh.select("forecast_id"))
+        store.append("counted_forecasts", fresh.select("forecast_id"), ["forecast_id"])
         counts = _counts_by_period(with_results(fresh, schedule))
         fold_into(store, "period_counts", counts, _PERIOD, lambda rows: sum_by(rows, _PERIOD))
 

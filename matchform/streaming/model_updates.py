@@ -8,7 +8,6 @@ from matchform.learning.newton import Fit
 from matchform.learning.online import Update, learn_in_order
 from matchform.learning.trials import Outcome, grade
 from matchform.operators.matchups import matchups_by_position
-from matchform.operators.skew import lookup_small
 from matchform.sources.scratch import materialize
 from matchform.sources.store import Store
 from matchform.sources.tables import small_table, stream_table
@@ -52,7 +51,7 @@ def _unlearned_examples(store: Store, revised_games: DataFrame) -> DataFrame:
     form = store.read("form")
     if "fit" in store.notes:
         games = store.unseen("learned_games", revised_games.distinct(), ["game_id"])
-        form = materialize(lookup_small(form, games, ["game_id"], "left_semi"))
+        form = materialize(store.matching("form", games))
     return examples(matchups_by_position(form, ["season"]), keep=["season"])
 
 
@@ -79,5 +78,5 @@ def _publish(store: Store, updates: dict[int, Update], split: Split) -> None:
         for version, update in updates.items()
     ]
     store.append("models", models_table(store.spark, models))
-    store.append("learned_games", split.rows.select("game_id"))
+    store.append("learned_games", split.rows.select("game_id"), ["game_id"])
     store.notes.update(version=max(updates), fit=updates[max(updates)].after.to_json())

@@ -18,6 +18,7 @@ from matchform.operators.matchups import side_features, with_derived_features
 from matchform.operators.rows import keep_first, keep_last, summarize, union_batches, with_values
 from matchform.operators.schedule import SCORES, TEAM_IDS, listings, parse_pages
 from matchform.operators.skew import lookup
+from matchform.plans.scoring import stored_models
 from matchform.schemas import SIDES
 from matchform.sources.responses import RESPONSE_TABLES, rejects, usable, without_usable_bodies
 from matchform.sources.scratch import materialize
@@ -117,7 +118,11 @@ def stream_team_games(
 
 
 def stream_score_listings(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_files: int | None = None,
+    models: str | None = None,
 ) -> DataFrame:
     """Add each pairing to ``predictions`` once, when it first appears on a schedule page.
 
@@ -125,7 +130,7 @@ def stream_score_listings(
     """
     pairing = ["game_id", *TEAM_IDS]
     form = materialize(closing_form(read_table(spark, data_dir, "team_games")))
-    model = usable_model(newest_model(read_table(spark, data_dir, "saved_models")))
+    model = usable_model(newest_model(stored_models(spark, data_dir, models)))
     store = Store(spark, output)
 
     def apply(batch: DataFrame) -> None:
@@ -133,7 +138,7 @@ def stream_score_listings(
         for side in SIDES:
             games = lookup(games, side_features(form, side), [f"{side}_team_id"], "left", fresh)
         scored = with_prediction(with_derived_features(games), model)
-        store.append("predictions", scored.selectExpr(*pairing, "probability", "prediction"))
+        store.append("predictions", scored.select(*pairing, "probability", "prediction"), pairing)
 
     pages = stream_table(spark, data_dir, "schedule_pages", batch_files)
     pairings = with_values(listings(parse_pages(pages, TEAM_IDS)), pairing).selectExpr(*pairing)

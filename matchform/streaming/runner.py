@@ -23,7 +23,7 @@ def run_stream(
 
     The batch number is published with the batch's tables. After a stop Spark offers the last batch
     again, and the number tells whether it has taken effect. Spark's own progress is kept beside the
-    tables, so that the two cannot be restarted apart.
+    tables, so that the two cannot be restarted apart. Before any file arrives the tables are empty.
     """
     if store.notes.get("stream", table) != table:
         raise ValueError(f"{store.root} belongs to the stream that keeps {store.notes['stream']}")
@@ -51,6 +51,10 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if table not in store.tables:
+        with store.transaction():
+            apply(store.spark.createDataFrame([], stream.schema).limit(0))
+            store.notes["stream"] = table
     return store.read(table)
 
 

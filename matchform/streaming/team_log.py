@@ -1,16 +1,24 @@
 """Streams over the team log and its correction files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.functions.values import home_win
-from matchform.operators.form import FORM_COLUMNS, FORM_IDENTITY, revise_form, team_form
+from matchform.operators.form import (
+    FORM_COLUMNS,
+    FORM_IDENTITY,
+    HISTORY_ORDER,
+    earliest_needed,
+    revise_form,
+    team_form,
+)
 from matchform.operators.matchups import LABEL
 from matchform.operators.rows import first_rows, keep_last, summarize, without_nan
 from matchform.operators.team_log import first_team_rows
 from matchform.schemas import FORM_MEASURES, TEAM_GAME_COLUMNS, TEAM_GAME_KEY
 from matchform.sources.gamelog_files import ARRIVAL_ORDER, parse_lines, records, rejected_lines
 from matchform.sources.scratch import materialize
-from matchform.sources.store import Store
+from matchform.sources.store import Store, among
 from matchform.sources.tables import stream_table
 from matchform.streaming.runner import fold_into, refresh_games, run_stream
 
@@ -20,13 +28,16 @@ __all__ = ["stream_team_form", "stream_game_results", "stream_correction_files"]
 def update_form(store: Store, arrived: DataFrame) -> DataFrame:
     """Put new log rows into the stored ``form`` table, and return every row that was revised.
 
-    The table keeps the measures beside their means, so it is its own history.
+    The table keeps the measures beside their means, so it is its own history. The keys of the teams
+    concerned tell how far back that is needed, and measures are read only from there on.
     """
     arrived = materialize(without_nan(arrived))
     if "form" not in store.tables:
-        return store.append("form", team_form(arrived))
-    revised = materialize(revise_form(store.read("form").selectExpr(*arrived.columns), arrived))
-    store.replace_keys("form", revised.select("row_id"), revised)
+        return store.append("form", team_form(arrived), HISTORY_ORDER)
+    history = store.read("form").filter(among(arrived.select("team_id")))
+    history = history.filter(F.col("game_id") >= earliest_needed(history, arrived))
+    revised = materialize(revise_form(history.select(arrived.columns), arrived))
+    store.replace_keys("form", revised.select(*HISTORY_ORDER), revised)
     return revised
 
 

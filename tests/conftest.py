@@ -58,6 +58,8 @@ def awkward(tables, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """A data folder with ten leagues of ordinary data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample sf0.01", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -115,8 +115,10 @@ def test_refreshed_form_equals_a_full_rebuild(spark, awkward, tmp_path):
     output = tmp_path / "output"
     with stopped_at_publish(output, earlier=1):
         features.refresh_changed_form(spark, awkward, output)
-    assert features.refresh_changed_form(spark, awkward, output).count() > 0
-    assert features.refresh_changed_form(spark, awkward, output).count() == 0
+    with stopped_at_publish(output, just_after=True):
+        features.refresh_changed_form(spark, awkward, output)
+    changed = features.refresh_changed_form(spark, awkward, output).toArrow()
+    assert_same_rows(changed, run_sql(features_sql.REFRESH_CHANGED_FORM, awkward))
 
     corrected = run_sql(team_log_sql.UPSERT_TEAM_GAMES, awkward).to_pylist()
     data_dir = awkward_data.write(tmp_path / "corrected", {"team_games": corrected})
@@ -125,6 +127,22 @@ def test_refreshed_form_equals_a_full_rebuild(spark, awkward, tmp_path):
     assert_same_rows(stored, rebuilt.select(stored.column_names))
 
 
+def test_corrections_give_the_same_in_two_runs_as_in_one(spark, tmp_path):
+    log = [{"row_id": n, "game_id": f"{n}", "team_id": 1, "hits": 10} for n in range(10, 30)]
+    data_dir = awkward_data.write(tmp_path / "data", {"team_games": log})
+    contents = ["game_id,team_id,hits\n12,1,50\n25,1,20", "game_id,team_id,pims\n12,1,"]
+    for number, content in enumerate(contents):
+        file = {"file_id": number, "content": content}
+        awkward_data.write(tmp_path / "data", {"gamelog_files": [file]}, part=number)
+        merged = team_log.upsert_team_games(spark, data_dir, tmp_path / "log")
+        changed = features.refresh_changed_form(spark, data_dir, tmp_path / "form")
+
+    assert_same_rows(merged.toArrow(), run_sql(team_log_sql.UPSERT_TEAM_GAMES, data_dir))
+    assert_same_rows(changed.toArrow(), run_sql(features_sql.REFRESH_CHANGED_FORM, data_dir))
+    form = Store(spark, tmp_path / "form").read("form").orderBy("game_id").collect()
+    assert [row.hits_avg5 for row in form] == [None] * 5 + [10] * 11 + [12] * 4
+
+
 def test_a_rebuild_resumes_after_its_last_finished_stage(spark, tables, tmp_path):
     log, output = tables["team_games"], tmp_path / "output"
     data_dir = awkward_data.write(tmp_path / "data", {"team_games": log})

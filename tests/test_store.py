@@ -6,10 +6,13 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from matchform.plans.team_log import upsert_team_games
 from matchform.sources.csv_files import read_csv
 from matchform.sources.scratch import checkpoint_folder
 from matchform.sources.store import Store
 from matchform.sources.tables import small_table
+from tests import awkward_data
+from tests.comparison import run_sql
 
 
 def pairs(spark, *rows):
@@ -90,8 +93,57 @@ def test_compaction_keeps_the_rows(spark, tmp_path):
 @given(st.lists(st.none() | st.text(' ,"\\\r\n\t#\x00aé '), max_size=200))
 @example(["", None, '"', '""', " x ", "a\r\nb", "x" * 100_000, "NULL", "\\", '\\"'])
 def test_text_survives_csv(spark, names):
-    rows = list(enumerate(names))
-    assert sorted(Store(spark).overwrite_csv("t", pairs(spark, *rows)).collect()) == rows
+    rows, store = list(enumerate(names)), Store(spark)
+    store.overwrite_csv("t", pairs(spark, *rows))
+    assert sorted(store.read("t").collect()) == rows
+
+
+def test_an_export_replaces_a_larger_one_and_touches_no_other_file(spark, tmp_path):
+    store, foreign = Store(spark, tmp_path), tmp_path / "t" / "_notes.txt"
+    store.overwrite_csv("t", spark.range(0, 30, 1, 3))
+    foreign.write_text("someone else's file")
+    with pytest.raises(KeyError), store.transaction():
+        store.overwrite_csv("t", spark.range(5))
+        raise KeyError
+    assert spark.read.csv(str(tmp_path / "t"), header=True).count() == 30
+
+    store.overwrite_csv("t", spark.range(7, 9, 1, 1))
+    assert spark.read.csv(str(tmp_path / "t"), header=True).collect() == [("7",), ("8",)]
+    assert foreign.exists() and {path.name for path in tmp_path.iterdir()} == {"t", "_versions"}
+
+
+def test_publishing_makes_no_call_into_the_jvm_per_file(spark, tmp_path):
+    client = spark.sparkContext._gateway._gateway_client
+
+    def calls(files):
+        store = Store(spark, tmp_path / str(files))
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+            store.overwrite("t", spark.range(0, files, 1, files))
+            store.append("t", spark.range(0, files, 1, files))
+        assert len(store.files("t")) == 2 * files and len(store.version("t")) < 300
+        return sum(call.args[0].startswith("c\n") for call in send.call_args_list)
+
+    assert calls(2) + 50 > calls(150)
+
+
+def test_recent_corrections_read_and_rewrite_few_files(spark, sample, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = run_sql("FROM team_games WHERE team_id > 0 ORDER BY game_id", sample).to_pylist()
+    data_dir = awkward_data.write(tmp_path / "data", {"team_games": log, "gamelog_files": []})
+    upsert_team_games(session, data_dir, tmp_path)
+    before = set(Store(spark, tmp_path).files("corrected_log"))
+
+    lines = [f"{row['game_id']},{row['team_id']},999" for row in log[-100:]]
+    file = {"file_id": 1, "content": "\n".join(["game_id,team_id,hits", *lines])}
+    awkward_data.write(tmp_path / "data", {"gamelog_files": [file]}, part=1)
+    corrected = upsert_team_games(session, data_dir, tmp_path).filter("hits = 999")
+    store = Store(spark, tmp_path)
+    assert corrected.count() == len(set(lines))
+    assert len(before) >= 32 and len(before - set(store.files("corrected_log"))) == 1
+    matching = store.matching("corrected_log", small_table(spark, [("12",)], "game_id string"))
+    assert "EqualTo(game_id,12)" in matching._jdf.queryExecution().executedPlan().toString()
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):

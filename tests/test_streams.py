@@ -74,6 +74,45 @@ def test_rejects_are_quarantined_once(spark, awkward, tmp_path, name, table, bat
     assert_same_rows(stored.toArrow(), run_sql(statement, awkward))
 
 
+@pytest.fixture(scope="module")
+def early_runs(start_cases, spark, tables, tmp_path_factory):
+    """Each stream before any of its files has arrived, and again once they all have."""
+    folders = tmp_path_factory.mktemp("early")
+
+    def run(name):
+        job, streamed = jobs()[name], STREAMED_TABLES.get(name, ["team_games"])
+        data, output = folders / name / "data", folders / name / "output"
+        data_dir = awkward_data.write(data, {t: tables[t] for t in tables if t not in streamed})
+        for table in streamed:
+            (data / f"{table}.parquet").mkdir()
+        early = job(spark, data_dir, output).toArrow()
+        awkward_data.write(data, {table: tables[table] for table in streamed})
+        return early, job(spark, data_dir, output).toArrow(), data_dir
+
+    return start_cases(test_a_stream_may_start_before_its_first_file, run)
+
+
+@pytest.mark.parametrize("name", [*STREAMED_TABLES, "stream_model_updates"])
+def test_a_stream_may_start_before_its_first_file(request, early_runs, name):
+    early, late, data_dir = early_runs[request.node.name].result()
+    assert_same_rows(early, late[:0])
+    assert len(late) > 0
+    if statement := statement_of(jobs()[name]):
+        assert_same_rows(late, run_sql(statement, data_dir))
+
+
+def test_online_model_learns_late_games_once(spark, tables, awkward, tmp_path):
+    log = sorted(tables["team_games"], key=lambda row: row["game_id"])
+    middle = log[len(log) // 2]["game_id"]
+    for part, is_late in enumerate([False, True]):
+        rows = [row for row in log if (row["game_id"] < middle) == is_late]
+        data_dir = awkward_data.write(tmp_path / "data", {"team_games": rows}, part)
+        versions = stream_model_updates(spark, data_dir, tmp_path / "output").collect()
+    learned = Store(spark, tmp_path / "output").read("learned_games").collect()
+    assert sorted(game for (game,) in learned) == list(brute_force.complete_games(awkward).game_id)
+    assert max(row.total_games for row in versions) == len(learned)
+
+
 def test_two_streams_cannot_share_an_output(spark, awkward, tmp_path):
     jobs()["stream_game_results"](spark, awkward, tmp_path)
     with pytest.raises(ValueError, match="keeps game_results"):
