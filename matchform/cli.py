@@ -14,10 +14,13 @@ from matchform.plans import (
     collection,
     documents,
     experiments,
+    exports,
     features,
     forecasts,
     imports,
+    outlook,
     rebuild,
+    release,
     reports,
     scoring,
     stages,
@@ -38,10 +41,13 @@ _JOB_MODULES = (
     audits,
     features,
     stages,
+    exports,
     training,
     rebuild,
     experiments,
+    release,
     scoring,
+    outlook,
     forecasts,
     reports,
     responses,
@@ -101,5 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = jobs()[name](spark, **options)
     if save_to is not None:
         store = Store(spark, save_to)
-        result = store.overwrite_csv(name, result) if as_csv else store.overwrite(name, result)
+        save = store.overwrite_csv if as_csv else store.overwrite
+        save(name, result)
+        result = store.read(name)
     result.show()
