@@ -17,6 +17,19 @@ from matchform.llm.token_counts import count_tokens
 from matchform.llm.vocabularies import tokenizer_file
 from matchform.sources.tables import table_path
 
+__all__ = [
+    "quality_report",
+    "exact_copies",
+    "deduplicated_lines",
+    "near_copies",
+    "repeated_bytes",
+    "repeated_passages",
+    "language_model_scores",
+    "token_lengths",
+    "source_mixture",
+    "packed_pieces",
+]
+
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 COUNTING_MODEL = "piece_bpe_32k.model"
