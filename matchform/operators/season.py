@@ -1,6 +1,7 @@
 """Collecting a season: from the three kinds of landed response to the four raw tables."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ class SeasonResponses:
         marked = without_usable_bodies(parsed).selectExpr("*", "reason IS NULL AS usable")
         return cls(materialize_table(marked, partition_by=["usable", "kind"]))
 
+    def between(self, start: date, end: date) -> "SeasonResponses":
+        """The same responses without the schedule pages outside an inclusive range of dates."""
+        in_range = F.col("page_date").between(start, end)
+        return SeasonResponses(self.parsed.filter((F.col("kind") != "schedule") | in_range))
+
     def of_kind(self, kind: str) -> DataFrame:
         """The usable responses of one kind."""
         return self.parsed.filter(f"usable AND kind = '{kind}'")

@@ -25,13 +25,11 @@ from matchform.operators.schedule import (
     SEASON_START,
     TEAM_IDS,
     listings,
-    parse_pages,
 )
 from matchform.operators.season import extend_log
 from matchform.plans.collection import season_responses
 from matchform.plans.features import build_matchups
 from matchform.schemas import SIDES
-from matchform.sources.responses import read_responses
 from matchform.sources.scratch import materialize, materialize_table
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table, small_table
@@ -95,12 +93,13 @@ def score_upcoming_games(
     Form covers the archive and the season collected from ``start`` to ``end``. Publishes
     ``upcoming_predictions``; a game that cannot be scored is listed with nulls.
     """
-    listed = listings(parse_pages(read_responses(spark, data_dir, "schedule"), TEAM_IDS))
+    responses = season_responses(spark, data_dir, date.min, date.max)
+    listed = listings(responses.of_kind("schedule"))
     latest = keep_last(listed.filter("game_id IS NOT NULL"), ["game_id"], ["seq", "listing_no"])
     upcoming = latest.filter(f"game_state = '{NOT_PLAYED}'")
     games = materialize(upcoming.selectExpr("game_id", *TEAM_IDS))
 
-    collected = season_responses(spark, data_dir, start, end).log_rows(SEASON)
+    collected = responses.between(start, end).log_rows(SEASON)
     log = extend_log(read_table(spark, data_dir, "team_games"), collected)
     fixtures = games.selectExpr("game_id", f"explode({array(TEAM_IDS)}) AS team_id")
     form = materialize(form_before(log, fixtures))
