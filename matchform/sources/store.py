@@ -52,6 +52,8 @@ class Store:
         if versions := self._storage.names(f"{self.root}/_versions", "[0-9]*.json"):
             newest = f"{self.root}/_versions/{versions[-1]}"
             self._manifest = json.loads(self._storage.read_text(newest))
+        if any("parts" not in entry for entry in self._manifest["tables"].values()):
+            raise ValueError(f"{self.root} was written by matchform 0.1; use a new output folder")
 
     @property
     def tables(self) -> list[str]:
