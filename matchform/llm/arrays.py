@@ -40,6 +40,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def outside(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Mark the positions that lie in none of some ordered, disjoint ranges."""
+    stretches = np.diff(np.column_stack((starts, ends)).ravel(), prepend=0, append=length)
+    return np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Mark the first element and every one that differs from the one before in some column."""
     heads = np.zeros(len(columns[0]), bool)

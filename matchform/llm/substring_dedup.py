@@ -21,6 +21,7 @@ from matchform.llm.arrays import (
     in_portions,
     in_words,
     offsets_of,
+    outside,
     ranges,
     run_heads,
     true_runs,
@@ -104,8 +105,7 @@ def _remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, offsets = flat_bytes(batch["content"])
         words, spans = find_words(data, offsets), merged_spans(batch["found"], offsets)
         first, beyond = np.searchsorted(words.starts, [spans.start, spans.end])
-        kept = np.ones(len(words.starts), bool)
-        kept[ranges(first, beyond - first)] = False
+        kept = outside(first, beyond, len(words.starts))
         bounds = offsets_of(kept)[words.offsets]
         lists = pa.LargeListArray.from_arrays(bounds, _word_column(data, words).filter(kept))
         yield pa.record_batch(

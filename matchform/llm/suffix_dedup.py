@@ -19,6 +19,7 @@ from matchform.llm.arrays import (
     flat_bytes,
     in_portions,
     offsets_of,
+    outside,
     ranges,
     run_heads,
     true_runs,
@@ -125,8 +126,7 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in in_portions(batches, _PORTION_BYTES):
         data, offsets = flat_bytes(batch["content"])
         spans = merged_spans(batch["found"], offsets)
-        kept = np.ones(len(data), bool)
-        kept[ranges(spans.start, spans.end - spans.start)] = False
+        kept = outside(spans.start, spans.end, len(data))
         removed = np.bincount(spans.item, spans.end - spans.start, len(batch)).astype(np.int64)
         yield pa.record_batch(
             {
