@@ -5,7 +5,8 @@ summed into a count table, and that table is joined back to them. No model is ev
 
 One Spark row per n-gram would make the shuffle many times the size of the text. So documents are
 taken in blocks, and a row holds all of a block's distinct n-grams for one hash partition as a
-packed column. That also reduces even the most frequent n-gram to one entry per block.
+packed column. That also reduces even the most frequent n-gram to one entry per block. Rows thin out
+as partitions multiply, so on a very large corpus use the largest blocks and partitions that fit.
 """
 
 from collections.abc import Iterator

@@ -11,7 +11,7 @@ def connect(links: DataFrame, staging: Staging) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into links to each component's smallest.
 
     Large-star and small-star steps alternate (Kiveris, Lattanzi, Mirrokni, Rastogi and
-    Vassilvitskii, 2014), so even a long chain takes few rounds. Neither step adds links.
+    Vassilvitskii, 2014), so even a long chain takes few of them. Neither step adds links.
     """
     while True:
         links = staging.table(links.filter("node != root").distinct())

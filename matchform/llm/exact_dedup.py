@@ -44,7 +44,7 @@ def deduplicate_stream(
 ) -> DataFrame:
     """Take in the new Parquet files of a folder or pattern, and report on all documents so far.
 
-    Texts are equal if they are identical after lower-casing A to Z. State and verdicts are kept in
+    Texts are equal if they are identical after lower-casing A to Z. State and findings are kept in
     ``output``; a later call with the same folder reads only the files that have arrived since, and
     the older ones that its hits point to. Files must therefore stay where they are. A shorter
     ``digest_bytes`` makes the state smaller and hits more frequent, with the same result.
@@ -71,8 +71,8 @@ def deduplicate_stream(
 
     def record(batch: DataFrame, batch_no: int) -> None:
         with Staging(batch.sparkSession) as staging:
-            verdicts = _check_hits(staging.table(batch), staging)
-            verdicts.selectExpr("*", f"{batch_no}L AS batch").write.parquet(members, "append")
+            checked = _check_hits(staging.table(batch), staging)
+            checked.selectExpr("*", f"{batch_no}L AS batch").write.parquet(members, "append")
 
     members = f"{folder}/members"
     spark.sql(f"SELECT inline(CAST(array() AS array<struct<{_MEMBERS}>>))").write.parquet(
@@ -124,8 +124,8 @@ def _check_hits(batch: DataFrame, staging: Staging) -> DataFrame:
         .filter("text != original")
         .selectExpr("file", "row", "text AS collision")
     )
-    verdicts = arrivals.join(collisions, ["file", "row"], "left")
-    return verdicts.select("doc_id", "text_sha256", "first_id", "collision")
+    checked = arrivals.join(collisions, ["file", "row"], "left")
+    return checked.select("doc_id", "text_sha256", "first_id", "collision")
 
 
 def _fetch(locators: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _state_maps(
 ) -> _StateMaps:
     """Tabulate each chunk for the start state, and for all in which the chunk before can be left.
 
-    Runs from different states soon coincide, so this closes after two rounds on ordinary text.
+    Runs from different states soon coincide, so this closes after two passes on ordinary text.
     """
     keys = wanted = np.arange(len(starts)) << 32 | START
     exits, emitted = np.zeros((2, 0), np.int64)

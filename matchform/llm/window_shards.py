@@ -7,7 +7,7 @@ on its own. Hashes only decide where a window goes; the search compares the text
 
 A piece whose anchor occurs nowhere else has no equal and is not moved. An anchor with too many
 pieces is salted over several shards. Each of those passes on one copy of every distinct window to a
-further round, whose longer anchors tell more windows apart.
+further pass, whose longer anchors tell more windows apart.
 """
 
 import math
@@ -84,22 +84,22 @@ def repeated_spans(
 ) -> DataFrame:
     """Add to each text the byte ranges that ``search`` reports, as a list ``found``, or null.
 
-    ``grams`` has the length of the anchors in each round, ending with that of the whole window.
-    That round is repeated while anchors are crowded; each time divides them by ``anchor_pieces``.
+    ``grams`` has the length of the anchors in each pass, ending with that of the whole window.
+    That pass is repeated while anchors are crowded; each time divides them by ``anchor_pieces``.
     """
     pending = texts.selectExpr("doc_id", "0 AS origin", "content")
     with Staging(texts.sparkSession) as staging:
-        rounds, largest = [], math.inf
+        passes, largest = [], math.inf
         while pending is not None:
-            gram = grams[min(len(rounds), len(grams) - 1)]
+            gram = grams[min(len(passes), len(grams) - 1)]
             plan, crowd = _plan_pieces(pending, partial(cut, gram=gram), sizes, largest, staging)
             findings = staging.table(_search_shards(pending, plan, search, sizes))
-            rounds.append(findings.filter("content IS NULL"))
+            passes.append(findings.filter("content IS NULL"))
             passed_on = findings.filter("content IS NOT NULL").withColumnRenamed("start", "origin")
             pending = passed_on.drop("end") if crowd else None
-            largest = crowd if len(rounds) >= len(grams) else math.inf
+            largest = crowd if len(passes) >= len(grams) else math.inf
         spans = "collect_list(struct(start, end))"
-        found = staged(summarize(union_batches(rounds), ["doc_id"], found=spans))
+        found = staged(summarize(union_batches(passes), ["doc_id"], found=spans))
     return texts.join(found, "doc_id", "left")
 
 
@@ -166,7 +166,7 @@ def _plan_pieces(
 ) -> tuple[DataFrame, int]:
     """The pieces of each text that must be searched, and the size of the largest salted anchor.
 
-    Salting stops if that size is no less than ``largest``, the one of the round before. What is
+    Salting stops if that size is no less than ``largest``, the one of the pass before. What is
     left then are the places of one window in one document, which no search can reduce.
     """
 

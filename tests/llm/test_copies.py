@@ -16,7 +16,7 @@ from matchform.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import arrow_table, by_id, edited, frame, prose, read_texts
 
-VERDICT = ("keep_id", "group_size", "kept", "text_sha256")
+GROUP = ("keep_id", "group_size", "kept", "text_sha256")
 
 
 def exact_groups(texts):
@@ -31,13 +31,13 @@ def exact_groups(texts):
 
 
 def test_exact_copies_match_brute_force(spark, data_dir):
-    assert by_id(jobs.exact_copies(spark, data_dir), *VERDICT) == exact_groups(read_texts(data_dir))
+    assert by_id(jobs.exact_copies(spark, data_dir), *GROUP) == exact_groups(read_texts(data_dir))
 
 
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(strained, texts, tmp_path):
     pq.write_table(arrow_table(texts), tmp_path / "all 100%.parquet")
     result = deduplicate_stream(strained, str(tmp_path), digest_bytes=1)
-    assert by_id(result, *VERDICT) == exact_groups(texts)
+    assert by_id(result, *GROUP) == exact_groups(texts)
     assert result.select("first_id").distinct().count() < result.filter("kept").count()
 
 
@@ -54,7 +54,7 @@ def test_state_outlives_a_restart_and_a_replayed_batch(spark, tmp_path):
         (output / "_state" / "commits" / mark).unlink(missing_ok=True)
 
     result = deduplicate_stream(spark, str(source), str(output))
-    assert by_id(result, *VERDICT) == exact_groups(deliveries[0] | deliveries[1])
+    assert by_id(result, *GROUP) == exact_groups(deliveries[0] | deliveries[1])
     assert by_id(result, "first_id") == {5: 5, 2: 5, 3: 5, 6: 6, 8: 8, 7: 7, 9: 7}
     assert "RocksDB" in (output / "_state" / "offsets" / "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
