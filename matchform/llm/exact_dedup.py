@@ -23,6 +23,8 @@ _DISK_BACKED_STATE = {
     ),
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every partition reserves 4 MB of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _INPUT = "doc_id bigint, text string"
