@@ -46,7 +46,8 @@ def remove_repeated_lines(
         covered = "array_distinct(flatten(collect_list(sequence(first_line, last_line))))"
         deletions = staged(summarize(later, ["doc_id"], deleted=covered))
 
-    rows = enclosed(documents, "doc_id").join(deletions, "doc_id", "left")
+    # Deletions grow with the corpus, so they are never broadcast. A hash join sorts no text.
+    rows = enclosed(documents, "doc_id").join(deletions.hint("shuffle_hash"), "doc_id", "left")
     rows = rows.selectExpr("*", "document.text").selectExpr("*", f"{_LINES} AS lines")
     kept = "transform(array_except(sequence(0, size(lines) - 1), deleted), line -> lines[line])"
     return annotated(
