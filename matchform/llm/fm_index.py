@@ -6,15 +6,17 @@ wavelet tree (Ferragina and Manzini, 2005), and the owner of each row.
 
 import numpy as np
 
-from matchform.llm.arrays import offsets_of, run_heads
+from matchform.llm.arrays import offsets_of, ranges, run_heads
 
 _SEPARATOR = 0
+# Searches advance in step, so a long pattern is cut into lanes lest all others wait for it.
+_LANE_WINDOWS = 8
 
 
 class WaveletTree:
     """A wavelet tree stored level by level, as in Claude, Navarro and Ordóñez (2015).
 
-    A level is an array of 64-bit cells: 32 bits of the level, under the count of ones before them.
+    A level is its bits in 32-bit words, with the count of ones before each word.
     """
 
     def __init__(self, symbols: np.ndarray):
@@ -22,9 +24,9 @@ class WaveletTree:
         for bit in range(int(symbols.max()).bit_length()):
             ones = (symbols >> bit & 1).astype(bool)
             padded = np.append(ones, np.zeros(32 - len(ones) % 32, bool))
-            bits = np.packbits(padded, bitorder="little").view("<u4")
-            before = offsets_of(np.bitwise_count(bits))
-            self._levels.append((before[:-1] << 32 | bits, len(ones) - before[-1]))
+            words = np.packbits(padded, bitorder="little").view("<u4")
+            before = offsets_of(np.bitwise_count(words)).astype(np.uint32)
+            self._levels.append((words, before, len(ones) - int(before[-1])))
             symbols = np.concatenate((symbols.compress(~ones), symbols.compress(ones)))
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -33,10 +35,11 @@ class WaveletTree:
         Levels run from the lowest bit to the highest, so the leaves lie in symbol order and the
         descent alone gives this sum.
         """
-        for bit, (cells, zeros) in enumerate(self._levels):
-            cell = cells.take(positions >> 5)
-            ones = (cell >> 32) + np.bitwise_count(cell & ((1 << (positions & 31)) - 1))
-            positions = positions - ones
+        symbols, positions = symbols.astype(np.uint32), positions.astype(np.uint32)
+        for bit, (words, before, zeros) in enumerate(self._levels):
+            word = (positions >> 5).astype(np.intp)
+            ones = before.take(word) + np.bitwise_count(words.take(word) << 32 - (positions & 31))
+            positions -= ones
             positions += (symbols >> bit & 1) * (zeros + ones - positions)
         return positions
 
@@ -64,13 +67,15 @@ class FMIndex:
         left, skipping the positions whose window an interval already covers. Returns the starts
         and ends of the intervals, which between them hold every matching window.
         """
-        lanes = np.flatnonzero(np.diff(offsets) >= threshold)
-        floor, end, owner = offsets[lanes], offsets[lanes + 1], owners[lanes]
+        counts = np.maximum(np.diff(offsets) - threshold + _LANE_WINDOWS, 0) // _LANE_WINDOWS
+        lanes = np.repeat(np.arange(len(counts)), counts)
+        floor, owner = offsets[lanes] + _LANE_WINDOWS * ranges(0, counts), owners[lanes]
+        end = np.minimum(floor + _LANE_WINDOWS + threshold - 1, offsets[lanes + 1])
         everything = np.array([[0], [self._rows]])
         start, rows = end, np.repeat(everything, len(lanes), axis=1)
         found = [np.zeros((2, 0), np.int64)]
         while len(end):
-            rows = self._transform.sorted_position(symbols[start - 1].astype(np.int64), rows)
+            rows = self._transform.sorted_position(symbols[start - 1], rows)
             extended = self._has_smaller_owner(rows[0], rows[1], owner)
             start = start - extended
             maximal = ~extended | (start == floor)

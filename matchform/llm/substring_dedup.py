@@ -76,26 +76,33 @@ def _word_column(data: np.ndarray, words: Words) -> pa.Array:
 
 
 def _search(contents: pa.Array, doc_ids: np.ndarray, window: int) -> tuple[Spans, Spans]:
-    """Index the earliest copy of each piece of a shard, and stream all pieces through it."""
-    data, offsets = flat_bytes(contents)
-    words = find_words(data, offsets)
-    symbols = _word_column(data, words).dictionary_encode().indices.to_numpy() + 1
+    """Index the earliest copy of each piece of a shard, and stream the pieces through it.
+
+    Copies of a piece match alike if they lie in its first document, or all in later ones. So at
+    most two of them are streamed.
+    """
+    kinds = contents.dictionary_encode().indices.to_numpy()
     seniority = np.cumsum(run_heads(doc_ids))
+    earliest = np.unique(kinds, return_index=True)[1]
+    cases = 2 * kinds + (seniority > seniority[earliest][kinds])
+    cases, streamed, case_of = np.unique(cases, return_index=True, return_inverse=True)
 
-    _, indexed = np.unique(contents.dictionary_encode().indices.to_numpy(), return_index=True)
-    lengths = np.diff(words.offsets)[indexed]
-    sequences = symbols[ranges(words.offsets[indexed], lengths)]
-    index = FMIndex(sequences, offsets_of(lengths), seniority[indexed])
-    starts, ends = index.long_matches(symbols, words.offsets, seniority, window)
+    data, offsets = flat_bytes(contents.take(streamed))
+    words, owners = find_words(data, offsets), seniority[streamed]
+    symbols = _word_column(data, words).dictionary_encode().indices.to_numpy() + 1
+    lengths, indexed = np.diff(words.offsets), np.flatnonzero(cases % 2 == 0)
+    sequences = symbols[ranges(words.offsets[indexed], lengths[indexed])]
+    index = FMIndex(sequences, offsets_of(lengths[indexed]), owners[indexed])
+    starts, ends = index.long_matches(symbols, words.offsets, owners, window)
 
     matched, fresh = np.zeros((2, len(symbols)), bool)
     matched[ranges(starts, ends - starts - window + 1)] = True
-    fresh[ranges(words.offsets[:-1], np.diff(words.offsets) - window + 1)] = True
+    fresh[ranges(words.offsets[:-1], lengths - window + 1)] = True
 
     def covered(marks: np.ndarray) -> Spans:
-        piece, first, beyond = true_runs(marks, words.offsets)
-        base = offsets[piece]
-        return Spans(piece, words.starts[first] - base, words.ends[beyond + window - 2] - base)
+        case, first, beyond = true_runs(marks, words.offsets)
+        start, end = words.starts[first], words.ends[beyond + window - 2]
+        return Spans(case, start - offsets[case], end - offsets[case]).for_each(case_of)
 
     return covered(matched), covered(fresh & ~matched)
 

@@ -107,13 +107,7 @@ def _search(contents: pa.Array, doc_ids: np.ndarray, window: int) -> tuple[Spans
     distinct[np.minimum.reduceat(suffixes, np.flatnonzero(heads))] = True
 
     repeats, onward = (_covered(marks, offsets, window) for marks in (repeated, distinct))
-    bounds = np.searchsorted(repeats.item, np.arange(len(offsets)))
-    counts = np.diff(bounds)[kinds]
-    pieces, spans = np.repeat(np.arange(len(doc_ids)), counts), ranges(bounds[kinds], counts)
-    return (
-        Spans(pieces, repeats.start[spans], repeats.end[spans]),
-        onward._replace(item=first_pieces[onward.item]),
-    )
+    return repeats.for_each(kinds), onward._replace(item=first_pieces[onward.item])
 
 
 def _covered(marks: np.ndarray, offsets: np.ndarray, window: int) -> Spans:

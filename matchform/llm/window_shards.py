@@ -26,6 +26,7 @@ from matchform.llm.arrays import (
     gram_hashes,
     in_portions,
     offsets_of,
+    owners,
     ranges,
     run_heads,
 )
@@ -50,6 +51,12 @@ class Spans(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
+    def for_each(self, originals: np.ndarray) -> "Spans":
+        """Give new items the spans of their originals. Spans must be ordered by item."""
+        first, beyond = np.searchsorted(self.item, [originals, originals + 1])
+        chosen = ranges(first, beyond - first)
+        return Spans(owners(offsets_of(beyond - first)), self.start[chosen], self.end[chosen])
+
 
 class Runs(NamedTuple):
     """Runs of windows with one anchor: their text, and their range among all symbols."""
