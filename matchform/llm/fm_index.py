@@ -1,7 +1,7 @@
 """An FM-index over the symbol sequences of one shard, searched for many patterns at once.
 
-It keeps neither the text nor its suffix array, only the Burrows-Wheeler transform as a bit-packed
-wavelet tree (Ferragina and Manzini, 2005), and the owner of each row.
+It keeps neither the text nor its suffix array, only the Burrows-Wheeler transform as an
+entropy-coded wavelet tree (Ferragina and Manzini, 2005), and the owner of each row.
 """
 
 import numpy as np
@@ -14,34 +14,66 @@ _LANE_WINDOWS = 8
 
 
 class WaveletTree:
-    """A wavelet tree stored level by level, as in Claude, Navarro and Ordóñez (2015).
+    """A compressed wavelet tree stored level by level, as in Claude, Navarro and Ordóñez (2015).
 
-    A level is its bits in 32-bit words, with the count of ones before each word.
+    Frequent symbols have short paths, so the levels hold less than one bit per symbol above the
+    entropy. A level is its bits in 32-bit words, with the count of ones before each word.
     """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for bit in range(int(symbols.max()).bit_length()):
-            ones = (symbols >> bit & 1).astype(bool)
+        counts = np.bincount(symbols)
+        self._codes, self._depths = _prefix_code(np.maximum(counts, 1))
+        self._levels, codes = [], self._codes[symbols]
+        for bit in range(int(self._depths.max())):
+            codes = codes[: counts[self._depths > bit].sum()]
+            ones = (codes >> bit & 1).astype(bool)
             padded = np.append(ones, np.zeros(32 - len(ones) % 32, bool))
             words = np.packbits(padded, bitorder="little").view("<u4")
             before = offsets_of(np.bitwise_count(words)).astype(np.uint32)
             self._levels.append((words, before, len(ones) - int(before[-1])))
-            symbols = np.concatenate((symbols.compress(~ones), symbols.compress(ones)))
+            codes = np.concatenate((codes.compress(~ones), codes.compress(ones)))
+        leaves = self._descend(np.arange(len(counts)), np.zeros(len(counts), np.uint32))
+        self._shifts = offsets_of(counts)[:-1].astype(np.uint32) - leaves
 
-    def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols, plus that of equal symbols before the position.
+    @property
+    def bits(self) -> int:
+        """The size of the coded sequence, without the tables that make it searchable."""
+        return sum(8 * words.nbytes for words, _, _ in self._levels)
 
-        Levels run from the lowest bit to the highest, so the leaves lie in symbol order and the
-        descent alone gives this sum.
-        """
-        symbols, positions = symbols.astype(np.uint32), positions.astype(np.uint32)
+    def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The number of smaller symbols, plus that of equal symbols before the position."""
+        return self._descend(symbols, positions) + self._shifts.take(symbols)
+
+    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Follow positions to their symbols' leaves, deepest first so the rest are a prefix."""
+        heights = len(self._levels) - self._depths.take(symbols)
+        order = np.argsort(heights, kind="stable")
+        descending = np.cumsum(np.bincount(heights, minlength=len(self._levels)))[::-1]
+        codes = self._codes.take(symbols.take(order))
+        positions = positions.take(order, axis=-1).astype(np.uint32, copy=False)
         for bit, (words, before, zeros) in enumerate(self._levels):
-            word = (positions >> 5).astype(np.intp)
-            ones = before.take(word) + np.bitwise_count(words.take(word) << 32 - (positions & 31))
-            positions -= ones
-            positions += (symbols >> bit & 1) * (zeros + ones - positions)
-        return positions
+            live = positions[..., : descending[bit]]
+            word = (live >> 5).astype(np.intp)
+            ones = before.take(word) + np.bitwise_count(words.take(word) << 32 - (live & 31))
+            live -= ones
+            live += (codes[: descending[bit]] >> bit & 1) * (zeros + ones - live)
+        restored = np.empty_like(order)
+        restored[order] = np.arange(len(order))
+        return positions.take(restored, axis=-1)
+
+
+def _prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's code, lowest bit first, and its Shannon length.
+
+    The codes that end at a level take its last nodes, so the next level only has to be shorter.
+    """
+    depths = np.maximum(np.frexp((counts.sum() - 1) // counts)[1], 1).astype(np.uint8)
+    codes, nodes = np.zeros(len(counts), np.uint32), np.zeros(1, np.uint32)
+    for bit in range(int(depths.max())):
+        ending = np.flatnonzero(depths == bit + 1)
+        nodes = np.concatenate((nodes, nodes | 1 << bit))
+        nodes, codes[ending] = np.split(nodes, [len(nodes) - len(ending)])
+    return codes, depths
 
 
 class FMIndex:
@@ -53,7 +85,8 @@ class FMIndex:
         self._rows = len(text)
         self._transform = WaveletTree(text[order - 1])
         # Level ``k`` has the smallest owner of every ``2 ** k`` rows.
-        self._smallest = [np.repeat(owners.astype(np.int32), np.diff(offsets) + 1)[order]]
+        owners = owners.astype(np.min_scalar_type(owners.max()))
+        self._smallest = [np.repeat(owners, np.diff(offsets) + 1)[order]]
         while len(level := self._smallest[-1]) > 1:
             self._smallest.append(np.minimum(level[:-1:2], level[1::2]))
 

@@ -59,6 +59,21 @@ def test_the_wavelet_tree_ranks_like_a_stable_sort(symbols):
     assert found.tolist() == np.argsort(np.argsort(symbols, kind="stable")).tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 1, 4, 9]), min_size=1, max_size=130))
+def test_the_wavelet_tree_ranks_any_symbol_at_any_position(symbols):
+    asked = [(one, at) for one in range(max(symbols) + 1) for at in range(len(symbols) + 1)]
+    expected = [sum(s < one for s in symbols) + symbols[:at].count(one) for one, at in asked]
+    assert WaveletTree(np.array(symbols)).sorted_position(*np.array(asked).T).tolist() == expected
+
+
+def test_the_wavelet_tree_stays_within_a_bit_of_the_entropy():
+    drawn = np.random.default_rng(1).zipf(1.3, 100_000)
+    _, symbols, counts = np.unique(drawn, return_inverse=True, return_counts=True)
+    entropy = np.average(np.log2(len(symbols) / counts), weights=counts)
+    assert WaveletTree(symbols).bits / len(symbols) < entropy + 1 < 0.6 * np.log2(len(counts))
+
+
 @settings(deadline=None)
 @given(SEQUENCES, st.integers(1, 6))
 def test_backward_search_finds_exactly_the_windows_of_smaller_owners(sequences, size):
