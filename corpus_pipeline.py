@@ -55,7 +55,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack documents in the order of their files and rows, or of their ids if not in files."""
     try:
         stored = docs.metadataColumn("_metadata")
-        docs = docs.select(*DOCUMENTS, F.struct(stored.file_name, stored.row_index).alias("stored"))
+        # Part numbers are padded to five digits only, so names alone misorder a larger table.
+        part = F.regexp_extract(stored.file_name, r"^part-(\d+)", 1).try_cast("bigint")
+        place = F.struct(part.alias("part"), stored.file_name, stored.row_index)
+        docs = docs.select(*DOCUMENTS, place.alias("stored"))
     except AnalysisException:
         docs = docs.select(*DOCUMENTS, F.lit(0).alias("stored"))
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
