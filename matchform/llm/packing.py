@@ -22,6 +22,7 @@ from matchform.llm.byte_bpe import ByteBPE
 from matchform.llm.corpus import identified
 from matchform.llm.vocabularies import per_worker
 from matchform.operators.landmarks import Landmarks
+from matchform.operators.rows import summarize
 
 # Keeps the list of range boundaries to about a megabyte. Beyond it ranges grow instead.
 _RANGE_LIMIT = 16_384
@@ -93,6 +94,26 @@ def pack_documents(
     )
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into the rows that a trainer reads.
+
+    Returns per ``sequence_id`` its ``n_tokens`` before padding, the ``doc_ids`` and ``offsets`` of
+    its pieces, at which attention masks start anew, and exactly ``length`` ``ids``, encoded like
+    those of a piece. A longer sequence is an error. No pieces give an empty result.
+    """
+    in_order = "sort_array(collect_list(struct(offset, doc_id, ids)))"
+    joined = "aggregate(pieces.ids, X'', (so_far, more) -> concat(so_far, more))"
+    padded = f"rpad({joined}, {4 * length}, X'{pad_id.to_bytes(4, 'little').hex()}')"
+    refusal = f"raise_error('a sequence has more than {length} tokens')"
+    return summarize(pieces, ["sequence_id"], pieces=in_order, n_tokens="sum(length)").selectExpr(
+        "sequence_id",
+        "n_tokens",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
+        f"if(n_tokens <= {length}, {padded}, {refusal}) AS ids",
+    )
+
+
 def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> list[int]:
     """The positions, from the first to the last, that minimise padding plus penalties.
 

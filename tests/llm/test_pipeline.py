@@ -60,6 +60,13 @@ def test_the_levelled_mixture_is_packed_in_its_order(stages):
     assert [i for i, _ in groupby(p.doc_id for p in pieces)] == [row.doc_id for row in chosen]
 
 
+def test_part_files_are_packed_in_the_order_of_their_numbers(spark, tmp_path):
+    for number, doc_id in {2: 30, 99_999: 20, 100_000: 10}.items():
+        pq.write_table(arrow_table({doc_id: "A text."}), tmp_path / f"part-{number:05}-a.parquet")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [p.doc_id for p in pieces.orderBy("sequence_id", "offset").collect()] == [30, 20, 10]
+
+
 def test_a_run_that_keeps_losing_shuffle_output_gives_the_same_pieces(spark, stages, planted):
     with losing_shuffle_output(spark, times=10, every=1.5):
         pieces = corpus_pipeline.run(spark, planted[0]).collect()
