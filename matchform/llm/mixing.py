@@ -7,6 +7,10 @@ every prefix of the mixture each source is less than one block away from its sha
 
 Weights are held as whole slots per period, after which the schedule repeats. Only one period is
 worked out step by step; every block then finds its slot by arithmetic.
+
+What is scheduled are *lanes*. A source that earns a slot in every period is a lane of its own.
+Lighter sources of nearly equal weight take turns in a shared lane. The window of each turn lies
+inside that of the source's own block, so the bound holds for any number of sources.
 """
 
 from collections.abc import Mapping
@@ -14,20 +18,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import over
+from matchform.functions.compose import computed_once, double, over
 from matchform.llm.corpus import identified
 from matchform.llm.staging import staged
 from matchform.operators.rows import summarize
+from matchform.operators.skew import lookup_small
 from matchform.session import shuffle_partitions
 
-# The state is each source's blocks so far, and the source that each slot went to.
+# The weights in a shared lane differ by less than 2.2%.
+_GRADES_PER_HALVING = 32
+
+# The state is each lane's blocks so far, and the lane that each slot went to.
 _EARLIEST_DEADLINE_FIRST = """aggregate(
     sequence(0, period - 1),
-    named_struct('served', transform(sources, s -> 0L), 'winners', CAST(array() AS array<int>)),
+    named_struct('served', transform(quotas, q -> 0L), 'winners', CAST(array() AS array<int>)),
     (state, now) -> transform(
         array(array_min(transform(state.served, (block, i) -> if(
-            block * period DIV sources[i].quota <= now,
-            struct(((block + 1) * period - 1) DIV sources[i].quota AS due, i),
+            block * period DIV quotas[i] <= now,
+            struct(((block + 1) * period - 1) DIV quotas[i] AS due, i),
             NULL))).i),
         winner -> named_struct(
             'served', transform(state.served, (block, i) -> block + int(i = winner)),
@@ -42,13 +50,13 @@ def mix_sources(
     resolution: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
-    """Give every document its place in a mixture of the sources, by bytes of text.
+    """Give every document its place in a mixture of the sources, by blocks of text.
 
     ``weights`` are relative, and a source without one gets none. By default a source weighs its own
-    size but no more than the average source, which levels the large ones and uses all of the small.
-    Weights are rounded up to whole slots in ``resolution``, which must be no less than the number
-    of weighted sources. A source's documents are shuffled by ``seed``, and each belongs to the
-    block in which it starts.
+    blocks but no more than the average source, which levels the large ones and spares the small.
+    Shares are met exactly if they are whole slots in a period of at most ``resolution``, and are
+    otherwise rounded up to such slots. A source's documents are shuffled by ``seed``, and each
+    belongs to the block in which it starts.
 
     Returns per document its ``source``, ``n_bytes``, the rounded ``weight``, its ``source_offset``
     in bytes, its ``block`` with that block's ``release``, ``deadline`` and ``slot``, and
@@ -61,6 +69,8 @@ def mix_sources(
     """
     if weights is not None and not all(0 <= weight < float("inf") for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
+    if min(block_bytes, resolution) < 1:
+        raise ValueError("block_bytes and resolution must be at least 1")
     sized = staged(
         identified(documents).selectExpr(
             "doc_id",
@@ -69,77 +79,103 @@ def mix_sources(
             f"xxhash64(bigint(doc_id), {seed}) AS draw",
         )
     )
-    placed, totals = _with_source_offsets(sized)
-    # One row per weighted source, of which there are at most ``resolution``.
-    timetable = F.broadcast(staged(_timetable(_targets(totals, weights), resolution, block_bytes)))
+    placed, totals = _with_offsets(sized, "origin", "n_bytes", "doc_id")
+    supplies = totals.selectExpr("origin", f"(total - 1) DIV {block_bytes} + 1 AS blocks")
+    targets = _targets(supplies, weights)
+    whole, horizon = targets.selectExpr(
+        "coalesce(sum(target), 1)", "coalesce(ceil(min(blocks / target) * sum(target) - 1e-9), 0)"
+    ).first()
+    turns = staged(_turns(targets, whole, resolution, seed))
+    # One row per lane: at most ``resolution`` of one source, and one for each grade of weight.
+    timetable = F.broadcast(staged(_timetable(turns, resolution)))
     return (
-        placed.join(timetable, "origin", "left")
-        .selectExpr("*", f"source_offset DIV {block_bytes} AS block")
-        .selectExpr("*", "block DIV quota * period + slots[int(block % quota)] AS slot")
+        lookup_small(placed, turns.drop("share"), ["origin"], "left")
+        .join(timetable, "lane", "left")
+        .selectExpr("*", f"offset DIV {block_bytes} AS block", "period * sources AS cycle")
+        .selectExpr("*", "block * sources + turn AS served")
+        .selectExpr("*", "served DIV quota * period + slots[int(served % quota)] AS slot")
         .selectExpr(
             "doc_id",
             "origin.name AS source",
             "n_bytes",
-            "coalesce(quota / period, 0) AS weight",
-            "source_offset",
+            "coalesce(quota / cycle, 0) AS weight",
+            "offset AS source_offset",
             "block",
-            "block * period DIV quota AS release",
-            "((block + 1) * period - 1) DIV quota + 1 AS deadline",
+            "block * cycle DIV quota AS release",
+            "((block + 1) * cycle - 1) DIV quota + 1 AS deadline",
             "slot",
-            "coalesce(slot < horizon, false) AS selected",
+            f"coalesce(slot < {horizon}, false) AS selected",
         )
     )
 
 
-def _with_source_offsets(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with the bytes of their source before them, and the total of each source.
+def _with_offsets(
+    rows: DataFrame, group: str, amount: str, tie_break: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their group's amount before them as ``offset``, and each group's ``total``.
 
-    The leading bits of the draw cut a source of any size into even, ordered strata. Running sums
-    are taken inside the strata and over their totals, so no task sees a whole source.
+    Rows are ordered by their ``draw``, whose leading bits cut a group of any size into even strata.
+    Running sums are taken inside the strata and over their totals, so no task sees a whole group.
     """
-    bits = (4 * shuffle_partitions(sized.sparkSession)).bit_length()
-    keys = ["origin", "stratum"]
-    rows = sized.selectExpr("*", f"shiftright(draw, {64 - bits}) AS stratum")
+    bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    keys = [group, "stratum"]
+    layered = rows.selectExpr("*", f"shiftright(draw, {64 - bits}) AS stratum")
     strata = staged(
-        summarize(rows, keys, held="sum(n_bytes)").selectExpr(
-            "*", f"sum(held) {over(['origin'], ['stratum'])} - held AS before"
+        summarize(layered, keys, held=f"sum({amount})").selectExpr(
+            "*", f"sum(held) {over([group], ['stratum'])} - held AS before"
         )
     )
-    running = f"sum(n_bytes) {over(keys, ['draw', 'doc_id'])}"
-    placed = rows.join(strata, keys).selectExpr(
-        "doc_id", "origin", "n_bytes", f"before + {running} - n_bytes AS source_offset"
-    )
-    return placed, summarize(strata, ["origin"], total="sum(held)")
+    offset = f"before + sum({amount}) {over(keys, ['draw', tie_break])} - {amount} AS offset"
+    placed = layered.join(strata, keys).selectExpr(*rows.columns, offset)
+    return placed, summarize(strata, [group], total="sum(held)")
 
 
-def _targets(totals: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+def _targets(supplies: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
     """The sources that take part, each with its relative ``target``."""
     if weights is None:
-        average = totals.selectExpr("coalesce(avg(total), 0)").first()[0]
-        target = F.least("total", F.lit(average))
+        average = supplies.selectExpr("coalesce(avg(blocks), 0)").first()[0]
+        target = F.least("blocks", F.lit(average))
     else:
         name = F.col("origin.name")
         given = [F.when(name.eqNullSafe(source), float(w)) for source, w in weights.items()]
         target = F.coalesce(*given, F.lit(0.0))
-    return totals.withColumn("target", target).filter("target > 0")
+    return supplies.withColumn("target", target).filter("target > 0")
 
 
-def _timetable(targets: DataFrame, resolution: int, block_bytes: int) -> DataFrame:
-    """Each source's ``quota`` and ``slots`` in one ``period``, and the mixture's ``horizon``."""
-    count, whole, supply = targets.selectExpr(
-        "count(*)", "coalesce(sum(target), 1)", "coalesce(min(total / target), 0)"
-    ).first()
-    if count > resolution:
-        raise ValueError(f"{count} sources need a resolution of at least {count}")
-    quota = F.ceil(F.col("target") * resolution / whole)
-    own_slots = "filter(sequence(0, period - 1), slot -> winners[int(slot)] = i) AS slots"
+def _turns(targets: DataFrame, whole: float, resolution: int, seed: int) -> DataFrame:
+    """Each source's ``share`` of the mixture, its ``lane`` and its ``turn`` there, from 0."""
+    lane = f"""if(
+        share * {resolution} >= 1 - 1e-9,
+        struct(0L AS grade, origin.name),
+        struct(ceil(-log2(share) * {_GRADES_PER_HALVING}) AS grade, string(NULL) AS name))"""
+    sources = targets.selectExpr("origin", f"target / {double(whole)} AS share").selectExpr(
+        "*", f"{lane} AS lane", f"xxhash64(origin, {seed}) AS draw"
+    )
+    numbered, _ = _with_offsets(sources, "lane", "1", "origin")
+    return numbered.selectExpr("origin", "share", "lane", "offset AS turn")
+
+
+def _timetable(turns: DataFrame, resolution: int) -> DataFrame:
+    """Each lane's number of ``sources``, and its ``quota`` and ``slots`` in one ``period``.
+
+    Shares are scaled by the number that loses least to rounding. Every denominator up to the
+    resolution has a multiple in its upper half, so only that half is tried.
+    """
+    scaled = "transform(lanes, lane -> greatest(ceil(lane.share * scale - 1e-9), 1))"
+    trials = f"""transform(sequence({resolution // 2 + 1}, {resolution}), scale ->
+        struct(aggregate({scaled}, 0L, (total, quota) -> total + quota) / scale AS used, scale))"""
+    period = "nullif(aggregate(quotas, 0L, (total, quota) -> total + quota), 0)"
+    entries = """transform(lanes, (one, i) -> struct(
+        one.lane,
+        one.sources,
+        quotas[i] AS quota,
+        filter(sequence(0, period - 1), slot -> winners[int(slot)] = i) AS slots))"""
     return (
-        targets.select("origin", quota.alias("quota"))
-        .selectExpr("sort_array(collect_list(struct(*))) AS sources", "sum(quota) AS period")
-        .selectExpr("*", f"{_EARLIEST_DEADLINE_FIRST} AS winners")
-        .selectExpr(
-            "period",
-            f"inline_outer(transform(sources, (s, i) -> struct(s.origin, s.quota, {own_slots})))",
-        )
-        .withColumn("horizon", F.ceil(F.lit(supply * whole / block_bytes)))
+        summarize(turns, ["lane"], sources="count(*)", share="max(share) * count(*)")
+        .selectExpr("sort_array(collect_list(struct(*))) AS lanes")
+        .selectExpr("*", computed_once({"scale": f"array_min({trials}).scale"}))
+        .selectExpr("*", computed_once({"quotas": scaled}))
+        .selectExpr("*", computed_once({"period": period}))
+        .selectExpr("*", computed_once({"winners": _EARLIEST_DEADLINE_FIRST}))
+        .selectExpr("period", f"inline_outer({entries})")
     )

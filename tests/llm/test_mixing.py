@@ -38,6 +38,29 @@ def test_every_prefix_is_less_than_one_block_from_every_target(spark, quotas):
         assert all(abs(served[s] - Fraction(q, period) * taken) < 1 for s, q in quotas.items())
 
 
+def test_simple_ratios_are_met_exactly(spark):
+    rows = mix_sources(corpus(spark, {"a": 1, "b": 1, "c": 1}), {"a": 0.1, "b": 0.2, "c": 0.4})
+    assert dict(rows.select("source", "weight").collect()) == {"a": 1 / 7, "b": 2 / 7, "c": 4 / 7}
+
+
+def test_far_more_sources_than_slots_in_a_period_stay_within_one_block(strained):
+    counts = {None: 600, **{f"host{n}": 2 if n < 150 else 6 for n in range(200)}}
+    rows = mix_sources(corpus(strained, counts), counts, 10, 8).orderBy("slot").collect()
+    assert [row.slot for row in rows] == list(range(1200))
+    served = Counter()
+    for taken, row in enumerate(rows, 1):
+        assert row.selected and row.release <= row.slot < row.deadline
+        assert row.weight == counts[row.source] / 1200
+        served[row.source] += 1
+        assert all(abs(1200 * served[s] - count * taken) < 1200 for s, count in counts.items())
+
+
+def test_by_default_thousands_of_sources_smaller_than_a_block_are_all_used(spark):
+    documents = spark.range(6000).selectExpr("id AS doc_id", "'a' AS text", "id AS source")
+    slots = mix_sources(documents).filter("selected").toArrow()["slot"]
+    assert sorted(slots.to_pylist()) == list(range(6000))
+
+
 def test_the_mixture_ends_where_a_source_runs_out(spark):
     documents = corpus(spark, {"web": 100, "books": 10, "unwanted": 5})
     rows = mix_sources(documents, {"web": 3, "books": 1, "absent": 9}, 10).collect()
@@ -70,5 +93,5 @@ def test_impossible_settings_are_refused(spark):
     documents = corpus(spark, {"a": 1, "b": 1, "c": 1})
     with pytest.raises(ValueError, match="negative"):
         mix_sources(documents, {"a": -1})
-    with pytest.raises(ValueError, match="resolution of at least 3"):
-        mix_sources(documents, resolution=2)
+    with pytest.raises(ValueError, match="at least 1"):
+        mix_sources(documents, resolution=0)
