@@ -8,8 +8,9 @@
 4. Suspects are compared exactly. Runs find much the same groups, so each suspect is first given
    one home; then every pair of sets belongs to one tile, and is compared and counted once.
 
-No step emits the pairs of a group. Counting the links among ``n`` different texts that are all
-alike still takes ``n ** 2`` comparisons, as matrix products in tiles of bounded size.
+No step emits the pairs of a group. In a home too large for one tile, ``rings`` counts in linear
+time the links that follow from closeness to a common centre. Only the other pairs are compared,
+which takes quadratic time, as matrix products in tiles of bounded size.
 """
 
 import math
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from matchform.llm.arrays import binary_column, flat_bytes, in_portions, smallest_connected
 from matchform.llm.components import connect
 from matchform.llm.corpus import identified, utf8_texts
+from matchform.llm.rings import UNMEASURED, measure_rings, proven, proven_links
 from matchform.llm.shingles import SKETCH_SIZE, jaccard, minhash, shingle_hashes
 from matchform.llm.staging import Staging, staged
 from matchform.operators.rows import summarize, union_batches
@@ -99,8 +101,11 @@ def near_duplicate_classes(
         def compare(tile: pa.Table) -> pa.Table:
             return _compare_exactly(tile, shingle_words, threshold)
 
-        tiles = _tiles(suspects, sets, texts, sizes, staging)
-        links = staging.table(tiles.groupBy("tile").applyInArrow(compare, _LINKS))
+        homes = staging.table(_homes(suspects, sets, sizes))
+        residents = _residents(homes, texts, shingle_words, threshold, staging)
+        tiles = _tiles(suspects, residents, texts, staging)
+        compared = tiles.groupBy("tile").applyInArrow(compare, _LINKS)
+        links = staging.table(compared.unionByName(proven_links(residents, staging)))
         roots = connect(links.selectExpr("doc_id AS node", "leader AS root"), staging)
         facts = [
             sets.selectExpr("doc_id", "digest", "copies - 1 AS n_links", "doc_id AS root"),
@@ -239,35 +244,64 @@ def _suspects(buckets: DataFrame, threshold: float, sizes: JoinSizes) -> DataFra
     return shards.applyInArrow(brute_force, _SUSPECTS).unionByName(dense)
 
 
+def _homes(suspects: DataFrame, sets: DataFrame, sizes: JoinSizes) -> DataFrame:
+    """Each suspect's ``home``, the smallest leader of its groups, and its ``load`` on a tile."""
+    load = f"greatest(1 / {sizes.tile_sets}, n_shingles / {sizes.tile_shingles}) AS load"
+    homes = summarize(suspects, ["doc_id"], home="min(leader)")
+    return homes.join(sets.selectExpr("doc_id", "copies", load), "doc_id")
+
+
+def _in_parts(members: DataFrame, key: str, staging: Staging) -> DataFrame:
+    """Cut each key's members into ``parts`` that fit one side of a tile, each with a ``number``."""
+    parts = staging.table(summarize(members, [key], parts="ceil(sum(load))"))
+    number = "pmod(xxhash64(doc_id), parts) AS number"
+    return lookup_small(members, parts, [key]).selectExpr("*", number)
+
+
+def _residents(
+    homes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, staging: Staging
+) -> DataFrame:
+    """Each suspect's ``cell``: its home, and its ring there if the home is too large for a tile."""
+    with Staging(homes.sparkSession) as briefly:
+        crowded = briefly.table(_in_parts(homes, "home", briefly).filter("parts > 1"))
+        if crowded.isEmpty():
+            ringed = homes.selectExpr("*", "bigint(NULL) AS ring")
+        else:
+            members = briefly.table(texts.join(broadcast_if_small(crowded), "doc_id"))
+            rings = briefly.table(measure_rings(members, shingle_words, threshold))
+            ringed = homes.join(rings, "doc_id", "left")
+        cell = f"struct(home, coalesce(ring, {UNMEASURED}) AS ring) AS cell"
+        return staging.table(ringed.selectExpr("doc_id", "copies", "load", cell))
+
+
 def _tiles(
-    suspects: DataFrame, sets: DataFrame, texts: DataFrame, sizes: JoinSizes, staging: Staging
+    suspects: DataFrame, residents: DataFrame, texts: DataFrame, staging: Staging
 ) -> DataFrame:
     """The text of each suspect, once for every ``tile`` that it is on the left or right of.
 
-    A suspect's home is the smallest leader of its groups. A large home is cut into parts, and a
-    tile is two parts of one home, or of two homes that share a group.
+    A tile is two parts of cells that share a group, unless the rings of those cells prove all their
+    links. Such cells are told apart before their parts are paired.
     """
-    load = f"greatest(1 / {sizes.tile_sets}, n_shingles / {sizes.tile_shingles}) AS load"
-    homes = summarize(suspects, ["doc_id"], home="min(leader)")
-    homes = staging.table(homes.join(sets.selectExpr("doc_id", "copies", load), "doc_id"))
-    parts = staging.table(summarize(homes, ["home"], parts="ceil(sum(load))"))
-    residents = staging.table(
-        lookup_small(homes, parts, ["home"]).selectExpr(
-            "doc_id", "copies", "struct(home, pmod(xxhash64(doc_id), parts) AS number) AS part"
-        )
+    parted = _in_parts(residents, "cell", staging)
+    parted = staging.table(parted.selectExpr("doc_id", "copies", "struct(cell, number) AS part"))
+    parted = broadcast_if_small(parted)
+
+    group = ["path", "leader"]
+    present = staging.table(suspects.join(parted, "doc_id").select(*group, "part").distinct())
+    others = present.selectExpr(*group, "part.cell", "part AS other")
+    tiles = (
+        present.join(others.drop("other").distinct(), group)
+        .filter(f"part.cell <= cell AND NOT {proven('part.cell', 'cell')}")
+        .join(others, [*group, "cell"])
+        .filter("part <= other")
     )
-    residents = broadcast_if_small(residents)
-
-    present = suspects.join(residents, "doc_id").select("path", "leader", "part").distinct()
-    others = present.withColumnRenamed("part", "other")
-    tiles = present.join(others, ["path", "leader"]).filter("part <= other")
     sides = (
         tiles.selectExpr("struct(part AS one, other) AS tile")
         .distinct()
         .selectExpr("tile", "explode(array_distinct(array(tile.one, tile.other))) AS part")
     )
     return (
-        texts.join(residents, "doc_id")
+        texts.join(parted, "doc_id")
         .join(broadcast_if_small(staging.table(sides)), "part")
         .selectExpr("*", "part = tile.one AS on_left", "part = tile.other AS on_right")
         .drop("part")

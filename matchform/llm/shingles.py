@@ -38,6 +38,14 @@ def minhash(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(tokens * order, offsets[:-1]) for order in orders], axis=1)
 
 
+def memberships(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct shingles, and in order the distinct pairs of a shingle's and a set's number."""
+    shingles, numbers = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(numbers << 32 | owners(offsets))
+    pairs = pairs[run_heads(pairs)]
+    return shingles, pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def jaccard(
     hashes: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
@@ -47,12 +55,11 @@ def jaccard(
     column, which leaves few columns where texts are alike.
     """
     count = len(offsets) - 1
-    pairs = np.sort(np.unique(hashes, return_inverse=True)[1] << 32 | owners(offsets))
-    pairs = pairs[run_heads(pairs)]
-    holder, heads = pairs & 0xFFFFFFFF, np.flatnonzero(run_heads(pairs >> 32))
+    _, held, holder = memberships(hashes, offsets)
+    heads = np.flatnonzero(run_heads(held))
     signatures = np.add.reduceat(mix(holder.astype(np.uint64) + 1), heads)
     _, columns, weights = np.unique(signatures, return_index=True, return_counts=True)
-    holders = np.diff(heads, append=len(pairs))
+    holders = np.diff(heads, append=len(held))
 
     shared, step = np.zeros((len(left), len(right))), max(_MATRIX_CELLS // count, 1)
     for start in range(0, len(columns), step):

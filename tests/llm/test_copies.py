@@ -4,13 +4,17 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from matchform.llm import jobs
+from matchform.llm import jaccard_join, jobs
 from matchform.llm.components import connect
 from matchform.llm.exact_dedup import deduplicate_stream
 from matchform.llm.jaccard_join import JoinSizes, near_duplicate_classes
+from matchform.llm.rings import ring_numbers
+from matchform.llm.shingles import jaccard, shingle_hashes
 from matchform.llm.staging import Staging
 from matchform.sources.tables import small_table
 from tests.llm import brute_force
@@ -80,6 +84,39 @@ def test_crowded_buckets_and_tiles_lose_and_repeat_no_link(strained):
     assert by_id(result, "class_id", "n_links") == brute_force.similarity_classes(texts)
 
 
+def test_a_crowd_of_close_variants_is_linked_without_comparing_pairs(spark, monkeypatch):
+    rng, tiles, moved = random.Random(3), jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        found = tiles(*arguments)
+        moved.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    original = prose(rng, 300)
+    variants = [edited(rng, original, rng.randint(1, 2)) for _ in range(380)]
+    documents = frame(spark, dict(enumerate(variants + variants[:20])))
+    result = near_duplicate_classes(documents, sizes=JoinSizes(bucket_sets=10, tile_sets=20))
+    assert by_id(result, "class_id", "n_links") == dict.fromkeys(range(400), (0, 399))
+    assert moved == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+@pytest.mark.parametrize("half", [1, 8])
+def test_rings_prove_only_true_links(threshold, half):
+    rng = random.Random(4)
+    original = prose(rng, 104)
+    texts = [original, "", *(edited(rng, original, rng.randint(1, 6)) for _ in range(60))]
+    texts += [original[rng.randrange(90) : -rng.randint(1, 90)] for _ in range(60)]
+    contents, everyone = pa.array([text.encode() for text in texts]), np.arange(len(texts))
+    centre = np.unique(shingle_hashes(contents[:1], 5)[0])
+    rings = ring_numbers(contents, centre, 5, threshold, half)
+    proven = rings[:, None] + rings <= 0
+    assert (jaccard(*shingle_hashes(contents, 5), everyone, everyone)[proven] >= threshold).all()
+    assert proven.any() == (threshold < 1)
+    assert (ring_numbers(contents, centre[:0], 5, threshold, half) == half).all()
+
+
 def test_pairs_on_the_threshold_reach_the_recall_and_those_below_it_stay_apart(spark):
     def numbered(pair, words):
         return " ".join(f"p{pair}w{word}" for word in range(words))
