@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchform.llm.arrays import flat_bytes, in_portions, offsets_of, ranges
+from matchform.llm.arrays import binary_column, flat_bytes, in_portions, offsets_of, ranges
 from matchform.llm.corpus import utf8_texts
 from matchform.llm.transducer import START, CountingTransducer
 from matchform.llm.vocabularies import per_worker
@@ -21,6 +21,8 @@ from matchform.llm.vocabularies import per_worker
 _PORTION_BYTES = 4 << 20
 # About 300 MB with their transitions. Beyond it a worker starts compiling afresh.
 _STATES_KEPT = 300_000
+# Runs from different states that still differ after so many bytes are in periodic text.
+_SETTLING_BYTES = 512
 _COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 
 
@@ -91,16 +93,22 @@ def _state_maps(
 ) -> _StateMaps:
     """Tabulate each chunk for the start state, and for all in which the chunk before can be left.
 
-    Runs from different states soon coincide, so this closes after two passes on ordinary text.
+    Runs from different states soon coincide, so this closes after two passes on ordinary text. In
+    periodic text they can stay out of step, and would creep on by one chunk per pass. Such a state
+    is therefore tabulated at once for all chunks with the same bytes.
     """
     keys = wanted = np.arange(len(starts)) << 32 | START
     exits, emitted = np.zeros((2, 0), np.int64)
+    unsettled = 0
     while len(wanted):
         chunk, states = wanted >> 32, wanted & 0xFFFFFFFF
         lengths = np.minimum(left[chunk], size)
         states, counts = _run(transducer, data, starts[chunk], lengths, states)
         exits, emitted = np.append(exits, states), np.append(emitted, counts)
         wanted = np.setdiff1d(((chunk + 1) << 32 | states)[left[chunk] > size], keys)
+        unsettled += size
+        if unsettled >= _SETTLING_BYTES and len(wanted):
+            wanted, unsettled = np.setdiff1d(_for_equal_chunks(wanted, data, starts), keys), 0
         keys = np.append(keys, wanted)
 
     successor, by_key = np.full(len(keys), -1), np.argsort(keys)
@@ -110,6 +118,16 @@ def _state_maps(
     return _StateMaps(exits, emitted, successor)
 
 
+def _for_equal_chunks(keys: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Extend pairs of a chunk and a state to all chunks with the same bytes."""
+    chunks = binary_column(data, np.append(starts, len(data)))
+    kinds = chunks.dictionary_encode().indices.to_numpy().astype(np.int64)
+    pairs = np.unique(kinds[keys >> 32] << 32 | keys & 0xFFFFFFFF)
+    kind, copies = pairs >> 32, np.bincount(kinds)
+    equal = np.argsort(kinds)[ranges(offsets_of(copies)[kind], copies[kind])]
+    return equal << 32 | np.repeat(pairs & 0xFFFFFFFF, copies[kind])
+
+
 def _run(
     transducer: CountingTransducer,
     data: np.ndarray,

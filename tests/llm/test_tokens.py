@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,18 @@ def test_the_scan_counts_any_run_of_pieces_even_after_forgetting(transducer, pie
     assert scan_counts(transducer, *flat(texts), 16).tolist() == expected
 
 
+@pytest.mark.parametrize("chunk_bytes", [7, 256])
+@pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "─"])
+def test_a_long_periodic_text_is_not_walked_chunk_by_chunk(
+    transducer, pieces_library, unit, chunk_bytes
+):
+    texts = [f"x{unit * 100_000}", "", f"The {unit * 5003} end"]
+    with mock.patch.object(transducer, "step", wraps=transducer.step) as step:
+        counts = scan_counts(transducer, *flat(texts), chunk_bytes)
+    assert counts.tolist() == [len(pieces_library.encode(text)) for text in texts]
+    assert step.call_count < 5000
+
+
 def test_token_lengths_match_the_library(spark, data_dir, pieces_library):
     expected = {}
     for i, text in read_texts(data_dir).items():
