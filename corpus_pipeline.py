@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents that lose all their words."""
+    """Delete every later repeat of a line, and the documents that lose all their words."""
     return (
         remove_repeated_lines(docs.select(*DOCUMENTS))
         .filter(f"n_removed_lines = 0 OR text RLIKE {WORD_PATTERN}")

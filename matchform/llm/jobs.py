@@ -61,7 +61,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that came earlier in the corpus."""
+    """Each text without the lines that came earlier in the corpus, alone or in runs."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 

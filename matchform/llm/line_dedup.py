@@ -15,10 +15,11 @@ _LINES = r"split(coalesce(text, ''), '\n')"
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, gram_lines: int = 1
+    documents: DataFrame, min_lines: int = 1, gram_lines: int = 1
 ) -> DataFrame:
     """Delete every run of ``min_lines`` or more lines that also starts earlier in the corpus.
 
+    By default that is every repeated line, alone or in a run, and every line is fingerprinted.
     Earlier means in a document with a smaller id, or further up in the same one. Runs are judged on
     the input. Lines are compared by 64-bit hashes of their exact text; those without a word are
     skipped in matching, and go only if they lie inside a deleted run. ``gram_lines`` is the number

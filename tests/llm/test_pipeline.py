@@ -11,6 +11,7 @@ import corpus_pipeline
 from matchform.llm.corpus import DOCUMENTS, read_documents
 from matchform.llm.mixing import mix_sources
 from tests.faults import losing_shuffle_output
+from tests.llm import brute_force
 from tests.llm.corpora import arrow_table, by_id, edited, prose
 
 CLEAN = range(90)
@@ -21,9 +22,12 @@ JUNK, MISSING, COPY, QUOTING, NEAR_COPY = range(100, 105)
 def planted(tmp_path_factory):
     """Clean texts, two thirds of them from one source, and one case for each stage to catch."""
     rng = random.Random(9)
-    texts = {i: prose(rng, 300) for i in CLEAN}
+    # Lines of one word recur by chance, and a clean text repeats none.
+    drawn = {i: prose(rng, 300) for i in CLEAN} | {QUOTING: prose(rng, 100)}
+    texts = {i: text for i, (text, _) in brute_force.without_repeated_lines(drawn, 1).items()}
+    own = texts.pop(QUOTING)
     texts |= {JUNK: "buy$$$ " * 50, MISSING: None, COPY: texts[0]}
-    texts[QUOTING] = "\n".join([*texts[1].split("\n")[:4], own := prose(rng, 100)])
+    texts[QUOTING] = "\n".join([*texts[1].split("\n")[:4], own])
     texts[NEAR_COPY] = edited(rng, texts[2].replace("\n", " "), 2)
     sources = pa.array([{0: "books", 1: "news"}.get(i % 6, "web") for i in texts])
     folder = tmp_path_factory.mktemp("planted")

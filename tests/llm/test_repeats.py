@@ -8,15 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from matchform.llm import jobs
 from matchform.llm.arrays import offsets_of
+from matchform.llm.corpus import read_documents
 from matchform.llm.fm_index import FMIndex, WaveletTree
 from matchform.llm.line_dedup import remove_repeated_lines, winnow
 from matchform.llm.substring_dedup import remove_repeated_passages
 from matchform.llm.suffix_dedup import equal_suffixes, remove_repeated_bytes
 from matchform.llm.window_shards import ShardSizes, anchored_runs
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, frame, prose, read_texts, words_of
+from tests.llm.corpora import by_id, frame, prose, read_texts, words_of, write_folder
 
 TINY_SHARDS = ShardSizes(shard_bytes=20_000, anchor_pieces=6)
 SEQUENCES = st.lists(st.lists(st.integers(1, 3), max_size=25), min_size=1, max_size=8)
@@ -136,7 +138,30 @@ def test_the_first_document_keeps_all_its_copies_of_a_passage(spark):
 
 def test_line_dedup_matches_brute_force(spark, data_dir):
     result = by_id(jobs.deduplicated_lines(spark, data_dir), "text", "n_removed_lines")
-    assert result == brute_force.without_repeated_lines(read_texts(data_dir), 3)
+    assert result == brute_force.without_repeated_lines(read_texts(data_dir), 1)
+
+
+def test_line_dedup_of_longer_runs_only_matches_brute_force(spark, data_dir):
+    result = remove_repeated_lines(read_documents(spark, data_dir), min_lines=3)
+    expected = brute_force.without_repeated_lines(read_texts(data_dir), 3)
+    assert by_id(result, "text", "n_removed_lines") == expected
+
+
+def test_repeats_of_one_or_two_lines_are_deleted_by_the_job_and_the_stage(spark, tmp_path):
+    # The passage and the footer are made up for the test.
+    passage, footer = " ".join(f"word{n}" for n in range(50)), "All rights reserved."
+    texts = {
+        1: passage,
+        2: f"second\n{passage}\nthird\n{footer}",
+        3: f"fourth\n{footer}",
+        4: f"fifth\nthird\n{footer}\nsixth\nfifth",
+        5: passage,
+    }
+    kept = {1: passage, 2: f"second\nthird\n{footer}", 3: "fourth", 4: "fifth\nsixth"}
+    folder = write_folder(tmp_path, texts)
+    assert by_id(jobs.deduplicated_lines(spark, folder), "text") == kept | {5: ""}
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    assert by_id(stage(spark, read_documents(spark, folder), folder), "text") == kept
 
 
 @pytest.mark.parametrize(("min_lines", "gram_lines"), [(1, 1), (5, 2), (4, 4)])
