@@ -5,42 +5,29 @@ a source with weight ``w`` is released at slot ``floor(j / w)`` and due before `
 (Baruah, Cohen, Plaxton and Varvel, 1996). Earliest-deadline-first meets all those deadlines, so in
 every prefix of the mixture each source is less than one block away from its share.
 
-Weights are held as whole slots per period, after which the schedule repeats. Only one period is
-worked out step by step; every block then finds its slot by arithmetic.
-
-What is scheduled are *lanes*. A source that earns a slot in every period is a lane of its own.
-Lighter sources of nearly equal weight take turns in a shared lane. The window of each turn lies
-inside that of the source's own block, so the bound holds for any number of sources.
+Weights are held as ratios of whole numbers, and every release and deadline is worked out from the
+start of the mixture. So no error builds up, however long it is and however many sources it has.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import computed_once, double, over
+from matchform.functions.compose import double, over
 from matchform.llm.corpus import identified
+from matchform.llm.scheduling import earliest_deadline_first
 from matchform.llm.staging import staged
 from matchform.operators.rows import summarize
-from matchform.operators.skew import lookup_small
 from matchform.session import shuffle_partitions
+from matchform.sources.tables import small_table
 
-# The weights in a shared lane differ by less than 2.2%.
-_GRADES_PER_HALVING = 32
-
-# The state is each lane's blocks so far, and the lane that each slot went to.
-_EARLIEST_DEADLINE_FIRST = """aggregate(
-    sequence(0, period - 1),
-    named_struct('served', transform(quotas, q -> 0L), 'winners', CAST(array() AS array<int>)),
-    (state, now) -> transform(
-        array(array_min(transform(state.served, (block, i) -> if(
-            block * period DIV quotas[i] <= now,
-            struct(((block + 1) * period - 1) DIV quotas[i] AS due, i),
-            NULL))).i),
-        winner -> named_struct(
-            'served', transform(state.served, (block, i) -> block + int(i = winner)),
-            'winners', array_append(state.winners, winner)))[0],
-    state -> state.winners)"""
+_WIDE = "decimal(38, 0)"
+# Leaves 13 of those digits for the number of a block.
+_LARGEST_WHOLE = 10**25
+_LAST_SLOT = 2**62
 
 
 def mix_sources(
@@ -54,11 +41,11 @@ def mix_sources(
 
     ``weights`` are relative, and a source without one gets none. By default a source weighs its own
     blocks but no more than the average source, which levels the large ones and spares the small.
-    Shares are met exactly if they are whole slots in a period of at most ``resolution``, and are
-    otherwise rounded up to such slots. A source's documents are shuffled by ``seed``, and each
-    belongs to the block in which it starts.
+    A source's documents are shuffled by ``seed``, and each belongs to the block in which it starts.
+    About ``resolution`` blocks are scheduled together, or one per source if that is more, which
+    changes the work but not the result.
 
-    Returns per document its ``source``, ``n_bytes``, the rounded ``weight``, its ``source_offset``
+    Returns per document its ``source``, ``n_bytes``, its source's ``weight``, its ``source_offset``
     in bytes, its ``block`` with that block's ``release``, ``deadline`` and ``slot``, and
     ``selected``. The mixture is the selected rows in order of ``slot`` and ``source_offset``. It
     ends where a source runs out, so what is not selected is a uniform sample of the surplus.
@@ -81,28 +68,25 @@ def mix_sources(
     )
     placed, totals = _with_offsets(sized, "origin", "n_bytes", "doc_id")
     supplies = totals.selectExpr("origin", f"(total - 1) DIV {block_bytes} + 1 AS blocks")
-    targets = _targets(supplies, weights)
-    whole, horizon = targets.selectExpr(
-        "coalesce(sum(target), 1)", "coalesce(ceil(min(blocks / target) * sum(target) - 1e-9), 0)"
+    targets = staged(_targets(supplies, weights))
+    sources, whole, longest = targets.selectExpr(
+        "count(*)", "coalesce(sum(target), 1)", "coalesce(max(blocks / double(target)), 0)"
     ).first()
-    turns = staged(_turns(targets, whole, resolution, seed))
-    # One row per lane: at most ``resolution`` of one source, and one for each grade of weight.
-    timetable = F.broadcast(staged(_timetable(turns, resolution)))
+    if longest * int(whole) >= _LAST_SLOT:
+        raise ValueError("a weight is too small for its slots to be numbered; make it 0")
+    blocks, horizon = _blocks(targets, int(whole), max(resolution, sources))
     return (
-        lookup_small(placed, turns.drop("share"), ["origin"], "left")
-        .join(timetable, "lane", "left")
-        .selectExpr("*", f"offset DIV {block_bytes} AS block", "period * sources AS cycle")
-        .selectExpr("*", "block * sources + turn AS served")
-        .selectExpr("*", "served DIV quota * period + slots[int(served % quota)] AS slot")
+        placed.selectExpr("*", f"offset DIV {block_bytes} AS block")
+        .join(earliest_deadline_first(blocks).hint("shuffle_hash"), ["origin", "block"], "left")
         .selectExpr(
             "doc_id",
             "origin.name AS source",
             "n_bytes",
-            "coalesce(quota / cycle, 0) AS weight",
+            "coalesce(weight, 0) AS weight",
             "offset AS source_offset",
             "block",
-            "block * cycle DIV quota AS release",
-            "((block + 1) * cycle - 1) DIV quota + 1 AS deadline",
+            "release",
+            "deadline",
             "slot",
             f"coalesce(slot < {horizon}, false) AS selected",
         )
@@ -131,51 +115,71 @@ def _with_offsets(
 
 
 def _targets(supplies: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
-    """The sources that take part, each with its relative ``target``."""
+    """The sources that take part, each with a whole number as its relative ``target``."""
     if weights is None:
-        average = supplies.selectExpr("coalesce(avg(blocks), 0)").first()[0]
-        target = F.least("blocks", F.lit(average))
-    else:
-        name = F.col("origin.name")
-        given = [F.when(name.eqNullSafe(source), float(w)) for source, w in weights.items()]
-        target = F.coalesce(*given, F.lit(0.0))
-    return supplies.withColumn("target", target).filter("target > 0")
-
-
-def _turns(targets: DataFrame, whole: float, resolution: int, seed: int) -> DataFrame:
-    """Each source's ``share`` of the mixture, its ``lane`` and its ``turn`` there, from 0."""
-    lane = f"""if(
-        share * {resolution} >= 1 - 1e-9,
-        struct(0L AS grade, origin.name),
-        struct(ceil(-log2(share) * {_GRADES_PER_HALVING}) AS grade, string(NULL) AS name))"""
-    sources = targets.selectExpr("origin", f"target / {double(whole)} AS share").selectExpr(
-        "*", f"{lane} AS lane", f"xxhash64(origin, {seed}) AS draw"
+        sources, total = supplies.selectExpr("count(*)", "coalesce(sum(blocks), 0)").first()
+        target = f"least(CAST(blocks AS {_WIDE}) * {sources}, {total})"
+        return supplies.selectExpr("*", f"{target} AS target")
+    spark = supplies.sparkSession
+    wanted = [(name, float(weight)) for name, weight in weights.items() if weight > 0]
+    given = small_table(spark, wanted, "name string, weight double")
+    present = supplies.join(F.broadcast(given), F.expr("origin.name <=> name"))
+    # At most one row for each entry of ``weights``.
+    rows = present.select("name", "blocks", "weight").collect()
+    numbers = _whole_numbers([row.weight for row in rows])
+    listed = [(row.name, row.blocks, str(number)) for row, number in zip(rows, numbers)]
+    return small_table(spark, listed, "name string, blocks bigint, target string").selectExpr(
+        "struct(name) AS origin", "blocks", f"CAST(target AS {_WIDE}) AS target"
+    )
+
+
+def _whole_numbers(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in the ratio of the weights, to 25 digits. A float like 0.1 counts as 1/10."""
+    simple = (Fraction(weight).limit_denominator() for weight in weights)
+    ratios = [near if float(near) == w else Fraction(w) for near, w in zip(simple, weights)]
+    total = sum(ratios)
+    shares = [ratio / total for ratio in ratios]
+    whole = min(math.lcm(*(share.denominator for share in shares)), _LARGEST_WHOLE)
+    return [math.ceil(share * whole) for share in shares]
+
+
+def _blocks(targets: DataFrame, whole: int, size: int) -> tuple[DataFrame, int]:
+    """Every block with its window and its periods, and the slot by which a source has run out."""
+    cycle = f"CAST({whole} AS {_WIDE})"
+    ends = targets.selectExpr("target", f"(blocks * {cycle} - 1) DIV target AS last")
+    ends = ends.selectExpr("*", "length(bin(last)) AS bits")
+    # At most one row for each bit of a slot number.
+    endings = sorted(summarize(ends, ["bits"], target="sum(target)", last="min(last)").collect())
+    shares = {1 << row.bits: Fraction(int(row.target), whole) for row in endings}
+    blocks = (
+        targets.selectExpr("*", f"explode(sequence(0L, blocks - 1, {size}L)) AS first")
+        .repartition(shuffle_partitions(targets.sparkSession), "origin", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {size}, blocks) - 1)) AS block")
+        .selectExpr(
+            "origin",
+            "block",
+            f"double(target) / {double(whole)} AS weight",
+            f"block * {cycle} DIV target AS release",
+            f"((block + 1) * {cycle} - 1) DIV target + 1 AS deadline",
+        )
+        .selectExpr(
+            "*",
+            f"{_period('release', shares, size)} AS period",
+            f"{_period('deadline - 1', shares, size)} AS last_period",
+        )
     )
-    numbered, _ = _with_offsets(sources, "lane", "1", "origin")
-    return numbered.selectExpr("origin", "share", "lane", "offset AS turn")
+    return blocks, min((row.last + 1 for row in endings), default=0)
 
 
-def _timetable(turns: DataFrame, resolution: int) -> DataFrame:
-    """Each lane's number of ``sources``, and its ``quota`` and ``slots`` in one ``period``.
+def _period(slot: str, shares: Mapping[int, Fraction], size: int) -> str:
+    """The period of a slot. Periods lengthen as sources run out, to hold about ``size`` blocks.
 
-    Shares are scaled by the number that loses least to rounding. Every denominator up to the
-    resolution has a multiple in its upper half, so only that half is tried.
+    ``shares`` gives, for rising slots, the further share of the mixture that has run out by then.
     """
-    scaled = "transform(lanes, lane -> greatest(ceil(lane.share * scale - 1e-9), 1))"
-    trials = f"""transform(sequence({resolution // 2 + 1}, {resolution}), scale ->
-        struct(aggregate({scaled}, 0L, (total, quota) -> total + quota) / scale AS used, scale))"""
-    period = "nullif(aggregate(quotas, 0L, (total, quota) -> total + quota), 0)"
-    entries = """transform(lanes, (one, i) -> struct(
-        one.lane,
-        one.sources,
-        quotas[i] AS quota,
-        filter(sequence(0, period - 1), slot -> winners[int(slot)] = i) AS slots))"""
-    return (
-        summarize(turns, ["lane"], sources="count(*)", share="max(share) * count(*)")
-        .selectExpr("sort_array(collect_list(struct(*))) AS lanes")
-        .selectExpr("*", computed_once({"scale": f"array_min({trials}).scale"}))
-        .selectExpr("*", computed_once({"quotas": scaled}))
-        .selectExpr("*", computed_once({"period": period}))
-        .selectExpr("*", computed_once({"winners": _EARLIEST_DEADLINE_FIRST}))
-        .selectExpr("period", f"inline_outer({entries})")
-    )
+    cases, start, first, left = [], 0, 0, 1
+    for end, share in shares.items():
+        length = min(size // left, end)
+        cases.append(f"WHEN {slot} < {end} THEN {first} + ({slot} - {start}) DIV {length}")
+        first += (end - start - 1) // length + 1
+        start, left = end, left - share
+    return f"CASE {' '.join(cases)} END" if cases else "0L"

@@ -1,5 +1,8 @@
 """Mixing sources: fairness in every prefix, and what is selected."""
 
+import heapq
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -61,6 +64,53 @@ def test_by_default_thousands_of_sources_smaller_than_a_block_are_all_used(spark
     assert sorted(slots.to_pylist()) == list(range(6000))
 
 
+def test_uneven_sources_follow_their_targets_over_many_periods_and_small_ones_are_spared(spark):
+    rng = random.Random(4)
+    counts = {f"host{n}": int(8 * rng.paretovariate(1.5)) - 7 for n in range(2000)}
+    average = Fraction(sum(counts.values()), len(counts))
+    whole = sum(min(count, average) for count in counts.values())
+    shares = {source: min(count, average) / whole for source, count in counts.items()}
+    mixture = mix_sources(corpus(spark, counts), block_bytes=2).filter("selected")
+    rows = mixture.select("source", "block", "slot", "weight").collect()
+    assert max(row.slot for row in rows) > 15 * 4096
+    selected = Counter(row.source for row in rows)
+    assert sum(count - selected[s] for s, count in counts.items() if count <= average) == 0
+    for source, block, slot, weight in rows:
+        # A source is furthest behind just before one of its blocks, and furthest ahead just after.
+        assert shares[source] * slot - block < 1 and block + 1 - shares[source] * (slot + 1) < 1
+        assert weight == float(shares[source])
+
+
+def slot_by_slot(counts, weights):
+    """Each block's release, deadline and slot, from one queue over the whole mixture."""
+    whole = sum(map(Fraction, weights.values()))
+    gaps = {source: whole / Fraction(weight) for source, weight in weights.items()}
+    blocks = [(s, j) for s, count in counts.items() for j in range(count)]
+    coming = [(math.floor(j * gaps[s]), math.ceil((j + 1) * gaps[s]), s, j) for s, j in blocks]
+    coming.sort(reverse=True)
+    now, queue, result = 0, [], {}
+    while coming or queue:
+        now = now if queue else coming[-1][0]
+        while coming and coming[-1][0] <= now:
+            release, *rest = coming.pop()
+            heapq.heappush(queue, (*rest, release))
+        deadline, source, block, release = heapq.heappop(queue)
+        result[source, block] = release, deadline, now
+        now += 1
+    return result
+
+
+@pytest.mark.parametrize(("sources", "resolution"), [(4, 1), (15, 7), (60, 1), (60, 4096)])
+def test_periods_give_the_slots_of_one_queue_also_in_the_surplus(spark, sources, resolution):
+    rng = random.Random(sources)
+    weights = {f"host{n}": rng.uniform(0.1, 1) ** 3 for n in range(sources)} | {"rare": 2**-40}
+    counts = {s: int(100 * weight) + rng.choice([1, 2, 40]) for s, weight in weights.items()}
+    rows = mix_sources(corpus(spark, counts), weights, 10, resolution).collect()
+    found = {(row.source, row.block): (row.release, row.deadline, row.slot) for row in rows}
+    assert len(rows) == len(found) and found == slot_by_slot(counts, weights)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_the_mixture_ends_where_a_source_runs_out(spark):
     documents = corpus(spark, {"web": 100, "books": 10, "unwanted": 5})
     rows = mix_sources(documents, {"web": 3, "books": 1, "absent": 9}, 10).collect()
@@ -95,3 +145,5 @@ def test_impossible_settings_are_refused(spark):
         mix_sources(documents, {"a": -1})
     with pytest.raises(ValueError, match="at least 1"):
         mix_sources(documents, resolution=0)
+    with pytest.raises(ValueError, match="too small"):
+        mix_sources(documents, {"a": 1, "b": 1e-30})
