@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from matchform.llm import jobs
 from matchform.llm.backoff import backoff_scores
 from matchform.llm.quality import Rule, assess_quality
+from matchform.llm.staging import Staging
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, prose, read_texts
 
@@ -86,3 +89,18 @@ def test_a_score_worked_by_hand(spark):
     # a: 2 of 9 + 1. b: 2 of 2. c: 1 of 2. d backs off twice to 1 of 10, and z three times.
     likelihood = 0.2 * 1 * 0.5 * (0.4**2 * 0.1) * (0.4**3 * 0.1)
     assert row[1:] == pytest.approx((5, 3, 1, math.log10(likelihood), likelihood ** (-1 / 5)))
+
+
+def test_a_task_never_has_to_load_more_than_one_block_of_text(spark, texts, monkeypatch):
+    write, row_groups = Staging.table, []
+
+    def recording(self, rows, **options):
+        table = write(self, rows, **options)
+        for file in table.inputFiles() if "data" in table.columns else []:
+            footer = pq.read_metadata(urlparse(file).path)
+            row_groups.extend(footer.row_group(n).num_rows for n in range(footer.num_row_groups))
+        return table
+
+    monkeypatch.setattr(Staging, "table", recording)
+    backoff_scores(frame(spark, texts).coalesce(1), order=1, block_bytes=2000)
+    assert len(row_groups) > 10 and set(row_groups) == {1}
