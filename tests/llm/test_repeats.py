@@ -4,12 +4,13 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from matchform.llm import jobs
+from matchform.llm import jobs, substring_dedup
 from matchform.llm.arrays import offsets_of
 from matchform.llm.corpus import read_documents
 from matchform.llm.fm_index import FMIndex, WaveletTree
@@ -19,6 +20,7 @@ from matchform.llm.suffix_dedup import equal_suffixes, remove_repeated_bytes
 from matchform.llm.window_shards import ShardSizes, anchored_runs
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, prose, read_texts, words_of, write_folder
+from tests.traffic import shuffled
 
 TINY_SHARDS = ShardSizes(shard_bytes=20_000, anchor_pieces=6)
 SEQUENCES = st.lists(st.lists(st.integers(1, 3), max_size=25), min_size=1, max_size=8)
@@ -130,6 +132,34 @@ def test_salted_anchors_give_the_same_passages(strained, texts):
     assert result == {i: " ".join(kept) for i, kept in expected.items()}
 
 
+def test_passages_do_not_depend_on_blocks_and_partitions_of_anchors(spark, texts):
+    sizes = ShardSizes(block_pieces=300, part_anchors=500)
+    result = by_id(remove_repeated_passages(frame(spark, texts), 7, sizes), "kept")
+    expected = brute_force.without_repeated_passages(texts, 7)
+    assert result == {i: " ".join(kept) for i, kept in expected.items()}
+
+
+def test_pieces_without_an_equal_never_become_rows(spark):
+    texts = {i: " ".join(f"word{i}_{n}" for n in range(5000)) for i in range(20)}
+    with shuffled(spark) as moved:
+        removed = by_id(remove_repeated_passages(frame(spark, texts)), "n_removed")
+    assert removed == dict.fromkeys(texts, 0)
+    assert 0 < moved["rows"] < 20 * len(texts)
+
+
+def test_pieces_that_share_no_window_stay_out_of_the_index(monkeypatch):
+    indexed = []
+
+    def recording(symbols, offsets, owners):
+        indexed.extend(owners)
+        return FMIndex(symbols, offsets, owners)
+
+    monkeypatch.setattr(substring_dedup, "FMIndex", recording)
+    pieces = pa.array([b"a of the b", b"c of the d", b"e of the f", b"g of the d"])
+    repeats, _ = substring_dedup._search(pieces, np.arange(4), 3)
+    assert list(zip(*repeats)) == [(3, 2, 10)] and len(indexed) == 1
+
+
 def test_the_first_document_keeps_all_its_copies_of_a_passage(spark):
     texts = {1: "a b c x a b c", 2: "y  a\tb\nc z", 3: "a b", 4: "c A b c"}
     result = by_id(remove_repeated_passages(frame(spark, texts), 3), "kept", "spans")
