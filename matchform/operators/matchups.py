@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchform.functions.compose import aliased, over
 from matchform.functions.values import home_win
 from matchform.operators.form import FORM_COLUMNS, FORM_IDENTITY, team_form
 from matchform.operators.rows import first_rows, summarize, union_batches, with_values, without_nan
 from matchform.operators.schedule import schedule_sides
-from matchform.operators.skew import lookup, packed_key
+from matchform.operators.skew import HotKeys, lookup, packed_key
 from matchform.operators.team_log import first_team_rows
 from matchform.schemas import FORM_MEASURES, FORM_SIZES, SIDES, SUMMARY_COLUMNS, TEAM_GAME_KEY
 
@@ -21,6 +22,7 @@ _DIFFERENCES = {
 }
 # Within a game, a marker for a repeated row sorts just before the first copy of that row.
 _SIDE_ORDER = ("row_id", "is_row")
+_GAME = packed_key(["game_id"])
 
 
 def _side_columns(side: str) -> dict[str, str]:
@@ -91,11 +93,15 @@ def leading_rows(rows: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _pair_sides(
-    sides: DataFrame, order_by: Sequence[str], per_side: Iterable[str], from_home: Sequence[str]
+    sides: DataFrame,
+    order_by: Sequence[str],
+    per_side: Iterable[str],
+    from_home: Sequence[str],
+    game: str = "game_id",
 ) -> DataFrame:
     """Fold games of at most two ordered rows into one row each. Games of one row are dropped."""
     columns = {name: name for name in per_side} | {f"rolling_{name}": name for name in FORM_COLUMNS}
-    window = over(["game_id"], order_by)
+    window = over([game], order_by)
     paired = sides.selectExpr(
         "game_id",
         *from_home,
@@ -147,13 +153,35 @@ def attach_form(log: DataFrame, clean_form: DataFrame, like: DataFrame | None =
     return attached.selectExpr("* EXCEPT (_identity, _n)", "coalesce(_n, 0) AS form_rows")
 
 
+def _attach_form_by_game(sides: DataFrame, clean_form: DataFrame) -> DataFrame:
+    """``attach_form`` for sides that are partitioned by ``_game``, and stay where they are.
+
+    A side comes once for each of its ``form_rows``, or once if it has none.
+    """
+    within_game = [name for name in FORM_IDENTITY if name != "game_id"]
+    theirs = {f"_form_{name}": name for name in within_game}
+    form = clean_form.selectExpr(f"{_GAME} AS _form_game", *aliased(theirs), *FORM_COLUMNS)
+    # An equality would become part of the join key, and both sides would be shuffled by that.
+    own = packed_key(within_game)
+    matches = f"_game = _form_game AND {packed_key(list(theirs))} BETWEEN {own} AND {own}"
+    return sides.join(form, F.expr(matches), "left").selectExpr(
+        "*", f"count(_form_game) {over(['_game', 'position'])} AS form_rows"
+    )
+
+
 def matchups_with_form(log: DataFrame, clean_form: DataFrame) -> DataFrame:
     """``matchups_by_position`` with the means of a separately kept clean form table.
 
     ``{side}_form_found`` tells whether a side has a form row; without one its means are null. A
-    game is dropped if a side has several.
+    game is dropped if a side has several. Log and form are each shuffled once, by game, unless some
+    game has too many form rows for one task.
     """
-    sides = attach_form(first_rows(without_nan(log), ["game_id"], ["row_id"], 2), clean_form, log)
+    games = without_nan(log).selectExpr("*", f"{_GAME} AS _game")
+    sides = first_rows(games, ["_game"], ["row_id"], 2)
+    if HotKeys(clean_form, ["game_id"]).ways is None:
+        sides = _attach_form_by_game(sides, clean_form)
+    else:
+        sides = attach_form(sides, clean_form, log)
     sides = sides.filter("form_rows <= 1").selectExpr("*", "form_rows = 1 AS form_found")
-    paired = _pair_sides(sides, ["position"], [*SUMMARY_COLUMNS, "form_found"], [])
+    paired = _pair_sides(sides, ["position"], [*SUMMARY_COLUMNS, "form_found"], [], "_game")
     return paired.selectExpr(*MATCHUP_COLUMNS, *(f"{side}_form_found" for side in SIDES))

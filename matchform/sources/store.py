@@ -20,7 +20,7 @@ from contextlib import ExitStack, contextmanager
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -200,20 +200,37 @@ class Store:
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put rows in the place of the stored rows with the same keys."""
-        return self.merge(
-            table,
-            rows,
-            keys,
-            lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")),
-        )
+        if not self._parts(table):
+            return self.append(table, rows, keys)
+        rows = materialize(rows)
+        return self.replace_keys(table, rows.select(*keys), rows)
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Drop the stored rows that match a row of ``keys``, and add rows."""
+        """Drop the stored rows that match a row of ``keys``, and add rows.
+
+        The keys meet the stored rows in the shuffle that lays out the new files, so no join has to
+        move those rows beforehand.
+        """
         if not self._parts(table):
             return self.append(table, rows, keys.columns)
         touched, kept = self._take_files(table, keys)
-        others = touched.join(keys, keys.columns, "left_anti")
-        return self._write(table, rows.unionByName(others), kept, keys.columns)
+        names, sources = keys.columns, {"new": rows, "stored": touched, "key": keys.dropna()}
+        new, stored, dropped = (
+            source.withColumn("_source", F.lit(name)) for name, source in sources.items()
+        )
+        is_dropped = F.bool_or(F.col("_source") == "key").over(Window.partitionBy(*names))
+        remaining = (
+            new.unionByName(stored)
+            .unionByName(dropped, allowMissingColumns=True)
+            .repartitionByRange(*names)
+            .withColumn("_dropped", is_dropped)
+            .filter("_source = 'new' OR NOT _dropped")
+            .drop("_source", "_dropped")
+            .sortWithinPartitions(*names)
+        )
+        written = self._save(table, remaining, None, None)
+        self._publish(table, remaining, kept | written, names)
+        return self._scan(table, written)
 
     def compact(self, table: str, tolerated: int = 64) -> None:
         """Rewrite an unpartitioned table's writes of small files once there are too many."""

@@ -8,9 +8,10 @@ import pytest
 from pyarrow import csv, parquet
 
 from matchform.learning.examples import TrainingError
-from matchform.operators.matchups import LABEL, MATCHUP_COLUMNS
+from matchform.operators.matchups import LABEL, MATCHUP_COLUMNS, matchups_with_form
 from matchform.plans import exports, features, features_sql, training
 from matchform.sources.store import Store
+from matchform.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 
@@ -46,6 +47,17 @@ def test_means_come_from_the_form_table_alone(spark, awkward, tmp_path):
     assert set(found) - {(None, None)} == {(True, None), (False, 9.0)}
 
 
+def test_log_and_kept_form_are_each_shuffled_once(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    parquet.write_table(run_sql(features_sql.FORM_EXPORT, awkward), tmp_path / "form.parquet")
+    form = session.read.parquet(str(tmp_path))
+    matchups = matchups_with_form(read_table(session, awkward, "team_games"), form)
+    assert matchups._jdf.queryExecution().executedPlan().toString().count("- Exchange ") == 2
+    expected = run_sql(features_sql.BUILD_MATCHUPS, awkward)
+    assert_same_rows(matchups.select(*MATCHUP_COLUMNS).toArrow(), expected)
+
+
 def test_a_plain_matchup_table_trains_like_the_log(spark, awkward, tmp_path):
     games = brute_force.complete_games(awkward)
     games[list(MATCHUP_COLUMNS)].to_parquet(tmp_path / "matchups.parquet")

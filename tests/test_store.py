@@ -13,6 +13,7 @@ from matchform.sources.store import Store
 from matchform.sources.tables import small_table
 from tests import awkward_data
 from tests.comparison import run_sql
+from tests.traffic import shuffled
 
 
 def pairs(spark, *rows):
@@ -70,6 +71,19 @@ def test_an_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
     assert content(spark, tmp_path) == [(2, "B"), (3, "C"), (4, "D")]
 
 
+def test_an_upsert_shuffles_the_rewritten_rows_once(spark, tmp_path):
+    session, size = spark.newSession(), 2000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = Store(session, tmp_path)
+    store.append("t", pairs(session, (None, "old"), *((key, "old") for key in range(size))))
+    with shuffled(session) as moved:
+        store.upsert("t", pairs(session, (None, "new"), (5, "new"), (5, "twin")), ["key"])
+    assert size < moved["rows"] < 1.1 * size
+    assert store.read("t").count() == size + 3
+    changed = store.read("t").filter("key IS NULL OR key = 5").collect()
+    assert set(changed) == {(None, "old"), (None, "new"), (5, "new"), (5, "twin")}
+
+
 def test_a_partition_can_have_any_name_and_become_empty(spark, tmp_path):
     root, odd = tmp_path / "with space", "a/b=c *%"
     store = Store(spark, root)
