@@ -14,7 +14,7 @@ from matchform.operators.rows import first_rows, summarize, union_batches, witho
 from matchform.operators.skew import lookup, lookup_small
 from matchform.operators.timeline import Previous, Running, Timeline
 from matchform.schemas import FORM_MEASURES, FORM_SIZES
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, materialize_table
 
 # A team's history. Game ids compare as text, which follows the planned date.
 HISTORY_ORDER = ("game_id", "row_id")
@@ -132,7 +132,7 @@ def revise_form(
     Only the teams concerned are recomputed, and only from shortly before their earliest change.
     """
     context = _history_around(unchanged, changed, order_by).selectExpr("*", "false AS _changed")
-    rows = materialize(changed.selectExpr("*", "true AS _changed").unionByName(context))
+    rows = materialize_table(changed.selectExpr("*", "true AS _changed").unionByName(context))
     form = prior_means(
         Timeline(rows, ["team_id"], order_by), _follows=Previous("bool_or(_changed)", LOOKBACK)
     )

@@ -144,23 +144,25 @@ def refresh_changed_form(
     """
     log, store = read_table(spark, data_dir, "team_games"), Store(spark, output)
     measured = (*TEAM_GAME_KEY, *FORM_MEASURES)
-    if "form" not in store.tables:
-        rows = correctable_log(log.select("row_id", *measured))
-        form = prior_means(Timeline(rows, ["team_id"], ["game_id"], like=log))
+    rows, is_first_run = log.select("row_id", *measured), "form" not in store.tables
+    if is_first_run:
+        rows = materialize_table(correctable_log(rows))
+        form = prior_means(Timeline(rows, ["team_id"], ["game_id"]))
         store.overwrite("form", form.select(*TEAM_GAME_KEY, *FORM_COLUMNS), keys=TEAM_GAME_KEY)
 
     with store.transaction():
         records = load_gamelog_records(spark, data_dir, store)
         corrections = materialize(latest_corrections(records).select(*measured))
         teams = corrections.select("team_id").distinct()
-        concerned = lookup_small(log.select("row_id", *measured), teams, ["team_id"], "left_semi")
-        merged = materialize(apply_corrections(correctable_log(concerned), corrections))
+        concerned = lookup_small(rows, teams, ["team_id"], "left_semi")
+        originals = concerned if is_first_run else correctable_log(concerned)
+        merged = materialize_table(apply_corrections(originals, corrections))
         revised = revise_form(
             merged.filter("merge_action = 'unchanged'"),
             merged.filter("merge_action != 'unchanged'"),
             order_by=["game_id"],
         ).select(*TEAM_GAME_KEY, *FORM_COLUMNS)
-        changed = _publish_changes(store, materialize(revised))
+        changed = _publish_changes(store, materialize_table(revised))
     return changed.selectExpr(*TEAM_GAME_KEY, "before IS NULL AS is_new", *FORM_COLUMNS)
 
 

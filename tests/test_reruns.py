@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -127,6 +128,13 @@ def test_refreshed_form_equals_a_full_rebuild(spark, awkward, tmp_path):
     assert_same_rows(stored, rebuilt.select(stored.column_names))
 
 
+def test_a_first_refresh_cleans_the_log_only_once(spark, awkward):
+    with mock.patch.object(features, "correctable_log", wraps=features.correctable_log) as cleaning:
+        changed = features.refresh_changed_form(spark, awkward).toArrow()
+    assert cleaning.call_count == 1
+    assert_same_rows(changed, run_sql(features_sql.REFRESH_CHANGED_FORM, awkward))
+
+
 def test_corrections_give_the_same_in_two_runs_as_in_one(spark, tmp_path):
     log = [{"row_id": n, "game_id": f"{n}", "team_id": 1, "hits": 10} for n in range(10, 30)]
     data_dir = awkward_data.write(tmp_path / "data", {"team_games": log})
