@@ -12,7 +12,7 @@ from matchform.functions.compose import aliased, struct
 from matchform.functions.values import finite
 from matchform.operators.rows import first_rows, summarize, union_batches, without_nan
 from matchform.operators.skew import lookup, lookup_small
-from matchform.operators.timeline import Previous, Running, Timeline
+from matchform.operators.timeline import Gather, Previous, Running, Timeline, by_shuffle
 from matchform.schemas import FORM_MEASURES, FORM_SIZES
 from matchform.sources.scratch import materialize, materialize_table
 
@@ -63,14 +63,14 @@ def prior_means(
     return rows.selectExpr(f"* EXCEPT (_earlier, {', '.join(sums)})", *aliased(means))
 
 
-def team_histories(log: DataFrame) -> Timeline:
+def team_histories(log: DataFrame, gather: Gather = by_shuffle) -> Timeline:
     """Each team's log rows in game order, across seasons and leagues. Repeats count as games."""
-    return Timeline(log, ["team_id"], HISTORY_ORDER)
+    return Timeline(log, ["team_id"], HISTORY_ORDER, gather=gather)
 
 
-def team_form(log: DataFrame) -> DataFrame:
+def team_form(log: DataFrame, gather: Gather = by_shuffle) -> DataFrame:
     """Every log row, with NaN as null and the team's form going into that game."""
-    return prior_means(team_histories(without_nan(log)))
+    return prior_means(team_histories(without_nan(log), gather))
 
 
 def to_full_table(form: DataFrame) -> DataFrame:

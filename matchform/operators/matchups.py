@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.compose import aliased, over
+from matchform.functions.compose import aliased, over, struct
 from matchform.functions.values import home_win
 from matchform.operators.form import FORM_COLUMNS, FORM_IDENTITY, team_form
 from matchform.operators.rows import first_rows, summarize, union_batches, with_values, without_nan
@@ -23,6 +23,9 @@ _DIFFERENCES = {
 # Within a game, a marker for a repeated row sorts just before the first copy of that row.
 _SIDE_ORDER = ("row_id", "is_row")
 _GAME = packed_key(["game_id"])
+_ROW_IN_GAME = packed_key([name for name in FORM_IDENTITY if name != "game_id"])
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _side_columns(side: str) -> dict[str, str]:
@@ -86,10 +89,13 @@ def leading_rows(rows: DataFrame, log: DataFrame) -> DataFrame:
     takes a place just ahead of its first copy. A game thus has two usable sides exactly if both
     places hold real rows, and no join is needed to find out.
     """
+    return first_rows(_with_markers(rows, log), ["game_id"], _SIDE_ORDER, 2)
+
+
+def _with_markers(rows: DataFrame, log: DataFrame) -> DataFrame:
     repeated = summarize(log, FORM_IDENTITY, row_id="min(row_id)", copies="count(*)")
     markers = repeated.filter("copies > 1").selectExpr("game_id", "row_id", "false AS is_row")
-    marked = union_batches([rows.selectExpr("*", "true AS is_row"), markers])
-    return first_rows(marked, ["game_id"], _SIDE_ORDER, 2)
+    return union_batches([rows.selectExpr("*", "true AS is_row"), markers])
 
 
 def _pair_sides(
@@ -112,18 +118,51 @@ def _pair_sides(
     return with_derived_features(paired.filter("_partner = 1").drop("_partner"))
 
 
-def matchups_by_position(log: DataFrame, from_home: Sequence[str] = ()) -> DataFrame:
+def matchups_by_position(
+    log: DataFrame, from_home: Sequence[str] = (), hot_games: bool = True
+) -> DataFrame:
     """The matchup table, calling a game's first log row home and its second away.
 
     Form is computed unless the log already has its columns. ``from_home`` names further columns,
     such as the season, to take from the first row.
+
+    As in ``leading_rows``, games are cut down to two rows ahead of their shuffle, which costs a
+    sort and a second shuffle. A caller who knows that there are no ``hot_games`` can save both:
+    each game then goes to a task whole, and its repeats are found there. The result is the same.
     """
     form = log if set(FORM_COLUMNS) <= set(log.columns) else team_form(log)
-    sides = leading_rows(form, log).filter("is_row")
-    paired = _pair_sides(sides, _SIDE_ORDER, SUMMARY_COLUMNS, from_home)
+    # As one value the means are copied in a single step, not field by field.
+    rows = form.selectExpr("*", f"{struct(FORM_COLUMNS)} AS _means")
+    if hot_games:
+        rows, so_far = _with_markers(rows, log), over(["game_id"], _SIDE_ORDER, _SO_FAR)
+        usable = f"is_row AND first(is_row) {so_far}"
+    else:
+        so_far = over(["game_id"], ["row_id"], _SO_FAR)
+        rows = rows.selectExpr("*", f"{_ROW_IN_GAME} AS _own").selectExpr(
+            "*", f"first(_own) {so_far} AS _home", f"nth_value(_own, 2) {so_far} AS _away"
+        )
+        whole_game = over(["game_id"], ["row_id"], _WHOLE)
+        usable = f"_home != _away AND count_if(_own = _home OR _own = _away) {whole_game} = 2"
+    handed = dict.fromkeys(("_means", *SUMMARY_COLUMNS, *from_home))
+    second_rows = rows.selectExpr(
+        "*",
+        f"row_number() {so_far} AS _number",
+        f"{usable} AS _usable",
+        *aliased({f"_first_{name}": f"first({name}) {so_far}" for name in handed}),
+    ).filter("_number = 2 AND _usable")
+    columns = {name: f"_first_{name}" for name in from_home}
+    for side, of in zip(SIDES, ("_first_", ""), strict=True):
+        columns |= {f"{side}_{name}": f"{of}{name}" for name in SUMMARY_COLUMNS}
+        columns |= {f"{side}_rolling_{name}": f"{of}_means.{name}" for name in FORM_COLUMNS}
+    paired = with_derived_features(second_rows.selectExpr("game_id", *aliased(columns)))
     return paired.selectExpr(*MATCHUP_COLUMNS, *from_home)
 
 
+def has_hot_games(log: DataFrame) -> bool:
+    """Whether some game has too many rows for one task. The log must be cheap to read again."""
+    return HotKeys(log, ["game_id"]).ways is not None
+
+
 def matchups_by_schedule(form: DataFrame, schedule: DataFrame) -> DataFrame:
     """Complete, labelled matchups with the real home and away teams and the schedule's date.
 

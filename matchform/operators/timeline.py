@@ -8,7 +8,7 @@ reduction, so the table itself is still read once and shuffled once. Without lon
 is the plain window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,14 @@ class Running:
 
 ROW_NUMBER = Running("1")
 
+# A way to bring the rows of each key into one partition.
+Gather = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def by_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The usual ``Gather``."""
+    return rows.repartition(*keys)
+
 
 class Timeline:
     """The rows of each entity in ascending order, nulls last. No entity means one global order.
@@ -47,7 +55,7 @@ class Timeline:
     cheap to read more than once: a scan or a materialised frame. For anything costlier pass
     ``like``, the table it was reduced from. Long histories are then looked for there, and ``rows``
     is materialised only if there are some. ``longest`` is an upper bound on the length of a
-    history, if the caller knows one.
+    history, if the caller knows one. ``gather`` moves the rows for ``Previous`` windows.
     """
 
     def __init__(
@@ -57,9 +65,11 @@ class Timeline:
         order_by: Sequence[str],
         like: DataFrame | None = None,
         longest: int | None = None,
+        gather: Gather = by_shuffle,
     ):
         self.entity = list(entity)
         self._order_by = list(order_by)
+        self._gather = gather
         place = {"entity": packed_key(entity)}
         for index, column in enumerate(order_by):
             place |= {f"missing{index}": f"{column} IS NULL", f"value{index}": column}
@@ -83,6 +93,8 @@ class Timeline:
             rows = self._with_lead_ins(max(lookbacks))
         else:
             rows = self._sliced.selectExpr("*", "true AS _own")
+        if lookbacks:
+            rows = self._in_order(rows)
         windows = {name: self._window(spec) for name, spec in columns.items()}
         rows = rows.selectExpr("*", *aliased(windows)).filter("_own")
         if self._cuts and sums:
@@ -168,6 +180,12 @@ class Timeline:
         last = f"{Landmarks.PASSED} + if({continues}, 1 + {cut}.cuts - {cut}.cut_no, 0)"
         return self._cuts.locate(rows, self._place, _slice=Landmarks.PASSED, _last_slice=last)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        """Sort each slice. Left to Spark, every aggregate's argument would travel with the rows."""
+        keys = [*self.entity, "_slice"]
+        order = (F.expr(column).asc_nulls_last() for column in self._order_by)
+        return self._gather(rows, keys).sortWithinPartitions(*keys, *order)
+
     def _window(self, spec: Previous | Running) -> str:
         if isinstance(spec, Previous):
             aggregate, frame = spec.aggregate, f"{spec.rows} PRECEDING AND 1 PRECEDING"

@@ -1,18 +1,19 @@
 """Handing the raw and processed tables to other tools, as plain CSV at fixed paths."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.functions.compose import array, struct
 from matchform.functions.values import finite, total
 from matchform.operators.form import team_form, to_clean_table, to_full_table
-from matchform.operators.matchups import matchups_by_position
+from matchform.operators.matchups import has_hot_games, matchups_by_position
 from matchform.operators.rows import summarize, union_batches, without_nan
 from matchform.operators.schedule import SCHEDULE_COLUMNS, SEASON, SEASON_END, SEASON_START
 from matchform.operators.season import team_games
 from matchform.plans.collection import season_responses
-from matchform.sources.scratch import materialize_table
+from matchform.sources.scratch import materialize_buckets, materialize_table
 from matchform.sources.store import Store
 from matchform.sources.tables import read_table
 
@@ -42,12 +43,7 @@ def export_stage_tables(
         "roster_totals": totals,
         "team_game": team_games(summary, totals),
     }
-    form = materialize_table(team_form(read_table(spark, data_dir, "team_games")))
-    processed = {
-        "form_full": to_full_table(form),
-        "form_clean": to_clean_table(form),
-        "matchups": matchups_by_position(form),
-    }
+    processed = _processed_tables(read_table(spark, data_dir, "team_games"))
     paths = {name: f"raw/{name}_{season}" for name in raw}
     paths |= {name: f"processed/{name}" for name in processed}
 
@@ -58,6 +54,21 @@ def export_stage_tables(
     return union_batches(control_totals(store.read(path), name) for name, path in paths.items())
 
 
+def _processed_tables(log: DataFrame) -> dict[str, DataFrame]:
+    """Both form tables and the matchups. Rows move in compressed buckets, by team and by game.
+
+    If a game is too large for one task, pairing keeps its shuffle, which cuts that game down first.
+    """
+    in_buckets, hot_games = partial(materialize_buckets, size=log.count()), has_hot_games(log)
+    form = team_form(log, in_buckets)
+    form = materialize_table(form) if hot_games else in_buckets(form, ["game_id"])
+    return {
+        "form_full": to_full_table(form),
+        "form_clean": to_clean_table(form),
+        "matchups": matchups_by_position(form, hot_games=hot_games),
+    }
+
+
 def control_totals(rows: DataFrame, table: str) -> DataFrame:
     """Per column: rows, empty fields, and the sum of magnitudes, text lengths or day numbers."""
 
