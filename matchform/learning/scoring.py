@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from matchform.operators.matchups import complete_games
 logger = logging.getLogger(__name__)
 
 _PREDICTION = f"{predicted_class('probability')} AS prediction"
+# The JVM does not compile a generated method that adds up many more products than this.
+_TERMS_PER_STEP = 15
 
 
 def usable_model(model: OutcomeModel | None) -> OutcomeModel | None:
@@ -44,11 +47,18 @@ def score_with_each(matchups: DataFrame, models: Sequence[OutcomeModel]) -> Data
     )
 
 
-def score_with_weights(rows: DataFrame) -> DataFrame:
-    """Score rows that carry their own model: ``features``, ``weights`` and ``intercept``."""
-    probability = logistic(f"intercept + {dot_product('features', 'weights')}")
-    scored = rows.selectExpr("*", computed_once({"probability": probability}))
-    return scored.selectExpr("* EXCEPT (features, weights, intercept)", _PREDICTION)
+def score_with_weights(rows: DataFrame, width: int | None = None) -> DataFrame:
+    """Score rows that carry their own model: ``features``, ``weights`` and ``intercept``.
+
+    Given the ``width`` of the arrays, the same sum is spelled out and runs as generated code.
+    """
+    start = dot_product("features", "weights") if width is None else "0D"
+    rows = rows.selectExpr("*", f"{start} AS _sum")
+    for places in batched(range(width or 0), _TERMS_PER_STEP):
+        terms = " + ".join(f"features[{place}] * weights[{place}]" for place in places)
+        rows = rows.selectExpr("* EXCEPT (_sum)", computed_once({"_sum": f"_sum + {terms}"}))
+    scored = rows.selectExpr("*", computed_once({"probability": logistic("intercept + _sum")}))
+    return scored.selectExpr("* EXCEPT (features, weights, intercept, _sum)", _PREDICTION)
 
 
 def top_contributions(matchups: DataFrame, model: OutcomeModel | None, count: int) -> DataFrame:

@@ -79,7 +79,8 @@ def predict(split: Split, outcomes: Sequence[Outcome]) -> DataFrame:
     # One row per trial.
     table = F.broadcast(small_table(split.rows.sparkSession, models, schema))
     tested = [outcome.block for outcome in outcomes] or [0]
-    return score_with_weights(split.blocks(min(tested), max(tested)).join(table, "block"))
+    games = split.blocks(min(tested), max(tested)).join(table, "block")
+    return score_with_weights(games, len(split.features))
 
 
 def grade(split: Split, outcomes: Sequence[Outcome]) -> DataFrame:

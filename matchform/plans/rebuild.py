@@ -12,7 +12,13 @@ from matchform.functions.compose import one_row_each
 from matchform.learning.examples import split_in_order, train_size_sql
 from matchform.learning.trials import predict
 from matchform.operators.form import from_full_table
-from matchform.operators.matchups import complete_games, matchups_by_position
+from matchform.operators.matchups import (
+    FEATURES,
+    complete_games,
+    has_hot_games,
+    matchups_by_position,
+    select_features,
+)
 from matchform.operators.rows import summarize, union_batches
 from matchform.operators.schedule import SEASON, SEASON_END, SEASON_START
 from matchform.operators.season import extend_log
@@ -84,7 +90,9 @@ class Rebuild:
         sizes = [rows.selectExpr(f"'{stage}' AS stage", *counts) for stage, rows in tables.items()]
         train = train_size_sql("games")
         shares = {"complete_games": "games", "train": train, "test": f"games - {train}"}
-        split = summarize(complete_games(tables["matchups"]), [], games="count(*)").selectExpr(
+        # A difference is null exactly if a side lacks that mean, so the sides need not be read.
+        complete = complete_games(tables["matchups"], select_features(FEATURES, ["matchup_"]))
+        split = summarize(complete, [], games="count(*)").selectExpr(
             one_row_each(
                 {"stage": f"'{stage}'", "row_count": games, "game_count": games}
                 for stage, games in shares.items()
@@ -108,7 +116,7 @@ def _run_once(stage: str, store: Store, inputs: object, publish: Callable[[], ob
 
 def _publish_matchups(store: Store, *from_home: str) -> DataFrame:
     form = from_full_table(store.read("form_full"))
-    return store.overwrite("matchups", matchups_by_position(form, from_home))
+    return store.overwrite("matchups", matchups_by_position(form, from_home, has_hot_games(form)))
 
 
 def rebuild_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
