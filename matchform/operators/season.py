@@ -21,6 +21,7 @@ from matchform.operators.skew import lookup_small
 from matchform.schemas import SUMMARY_COLUMNS, TEAM_GAME_COLUMNS
 from matchform.sources.responses import rejects, without_usable_bodies
 from matchform.sources.scratch import materialize, materialize_table
+from matchform.sources.store import among
 
 
 @dataclass(frozen=True)
@@ -99,9 +100,15 @@ def team_games(team_summary: DataFrame, roster_totals: DataFrame) -> DataFrame:
 
 
 def extend_log(archive: DataFrame, collected: DataFrame) -> DataFrame:
-    """Collected rows plus the archived rows of all other games, told apart by ``collected``."""
-    games = collected.select("game_id").distinct()
-    others = lookup_small(archive, games, ["game_id"], "left_anti")
+    """Collected rows plus the archived rows of all other games, told apart by ``collected``.
+
+    Only archived rows within the range of the collected ids can be replaced, so only they are
+    joined. Both frames must be cheap to read again.
+    """
+    games = collected.select("game_id")
+    in_range = among(games)
+    spared = lookup_small(archive.filter(in_range), games.distinct(), ["game_id"], "left_anti")
+    others = archive.filter(~in_range.eqNullSafe(True)).unionByName(spared)
     return others.selectExpr(*archive.columns, "false AS collected").unionByName(
         collected.selectExpr("*", "true AS collected")
     )
